@@ -53,8 +53,13 @@ def item_count(product_list: str) -> str:
     return f"size(filter({pieces(product_list)}, item -> {strip('item')} != ''))"
 
 
+def names(product_list: str) -> str:
+    """The array of the distinct, non-empty product names."""
+    return f"array_except(transform({pieces(product_list)}, item -> {field('item', PRODUCT)}), array(''))"
+
+
 def basket(product_list: str) -> str:
     """The sorted array of the distinct, non-empty names of the products with an amount above zero."""
     paid_name = f"IF(paid > 0, {field('item', PRODUCT)}, '')"
-    names = f"zip_with({pieces(product_list)}, {amounts(product_list)}, (item, paid) -> {paid_name})"
-    return f"sort_array(array_except({names}, array('')))"
+    paid_names = f"zip_with({pieces(product_list)}, {amounts(product_list)}, (item, paid) -> {paid_name})"
+    return f"sort_array(array_except({paid_names}, array('')))"

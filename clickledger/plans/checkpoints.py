@@ -4,9 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from clickledger.functions.sql import exprs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -37,14 +35,18 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def settle_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Settle the rows and take the named aggregates of them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *exprs(*(f"{text} AS {name}" for name, text in measures.items())))
-    return settle(observed), observation.get
+def settle_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Settle the rows and take the named aggregates of them.
+
+    ``DataFrame.observe`` would save the second read, but it waits for a listener event that a busy cluster may
+    drop, and in Spark 4.1 it leaves the session unable to apply fitted ML models.
+    """
+    settled = settle(rows)
+    [measured] = settled.selectExpr(*(f"{text} AS {name}" for name, text in measures.items())).collect()
+    return settled, measured.asDict()
 
 
-def settle_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Settle the rows and count those that meet the condition in the same pass."""
-    settled, measured = settle_measured(rows, matching=f"count_if({condition})")
-    return settled, measured["matching"]
+def settle_counted(rows: DataFrame, condition: str | None = None) -> tuple[DataFrame, int]:
+    """Settle the rows and count them, or only those that meet a condition."""
+    settled = settle(rows)
+    return settled, (settled.where(condition) if condition else settled).count()

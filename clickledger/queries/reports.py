@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.jobs import reports, tables
 from clickledger.jobs.ledgers import KeywordLedger
-from clickledger.operators import report
+from clickledger.operators import quality, report
 from clickledger.operators.attribution import credited_by_arrival
 from clickledger.plans.checkpoints import scratch_folder
 from clickledger.queries.shop import FALLBACK_DATE, SHOP, SHOP_BY_EVENT_TIME, money_as_doubles, over_hits, read_hits
 from clickledger.schema import TOUCH
-from clickledger.sinks.reports import write_report_folder
+from clickledger.sinks import reports as report_sinks
 from clickledger.sources.feed import read_archived_feed
 from clickledger.sources.tables import read_table
+from clickledger.storage import literal_path
 from clickledger.streaming.replay import ordered_parts
 
 
@@ -44,8 +45,20 @@ def keyword_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivered files' event-time report as a dated folder, and return its rows."""
     feed, folder = read_archived_feed(spark, data_dir), scratch_folder(spark, "report")
-    run = reports.run_report(feed, folder, SHOP_BY_EVENT_TIME, write=write_report_folder, fallback=FALLBACK_DATE)
-    return _as_written(run)
+    write = report_sinks.write_report_folder
+    return _as_written(reports.run_report(feed, folder, SHOP_BY_EVENT_TIME, write=write, fallback=FALLBACK_DATE))
+
+
+def write_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded log's arrival report as one dated file, and read its lines back."""
+    path = _write_report(spark, data_dir, report_sinks.write_report_file)
+    return spark.read.text(literal_path(path), lineSep="\n").toDF("line")
+
+
+def write_report_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded log's arrival report as a dated folder, and read its rows back."""
+    path = _write_report(spark, data_dir, report_sinks.write_report_folder)
+    return report_sinks.read_report_folder(spark, path)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +98,12 @@ def incremental_keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     return money_as_doubles(ledger.totals.read().where("sale_count > 0").drop("searches"))
 
 
+def _write_report(spark: SparkSession, data_dir: str, write: reports.ReportWriter) -> str:
+    hits = read_hits(spark, data_dir)
+    dated = quality.report_date(hits, FALLBACK_DATE).first().report_date
+    return write(report.ranked_report(hits, SHOP), scratch_folder(spark, "report"), dated)
+
+
 def _run_file_report(spark: SparkSession, data_dir: str) -> reports.ReportRun:
     feed = read_archived_feed(spark, data_dir)
     return reports.run_report(feed, scratch_folder(spark, "report"), SHOP, fallback=FALLBACK_DATE)

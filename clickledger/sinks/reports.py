@@ -1,19 +1,15 @@
 """The ranked report as a dated tab-separated file or folder."""
 
 import posixpath
-import uuid
-from collections.abc import Iterator
 from datetime import date
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.sql import literal
 from clickledger.functions.tsv import quote_if_needed
 from clickledger.schema import TOUCH
-from clickledger.storage import qualified, task_file_system
+from clickledger.sinks.files import write_named_files
+from clickledger.storage import literal_path
 
 # The report's column titles, and what follows the date in its name.
 REPORT_HEADER = ("Search Engine Domain", "Search Keyword", "Revenue")
@@ -37,32 +33,24 @@ def write_report_files(reports: DataFrame, paths: DataFrame, root: str) -> None:
     """Write any number of ranked reports in parallel, each replacing the file at its ``path`` below ``root``.
 
     Every row of ``paths`` gets a file, with the header alone if ``reports`` has no rows for it. A file has no
-    final newline, and only fields that hold a tab or line break are quoted. Spark's writers can neither name a
-    file nor omit that newline, so tasks stream the sorted lines to storage themselves.
+    final newline, and only fields that hold a tab or line break are quoted.
     """
+    header = literal("\t".join(REPORT_HEADER))
     fields = ", ".join([*map(quote_if_needed, TOUCH), "CAST(revenue AS STRING)"])
-    headers = paths.selectExpr("path", "0L AS report_rank", f"{literal(chr(9).join(REPORT_HEADER))} AS text")
-    rows = reports.selectExpr("path", "report_rank", rf"concat('\n', concat_ws('\t', {fields})) AS text")
-    (
-        headers.unionByName(rows)
-        .repartition("path")
-        .sortWithinPartitions("path", "report_rank")
-        .selectExpr(f"concat({literal(qualified(paths.sparkSession, root))}, '/', path) AS path", "text")
-        .mapInArrow(_write_files, "path STRING")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    headers = paths.selectExpr("path", "0L AS place", f"{header} AS text")
+    rows = reports.selectExpr("path", "report_rank AS place", rf"concat('\n', concat_ws('\t', {fields})) AS text")
+    write_named_files(headers.unionByName(rows), root)
 
 
 def write_report_folder(report: DataFrame, folder: str, report_date: date, single_file: bool = True) -> str:
-    """Write a ranked report as a folder of fully quoted TSV, replacing that of the same date; return its path.
+    """Write a ranked report as a folder of TSV that reads back unchanged, and return its path.
 
-    Without ``single_file`` the rows are written in parallel, to headed parts whose names follow the ranking.
+    A folder of the same date is replaced. Without ``single_file`` the rows are written in parallel, to headed
+    parts whose names follow the ranking.
     """
     path = posixpath.join(folder, f"{report_date.isoformat()}{REPORT_SUFFIX}")
-    ordered = report.repartition(1).sortWithinPartitions("report_rank") if single_file else report.orderBy("report_rank")
-    ordered.select(*TOUCH, "revenue").toDF(*REPORT_HEADER).write.csv(
+    rows = report.repartition(1).sortWithinPartitions("report_rank") if single_file else report.orderBy("report_rank")
+    rows.select(*TOUCH, "revenue").toDF(*REPORT_HEADER).write.csv(
         path,
         mode="overwrite",
         sep="\t",
@@ -74,16 +62,7 @@ def write_report_folder(report: DataFrame, folder: str, report_date: date, singl
     return path
 
 
-def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write under a hidden name and then rename, so that a lost or repeated task leaves no half file in view."""
-    lines = (line for batch in batches for line in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-    for target, texts in groupby(lines, key=itemgetter(0)):
-        file_system, path = task_file_system(target)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            for _, text in texts:
-                stream.write(text.encode())
-        file_system.move(draft, path)
-        yield pa.record_batch({"path": [target]})
+def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a report folder as text, under the report's own column titles."""
+    schema = ", ".join(f"`{title}` STRING" for title in REPORT_HEADER)
+    return spark.read.csv(literal_path(path), schema, sep="\t", escape='"', header=True, multiLine=True, lineSep="\n")

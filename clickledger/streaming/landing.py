@@ -76,8 +76,8 @@ def watch_folder(
     def open_files(notices: DataFrame) -> Feed:
         return read_feed(spark, [notice.path for notice in notices.collect()], multiline=multiline)
 
-    notices = spark.readStream.load(
-        literal_path(landing), "binaryFile", _LISTING, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    # By default Spark would silently skip a file that is copied in with a date a week older than the newest.
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    notices = spark.readStream.load(literal_path(landing), "binaryFile", _LISTING, **options)
     job = FileCredit(spark, folder, settings, open_files)
     return job, job.start(notices.select("path"), **trigger)

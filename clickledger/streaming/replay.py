@@ -4,22 +4,28 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import literal
+from clickledger.functions.sql import exprs, literal
 from clickledger.storage import literal_path
 from clickledger.streaming.job import StreamJob
 
+_SAMPLE_SIZE = 1024
+
 
 def ordered_parts(table: DataFrame, order: str, parts: int = 3) -> Iterator[DataFrame]:
-    """Cut a table into ascending ranges, of about equal size, of a non-null number or timestamp column."""
-    fractions = ", ".join(str(number / parts) for number in range(1, parts + 1))
-    cuts = table.selectExpr(f"CAST(percentile_approx({order}, array({fractions})) AS ARRAY<STRING>)").first()[0]
+    """Cut a table into ascending ranges of a non-null column, each with about as many of its distinct values."""
+    [[sample]] = (
+        table.groupBy(*exprs(f"pmod(hash({order}), {_SAMPLE_SIZE})"))
+        .agg(*exprs(f"min_by({order}, xxhash64({order})) AS drawn"))
+        .selectExpr("CAST(sort_array(collect_list(drawn)) AS ARRAY<STRING>)")
+        .collect()
+    )
     order_type = table.schema[order].dataType.simpleString()
-    above = "true"
-    for cut in dict.fromkeys((cuts or [])[:-1]):
-        bound = f"CAST({literal(cut)} AS {order_type})"
-        yield table.where(f"{above} AND {order} <= {bound}")
-        above = f"{order} > {bound}"
-    yield table.where(above)
+    from_start = "true"
+    for place in sorted({len(sample) * number // parts for number in range(parts)} - {0}):
+        bound = f"CAST({literal(sample[place])} AS {order_type})"
+        yield table.where(f"{from_start} AND {order} < {bound}")
+        from_start = f"{order} >= {bound}"
+    yield table.where(from_start)
 
 
 def replay(job: StreamJob, table: DataFrame, order: str = "hit_seq", parts: int = 3) -> None:

@@ -7,7 +7,13 @@ from tests.support import configured
 
 @pytest.fixture(scope="session")
 def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,5 +1,6 @@
 """Builders for small hit logs, and comparison of results. All addresses, agents and sites are made up for the tests."""
 
+import csv
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import queries
-from clickledger.queries.expected import expected_sql
+from clickledger.queries.expected import expected_sql, with_terms
 from clickledger.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
 EPOCH = datetime(1970, 1, 1)
@@ -62,6 +63,15 @@ def hit_frame(spark: SparkSession, hits: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(hit_table(hits))
 
 
+def write_hit_file(path: Path, hits: Iterable[dict], columns=REQUIRED_COLUMNS, line_end: str = "\n") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, columns, delimiter="\t", lineterminator=line_end, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(hits)
+    return str(path)
+
+
 def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """The function of that name that one of the query modules defines."""
     modules = (import_module(found.name) for found in iter_modules(queries.__path__, f"{queries.__name__}."))
@@ -77,6 +87,12 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def duck_rows(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the relations of ``sql/terms``."""
+    with duck(folder) as connection:
+        return connection.sql(with_terms(statement)).fetchall()
+
+
 def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -> None:
     """Compare in any order, doubles up to rounding error."""
 
@@ -100,7 +116,7 @@ def assert_matches_sql(spark: SparkSession, name: str, folder: str | Path) -> No
     with duck(folder) as connection:
         expected = connection.sql(expected_sql(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} {expected.columns} {types}"
+        assert actual.dtypes == list(zip(expected.columns, types))
         assert_same_rows(actual.collect(), expected.fetchall())
 
 
