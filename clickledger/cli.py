@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     site = ["--owned-domain", "--search-params", "--purchase-event"]
     commands = {
-        "report": (_report, "write one report for all files", [*site, "--mode", "--glob", "--skip-refused", "--layout"]),
+        "report": (_report, "report on all files as one", [*site, "--mode", "--glob", "--skip-refused", "--layout"]),
         "backfill": (_backfill, "write each file's own report", [*site, "--mode", "--glob"]),
         "load": (_load, "load the files into a Parquet hit table", ["--glob", "--skip-refused"]),
         "watch": (_watch, "credit each new file in a landing folder", [*site, "--every"]),

@@ -1,5 +1,6 @@
 """The comma-separated event codes of a hit. Codes are text: ``1``, ``01`` and ``1.0`` all differ."""
 
+from clickledger.functions.sql import literal
 from clickledger.functions.text import SPACE_PATTERN, exact_pattern, matches, strip
 
 # Event codes of the shopping steps before a purchase.
@@ -17,4 +18,5 @@ def has_code(event_list: str, code: str) -> str:
     """Whether ``code`` is one of the codes; false for null."""
     if not code or code != code.strip() or "," in code:
         return "false"
-    return matches(event_list, rf"(?<![^,]){SPACE_PATTERN}*+{exact_pattern(code)}{SPACE_PATTERN}*+(?![^,])")
+    stands_alone = matches(event_list, rf"(?<![^,]){SPACE_PATTERN}*+{exact_pattern(code)}{SPACE_PATTERN}*+(?![^,])")
+    return f"(contains({event_list}, {literal(code)}) AND {stands_alone})"

@@ -1,11 +1,13 @@
 """Product lists: comma-separated items of the form ``category;product;quantity;amount;...``, with no escaping."""
 
-from clickledger.functions.text import matches, strip
+from clickledger.functions.sql import literal
+from clickledger.functions.text import SPACE_PATTERN, strip
 from clickledger.schema import MONEY
 
-CATEGORY, PRODUCT, QUANTITY, AMOUNT = 1, 2, 3, 4
+CATEGORY, PRODUCT, QUANTITY = 1, 2, 3
 
-_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_AMOUNT_FIELD = rf"(?<![^,])(?:[^,;]*+;){{3}}{SPACE_PATTERN}*+({_DECIMAL_NUMBER}){SPACE_PATTERN}*+(?![^,;])"
 
 
 def pieces(product_list: str) -> str:
@@ -18,29 +20,31 @@ def field(item: str, place: int) -> str:
     return strip(f"split_part({item}, ';', {place})")
 
 
-def amount(stripped: str) -> str:
-    """An ASCII decimal number of size below 1e18, rounded half-up to six decimals; otherwise null.
+def amounts(product_list: str) -> str:
+    """The array of the items' amounts: fourth fields that are ASCII decimal numbers of size below 1e18.
 
-    The size is judged as a double first, so that no huge exponent is ever expanded. A number whose double is
-    exactly 1e18 lies below that bound just if its first digit is a 9.
+    They are rounded half-up to six decimals. The size of a long number or one with an exponent is judged as a double
+    first, so that no huge exponent is ever expanded. If that double is exactly 1e18, the number lies below the bound
+    just if its first digit is a 9.
     """
-    size = f"abs(try_cast({stripped} AS DOUBLE))"
-    return f"""CASE
-        WHEN NOT {matches(stripped, _DECIMAL_NUMBER)} THEN NULL
+    size, exact = "abs(double(number))", f"try_cast(number AS {MONEY})"
+    value = f"""CASE
+        WHEN length(number) <= 18 AND NOT (contains(number, 'e') OR contains(number, 'E')) THEN {exact}
         WHEN {size} < 1e-7 THEN CAST(0 AS {MONEY})
-        WHEN {size} < 1e18 OR ({size} = 1e18 AND {stripped} RLIKE '^[^1-9]*9') THEN try_cast({stripped} AS {MONEY})
+        WHEN {size} < 1e18 OR ({size} = 1e18 AND number RLIKE '^[^1-9]*9') THEN {exact}
     END"""
+    numbers = f"regexp_extract_all(coalesce({product_list}, ''), {literal(_AMOUNT_FIELD)})"
+    return f"array_compact(transform({numbers}, number -> {value}))"
 
 
-def amounts(product_list: str) -> str:
-    """The array of each piece's amount, null where it has none."""
-    texts = f"transform({pieces(product_list)}, item -> {field('item', AMOUNT)})"
-    return f"transform({texts}, text -> {amount('text')})"
+def amount(item: str) -> str:
+    """The amount of one item, null if it has none."""
+    return f"get({amounts(item)}, 0)"
 
 
 def total(item_amounts: str) -> str:
     """The exact sum of an array of amounts, 0 if there is none."""
-    return f"aggregate({item_amounts}, CAST(0 AS {MONEY}), (so_far, part) -> so_far + coalesce(part, 0))"
+    return f"aggregate({item_amounts}, CAST(0 AS {MONEY}), (so_far, part) -> so_far + part)"
 
 
 def revenue(product_list: str) -> str:
@@ -60,6 +64,5 @@ def names(product_list: str) -> str:
 
 def basket(product_list: str) -> str:
     """The sorted array of the distinct, non-empty names of the products with an amount above zero."""
-    paid_name = f"IF(paid > 0, {field('item', PRODUCT)}, '')"
-    paid_names = f"zip_with({pieces(product_list)}, {amounts(product_list)}, (item, paid) -> {paid_name})"
-    return f"sort_array(array_except({paid_names}, array('')))"
+    paid_name = f"IF({amount('item')} > 0, {field('item', PRODUCT)}, '')"
+    return f"sort_array(array_except(transform({pieces(product_list)}, item -> {paid_name}), array('')))"

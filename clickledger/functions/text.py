@@ -26,14 +26,14 @@ def strip(value: str) -> str:
     return f"regexp_extract({value}, {literal(_STRIPPED)})"
 
 
-def strip_column(name: str) -> str:
-    """A stored column without surrounding white space, with null as the empty string.
+def is_bare(name: str) -> str:
+    """Whether a column begins and ends with visible ASCII, which is far cheaper to see than to strip it."""
+    return f"({name} BETWEEN '!' AND '~' AND substring(CAST({name} AS BINARY), -1) BETWEEN X'21' AND X'7E')"
+
 
-    Nearly all values begin and end with visible ASCII. Looking at those two bytes is several times cheaper
-    than trimming, which decodes the whole value.
-    """
-    is_bare = f"{name} BETWEEN '!' AND '~' AND substring(CAST({name} AS BINARY), -1) BETWEEN X'21' AND X'7E'"
-    return f"CASE WHEN {name} IS NULL THEN '' WHEN {is_bare} THEN {name} ELSE {strip(name)} END"
+def strip_column(name: str) -> str:
+    """A stored column without surrounding white space, with null as the empty string."""
+    return f"CASE WHEN {name} IS NULL THEN '' WHEN {name} = '' OR {is_bare(name)} THEN {name} ELSE {strip(name)} END"
 
 
 def words(stripped: str) -> str:

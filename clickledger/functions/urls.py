@@ -7,7 +7,7 @@ Referrers hold raw spaces, stray percent signs and repeated names. ``parse_url``
 from collections.abc import Sequence
 
 from clickledger.functions.sql import literal
-from clickledger.functions.text import WHITESPACE, exact_pattern, matches, strip, strip_column
+from clickledger.functions.text import WHITESPACE, exact_pattern, is_bare, matches, strip, strip_column
 
 _BEFORE_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"
 _WITHOUT_BRACKETS = r"[^/?#\[\]]*+"
@@ -17,7 +17,6 @@ _QUERY = r"^[^?#]*+\?([^#]*)"
 _PARAMETER = r"(?<![^&])([^&=]*+=[^&]+)"
 _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 _ENCODED_SURROGATE = r"(?i)%ED(?=%[AB][0-9A-F])"
-_FIRST_WWW = r"(?s)^(.*?)www\."
 
 
 def clean_url(column: str) -> str:
@@ -42,7 +41,8 @@ def is_internal(url_authority: str, owned_domain: str) -> str:
 
 def engine(url_authority: str) -> str:
     """The authority without its first ``www.``, wherever that stands."""
-    return f"regexp_replace({url_authority}, {literal(_FIRST_WWW)}, '$1')"
+    place = f"instr({url_authority}, 'www.')"
+    return f"IF({place} > 0, overlay({url_authority}, '', {place}, 4), {url_authority})"
 
 
 def page(column: str) -> str:
@@ -54,34 +54,40 @@ def decode(encoded: str) -> str:
     """Decode ``+`` and ``%XX`` once as UTF-8. Bad escapes stay and invalid bytes become U+FFFD."""
     escaped = f"regexp_replace({encoded}, {literal(_STRAY_PERCENT)}, '%25')"
     # The JVM reads an encoded surrogate as one invalid sequence; Unicode's practice is one for each byte.
-    return f"url_decode(regexp_replace({escaped}, {literal(_ENCODED_SURROGATE)}, '%FF'))"
+    decoded = f"url_decode(regexp_replace({escaped}, {literal(_ENCODED_SURROGATE)}, '%FF'))"
+    return f"IF(contains({encoded}, '%'), {decoded}, replace({encoded}, '+', ' '))"
 
 
 def parameters(url: str) -> str:
     """The decoded ``(name, value)`` pairs of the query that have a value, in URL order, repeats kept."""
     name = decode("substring_index(piece, '=', 1)")
     value = decode("substring(piece, instr(piece, '=') + 1)")
-    pieces = f"regexp_extract_all({_query(url)}, {literal(_PARAMETER)})"
+    pieces = f"regexp_extract_all(regexp_extract({url}, {literal(_QUERY)}), {literal(_PARAMETER)})"
     return f"transform({pieces}, piece -> named_struct('name', {name}, 'value', {value}))"
 
 
-def keyword(url: str, names: Sequence[str]) -> str:
-    """The stripped, lower-cased first value of the first of ``names`` for which it is not blank, else ``''``.
+def encoded_keyword(url: str, names: Sequence[str]) -> str:
+    """The first value, still encoded, of the first of ``names`` for which that is not blank; else ``''``.
 
-    One pattern makes the choice on the encoded query, so only the winning value is decoded. Its alternatives
-    are tried in the order of ``names``, and each is atomic: a blank value leads to the next name, never to the
-    same name's next value.
+    One pattern makes the choice, so only the winning value needs decoding. Its alternatives are tried in the order
+    of ``names`` and none backtracks: a blank value leads to the next name, never to the same name's next value.
     """
     if not names:
         return "''"
-    first_values = "|".join(rf"(?>.*?(?<![^&]){''.join(map(_spellings, name))}=(?=[^&]))" for name in names)
-    blank = rf"(?:{'|'.join(map(_spellings, WHITESPACE))})*+(?![^&])"
-    pattern = rf"(?s)^(?:{first_values})(?!{blank})([^&]+)"
-    return f"lower({strip(decode(f'regexp_extract({_query(url)}, {literal(pattern)})'))})"
-
-
-def _query(url: str) -> str:
-    return f"regexp_extract({url}, {literal(_QUERY)})"
+    assignments = ("".join(map(_spellings, name)) + "=" for name in names)
+    first_values = "|".join(rf"(?:(?!{assignment}[^&#])[^&#]*+&)*+{assignment}" for assignment in assignments)
+    blank = rf"(?![0-9A-Za-z])(?:{'|'.join(map(_spellings, WHITESPACE))})*+(?![^&#])"
+    pattern = rf"^[^?#]*+\?(?:{first_values})(?!{blank})([^&#]+)"
+    return f"regexp_extract({url}, {literal(pattern)})"
+
+
+def keyword(encoded: str) -> str:
+    """A column that holds an ``encoded_keyword``, decoded, stripped and lower-cased; null if there is none."""
+    is_plain = f"{is_bare(encoded)} AND NOT ({encoded} LIKE ANY ('+%', '%+') OR contains({encoded}, '%'))"
+    return f"""lower(CASE
+        WHEN {is_plain} THEN replace({encoded}, '+', ' ')
+        WHEN {encoded} != '' THEN {strip(decode(encoded))}
+    END)"""
 
 
 def _spellings(character: str) -> str:

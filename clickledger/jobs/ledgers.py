@@ -53,11 +53,11 @@ class KeywordLedger:
         load_end, is_new = settle_counted(hits.selectExpr("max(hit_seq) AS last_seq"), "last_seq IS NOT NULL")
         if is_new:
             self._load_ends.write(load_end, batch, replace=True)
-            self.add_batch(hits, batch)
+            self.add_events(searches_and_sales(hits, self._settings), batch)
 
-    def add_batch(self, hits: DataFrame, batch: int) -> None:
-        """Take in a part of the log whose number the caller keeps, as a stream does."""
-        events = settle(searches_and_sales(hits, self._settings))
+    def add_events(self, events: DataFrame, batch: int) -> None:
+        """Take in the searches and sales of a part of the log whose number the caller keeps, as a stream does."""
+        events = settle(events)
         sales = self._touches.credit(events, batch).where(IS_CREDITED)
         changes = settle(
             _summed(

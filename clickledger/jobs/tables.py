@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.sql import exprs
 from clickledger.operators.trends import daily_keyword_revenue
+from clickledger.plans.checkpoints import settle_sized
 from clickledger.plans.sequences import Sequences, total
 from clickledger.schema import MONEY, REQUIRED_COLUMNS
 from clickledger.settings import Settings
@@ -26,10 +27,11 @@ def number_hits(hits: DataFrame) -> DataFrame:
     """Turn the sortable ``hit_seq`` of ``feed_hits`` into a count from 1, and add ``row_no`` within each file."""
     by_file = Sequences.of(hits.select("file_id", "hit_seq.*", *REQUIRED_COLUMNS), ["file_id"], ["record_seq"])
     sizes = by_file.rows.groupBy("file_id", "object_key").agg(*exprs("count(*) AS file_rows"))
-    starts = Sequences.of(sizes, [], ["object_key"]).scan(rows_so_far=total("file_rows")).rows
+    ends = Sequences.of(sizes, [], ["object_key"]).scan(rows_so_far=total("file_rows")).rows
+    starts = settle_sized(ends.selectExpr("file_id", "rows_so_far - file_rows AS rows_before"))
     return (
         by_file.scan(row_no=total("1"))
-        .rows.join(starts.selectExpr("file_id", "rows_so_far - file_rows AS rows_before"), "file_id")
+        .rows.join(starts, "file_id")
         .selectExpr("rows_before + row_no AS hit_seq", "file_id", "row_no", *REQUIRED_COLUMNS)
     )
 

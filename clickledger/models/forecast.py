@@ -35,7 +35,9 @@ def engine_revenue_forecast(hits: DataFrame, settings: Settings, first_day: date
         .agg(*exprs("sum(sales) AS sales", "double(sum(revenue)) AS revenue", "sum(squares) AS squares"))
         .collect()
     )
-    all_sales, all_revenue, all_squares = (sum(row[name] for row in history) or 1 for name in ("sales", "revenue", "squares"))
+    all_sales, all_revenue, all_squares = (
+        sum(row[name] for row in history) or 1 for name in ("sales", "revenue", "squares")
+    )
     outlook = _expected_sales({row.age: row.sales for row in history}, days) / all_sales
 
     # A day's revenue is taken as gamma distributed; its median follows Wilson and Hilferty's approximation.

@@ -11,7 +11,7 @@ from clickledger.functions.text import words
 from clickledger.models.linear import predict_chance, predict_value
 from clickledger.operators.attribution import credited_by_event_time, event_timeline
 from clickledger.operators.hits import searches_and_sales
-from clickledger.plans.checkpoints import settle
+from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.plans.sequences import following
 from clickledger.schema import IS_SALE, TOUCH
 from clickledger.settings import Settings
@@ -27,17 +27,12 @@ def search_conversion_model(hits: DataFrame, settings: Settings, cutoff: int, wi
     The score rests on the words of the keyword, the engine and the browser. Searches just before the cutoff are
     not learnt from, since their outcome is not yet known by then.
     """
+    sells = f"NOT after.is_search AND {times.elapsed('hit_time', 'after.hit_time')} <= {within}"
     searches = settle(
         event_timeline(searches_and_sales(hits, settings, "hit_time"))
         .scan(after=following("struct(is_search, hit_time)"))
         .rows.where("is_search")
-        .selectExpr(
-            "hit_seq",
-            "hit_time",
-            "user_agent",
-            *TOUCH,
-            f"coalesce(NOT after.is_search AND {times.elapsed('hit_time', 'after.hit_time')} <= {within}, false) AS label",
-        )
+        .selectExpr("hit_seq", "hit_time", "user_agent", *TOUCH, f"coalesce({sells}, false) AS label")
     )
     described = derive(searches, tokens=f"concat({_TOUCH_TOKENS}, {_AGENT_TOKENS})")
     decided, later = described.where(f"hit_time < {cutoff - within}"), described.where(f"hit_time >= {cutoff}")
@@ -67,8 +62,9 @@ def keyword_product_suggestions(hits: DataFrame, settings: Settings, cutoff: int
     cue = f"explode(array_union({words('search_keyword')}, array(search_keyword, ''))) AS cue"
     cued = sales.selectExpr("basket", cue)
     cue_sales = cued.groupBy("cue").agg(*exprs("count(*) AS sales"))
-    held = cued.selectExpr("cue", "explode(basket) AS product").groupBy("cue", "product").agg(*exprs("count(*) AS held"))
-    favourites = settle(
+    bought = cued.selectExpr("cue", "explode(basket) AS product")
+    held = bought.groupBy("cue", "product").agg(*exprs("count(*) AS held"))
+    favourites = settle_sized(
         derive(held, place="row_number() OVER (PARTITION BY cue ORDER BY held DESC, product)")
         .where(f"place <= {top}")
         .join(cue_sales, "cue")

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame
 from clickledger.functions import products
 from clickledger.functions.sql import exprs
 from clickledger.functions.text import words
-from clickledger.operators.attribution import arrival_timeline, with_last_search
+from clickledger.operators.attribution import under_last_search
 from clickledger.operators.hits import searches_and_sales
-from clickledger.plans.checkpoints import settle
-from clickledger.schema import IS_SEARCH
+from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.settings import Settings
 
 # How many leads' worth of doubt is set against the evidence for a word or cue.
@@ -25,11 +24,7 @@ def keyword_themes(hits: DataFrame, settings: Settings) -> DataFrame:
     products without sharing a word with the other keywords.
     """
     events = searches_and_sales(hits, settings, f"{products.names('product_list')} AS products")
-    credited = settle(
-        with_last_search(arrival_timeline(events))
-        .rows.where("credit IS NOT NULL")
-        .selectExpr("credit.search_keyword", f"{IS_SEARCH} AS is_search", "revenue", "products")
-    )
+    credited = settle(under_last_search(events, "products"))
     leads = settle(
         credited.selectExpr("search_keyword", "size(products) AS sharing", "explode(products) AS product")
         .groupBy("search_keyword", "product")
@@ -45,7 +40,7 @@ def keyword_themes(hits: DataFrame, settings: Settings) -> DataFrame:
     themes = members.groupBy("theme").agg(
         *exprs("count(*) AS theme_keywords", "sum(searches) AS theme_searches", "sum(revenue) AS theme_revenue")
     )
-    return members.join(settle(themes), "theme").selectExpr(
+    return members.join(settle_sized(themes), "theme").selectExpr(
         "search_keyword",
         "searches",
         "revenue",
@@ -58,7 +53,7 @@ def keyword_themes(hits: DataFrame, settings: Settings) -> DataFrame:
 
 def _product_themes(leads: DataFrame) -> DataFrame:
     """Name each product by a word of many of its leads, favouring words that cover their other products too."""
-    product_leads = settle(leads.groupBy("product").agg(*exprs("sum(leads) AS product_leads")))
+    product_leads = settle_sized(leads.groupBy("product").agg(*exprs("sum(leads) AS product_leads")))
     mentions = settle(
         leads.selectExpr("product", "leads", f"explode(array_distinct({words('search_keyword')})) AS word")
         .groupBy("product", "word")
@@ -68,8 +63,8 @@ def _product_themes(leads: DataFrame) -> DataFrame:
     coverage = mentions.groupBy("word").agg(
         *exprs(f"round(sum(pow(leads, 2) / product_leads) / (sum(leads) + {_PRIOR_LEADS}), 6) AS coverage")
     )
-    return settle(
-        mentions.join(settle(coverage), "word")
+    return settle_sized(
+        mentions.join(settle_sized(coverage), "word")
         .groupBy("product")
         .agg(*exprs("max_by(word, struct(leads * coverage, word)) AS theme"))
     )
@@ -92,7 +87,7 @@ def _vote(keywords: DataFrame, themed_leads: DataFrame) -> DataFrame:
     )
     return (
         _with_cues(keywords.select("search_keyword"))
-        .join(settle(votes), "cue")
+        .join(settle_sized(votes), "cue")
         .groupBy("search_keyword", "theme")
         .agg(*exprs("sum(vote) AS votes"))
         .groupBy("search_keyword")

@@ -1,6 +1,7 @@
 """What each keyword adds to the revenue that its visitors would have brought anyway."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from clickledger.functions.sql import derive, exprs
 from clickledger.functions.text import words
@@ -37,9 +38,10 @@ def incremental_search_credit(hits: DataFrame, settings: Settings) -> DataFrame:
     baselines = cells.where("search_keyword IS NULL").selectExpr(
         "stratum", f"(revenue + {prior_revenue!r}D) / (visits + {_PRIOR_VISITS}) AS baseline"
     )
+    # There are at most five times 33 strata, as money has at most 32 digits.
     keywords = settle(
         cells.where("search_keyword IS NOT NULL")
-        .join(baselines, "stratum", "left")
+        .join(broadcast(baselines), "stratum", "left")
         .groupBy("search_keyword")
         .agg(
             *exprs(

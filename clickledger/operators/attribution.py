@@ -75,6 +75,15 @@ def attribute(events: DataFrame, settings: Settings, keys: Sequence[str] = VISIT
     return (attribute_event_time if settings.mode == EVENT_TIME else attribute_arrival)(events, keys)
 
 
+def under_last_search(events: DataFrame, *keep: str, **carried: str) -> DataFrame:
+    """Each search and each sale with arrival credit under the touch that holds the credit, for counting both.
+
+    Columns: those that ``with_last_search`` carries, ``is_search``, ``revenue`` and the event's own ``keep``.
+    """
+    held = with_last_search(arrival_timeline(events), **carried).rows.where("credit IS NOT NULL")
+    return held.selectExpr("credit.*", f"{IS_SEARCH} AS is_search", "revenue", *keep)
+
+
 def credited_by_arrival(hits: DataFrame, settings: Settings, *extra: str) -> DataFrame:
     """The sales of a hit log that have arrival credit, with the ``extra`` expressions of each sale."""
     return attribute_arrival(searches_and_sales(hits, settings, *extra)).where(IS_CREDITED)

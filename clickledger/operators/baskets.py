@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame
 from clickledger.functions import products
 from clickledger.functions.sql import exprs
 from clickledger.operators.hits import purchase_hits
-from clickledger.plans.checkpoints import settle, settle_measured
+from clickledger.plans.checkpoints import settle_measured, settle_sized
+from clickledger.session import shuffle_partitions
 from clickledger.settings import Settings
 
 _TILE = 64
 
 
-def products_bought_together(hits: DataFrame, settings: Settings, min_together: int = 2, tile: int = _TILE) -> DataFrame:
+def products_bought_together(
+    hits: DataFrame, settings: Settings, min_together: int = 2, tile: int = _TILE
+) -> DataFrame:
     """Pairs of products that share at least ``min_together`` baskets, with their lift over chance.
 
     Equal baskets are counted once with a weight, and products too rare to be in such a pair are taken out. What
@@ -25,7 +28,7 @@ def products_bought_together(hits: DataFrame, settings: Settings, min_together:
         filled="coalesce(sum(IF(size(basket) > 0, sales, 0)), 0)",
     )
     items = baskets.selectExpr("basket_id", "sales", "size(basket) AS basket_size", "explode(basket) AS product")
-    frequent = settle(
+    frequent = settle_sized(
         items.groupBy("product").agg(*exprs("sum(sales) AS baskets")).where(f"baskets >= {min_together}")
     )
     reduced = (
@@ -38,7 +41,7 @@ def products_bought_together(hits: DataFrame, settings: Settings, min_together:
         reduced.selectExpr("*", f"explode(sequence(1, size(basket), {tile})) AS from_a")
         .selectExpr("*", f"explode(sequence(from_a, size(basket), {tile})) AS from_b")
         .selectExpr("sales", f"slice(basket, from_a, {tile}) AS side_a", f"slice(basket, from_b, {tile}) AS side_b")
-        .repartition(int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(hits))
     )
     pairs = (
         tiles.selectExpr("sales", "side_b", "explode(side_a) AS product_a")

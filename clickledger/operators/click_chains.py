@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import derive
-from clickledger.functions.text import strip_column
+from clickledger.functions.text import fingerprint, strip_column
 from clickledger.operators.visits import timed_hits
-from clickledger.plans.checkpoints import settle_counted
+from clickledger.plans.checkpoints import settle_sized
 from clickledger.plans.sequences import Sequences, latest
 from clickledger.schema import IS_SALE, IS_SEARCH, VISITOR
 from clickledger.settings import Settings
@@ -17,10 +17,9 @@ def click_chain_credit(hits: DataFrame, settings: Settings) -> DataFrame:
     Every pass doubles the distance that each hit's ``ancestor`` spans, so a chain of n clicks takes about
     log2(n) passes. Hits that are no sale and that no unfinished hit points to are dropped on the way.
     """
-    unfinished = f"{IS_SALE} AND NOT at_root"
-    chains, open_sales = settle_counted(_with_parents(hits, settings), unfinished)
-    while open_sales:
-        chains, open_sales = settle_counted(_jump(chains), unfinished)
+    chains = settle_sized(_with_parents(hits, settings))
+    while chains.where(f"{IS_SALE} AND NOT at_root").count():
+        chains = settle_sized(_jump(chains))
     return chains.where(IS_SALE).selectExpr("hit_seq", "revenue", "ancestor AS root_seq", "depth", "touch.*")
 
 
@@ -31,9 +30,9 @@ def _with_parents(hits: DataFrame, settings: Settings) -> DataFrame:
         came_from=f"IF({IS_SEARCH}, '', {strip_column('referrer')})",
         shown=strip_column("page_url"),
     )
-    mentions = clicks.selectExpr("*", "posexplode(array(came_from, shown)) AS (is_shown, url)").selectExpr(
-        *VISITOR,
-        "url",
+    urls = clicks.selectExpr("*", "posexplode(array(came_from, shown)) AS (is_shown, url)")
+    mentions = urls.where("is_shown = 0 OR url != ''").selectExpr(
+        f"{fingerprint([*VISITOR, 'url'])} AS visitor_url",
         "hit_time",
         "hit_seq",
         "is_shown",
@@ -41,7 +40,7 @@ def _with_parents(hits: DataFrame, settings: Settings) -> DataFrame:
         f"IF(is_shown = 0 AND {IS_SEARCH}, struct(search_domain, search_keyword), NULL) AS touch",
     )
     return (
-        Sequences.of(mentions.where("is_shown = 0 OR url != ''"), [*VISITOR, "url"], ["hit_time", "hit_seq", "is_shown"])
+        Sequences.of(mentions, ["visitor_url"], ["hit_time", "hit_seq", "is_shown"])
         .scan(parent=latest("IF(is_shown = 1, hit_seq, NULL)"))
         .rows.where("is_shown = 0")
         .selectExpr(

@@ -13,7 +13,7 @@ from clickledger.operators.attribution import (
     credited_by_event_time,
     event_timeline,
     split_roles,
-    with_last_search,
+    under_last_search,
 )
 from clickledger.operators.hits import searches_and_sales, visitor_hits, where_parsed, with_authority
 from clickledger.plans.sequences import Sequences, earliest, highest, latest, total, total_after
@@ -121,15 +121,13 @@ def site_search_revenue(hits: DataFrame, settings: Settings) -> DataFrame:
     parsed = derive(
         visitor_hits(hits, settings),
         url=f"IF(contains(referrer, '?'), {urls.clean_url('referrer')}, NULL)",
-        typed=f"IF({is_internal}, {urls.keyword('url', settings.search_params)}, '')",
+        typed=f"IF({is_internal}, {urls.encoded_keyword('url', settings.search_params)}, NULL)",
     )
     events = where_parsed(parsed, f"typed != '' OR {IS_SALE}").selectExpr(
-        "hit_seq", *VISITOR, "revenue", "'' AS search_domain", "nullif(typed, '') AS search_keyword"
+        "hit_seq", *VISITOR, "revenue", "'' AS search_domain", f"{urls.keyword('typed')} AS search_keyword"
     )
     return (
-        with_last_search(arrival_timeline(events))
-        .rows.where("credit IS NOT NULL")
-        .selectExpr("credit.search_keyword", f"{IS_SEARCH} AS is_search", *VISITOR, "revenue")
+        under_last_search(events, *VISITOR)
         .groupBy("search_keyword")
         .agg(
             *exprs(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from clickledger.functions import products, times, urls
 from clickledger.functions.events import has_code
 from clickledger.functions.sql import derive, literal
-from clickledger.functions.text import strip, strip_column, whole_number
+from clickledger.functions.text import strip_column, whole_number
 from clickledger.schema import IS_IDENTIFIED, IS_SALE, IS_SEARCH, TOUCH, VISITOR, require_columns
 from clickledger.settings import Settings
 
@@ -59,9 +59,9 @@ def with_touch(hits: DataFrame, settings: Settings) -> DataFrame:
         "_url": f"IF(contains(referrer, '?'), {urls.clean_url('referrer')}, NULL)",
         "_authority": urls.authority("_url"),
         "_engine": f"IF({is_internal}, NULL, {urls.engine('_authority')})",
-        "_keyword": f"IF(_engine != '', {urls.keyword('_url', settings.search_params)}, '')",
+        "_encoded": f"IF(_engine != '', {urls.encoded_keyword('_url', settings.search_params)}, NULL)",
     }
-    touch = {"search_domain": "IF(_keyword != '', _engine, NULL)", "search_keyword": "nullif(_keyword, '')"}
+    touch = {"search_domain": "IF(_encoded != '', _engine, NULL)", "search_keyword": urls.keyword("_encoded")}
     return derive(hits, **steps, **touch).drop(*steps)
 
 
@@ -99,7 +99,7 @@ def with_activity(hits: DataFrame, settings: Settings) -> DataFrame:
 
 def visitor_hits(hits: DataFrame, settings: Settings) -> DataFrame:
     """The identified hits in their working form."""
-    return with_activity(hits, settings).where(IS_IDENTIFIED)
+    return where_parsed(with_activity(hits, settings), IS_IDENTIFIED)
 
 
 def searches_and_sales(hits: DataFrame, settings: Settings, *extra: str) -> DataFrame:
@@ -107,21 +107,22 @@ def searches_and_sales(hits: DataFrame, settings: Settings, *extra: str) -> Data
 
     Columns: ``hit_seq``, the visitor, the touch, ``revenue`` and the ``extra`` expressions.
     """
-    could_be_either = f"contains(referrer, '?') OR contains(event_list, {literal(settings.purchase_event)})"
-    candidates = visitor_hits(hits, settings).where(could_be_either)
-    events = where_parsed(candidates, f"{IS_SEARCH} OR {IS_SALE}")
+    for_the_source = f"contains(referrer, '?') OR contains(event_list, {literal(settings.purchase_event)})"
+    candidates = with_activity(hits, settings).where(f"({for_the_source}) AND (contains(referrer, '?') OR is_purchase)")
+    events = where_parsed(candidates, f"({IS_SEARCH} OR {IS_SALE}) AND {IS_IDENTIFIED}")
     return events.selectExpr("hit_seq", *VISITOR, *TOUCH, "revenue", *extra)
 
 
 def search_hits(hits: DataFrame, settings: Settings, *extra: str) -> DataFrame:
     """Every identified arrival from an external search, with its visitor, time, touch and ``extra`` expressions."""
-    searches = where_parsed(visitor_hits(hits, settings).where("contains(referrer, '?')"), IS_SEARCH)
+    candidates = with_activity(hits, settings).where("contains(referrer, '?')")
+    searches = where_parsed(candidates, f"{IS_SEARCH} AND {IS_IDENTIFIED}")
     return searches.selectExpr("hit_seq", *VISITOR, "hit_time", *TOUCH, *extra)
 
 
 def purchase_hits(hits: DataFrame, settings: Settings, *extra: str) -> DataFrame:
     """Every sale: an identified purchase that totals above zero, refunds within the hit netted."""
-    sales = where_parsed(visitor_hits(hits, settings).where("is_purchase"), IS_SALE)
+    sales = where_parsed(with_activity(hits, settings).where("is_purchase"), f"{IS_SALE} AND {IS_IDENTIFIED}")
     return sales.selectExpr("hit_seq", *VISITOR, "hit_time AS purchase_time", "revenue", *extra)
 
 
@@ -139,20 +140,13 @@ def product_items(hits: DataFrame, *keep: str) -> DataFrame:
     """One row per item of every product list, with the columns in ``keep``. Blank pieces keep their ``pos``."""
     listed = hits.where("product_list != ''")
     pieces = listed.selectExpr("hit_seq", *keep, f"posexplode({products.pieces('product_list')}) AS (place, item)")
-    return (
-        pieces.where(f"{strip('item')} != ''")
-        .selectExpr(
-            "*",
-            f"{products.field('item', products.QUANTITY)} AS quantity_text",
-            f"{products.field('item', products.AMOUNT)} AS amount_text",
-        )
-        .selectExpr(
-            "hit_seq",
-            *keep,
-            "place + 1 AS pos",
-            f"nullif({products.field('item', products.CATEGORY)}, '') AS category",
-            f"nullif({products.field('item', products.PRODUCT)}, '') AS product",
-            f"{whole_number('quantity_text')} AS quantity",
-            f"{products.amount('amount_text')} AS revenue",
-        )
+    items = derive(pieces.where(f"{strip_column('item')} != ''"), quantity=products.field("item", products.QUANTITY))
+    return items.selectExpr(
+        "hit_seq",
+        *keep,
+        "place + 1 AS pos",
+        f"nullif({products.field('item', products.CATEGORY)}, '') AS category",
+        f"nullif({products.field('item', products.PRODUCT)}, '') AS product",
+        f"{whole_number('quantity')} AS quantity",
+        f"{products.amount('item')} AS revenue",
     )

@@ -14,6 +14,7 @@ from clickledger.settings import Settings
 
 # An engine is never empty, so the empty string can stand for a sale in a sequence of engines.
 _STEP = "IF(is_search, search_domain, '')"
+_PIECE_LENGTH = 4096
 
 
 def assisted_keywords(hits: DataFrame, settings: Settings) -> DataFrame:
@@ -41,19 +42,27 @@ def assisted_keywords(hits: DataFrame, settings: Settings) -> DataFrame:
 def conversion_paths(hits: DataFrame, settings: Settings) -> DataFrame:
     """Timed sales by the engines of their journey, with consecutive repeats reduced to one.
 
-    Repeats are dropped before a journey is gathered, so a group holds only what its path spells out.
+    A long journey is spelt out in pieces of a fixed number of searches, so a task only ever holds its finished path.
     """
+
+    def chained(part: str, order: str) -> str:
+        return f"listagg({part}, ' > ') WITHIN GROUP (ORDER BY {order})"
+
     steps = _timeline(hits, settings).scan(
-        next_sale=following("IF(is_search, NULL, hit_seq)"), next_step=following(_STEP)
+        next_sale=following("IF(is_search, NULL, hit_seq)"), next_step=following(_STEP), steps_left=total_after("1")
     )
-    path = "listagg(nullif(search_domain, next_step), ' > ') WITHIN GROUP (ORDER BY hit_time, hit_seq)"
+    sums = ("sum(searches) AS searches", "sum(revenue) AS revenue")
     return (
-        steps.derive(sale="IF(is_search, next_sale, hit_seq)")
+        steps.derive(
+            sale="IF(is_search, next_sale, hit_seq)", piece=f"steps_left DIV {_PIECE_LENGTH}", searches="int(is_search)"
+        )
         .rows.where("sale IS NOT NULL")
+        .groupBy("sale", "piece")
+        .agg(*exprs(f"{chained('nullif(search_domain, next_step)', 'steps_left DESC')} AS engines", *sums))
         .groupBy("sale")
-        .agg(*exprs(f"coalesce({path}, '') AS path", "count_if(is_search) AS searches", "sum(revenue) AS revenue"))
+        .agg(*exprs(f"coalesce({chained('engines', 'piece DESC')}, '') AS path", *sums))
         .groupBy("path")
-        .agg(*exprs("count(*) AS sale_count", "sum(searches) AS searches", "sum(revenue) AS revenue"))
+        .agg(*exprs("count(*) AS sale_count", *sums))
     )
 
 
@@ -92,7 +101,10 @@ def markov_engine_credit(hits: DataFrame, settings: Settings) -> DataFrame:
     moves, journeys = settle_measured(
         steps.rows.where("is_search")
         .selectExpr(
-            "search_domain AS source", "nullif(after.step, '') AS target", "after.step <=> '' AS to_goal", "after.revenue"
+            "search_domain AS source",
+            "nullif(after.step, '') AS target",
+            "after.step <=> '' AS to_goal",
+            "after.revenue",
         )
         .groupBy("source", "target", "to_goal")
         .agg(*exprs("count(*) AS moves", "sum(revenue) AS revenue")),

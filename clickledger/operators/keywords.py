@@ -1,16 +1,13 @@
 """How each keyword performs: its traffic, its products, its wording and its cost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from clickledger.functions import times
+from clickledger.functions import times, urls
 from clickledger.functions.sql import derive, exprs
 from clickledger.functions.text import strip_column, words
-from clickledger.operators.attribution import (
-    arrival_timeline,
-    credited_by_arrival,
-    event_timeline,
-    with_last_search,
-)
+from clickledger.operators.attribution import arrival_timeline, credited_by_arrival, event_timeline, under_last_search
 from clickledger.operators.hits import product_items, searches_and_sales
 from clickledger.operators.report import keyword_revenue
 from clickledger.plans.checkpoints import settle
@@ -22,13 +19,13 @@ from clickledger.settings import Settings
 def keyword_totals(hits: DataFrame, settings: Settings) -> DataFrame:
     """``searches``, ``sale_count`` and arrival ``revenue`` of every searched keyword, engines combined."""
     return (
-        with_last_search(arrival_timeline(searches_and_sales(hits, settings)))
-        .rows.where("credit IS NOT NULL")
-        .selectExpr("credit.search_keyword", f"{IS_SEARCH} AS is_search", "revenue")
+        under_last_search(searches_and_sales(hits, settings))
         .groupBy("search_keyword")
         .agg(
             *exprs(
-                "count_if(is_search) AS searches", "count(revenue) AS sale_count", "coalesce(sum(revenue), 0) AS revenue"
+                "count_if(is_search) AS searches",
+                "count(revenue) AS sale_count",
+                "coalesce(sum(revenue), 0) AS revenue",
             )
         )
     )
@@ -179,3 +176,23 @@ def keyword_return_on_spend(hits: DataFrame, spend: DataFrame, settings: Setting
         .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("ad_clicks", "cost", "revenue"))))
         .selectExpr("*", "IF(cost > 0, double(revenue) / double(cost), NULL) AS return_on_spend")
     )
+
+
+def paid_search_revenue(hits: DataFrame, settings: Settings, click_id_params: Sequence[str]) -> DataFrame:
+    """Split each touch's searches and arrival revenue into paid and organic.
+
+    A search is paid if the URL it lands on has a value for one of the parameters that ads append.
+    """
+    is_paid = f"{IS_SEARCH} AND coalesce({urls.encoded_keyword('page_url', click_id_params)} != '', false)"
+    return (
+        under_last_search(searches_and_sales(hits, settings, f"{is_paid} AS is_paid"), is_paid="is_paid")
+        .groupBy(*TOUCH)
+        .agg(
+            *exprs(
+                "count_if(is_search AND is_paid) AS paid_searches",
+                "coalesce(sum(revenue) FILTER (WHERE is_paid), 0) AS paid_revenue",
+                "count_if(is_search AND NOT is_paid) AS organic_searches",
+                "coalesce(sum(revenue) FILTER (WHERE NOT is_paid), 0) AS organic_revenue",
+            )
+        )
+    )

@@ -6,7 +6,7 @@ from clickledger.functions.sql import derive, exprs
 from clickledger.functions.text import strip_column
 from clickledger.operators.attribution import IS_CREDITED, attribute_arrival
 from clickledger.operators.hits import searches_and_sales, with_visitor
-from clickledger.plans.checkpoints import settle
+from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.plans.components import connected_components
 from clickledger.schema import IS_IDENTIFIED, TOUCH, VISITOR
 from clickledger.settings import Settings
@@ -24,8 +24,8 @@ def stitch_visitors(hits: DataFrame, max_logins: int = MAX_LOGINS) -> DataFrame:
     logins = _visitor_logins(hits)
     visitors = logins.groupBy(*VISITOR).agg(*exprs("min(first_seq) AS first_seq", "count(login) AS logins"))
     members = settle(_with_person(visitors, logins, max_logins))
-    people = settle(members.groupBy("person").agg(*exprs("min(first_seq) AS person_id", "count(*) AS person_visitors")))
-    return members.join(people, "person").select(*VISITOR, "person_id", "person_visitors", "logins")
+    people = members.groupBy("person").agg(*exprs("min(first_seq) AS person_id", "count(*) AS person_visitors"))
+    return members.join(settle_sized(people), "person").select(*VISITOR, "person_id", "person_visitors", "logins")
 
 
 def cross_device_revenue(hits: DataFrame, settings: Settings, max_logins: int = MAX_LOGINS) -> DataFrame:

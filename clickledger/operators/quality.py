@@ -1,26 +1,23 @@
-"""Data quality: what the report skips and why, and signs that the source has changed."""
+"""Data quality: what the report counts, what it skips and why."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from clickledger.functions import events, products, times, urls
+from clickledger.functions import events, products, times
 from clickledger.functions.sql import derive, exprs
-from clickledger.functions.text import strip, strip_column
 from clickledger.operators.attribution import IS_CREDITED, attribute_arrival
-from clickledger.operators.hits import searches_and_sales, visitor_hits, where_parsed, with_activity, with_visitor
+from clickledger.operators.hits import searches_and_sales, where_parsed, with_activity, with_visitor
 from clickledger.operators.report import keyword_revenue
-from clickledger.plans.checkpoints import settle, settle_measured
+from clickledger.plans.checkpoints import settle
 from clickledger.plans.sequences import Sequences, total
-from clickledger.schema import IS_IDENTIFIED, IS_SALE, IS_SEARCH, REQUIRED_COLUMNS, TOUCH, VISITOR
+from clickledger.schema import IS_IDENTIFIED, IS_SALE, IS_SEARCH, TOUCH, VISITOR
 from clickledger.settings import Settings
 from clickledger.sources.feed import Feed, feed_hits, validate_columns
 
 COUNTERS = ("total_rows", "skipped_rows", "purchase_rows", "attributed_rows")
 
-_BURST_SECONDS = 60
-
 
 def digest(hits: DataFrame, settings: Settings, *extra: str) -> DataFrame:
     """Parse the log once for jobs that both count all hits and credit sales.
@@ -109,38 +106,12 @@ def rejected_hits(hits: DataFrame, settings: Settings) -> DataFrame:
     return placed.where("reason IS NOT NULL").select("hit_seq", "row_no", "reason")
 
 
-def field_profile(hits: DataFrame) -> DataFrame:
-    """Count the null, blank, padded and unreadable values of each required column per load date."""
-    readers = {
-        "hit_time_gmt": times.hit_time("value"),
-        "date_time": times.day("value"),
-        "referrer": urls.authority(urls.clean_url("value")),
-    }
-    unreadable = " ".join(f"WHEN '{name}' THEN {reader} IS NULL" for name, reader in readers.items())
-    cells = ", ".join(f"named_struct('column_name', '{name}', 'value', {name})" for name in REQUIRED_COLUMNS)
-    values = hits.selectExpr("CAST(received_at AS DATE) AS load_date", f"inline(array({cells}))")
-    return (
-        derive(values, stripped=strip_column("value"))
-        .groupBy("load_date", "column_name")
-        .agg(
-            *exprs(
-                "count(*) AS total_rows",
-                "count_if(value IS NULL) AS null_rows",
-                "count_if(value IS NOT NULL AND stripped = '') AS blank_rows",
-                "count_if(stripped != '' AND stripped != value) AS padded_rows",
-                f"count_if(stripped != '' AND CASE column_name {unreadable} END) AS unreadable_rows",
-                "max(length(value)) AS max_length",
-            )
-        )
-    )
-
-
 def revenue_reconciliation(hits: DataFrame, settings: Settings) -> DataFrame:
     """Every purchase and its money per day, by the first reason that keeps it from the report, if any."""
     could_be_either = f"contains(referrer, '?') OR {events.has_code('event_list', settings.purchase_event)}"
     activity = derive(
         with_activity(hits.where(could_be_either), settings),
-        amounts=f"IF(is_purchase, array_compact({products.amounts('product_list')}), NULL)",
+        amounts=f"IF(is_purchase, {products.amounts('product_list')}, NULL)",
     )
     rows = settle(
         where_parsed(activity, f"is_purchase OR {IS_SEARCH}").selectExpr(
@@ -176,97 +147,5 @@ def revenue_reconciliation(hits: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def heavy_visitors(hits: DataFrame, settings: Settings, min_hits: int = 100, min_peak: int = 20) -> DataFrame:
-    """Visitors with at least ``min_hits`` hits in all or ``min_peak`` within any 60 seconds.
-
-    Hits are first counted per second. The sliding sum then runs per visitor and hour, with each hour's last
-    minute echoed into the next, so no window holds more than 3,660 rows.
-    """
-    seconds = (
-        visitor_hits(hits, settings)
-        .groupBy(*VISITOR, "hit_time")
-        .agg(
-            *exprs(
-                "count(*) AS hit_count",
-                "count(search_keyword) AS searches",
-                "count(revenue) AS sale_count",
-                "sum(revenue) AS revenue",
-            )
-        )
-    )
-    second = f"pmod(hit_time, {times.HOUR})"
-    echoed = seconds.selectExpr(
-        "*", f"explode(IF({second} > {times.HOUR - _BURST_SECONDS}, array(0, 1), array(0))) AS echo"
-    )
-    burst = f"""sum(hit_count) OVER (
-        PARTITION BY ip, user_agent, {times.period("hit_time", times.HOUR)} + echo
-        ORDER BY {second} - echo * {times.HOUR}
-        RANGE BETWEEN {_BURST_SECONDS - 1} PRECEDING AND CURRENT ROW
-    )"""
-    totals = ["hit_count", "searches", "sale_count", "revenue"]
-    visitors, measured = settle_measured(
-        derive(echoed, burst=burst)
-        .groupBy(*VISITOR)
-        .agg(
-            *exprs(
-                "max(IF(hit_time IS NULL, 0, burst)) AS peak_hits",
-                *(f"coalesce(sum({name}) FILTER (WHERE echo = 0), 0) AS {name}" for name in totals),
-            )
-        ),
-        all_hits="coalesce(sum(hit_count), 1)",
-    )
-    return visitors.where(f"hit_count >= {min_hits} OR peak_hits >= {min_peak}").selectExpr(
-        *VISITOR,
-        "hit_count",
-        "peak_hits",
-        "searches",
-        "sale_count",
-        "revenue",
-        f"hit_count / {measured['all_hits']} AS hit_share",
-    )
-
-
-def missed_search_params(hits: DataFrame, settings: Settings) -> DataFrame:
-    """The query parameters of outside referrers that give no touch: candidates for ``search_params``."""
-    referred = derive(
-        hits.where("contains(referrer, '?')").select("referrer"),
-        url=urls.clean_url("referrer"),
-        authority=urls.authority("url"),
-    )
-    is_missed = f"""authority IS NOT NULL
-        AND NOT {urls.is_internal("authority", settings.owned_domain)}
-        AND ({urls.engine("authority")} = '' OR {urls.keyword("url", settings.search_params)} = '')"""
-    tidied = f"transform({urls.parameters('url')}, p -> named_struct('name', p.name, 'value', lower({strip('p.value')})))"
-    distinct = derive(referred, pairs=f"IF({is_missed}, array_distinct(filter({tidied}, p -> p.value != '')), NULL)")
-    flagged = "transform(pairs, (p, place) -> struct(p.name, p.value, array_position(pairs.name, p.name) = place + 1))"
-    return (
-        distinct.selectExpr("authority", f"inline({flagged}) AS (name, value, first_of_name)")
-        .groupBy("authority", "name", "value")
-        .agg(*exprs("count(*) AS value_hits", "count_if(first_of_name) AS name_hits"))
-        .groupBy("authority", "name")
-        .agg(
-            *exprs(
-                "sum(name_hits) AS hit_count",
-                "count(*) AS distinct_values",
-                "min_by(value, struct(-value_hits, value)) AS top_value",
-            )
-        )
-    )
-
-
-def daily_event_counts(hits: DataFrame, event_codes: DataFrame) -> DataFrame:
-    """Hits and visitors per day and event code, with the code's name if it is a known one."""
-    coded = with_visitor(hits.where("event_list != ''")).selectExpr(
-        f"{times.day('date_time')} AS day", *VISITOR, "event_list"
-    )
-    return (
-        coded.selectExpr("*", f"explode({events.codes('event_list')}) AS event_code")
-        .groupBy("day", "event_code")
-        .agg(*exprs("count(*) AS hit_count", "count(DISTINCT nullif(ip, ''), nullif(user_agent, '')) AS visitors"))
-        .join(event_codes, "event_code", "left")
-        .select("day", "event_code", "event_name", "hit_count", "visitors")
-    )
-
-
 def _or_fallback(day: str, fallback: date | None) -> str:
     return f"coalesce({day}, DATE '{(fallback or date.today()).isoformat()}')"

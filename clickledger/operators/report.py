@@ -78,10 +78,10 @@ def _profile_events(hits: DataFrame, profiles: dict[int, Settings]) -> DataFrame
         f"""named_struct(
             'profile_id', {key}L,
             'by_time', {settings.mode == EVENT_TIME},
-            'search_keyword', IF(
+            '_encoded', IF(
                 search_domain != '' AND NOT {urls.is_internal("_authority", settings.owned_domain)},
-                {urls.keyword("_url", settings.search_params)},
-                ''
+                {urls.encoded_keyword("_url", settings.search_params)},
+                NULL
             ),
             'revenue', IF(_total > 0 AND {purchases[key]}, _total, NULL)
         )"""
@@ -96,4 +96,5 @@ def _profile_events(hits: DataFrame, profiles: dict[int, Settings]) -> DataFrame
         _total=f"IF({any_purchase}, {products.revenue('product_list')}, NULL)",
     )
     events = shared.selectExpr("hit_seq", *VISITOR, "hit_time", "search_domain", f"inline(array({readings}))")
-    return derive(events.where("search_keyword != '' OR revenue > 0"), search_keyword="nullif(search_keyword, '')")
+    kept = events.where("_encoded != '' OR revenue > 0")
+    return derive(kept, search_keyword=urls.keyword("_encoded")).drop("_encoded")

@@ -1,4 +1,4 @@
-"""Re-sent hits: copies that are equal in every logged field and differ only in when they arrived."""
+"""Re-sent hits and files: copies that are equal in all they log and differ only in how they arrived."""
 
 from pyspark.sql import DataFrame
 
@@ -6,9 +6,10 @@ from clickledger.functions.sql import derive, exprs
 from clickledger.functions.text import fingerprint
 from clickledger.operators.attribution import IS_CREDITED, attribute_arrival
 from clickledger.operators.hits import searches_and_sales
-from clickledger.plans.checkpoints import settle
+from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, TOUCH, VISITOR, require_columns
 from clickledger.settings import Settings
+from clickledger.sources.feed import Feed
 
 
 def with_fingerprint(hits: DataFrame) -> DataFrame:
@@ -40,3 +41,24 @@ def revenue_without_resends(hits: DataFrame, settings: Settings) -> DataFrame:
             )
         )
     )
+
+
+def duplicate_feed_files(feed: Feed) -> DataFrame:
+    """Files with the header and the non-empty records, in any order, of a file that was delivered before them.
+
+    A file's content is identified by the sums of 120 bits of its records' digests, which combine before the shuffle.
+    """
+    sums = ", ".join(f"sum(CAST(conv(substring(digest, {start}, 15), 16, 10) AS DECIMAL(28)))" for start in (1, 16))
+    files = settle(
+        derive(feed.records.where("record_text != ''"), digest="sha2(record_text, 256)")
+        .groupBy("file_id")
+        .agg(*exprs("count(*) AS records", f"array({sums}) AS content"))
+        .join(feed.files, "file_id")
+        .selectExpr("file_id", "object_key", "delivered_at", "records", "struct(header_line, content) AS identity")
+    )
+    earliest = "min_by(file_id, struct(delivered_at, file_id)) AS original_file_id"
+    return (
+        files.join(settle_sized(files.groupBy("identity").agg(*exprs(earliest))), "identity")
+        .where("file_id != original_file_id")
+        .select("file_id", "object_key", "original_file_id", "records")
+    )

@@ -51,12 +51,12 @@ def reach_between(summaries: DataFrame, first_day: date, last_day: date) -> Data
 
 def rolling_reach(summaries: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """For every daily summary, the estimated visitors of each span of calendar dates that ends with its day."""
-    window = "PARTITION BY search_domain ORDER BY unix_date(day) RANGE BETWEEN {} PRECEDING AND CURRENT ROW"
-    estimates = (
-        f"theta_sketch_estimate(theta_union_agg(sketch, {_REACH_SIZE}) OVER ({window.format(days - 1)})) AS visitors_{days}d"
-        for days in spans
-    )
-    return summaries.selectExpr("search_domain", "day", "searches", *estimates)
+
+    def estimate(days: int) -> str:
+        window = f"PARTITION BY search_domain ORDER BY unix_date(day) RANGE {days - 1} PRECEDING"
+        return f"theta_sketch_estimate(theta_union_agg(sketch, {_REACH_SIZE}) OVER ({window})) AS visitors_{days}d"
+
+    return summaries.selectExpr("search_domain", "day", "searches", *map(estimate, spans))
 
 
 def approx_engine_overlap(hits: DataFrame, settings: Settings) -> DataFrame:
@@ -104,7 +104,7 @@ def approx_frequent_keywords(hits: DataFrame, settings: Settings, share: float =
     tracked = round(20 / share)
     searches = search_hits(hits, settings, f"{times.week('day')} AS week").where("week IS NOT NULL")
     return (
-        derive(searches, lane=f"pmod(xxhash64(hit_seq), {_MERGE_TASKS})")
+        derive(searches, lane=f"spark_partition_id() % {_MERGE_TASKS}")
         .groupBy("week", "lane")
         .agg(*exprs("count(*) AS searches", f"approx_top_k_accumulate(search_keyword, {tracked}) AS sketch"))
         .groupBy("week")

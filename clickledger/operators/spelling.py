@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from clickledger.functions.sql import derive, exprs
 from clickledger.operators.hits import where_parsed
 from clickledger.operators.keywords import keyword_totals
-from clickledger.plans.checkpoints import settle
+from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.plans.components import connected_components
+from clickledger.session import shuffle_partitions
 from clickledger.settings import Settings
 
+_TAILS_PER_LANE = 512
+
 
 def keyword_spelling_groups(hits: DataFrame, settings: Settings, min_length: int = 6) -> DataFrame:
     """Group keywords over chains of single-character edits, under the spelling that is searched most."""
@@ -25,7 +28,7 @@ def keyword_spelling_groups(hits: DataFrame, settings: Settings, min_length: int
             "sum(revenue) AS group_revenue",
         )
     )
-    return members.join(settle(summaries), "component").select(
+    return members.join(settle_sized(summaries), "component").select(
         "search_keyword", "searches", "group_keyword", "group_size", "group_revenue"
     )
 
@@ -40,7 +43,7 @@ def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
     remainder = "IF(gap = 0, text, overlay(text, '', gap, 1))"
     filed = (
         texts.where(f"length(text) >= {min_length}")
-        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(texts))
         .selectExpr("text", f"{_compact('text')} AS id")
         .selectExpr("*", "explode(sequence(0, length(text))) AS gap")
         .selectExpr("id", "gap", f"{remainder} AS remainder")
@@ -70,37 +73,43 @@ def nearest_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     counts as one row on each side instead of being paired up.
     """
     tails = settle(_trigram_tails(texts, threshold))
-    asked = tails.where("NOT is_target").select("tail", "grams").distinct()
-    offered = (
-        tails.where("is_target")
-        .groupBy("tail")
-        .agg(*exprs("min(struct(grams, text)) AS shortest"))
-        .selectExpr("tail[0] AS head", "tail AS target_tail", "shortest.grams AS target_grams", "shortest.text AS match")
-    )
-
-    def reaches_threshold(shared: str) -> str:
-        return f"{shared} * {threshold.denominator} >= (grams + target_grams - {shared}) * {threshold.numerator}"
-
-    compared = derive(
-        derive(asked, head="tail[0]")
-        .join(offered, "head")
-        .where(reaches_threshold("least(size(tail), size(target_tail))")),
-        shared="size(array_intersect(tail, target_tail))",
-    )
-    best = settle(
-        where_parsed(compared, reaches_threshold("shared"))
-        .groupBy("tail", "grams")
-        .agg(*exprs("max(struct(shared / (grams + target_grams - shared) AS similarity, match)) AS best"))
-    )
+    asked = tails.where("NOT is_target")
+    offered = tails.where("is_target").groupBy("tail").agg(*exprs("min(struct(grams, text)) AS target"))
+    best = _best_targets(asked.select("tail", "grams").distinct(), offered, threshold)
     return (
-        tails.where("NOT is_target")
-        .join(best, ["tail", "grams"])
+        asked.join(settle(best), ["tail", "grams"])
         .groupBy("text")
         .agg(*exprs("max(best) AS best"))
         .select("text", "best.match", "best.similarity")
     )
 
 
+def _best_targets(asked: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each asked tail, the ``best`` target among the offered tails with the same first trigram.
+
+    A common first trigram is spread over lanes. Sizes and a 64-bit mask of each tail bound the overlap, which rules
+    out most candidates before their trigrams are looked at (Sandes, Teodoro and Melo, 2020).
+    """
+
+    def reaches_threshold(shared: str) -> str:
+        return f"{shared} * {threshold.denominator} >= (grams + target.grams - {shared}) * {threshold.numerator}"
+
+    mask = "aggregate(tail, 0L, (bits, trigram) -> bits | shiftleft(1L, hash(trigram)))"
+    asked = settle(derive(asked, head="tail[0]", mask=mask))
+    lanes = settle_sized(asked.groupBy("head").agg(*exprs(f"ceil(count(*) / {_TAILS_PER_LANE}) AS lanes")))
+    left = derive(asked.join(lanes, "head"), lane="pmod(xxhash64(tail), lanes)")
+    right = offered.selectExpr("tail[0] AS head", "tail AS target_tail", f"{mask} AS target_mask", "target")
+    right = right.join(lanes, "head").selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
+    at_most = """least(
+        size(tail), size(target_tail), (size(tail) + size(target_tail) - bit_count(mask ^ target_mask)) DIV 2
+    )"""
+    candidates = left.repartition(shuffle_partitions(left), "head", "lane").join(right, ["head", "lane"])
+    compared = derive(candidates.where(reaches_threshold(at_most)), shared="size(array_intersect(tail, target_tail))")
+    match = "struct(shared / (grams + target.grams - shared) AS similarity, target.text AS match)"
+    similar = where_parsed(compared, reaches_threshold("shared"))
+    return similar.groupBy("tail", "grams").agg(*exprs(f"max({match}) AS best"))
+
+
 def _trigram_tails(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Every ``tail`` of each text's trigrams, rarest first, that is long enough to reach the threshold.
 
@@ -122,7 +131,7 @@ def _trigram_tails(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
     needed = f"(grams * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
     return (
-        occurrences.join(settle(meetings), "trigram")
+        occurrences.join(settle_sized(meetings), "trigram")
         .groupBy("text", "is_target", "grams")
         .agg(*exprs("sort_array(collect_list(struct(meetings, trigram))).trigram AS ordered"))
         .where(f"size(ordered) >= {needed}")

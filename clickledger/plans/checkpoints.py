@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.storage import literal_path
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``. Only a local master may leave that unset."""
@@ -26,15 +28,23 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and checkpoint them, for use in several branches or in a loop.
-
-    Also settle an aggregate before joining it back to skewed rows. Adaptive execution then sees two plain
-    shuffles, which is the only shape of join in which it splits a hot key over several tasks.
-    """
+    """Compute the rows once and checkpoint them, for use in several branches."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def settle_sized(rows: DataFrame) -> DataFrame:
+    """Settle the rows as a Parquet table, whose true size Spark knows. A checkpoint keeps its plan's estimate.
+
+    Use this for a side that is joined to skewed rows. Spark broadcasts it only if it is small, and otherwise sees
+    two plain shuffles, the one shape of join in which adaptive execution splits a hot key. Use it also in loops of
+    self-joins, where estimates are squared in every pass until working them out takes longer than the job.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def settle_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Settle the rows and take the named aggregates of them.
 

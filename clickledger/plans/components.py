@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import exprs
-from clickledger.plans.checkpoints import settle, settle_counted
+from clickledger.plans.checkpoints import settle_sized
 
 _EDGES_PER_TASK = 1_000_000
 
@@ -22,13 +22,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     renamed to the labels. The graph shrinks by a constant factor per pass, however long its chains are.
     """
     node_type = edges.schema["a"].dataType.simpleString()
+    local_labels = f"node {node_type}, label {node_type}, priority BIGINT"
     labellings = []
-    edges, count = settle_counted(edges.select("a", "b"))
-    while count:
-        tasks = ceil(count / edges_per_task)
-        labels = settle(
+    edges = settle_sized(edges.select("a", "b"))
+    while tasks := ceil(edges.count() / edges_per_task):
+        labels = settle_sized(
             edges.repartition(tasks)
-            .mapInPandas(partial(_label_locally, seed=len(labellings)), f"node {node_type}, label {node_type}, priority BIGINT")
+            .mapInPandas(partial(_label_locally, seed=len(labellings)), local_labels)
             .groupBy("node")
             .agg(*exprs("min_by(label, struct(priority, label)) AS component"))
         )
@@ -36,11 +36,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
         if tasks == 1:
             break
         renamed = _rename(_rename(edges, "a", labels), "b", labels).where("a != b")
-        edges, count = settle_counted(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = settle_sized(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     components = labellings.pop() if labellings else edges.selectExpr("a AS node", "b AS component")
     for labels in reversed(labellings):
-        components = settle(_rename(labels, "component", components))
+        components = settle_sized(_rename(labels, "component", components))
     return components
 
 

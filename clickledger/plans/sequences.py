@@ -23,12 +23,13 @@ from pyspark.sql.functions import broadcast
 
 from clickledger.functions.sql import derive, exprs, literal
 from clickledger.plans.checkpoints import settle_counted
+from clickledger.session import shuffle_partitions
 
 # Session setting: keys with fewer rows than this are not worth cutting, whatever their share.
 MIN_SLICE_ROWS_SETTING = "spark.clickledger.minSliceRows"
 MIN_SLICE_ROWS = 5000
 
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SHARE = 32
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,7 @@ class Sequences:
         return replace(self, frame=derive(joined, **merged).drop("_inherited"))
 
     def _inherited(self, columns: dict[str, Running]) -> DataFrame:
-        """One row per hot slice with the running values at its start: about two per shuffle partition at most."""
+        """One row per hot slice with the running values at its start: about three per shuffle partition at most."""
         summaries = (f"{running.of_slice(self.order)} AS {name}" for name, running in columns.items())
         before = ", ".join(
             f"{replace(running, value=name, exclusive=True).over(self.keys, ['_slice'])} AS {name}"
@@ -190,16 +191,17 @@ def _struct(terms: Sequence[str]) -> str:
 
 def _find_cuts(rows: DataFrame, count: int, position: str) -> dict[int, list[str]]:
     """For the hash of each hot key, the positions (as JSON) at which a slice starts. All are in ascending order."""
-    conf = rows.sparkSession.conf
-    smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(1, smallest, count // int(conf.get("spark.sql.shuffle.partitions")))
-    if count <= slice_rows:
+    smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    fair_share = max(1, smallest, count // shuffle_partitions(rows))
+    if count <= fair_share:
         return {}
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).selectExpr(position, f"to_json({position})").collect()
+    per_share = min(_SAMPLES_PER_SHARE, fair_share)
+    # Slices of half a share even out better than whole ones when they are hashed to partitions.
+    stride = max(1, per_share // 2)
+    sample = rows.sample(per_share / fair_share, seed=0).selectExpr(position, f"to_json({position})").collect()
     sample.sort(key=lambda row: [(term is not None, term) for term in row[0]])
     by_key = ((key, [text for _, text in group]) for key, group in groupby(sample, key=lambda row: row[0][0]))
-    return {key: positions[stride::stride] for key, positions in by_key if len(positions) > stride}
+    return {key: positions[stride::stride] for key, positions in by_key if len(positions) > per_share}
 
 
 def _cuts_passed(rows: DataFrame, position: str, cuts: list[str]) -> str:

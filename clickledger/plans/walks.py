@@ -13,12 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import derive, exprs
-from clickledger.plans.checkpoints import settle, settle_counted, settle_measured
+from clickledger.plans.checkpoints import settle, settle_counted, settle_sized
 
 # A walk counts as decided once less than this chance of it is still under way.
 _TOLERANCE = 1e-13
 _MOVES_PER_TASK = 4_000_000
 _DENSE_STATES = 1024
+_SOLVED_BLOCK = "state STRING, moves BIGINT, goal_chance DOUBLE, undecided DOUBLE"
 
 
 def goal_chance(moves: DataFrame, moves_per_task: int = _MOVES_PER_TASK) -> DataFrame:
@@ -49,15 +50,12 @@ def goal_chance(moves: DataFrame, moves_per_task: int = _MOVES_PER_TASK) -> Data
             .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("moves", "leaving", "won", "undecided"))))
             .selectExpr("*", f"pmod(xxhash64(state), {blocks}) AS block")
         )
-        solved, measured = settle_measured(
-            states.groupBy("block")
-            .cogroup(inner.groupBy("block"))
-            .applyInPandas(_solve_block, "state STRING, moves BIGINT, goal_chance DOUBLE, undecided DOUBLE"),
-            undecided="coalesce(max(undecided), 0)",
-        )
-        if measured["undecided"] < _TOLERANCE:
+        by_block = states.groupBy("block").cogroup(inner.groupBy("block"))
+        solved = settle_sized(by_block.applyInPandas(_solve_block, _SOLVED_BLOCK))
+        if solved.where(f"undecided >= {_TOLERANCE}").isEmpty():
             return solved.drop("undecided")
-        handed_over = crossing.join(solved.selectExpr("state AS target", "goal_chance", "undecided"), "target").selectExpr(
+        worth = crossing.join(solved.selectExpr("state AS target", "goal_chance", "undecided"), "target")
+        handed_over = worth.selectExpr(
             "source AS state", "moves * goal_chance AS won", "moves * undecided AS undecided"
         )
 
@@ -155,10 +153,10 @@ def _eliminate_side_states(states: DataFrame, steps: DataFrame) -> tuple[DataFra
     exits = steps.where("hub IS NULL AND target_hub IS NOT NULL").selectExpr("source", "target_hub AS target", "chance")
 
     visits = states.where("hub IS NULL").selectExpr("source", "source AS target", "1D AS chance")
-    power, significant = settle_counted(side_steps)
-    while significant:
-        visits = settle(_summed(visits.unionByName(_product(power, visits))))
-        power, significant = settle_counted(_product(power, power), f"chance > {_TOLERANCE / 1000}")
+    power = side_steps
+    while not power.where(f"chance > {_TOLERANCE / 1000}").isEmpty():
+        visits = settle_sized(_summed(visits.unionByName(_product(power, visits))))
+        power = settle_sized(_product(power, power))
 
     outward = settle(_product(visits, exits))
     detours = _product(entries, outward).selectExpr("source AS hub", "target AS target_hub", "chance")
@@ -174,7 +172,8 @@ def _product(first: DataFrame, second: DataFrame) -> DataFrame:
     """The product of two sparse matrices given as ``source``, ``target`` and ``chance``."""
     arriving = first.selectExpr("source", "target AS via", "chance AS first_chance")
     leaving = second.selectExpr("source AS via", "target", "chance AS second_chance")
-    return _summed(arriving.join(leaving, "via").selectExpr("source", "target", "first_chance * second_chance AS chance"))
+    two_steps = arriving.join(leaving, "via")
+    return _summed(two_steps.selectExpr("source", "target", "first_chance * second_chance AS chance"))
 
 
 def _summed(entries: DataFrame) -> DataFrame:

@@ -95,3 +95,8 @@ def cross_device_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_chain_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed sale with the hit at which its chain of clicks began."""
     return over_hits(spark, data_dir, click_chains.click_chain_credit)
+
+
+def suspect_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that the report takes for engines although they mostly refer purchases, and the credit they displace."""
+    return over_hits(spark, data_dir, credit_gaps.suspect_engines)

@@ -71,3 +71,8 @@ def engine_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share sales, with their lift."""
     return over_hits(spark, data_dir, baskets.products_bought_together)
+
+
+def paid_search_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each touch's searches and revenue from ads, which land with a click id, and from organic results."""
+    return money_as_doubles(keywords.paid_search_revenue(read_hits(spark, data_dir), SHOP, click_id_params=["clid"]))

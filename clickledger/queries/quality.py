@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.jobs.tables import publish
-from clickledger.operators import quality, resends
+from clickledger.operators import profiling, quality, resends
 from clickledger.plans.checkpoints import scratch_folder
 from clickledger.queries.shop import FALLBACK_DATE, SHOP, over_hits, read_hits
 from clickledger.sources import feed
@@ -38,7 +38,7 @@ def rejected_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each required column per load date."""
-    return quality.field_profile(read_hits(spark, data_dir))
+    return profiling.field_profile(read_hits(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +53,24 @@ def revenue_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors whose traffic is too large or too fast for one person."""
-    return over_hits(spark, data_dir, quality.heavy_visitors)
+    return over_hits(spark, data_dir, profiling.heavy_visitors)
 
 
 def missed_search_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters of outside referrers in which no keyword is found."""
-    return over_hits(spark, data_dir, quality.missed_search_params)
+    return over_hits(spark, data_dir, profiling.missed_search_params)
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and visitors per day and event code."""
-    return quality.daily_event_counts(read_hits(spark, data_dir), read_table(spark, data_dir, "event_codes"))
+    return profiling.daily_event_counts(read_hits(spark, data_dir), read_table(spark, data_dir, "event_codes"))
+
+
+def hit_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each load date's hits were, which tells how long a stream or a daily report must wait."""
+    return over_hits(spark, data_dir, profiling.hit_delay_profile)
+
+
+def duplicate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier delivery under another name, and so count its revenue twice."""
+    return resends.duplicate_feed_files(feed.read_archived_feed(spark, data_dir))

@@ -1,7 +1,8 @@
 WITH RECURSIVE parents AS (
     SELECT c.hit_seq AS child, arg_max(p.hit_seq, p.step) AS parent
     FROM visit_hits c
-    JOIN visit_hits p ON p.visitor = c.visitor AND trim(p.page_url, $SPACE) = trim(c.referrer, $SPACE) AND p.step < c.step
+    JOIN visit_hits p
+        ON p.visitor = c.visitor AND trim(p.page_url, $SPACE) = trim(c.referrer, $SPACE) AND p.step < c.step
     WHERE NOT c.is_search AND trim(c.referrer, $SPACE) <> ''
     GROUP BY c.hit_seq
 ),

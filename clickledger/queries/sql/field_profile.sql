@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT h.received_at::DATE AS load_date,
-        unnest(['hit_time_gmt', 'date_time', 'referrer', 'user_agent', 'ip', 'event_list', 'product_list']) AS column_name,
+        unnest(['hit_time_gmt', 'date_time', 'referrer', 'user_agent', 'ip', 'event_list', 'product_list'])
+            AS column_name,
         unnest([h.hit_time_gmt, h.date_time, h.referrer, h.user_agent, h.ip, h.event_list, h.product_list]) AS value,
         unnest([hit_time IS NULL, day IS NULL, authority IS NULL]) AS gives_nothing
     FROM hits h JOIN parsed USING (hit_seq)

@@ -5,5 +5,6 @@ SELECT search_domain, search_keyword, count(*) AS searches, count(DISTINCT visit
     count(sold) / count(*) AS conversion_rate,
     coalesce(sum(money), 0) / count(*) AS revenue_per_search
 FROM searches
-LEFT JOIN (SELECT search_seq, count(*) AS sold, sum(revenue) AS money FROM by_arrival GROUP BY ALL) ON search_seq = hit_seq
+LEFT JOIN (SELECT search_seq, count(*) AS sold, sum(revenue) AS money FROM by_arrival GROUP BY ALL)
+    ON search_seq = hit_seq
 GROUP BY ALL

@@ -10,5 +10,6 @@ phrases AS (
 SELECT phrase, word_count, count(DISTINCT search_keyword) AS keywords, count(*) AS searches,
     coalesce(sum(sold), 0)::BIGINT AS sale_count, coalesce(sum(money), 0)::DOUBLE AS revenue
 FROM phrases
-LEFT JOIN (SELECT search_seq, count(*) AS sold, sum(revenue) AS money FROM by_arrival GROUP BY ALL) ON search_seq = hit_seq
+LEFT JOIN (SELECT search_seq, count(*) AS sold, sum(revenue) AS money FROM by_arrival GROUP BY ALL)
+    ON search_seq = hit_seq
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH kept AS (
     SELECT * FROM parsed
     WHERE hit_seq IN (
         SELECT min(hit_seq) FROM hits
-        GROUP BY hit_time_gmt, date_time, user_agent, ip, event_list, product_list, referrer, page_url, geo_region, login_id
+        GROUP BY hit_time_gmt, date_time, user_agent, ip, event_list, product_list, referrer,
+            page_url, geo_region, login_id
     )
 ),
 credited AS (

@@ -1,6 +1,7 @@
 WITH delivered AS (
     SELECT file_id, identified, is_purchase, revenue,
-        is_sale AND bool_or(is_search) OVER (PARTITION BY visitor ORDER BY delivered_at, file_id, record_seq) AS credited
+        is_sale AND bool_or(is_search) OVER (PARTITION BY visitor ORDER BY delivered_at, file_id, record_seq)
+            AS credited
     FROM parsed JOIN checked_files USING (file_id)
 ),
 counted AS (

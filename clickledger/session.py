@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONFIG = {
     # Split a skewed join even where that costs the next operator another shuffle.
@@ -10,6 +10,8 @@ RECOMMENDED_CONFIG = {
     # Let Spark drop its own checkpoints once no DataFrame uses them; streams make some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Recording a Python call site for every column costs more than planning the query does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -18,3 +20,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Get or start a session. Without ``master`` it is the one that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("clickledger").config(map={**RECOMMENDED_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the rows' session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -26,7 +26,8 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)} if schema else {}
+        fields = StructType.fromDDL(schema) if schema else []
+        self.types = {field.name: field.dataType.simpleString() for field in fields}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""

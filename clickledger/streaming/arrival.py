@@ -10,7 +10,7 @@ from clickledger.operators.attribution import attribute_event_time
 from clickledger.operators.hits import searches_and_sales, visitor_hits
 from clickledger.operators.resends import with_fingerprint
 from clickledger.operators.visitors import ACTIVITY_TOTALS
-from clickledger.plans.checkpoints import settle
+from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.schema import IS_SEARCH, MONEY, TOUCH, TOUCH_TYPES, VISITOR, VISITOR_TYPES
 from clickledger.sinks.tables import AppendTable, KeyedTable
 from clickledger.streaming.job import StreamJob
@@ -24,9 +24,11 @@ class SaleCredit(StreamJob):
         schema = f"hit_seq BIGINT, {VISITOR_TYPES}, revenue {MONEY}, {TOUCH_TYPES}"
         return AppendTable(self.spark, f"{self.folder}/sales", schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return searches_and_sales(stream, self.settings)
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        events = settle(searches_and_sales(rows, self.settings))
-        self.sales.write(TouchLedger(self.spark, self.folder).credit(events, batch), batch)
+        self.sales.write(TouchLedger(self.spark, self.folder).credit(settle(rows), batch), batch)
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -39,8 +41,11 @@ class KeywordRevenue(StreamJob):
     def ledger(self) -> KeywordLedger:
         return KeywordLedger(self.spark, self.folder, self.settings)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return searches_and_sales(stream, self.settings)
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.ledger.add_batch(rows, batch)
+        self.ledger.add_events(rows, batch)
 
     def result(self) -> DataFrame:
         return self.ledger.totals.read().drop("last_sale_seq")
@@ -87,8 +92,11 @@ class EventTimeCredit(StreamJob):
         schema = f"{VISITOR_TYPES}, hit_time BIGINT, hit_seq BIGINT, {TOUCH_TYPES}, revenue {MONEY}"
         return AppendTable(self.spark, f"{self.folder}/history", schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return searches_and_sales(stream, self.settings, "hit_time", "true AS is_new")
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        events = settle(searches_and_sales(rows, self.settings, "hit_time", "true AS is_new"))
+        events = settle(rows)
         timed = events.where("hit_time IS NOT NULL")
         known = events.unionByName(self._context(timed, batch), allowMissingColumns=True)
         sales = attribute_event_time(known, search_is_new="is_new")
@@ -99,6 +107,10 @@ class EventTimeCredit(StreamJob):
         return self.sales.read()
 
     def _context(self, timed: DataFrame, batch: int) -> DataFrame:
+        """Each later event is a group of its own, and a visitor's earlier searches are one group.
+
+        Grouping by a struct keeps the aggregate from relying on the join's partitioning, so Spark may split the join.
+        """
         starts = settle(timed.groupBy(*VISITOR).agg(*exprs("min(hit_time) AS since")))
         return (
             self.history.read(before=batch)
@@ -123,10 +135,16 @@ class DropResends(StreamJob):
         """The same files as ``kept``, of which only one column is read."""
         return AppendTable(self.spark, self.kept.path, "fingerprint BINARY")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_fingerprint(stream)
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        firsts = with_fingerprint(rows).groupBy("fingerprint").agg(*exprs("min_by(struct(*), hit_seq) AS hit"))
-        unseen = firsts.join(self.seen.read(before=batch), "fingerprint", "left_anti")
-        self.kept.write(unseen.select("hit.*"), batch)
+        prints = settle(rows.select("fingerprint", "hit_seq"))
+        firsts = prints.groupBy("fingerprint").agg(*exprs("min(hit_seq) AS hit_seq"))
+        originals = firsts.join(self.seen.read(before=batch), "fingerprint", "left_anti")
+        # Copies are usually few enough to broadcast, and then the wide rows need no shuffle.
+        copies = settle_sized(prints.select("hit_seq").join(originals, "hit_seq", "left_anti"))
+        self.kept.write(rows.join(copies, "hit_seq", "left_anti"), batch)
 
     def result(self) -> DataFrame:
         return self.kept.read().drop("fingerprint")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from clickledger.functions import events, products, times
 from clickledger.functions.sql import derive, exprs
-from clickledger.operators.hits import search_hits, visitor_hits
+from clickledger.operators.hits import where_parsed, with_activity
 from clickledger.operators.visits import VISIT_GAP, hit_spans, merge_spans
 from clickledger.plans.checkpoints import settle, settle_measured
 from clickledger.plans.sequences import Sequences, following
-from clickledger.schema import MONEY, TOUCH, TOUCH_TYPES, VISITOR, VISITOR_TYPES
+from clickledger.schema import IS_IDENTIFIED, IS_SEARCH, MONEY, TOUCH, TOUCH_TYPES, VISITOR, VISITOR_TYPES
 from clickledger.sinks.tables import AppendTable, KeyedTable
 from clickledger.streaming.job import StreamJob
 
@@ -26,9 +26,8 @@ WINDOW_LENGTH = times.HOUR
 WINDOW_STEP = 900
 CART_WAIT = times.HOUR
 
-_RECEIVED = times.epoch_seconds("received_at")
-_DELAY = f"try_subtract({_RECEIVED}, {times.hit_time('hit_time_gmt')})"
-_IS_USABLE = f"coalesce({_DELAY} BETWEEN {-MAX_LEAD} AND {MAX_LATENESS}, false)"
+_IS_USABLE = f"coalesce(hit_time BETWEEN received - {MAX_LATENESS} AND received + {MAX_LEAD}, false)"
+_HORIZON = f"max(received) - {MAX_LATENESS}"
 _END_OF_STREAM = 2**62
 
 
@@ -41,11 +40,21 @@ class EventTimeJob(StreamJob):
     def unusable(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/unusable")
 
-    def _usable_hits(self, rows: DataFrame, batch: int) -> tuple[DataFrame, int | None]:
-        """A batch's usable identified hits in their working form, and its horizon unless it is empty."""
-        self.unusable.write(rows.where(f"NOT {_IS_USABLE}"), batch)
-        horizon = rows.selectExpr(f"max({_RECEIVED}) - {MAX_LATENESS}").first()[0]
-        return visitor_hits(rows.where(_IS_USABLE), self.settings), horizon
+    def _judged(self, stream: DataFrame) -> DataFrame:
+        """The working form with ``received``, ``usable`` and, where that is false, the whole ``unusable_hit``."""
+        return derive(
+            with_activity(derive(stream, unchanged="struct(*)"), self.settings),
+            received=times.epoch_seconds("received_at"),
+            usable=_IS_USABLE,
+            unusable_hit="IF(usable, NULL, unchanged)",
+        )
+
+    def _set_aside(self, rows: DataFrame, batch: int, measure: str) -> tuple[DataFrame, int | None]:
+        """Store a batch's ``unusable_hit`` values. Return its other rows, settled, and a measure of all rows."""
+        rows, found = settle_measured(rows, unusable_hits="count(unusable_hit)", measure=measure)
+        if found["unusable_hits"]:
+            self.unusable.write(rows.where("unusable_hit IS NOT NULL").select("unusable_hit.*"), batch)
+        return rows.where("unusable_hit IS NULL"), found["measure"]
 
 
 class SearchWindows(EventTimeJob):
@@ -68,25 +77,25 @@ class SearchWindows(EventTimeJob):
         return KeyedTable(self.spark, f"{self.folder}/windows", schema, ["window_start", "search_domain"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        judged = self._judged(stream)
         counts = (
-            search_hits(stream.where(_IS_USABLE), self.settings, "timestamp_seconds(hit_time) AS searched_at")
+            where_parsed(judged.where("contains(referrer, '?')"), f"usable AND {IS_SEARCH} AND {IS_IDENTIFIED}")
+            .selectExpr(*TOUCH, "timestamp_seconds(hit_time) AS searched_at")
             .withWatermark("searched_at", f"{MAX_LATENESS + MAX_LEAD + 1} seconds")
             .groupBy(*exprs(f"window(searched_at, '{WINDOW_STEP} seconds')"), *TOUCH)
             .agg(*exprs("count(*) AS searches"))
             .selectExpr("unix_seconds(window.start) AS quarter", *TOUCH, "searches")
         )
-        set_aside = stream.where(f"NOT {_IS_USABLE}").selectExpr("struct(*) AS unusable_hit")
+        set_aside = where_parsed(judged, "NOT usable").select("unusable_hit")
         return counts.unionByName(set_aside, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows, found = settle_measured(rows, first_quarter="min(quarter)", unusable_hits="count(unusable_hit)")
-        if found["unusable_hits"]:
-            self.unusable.write(rows.where("unusable_hit IS NOT NULL").select("unusable_hit.*"), batch)
-        if found["first_quarter"] is None:
+        counts, first_quarter = self._set_aside(rows, batch, "min(quarter)")
+        if first_quarter is None:
             return
-        self.quarters.upsert(rows.where("quarter IS NOT NULL"), batch)
+        self.quarters.upsert(counts, batch)
         reach = WINDOW_LENGTH - WINDOW_STEP
-        first_start = found["first_quarter"] - reach
+        first_start = first_quarter - reach
         windows = (
             self.quarters.read(before=batch + 1)
             .where(f"quarter >= {first_start}")
@@ -115,11 +124,16 @@ class Visits(EventTimeJob):
     def still_open(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/open", self._SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        judged = self._judged(stream)
+        return judged.select(*VISITOR, "hit_time", "search_keyword", "revenue", "received", "unusable_hit")
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        usable, horizon = self._usable_hits(rows, batch)
+        usable, horizon = self._set_aside(rows, batch, _HORIZON)
         if horizon is None:
             return
-        visits = settle(merge_spans(hit_spans(usable).unionByName(self.still_open.read_last(before=batch))))
+        spans = hit_spans(usable.where(IS_IDENTIFIED))
+        visits = settle(merge_spans(spans.unionByName(self.still_open.read_last(before=batch))))
         is_closed = f"end_time + {VISIT_GAP} < {horizon}"
         self.closed.write(visits.where(is_closed), batch)
         self.still_open.write(visits.where(f"NOT {is_closed}"), batch)
@@ -151,13 +165,17 @@ class AbandonedCarts(EventTimeJob):
         if _END_OF_STREAM in self.abandoned.batches():
             raise RuntimeError(f"the stream in {self.folder} was finished and cannot be resumed")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        matters = f"{IS_IDENTIFIED} AND (is_purchase OR {events.has_code('event_list', events.CART_EVENT)})"
+        value = products.revenue("product_list")
+        step = f"struct(hit_seq, ip, user_agent, hit_time, {value} AS cart_value, is_purchase)"
+        return self._judged(stream).selectExpr(f"IF({matters}, {step}, NULL) AS step", "received", "unusable_hit")
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        usable, horizon = self._usable_hits(rows, batch)
+        usable, horizon = self._set_aside(rows, batch, _HORIZON)
         if horizon is None:
             return
-        arrived = usable.where(f"is_purchase OR {events.has_code('event_list', events.CART_EVENT)}").selectExpr(
-            "hit_seq", *VISITOR, "hit_time", f"{products.revenue('product_list')} AS cart_value", "is_purchase"
-        )
+        arrived = usable.where("step IS NOT NULL").select("step.*")
         known = arrived.unionByName(self.waiting.read_last(before=batch))
         is_unanswered = f"coalesce(next_purchase > hit_time + {CART_WAIT}, true)"
         remaining = settle(

@@ -21,4 +21,5 @@ def solve_densely(moves: list[tuple]) -> pd.DataFrame:
         if target is not None:
             counts[row, states.get_loc(target)] = count
     visits = np.linalg.inv(np.eye(len(states)) - counts / totals[:, None])
-    return pd.DataFrame({"moves": totals, "goal_chance": visits @ (wins / totals), "revisits": visits.diagonal()}, states)
+    solution = {"moves": totals, "goal_chance": visits @ (wins / totals), "revisits": visits.diagonal()}
+    return pd.DataFrame(solution, states)

@@ -21,7 +21,7 @@ _KEYWORDS = [
     *["red+lamp", "Red%20Lamp+", "red+lamps", "red+lump", "rad+lump", "lamp+lamp+lamp", "lamp", "lump", "x"],
     *["caf%C3%A9+noir", "caf%E9+noir", "50%+off", "a%09b%0Ac", "%22tent%22", "%F0%9F%8E%81%E3%80%80gift", "+", ""],
 ]
-_PAGES = [f"https://www.shop.example/{page}" for page in ("", "p/1", "p/2", "p/2?ad=1#top", "cart", "s?q=Lamp")]
+_PAGES = [f"https://www.shop.example/{page}" for page in ("", "p/1", "p/2", "p/2?a=1&clid=7#top", "cart", "s?q=Lamp")]
 _EVENTS = ["1", "1", "2, 1 ", "1,1,12", "2", "2", "12", "11", "2,12,11", "01", "1.0", " ", "", None]
 _AMOUNTS = ["10", "10", "10", "2.50", "0.005", "1e2", "-10", "0", " 7 ", "0.0000005", "$5", "NaN", ""]
 _ODD_TIMES = [None, "", "soon", "1.5", "0", "-7", f"+{_START}", str(2**63 - 1), str(-(2**63)), str(2**63)]
@@ -56,7 +56,7 @@ def _odd_fields(draw: random.Random, time: int) -> dict:
     return {
         "hit_time_gmt": mostly(str(time), f" {time}\t", *_ODD_TIMES),
         "date_time": mostly(str(EPOCH + timedelta(seconds=time)), None, "", "2025-2-30 1:2:3", " 2025-3-9 1:2:3"),
-        "user_agent": mostly("agent", "Agent", " agent", " ", None),
+        "user_agent": mostly("agent", "Agent", "\u00a0agent", " ", None),
         "ip": mostly(f"v{who}", f"v{who}\t", "", None),
         "event_list": draw.choice(_EVENTS),
         "product_list": mostly(",".join(items), None),
@@ -81,18 +81,20 @@ def _feed(seed: int) -> tuple[list[dict], list[dict]]:
         "d/wrong-case.tsv": [name.upper() for name in REQUIRED_COLUMNS],
         "e/header-only.tsv": list(REQUIRED_COLUMNS),
         "f/zero-bytes.tsv": [],
+        "g/sent-again.tsv": [*REQUIRED_COLUMNS, "note"],
     }
     files, texts = [], [(99, "record of an unlisted file")]
     for file_id, (key, names) in enumerate(headers.items()):
-        header, delivered_at = "\t".join(map(field, names)) or None, datetime(2025, 4, 9 - file_id // 2)
-        files.append(
-            {"file_id": file_id, "object_key": key, "header_line": header, "multiline": True, "delivered_at": delivered_at}
-        )
+        delivery = {"multiline": True, "delivered_at": datetime(2025, 4, 9 - file_id // 2)}
+        header = "\t".join(map(field, names)) or None
+        files.append({"file_id": file_id, "object_key": key, "header_line": header, **delivery})
         for row in odd_hits(60 * (4 - file_id), seed + file_id):
             row["note"] = draw.choice(['12" wide\\', '"two\nlines"'])
             fields = [field("other" if name in names[at + 1 :] else row.get(name)) for at, name in enumerate(names)]
             odd_shapes = ["\t".join(fields[:5]), "\t".join([*fields, ""]), "", None, "\t"]
             texts.append((file_id, "\t".join(fields) if draw.random() < 0.9 else draw.choice(odd_shapes)))
+    files[-1]["header_line"] = files[0]["header_line"]
+    texts += [(files[-1]["file_id"], text) for file_id, text in texts if file_id == 0]
     draw.shuffle(texts)
     return files, [{"record_seq": seq, "file_id": key, "record_text": text} for seq, (key, text) in enumerate(texts)]
 

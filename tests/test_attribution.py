@@ -57,7 +57,7 @@ def test_scenarios(spark, mode, column):
 def test_ranking_is_by_unrounded_sum_and_rounding_is_half_up(spark):
     sales = [("b", "0.125"), ("a", "0.125"), ("c", "0.1251"), ("d", "0.004"), ("d", "0.001"), ("e", "12345678.9")]
     hits = hit_frame(spark, (hit(search=keyword, buy=amount) for keyword, amount in sales))
-    ranked = [(row.report_rank, row.search_keyword, str(row.revenue)) for row in report.ranked_report(hits, SHOP).collect()]
+    ranked = [(rank, word, str(revenue)) for rank, _, word, revenue in report.ranked_report(hits, SHOP).collect()]
     assert ranked == [(1, "e", "12345678.90"), (2, "c", "0.13"), (3, "a", "0.13"), (4, "b", "0.13"), (5, "d", "0.01")]
 
 
@@ -83,7 +83,8 @@ def test_the_log_is_scanned_once_narrowly_and_without_python(spark):
     with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = physical_plan(searches_and_sales(read_hits(spark, data_dir("sf0.001")), SHOP))
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert set(re.findall(r"(\w+):", columns)) == {"hit_seq", "ip", "user_agent", "event_list", "product_list", "referrer"}
+    needed = {"hit_seq", "ip", "user_agent", "event_list", "product_list", "referrer"}
+    assert set(re.findall(r"(\w+):", columns)) == needed
     assert "PushedFilters: [Or(StringContains(referrer,?),StringContains(event_list,1))]" in plan
     assert plan.count("UrlCodec.decode") == 1
     assert not re.search("Python|Exchange", plan)
@@ -103,8 +104,8 @@ def test_product_pairs_across_tiles(spark, odd_folder):
 
 
 def test_more_profiles_than_one_scan_serves(spark):
-    schema = "profile_id BIGINT, owned_domain STRING, search_params ARRAY<STRING>, purchase_event STRING, credit_mode STRING"
-    profiles = spark.createDataFrame([(number, "shop", ["q"], str(number % 2), None) for number in range(-2, 18)], schema)
+    columns = ["profile_id", "owned_domain", "search_params", "purchase_event", "credit_mode"]
+    profiles = spark.createDataFrame([(n, "shop", ["q"], str(n % 2), "arrival") for n in range(-2, 18)], columns)
     found = report.profile_reports(hit_frame(spark, [hit(search="a", buy=3)]), profiles)
     assert_same_rows(found.collect(), [(number, "e.test", "a", 1, Decimal(3)) for number in range(-1, 18, 2)])
 
@@ -113,14 +114,14 @@ def test_a_long_click_chain_is_followed_to_its_search(spark):
     def page(step: int) -> str:
         return f"https://shop.example/{step}"
 
-    clicks = [hit(step, referrer=page(step - 1), page_url=page(step), buy=5 if step % 150 == 0 else None) for step in range(1, 301)]
+    clicks = [hit(n, referrer=page(n - 1), page_url=page(n), buy=None if n % 150 else 5) for n in range(1, 301)]
     log = [hit(0, search="a", page_url=page(0)), hit(100, search="someone else", page_url="/other"), *clicks]
     found = click_chain_credit(hit_frame(spark, log), SHOP).select("root_seq", "depth", "search_keyword")
     assert_same_rows(found.collect(), [(1, 150, "a"), (1, 300, "a")])
 
 
 def test_ten_logins_link_and_eleven_do_not(spark):
-    log = [hit(who=who, login_id=f"m{login}") for who, count in [("a", 1), ("b", 10), ("c", 11)] for login in range(count)]
+    log = [hit(who=who, login_id=f"m{n}") for who, count in [("a", 1), ("b", 10), ("c", 11)] for n in range(count)]
     found = stitch_visitors(hit_frame(spark, log)).select("ip", "person_id", "person_visitors", "logins")
     assert_same_rows(found.collect(), [("a", 1, 2, 1), ("b", 1, 2, 10), ("c", 12, 1, 11)])
 

@@ -69,7 +69,8 @@ def test_engine_overlap_is_exact_for_small_counts(spark, tables):
 
 
 def test_sale_quantiles_are_sales_of_about_that_rank(spark, tables):
-    values = dict(duck_rows(tables, "SELECT search_domain, list_sort(list(revenue::DOUBLE)) FROM by_arrival GROUP BY ALL"))
+    exact = "SELECT search_domain, list_sort(list(revenue::DOUBLE)) FROM by_arrival GROUP BY ALL"
+    values = dict(duck_rows(tables, exact))
     found = estimates.approx_sale_quantiles(spark, tables).collect()
     assert {row.search_domain: row.sale_count for row in found} == {name: len(sales) for name, sales in values.items()}
     for engine, n, *quantiles in found:
@@ -84,7 +85,8 @@ def test_frequent_keywords_are_found_and_rare_ones_are_not(spark, tables):
         FROM searches WHERE day IS NOT NULL GROUP BY week, search_keyword"""
     counts = duck_rows(tables, exact)
     found = set(map(tuple, estimates.approx_frequent_keywords(spark, tables).collect()))
-    assert {row for row in counts if row[3] >= 0.002 * row[2]} <= found <= {row for row in counts if row[3] >= 0.001 * row[2]}
+    assert found >= {row for row in counts if row[3] >= 0.002 * row[2]}
+    assert found <= {row for row in counts if row[3] >= 0.001 * row[2]}
 
 
 def test_sketches_stay_within_their_error_in_a_crowd(crowd):
@@ -129,8 +131,10 @@ def assert_nearest(found, texts: list[tuple[str, bool]], threshold: Fraction) ->
     def similarity(a: str, b: str) -> Fraction:
         return Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]))
 
-    best = {text: max((similarity(text, other) for other in targets), default=0) for text, wanted in texts if not wanted}
-    assert {text: value for text, _, value in found} == {text: float(top) for text, top in best.items() if top >= threshold}
+    asked = [text for text, is_target in texts if not is_target]
+    best = {text: max((similarity(text, other) for other in targets), default=0) for text in asked}
+    expected = {text: float(top) for text, top in best.items() if top >= threshold}
+    assert {text: value for text, _, value in found} == expected
     assert all(match in targets and float(similarity(text, match)) == value for text, match, value in found)
 
 
@@ -142,14 +146,16 @@ def test_nearest_earning_keyword_is_the_best_of_all(spark, tables):
 def test_nearest_within_a_large_family_and_between_long_texts(spark):
     long_text = "".join(f"{number:x}🎁" for number in range(300))
     texts = [(f"garden hose reel near {number * 7919 % 10**6}", number % 3 == 0) for number in range(400)]
-    texts += [(long_text, True), (long_text[:700] + " x", False), (long_text[:300], False), ("aaaa", True), ("aaa", False)]
+    texts += [(long_text, True), (long_text[:700] + " x", False), (long_text[:300], False)]
+    texts += [("aaaa", True), ("aaa", False)]
     found = nearest_by_trigrams(spark.createDataFrame(texts, "text STRING, is_target BOOLEAN"), Fraction(3, 5))
     assert_nearest(found.collect(), texts, Fraction(3, 5))
 
 
 def test_removal_effects_equal_solving_the_chain_without_each_engine(spark, tables):
     paths = """
-        SELECT list(s.search_domain ORDER BY s.hit_time, s.hit_seq), j.hit_seq IS NOT NULL, coalesce(max(j.revenue), 0)::DOUBLE
+        SELECT list(s.search_domain ORDER BY s.hit_time, s.hit_seq), j.hit_seq IS NOT NULL,
+            coalesce(max(j.revenue), 0)::DOUBLE
         FROM searches s LEFT JOIN journeys j ON j.search_seq = s.hit_seq
         WHERE s.hit_time IS NOT NULL GROUP BY s.visitor, j.hit_seq"""
     rows = duck_rows(tables, paths)

@@ -126,7 +126,7 @@ def test_files_cut_into_many_splits_load_in_order_each_by_its_own_header(slicing
 
 
 def test_compressed_files_byte_order_marks_blank_lines_and_short_rows(spark, tmp_path):
-    text = "﻿" + "\t".join(REQUIRED_COLUMNS) + '\n\n1\t12" wide\n\t\n'
+    text = "\ufeff" + "\t".join(REQUIRED_COLUMNS) + '\n\n1\t12" wide\n\t\n'
     (tmp_path / "hits.tsv.gz").write_bytes(gzip.compress(text.encode()))
     hits = scan_hits(spark, str(tmp_path / "*.gz"), glob=True).select("hit_time_gmt", "date_time", "referrer")
     assert_same_rows(hits.collect(), [("1", '12" wide', None), (None, None, None)])
@@ -145,7 +145,7 @@ def test_requests_write_below_the_root_and_the_last_one_prevails(spark, tmp_path
     write_hit_file(tmp_path / "in" / "b.tsv", [hit(search="b", buy=2)])
     feed = read_feed(spark, str(tmp_path / "in"))
     a, b = sorted(row.object_key for row in feed.files.collect())
-    asked = [(2, "", b, "same"), (1, a, b, "same/"), (3, "gone", a, "same"), (4, None, None, "none"), (5, a, a, "/../up")]
+    asked = [(2, "", b, "same"), (1, a, b, "same/"), (3, "gone", a, "same"), (4, None, None, "x"), (5, a, a, "/../up")]
     requests = spark.createDataFrame([(number, datetime(2030, 1, 1), *rest) for number, *rest in asked], REQUESTS)
     answers = serve_requests(requests, feed, str(tmp_path / "out"), SHOP)
     assert dict(answers.select("request_id", "status").collect()) == {1: 200, 2: 200, 3: 500, 4: 400, 5: 200}
@@ -157,7 +157,8 @@ def test_requests_write_below_the_root_and_the_last_one_prevails(spark, tmp_path
 
 def test_the_shared_log_s_report_survives_both_layouts(spark):
     tables = data_dir("sf0.01")
-    rows = [(domain, word, f"{revenue:.2f}") for _, domain, word, revenue in reports.ranked_report(spark, tables).collect()]
+    ranked = reports.ranked_report(spark, tables).collect()
+    rows = [(domain, keyword, f"{revenue:.2f}") for _, domain, keyword, revenue in ranked]
     assert_same_rows(reports.write_report_dir(spark, tables).collect(), rows)
 
     def field(value: str) -> str:

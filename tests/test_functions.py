@@ -6,13 +6,13 @@ All URLs and the corrupted values are made up for the tests.
 import csv
 import io
 import re
-from datetime import date, datetime
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import parse_qsl
 
 import pyarrow as pa
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from clickledger.functions import events, products, text, times, tsv, urls
@@ -26,7 +26,7 @@ TOUCHES = {
     "http://www.bing.com/search?q=zune": ("bing.com", "zune"),
     "http://www.google.com/search?q=Ipod": ("google.com", "ipod"),
     "http://search.e.test/search?p=cd+player": ("search.e.test", "cd player"),
-    " HTTP://WWW.E.TEST/s?q=%20Caf%C3%A9+ ": ("e.test", "café"),
+    " HTTP://WWW.E.TEST/s?q=%20Caf%C3%A9+\u00a0": ("e.test", "café"),
     "http://e.test/?p=two&q=one": ("e.test", "one"),
     "http://e.test/?search=two&query=one": ("e.test", "one"),
     "http://e.test/?q=a&q=b": ("e.test", "a"),
@@ -40,7 +40,7 @@ TOUCHES = {
     "http://e.test/?q=a++b#frag": ("e.test", "a  b"),
     "http://e.test/?q=%09a%09b%C2%A0": ("e.test", "a\tb"),
     "ht\ttp://e.\ntest/?q=a\rb": ("e.test", "ab"),
-    "http://e.test/?q=İ+ΟΔΟΣ": ("e.test", "i̇ οδος"),
+    "http://e.test/?q=İ+ΟΔΟΣ": ("e.test", "i\u0307 οδος"),
     "http://u@www.e.test:8080/?text=a": ("u@e.test:8080", "a"),
     "http://awww.www.e.test/?keyword=a": ("awww.e.test", "a"),
     "http://[::1]/?q=a": ("[::1]", "a"),
@@ -50,7 +50,8 @@ TOUCHES = {
 }
 NO_TOUCH = [
     *["http://e.test/?Q=a", "http://e.test/?aq=a", "http://e.test/#x?q=a", "http://www./?q=a", "www.e.test/?q=a"],
-    *["http://www.shop.example/s?q=a", "http://myshop.example.org/?q=a", "http://[bad/?q=a", "http://bad]/?q=a", "", None],
+    *["http://www.shop.example/s?q=a", "http://myshop.example.org/?q=a", "http://[bad/?q=a", "http://bad]/?q=a"],
+    *["", None],
 ]
 REVENUES = {
     "Electronics;Player - 8GB;1;190;": "190",
@@ -73,7 +74,10 @@ AMOUNTS = {
     **dict.fromkeys(["1e18", "-1e18", "1e99999999", "12d", "NaN", "inf", "1_000", "١٢", "0x10", ".", "1e", ""]),
 }
 
-many_at_once = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+# Each example is a whole table, and shrinking one would take thousands of Spark jobs.
+many_at_once = settings(
+    max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck
+)
 
 
 def texts_of(*fragments: str):
@@ -98,11 +102,12 @@ def test_revenue_is_the_sum_of_the_readable_amounts(spark):
 
 
 def test_amounts(spark):
-    assert evaluate(spark, products.amount("value"), AMOUNTS) == [value and Decimal(value) for value in AMOUNTS.values()]
+    found = evaluate(spark, products.amount("';;;' || value"), AMOUNTS)
+    assert found == [value and Decimal(value) for value in AMOUNTS.values()]
 
 
 def test_the_purchase_code_must_stand_alone(spark):
-    purchases, others = ["1", "1,12", "2, 1 ", "1,1", "2, 1"], ["2,12", "10,11,201", "01", "1.0", "1 1", "", None]
+    purchases, others = ["1", "1,12", "2, 1 ", "1,1", "2,\u00a01"], ["2,12", "10,11,201", "01", "1.0", "1 1", "", None]
     assert evaluate(spark, events.has_code("value", "1"), purchases + others) == [True] * 5 + [False] * 7
 
 
@@ -123,7 +128,7 @@ def test_a_literal_survives_any_text(spark):
 
 
 @many_at_once
-@given(texts_of(*text.WHITESPACE, "a", "~", "é", "🎁", "\0", "​", "﻿", "᠎"))
+@given(texts_of(*text.WHITESPACE, "a", "~", "é", "🎁", "\0", "\u200b", "\ufeff", "\u180e"))
 def test_stripping_agrees_with_python(spark, values):
     assert evaluate(spark, text.strip_column("value"), values) == [value.strip() for value in values]
 
@@ -132,11 +137,11 @@ def test_stripping_agrees_with_python(spark, values):
 @given(texts_of(*"&&&==+ %qpAé?", "q=", "&p=", "%71", "%20", "%26", "%E2", "%80", "%ED", "%a0", "%F0", "%c2", "%+1"))
 def test_parameters_and_keywords_agree_with_python(spark, queries):
     names = ["q", "p", "", " ", "%", "&"]
-    both = f"struct({urls.parameters('value')}, {urls.keyword('value', names)})"
+    both = f"struct({urls.parameters('value')}, {urls.keyword(urls.encoded_keyword('value', names))})"
     for query, (parameters, keyword) in zip(queries, evaluate(spark, both, (f"/?{query}" for query in queries))):
         assert [tuple(pair) for pair in parameters] == parse_qsl(query)
         first_values = dict(reversed(parse_qsl(query)))
-        assert keyword == next(filter(None, (first_values.get(name, "").strip().lower() for name in names)), "")
+        assert keyword == next(filter(None, (first_values.get(name, "").strip().lower() for name in names)), None)
 
 
 @many_at_once
@@ -147,7 +152,7 @@ def test_amounts_agree_with_python(spark, values):
             return Decimal(value if float(value) else 0).quantize(Decimal("1e-6"), ROUND_HALF_UP)
         return None
 
-    assert evaluate(spark, products.amount("value"), values) == [amount(value) for value in values]
+    assert evaluate(spark, products.amount("';;;' || value"), values) == [amount(value) for value in values]
 
 
 @many_at_once

@@ -64,7 +64,7 @@ def test_suggestions_beat_the_best_sellers(spark, tables):
 
     sold = Counter(product for is_training, _, basket in sales if is_training for product in basket)
     best_sellers = set(sorted(sold, key=lambda product: (-sold[product], product))[:5])
-    later = [(keyword, set(basket)) for is_training, keyword, basket in sales if not is_training and keyword in suggested]
+    later = [(word, set(basket)) for is_training, word, basket in sales if not is_training and word in suggested]
     met = sum(not basket.isdisjoint(suggested[keyword]) for keyword, basket in later)
     assert met >= 1.25 * sum(not basket.isdisjoint(best_sellers) for _, basket in later)
 
@@ -143,7 +143,7 @@ def test_hits_from_the_cutoff_on_teach_nothing(spark):
     (predicted, suggested), (predicted_after, suggested_after) = outcomes(before), outcomes(after)
     assert predicted_after == pytest.approx(predicted)
     assert suggested_after == suggested
-    assert [tuple(row) for row in suggested if row[0] == "buy sofa"] == [("buy sofa", 1, "Sofa"), ("buy sofa", 2, "Lamp")]
+    assert [row[1:] for row in suggested if row.search_keyword == "buy sofa"] == [(1, "Sofa"), (2, "Lamp")]
 
 
 def test_no_verdict_on_a_held_out_visitor_is_learnt_from(spark):
