@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (MissingColumnsError, AnalysisException) as error:
+    except (MissingColumnsError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "report": (_report, "report on all files as one", [*site, "--mode", "--glob", "--skip-refused", "--layout"]),
         "backfill": (_backfill, "write each file's own report", [*site, "--mode", "--glob"]),
-        "load": (_load, "load the files into a Parquet hit table", ["--glob", "--skip-refused"]),
+        "load": (_load, "load the files into the table hits.parquet", ["--glob", "--skip-refused"]),
         "watch": (_watch, "credit each new file in a landing folder", [*site, "--every"]),
     }
     parser = argparse.ArgumentParser("clickledger", description="Search keyword revenue from hit-level web logs.")

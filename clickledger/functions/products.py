@@ -1,7 +1,7 @@
 """Product lists: comma-separated items of the form ``category;product;quantity;amount;...``, with no escaping."""
 
 from clickledger.functions.sql import literal
-from clickledger.functions.text import SPACE_PATTERN, strip
+from clickledger.functions.text import SPACE_PATTERN, strip, whole_number
 from clickledger.schema import MONEY
 
 CATEGORY, PRODUCT, QUANTITY = 1, 2, 3
@@ -20,10 +20,15 @@ def field(item: str, place: int) -> str:
     return strip(f"split_part({item}, ';', {place})")
 
 
+def quantity(item: str) -> str:
+    """The item's quantity if that is a whole number, else null."""
+    return whole_number(f"split_part({item}, ';', {QUANTITY})")
+
+
 def amounts(product_list: str) -> str:
     """The array of the items' amounts: fourth fields that are ASCII decimal numbers of size below 1e18.
 
-    They are rounded half-up to six decimals. The size of a long number or one with an exponent is judged as a double
+    They are rounded half-up to six decimals. The size of a long number or one with an exponent is taken as a double
     first, so that no huge exponent is ever expanded. If that double is exactly 1e18, the number lies below the bound
     just if its first digit is a 9.
     """

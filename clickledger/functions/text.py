@@ -33,7 +33,7 @@ def is_bare(name: str) -> str:
 
 def strip_column(name: str) -> str:
     """A stored column without surrounding white space, with null as the empty string."""
-    return f"CASE WHEN {name} IS NULL THEN '' WHEN {name} = '' OR {is_bare(name)} THEN {name} ELSE {strip(name)} END"
+    return f"CASE WHEN {is_bare(name)} THEN {name} WHEN {name} != '' THEN {strip(name)} ELSE '' END"
 
 
 def words(stripped: str) -> str:
@@ -41,10 +41,15 @@ def words(stripped: str) -> str:
     return f"split({stripped}, {literal(SPACE_PATTERN + '+')})"
 
 
-def whole_number(stripped: str) -> str:
-    """The value as a BIGINT if it is an optional sign and ASCII digits that fit, else null."""
-    is_whole = matches(stripped, r"^[+-]?[0-9]+\z")
-    return f"IF({is_whole}, try_cast({stripped} AS BIGINT), NULL)"
+def read_as(value: str, pattern: str, sql_type: str) -> str:
+    """Group 1 of a pattern that the whole stripped value must match, cast to the type; null if either fails."""
+    padded = rf"^{SPACE_PATTERN}*+{pattern}{SPACE_PATTERN}*+\z"
+    return f"try_cast(nullif(regexp_extract({value}, {literal(padded)}), '') AS {sql_type})"
+
+
+def whole_number(value: str) -> str:
+    """The stripped value as a BIGINT if it is an optional sign and ASCII digits that fit, else null."""
+    return read_as(value, "([+-]?[0-9]++)", "BIGINT")
 
 
 def fingerprint(columns: Iterable[str]) -> str:

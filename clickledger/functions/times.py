@@ -1,22 +1,21 @@
 """Hit times (epoch seconds, any BIGINT) and days. Nothing here depends on the session's time zone."""
 
-from clickledger.functions.text import matches, strip_column, whole_number
+from clickledger.functions.text import read_as, whole_number
 
 HOUR = 3600
 DAY = 24 * HOUR
 
-_WALL_CLOCK = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} (?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
+_WALL_CLOCK = r"(?!0000)([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) (?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 
 
 def hit_time(column: str) -> str:
     """Epoch seconds stored as text; null unless they are a whole number."""
-    return whole_number(strip_column(column))
+    return whole_number(column)
 
 
 def day(column: str) -> str:
     """The date of a stored ``year-month-day hour:minute:second``, with or without leading zeros; else null."""
-    text = strip_column(column)
-    return f"IF({matches(text, _WALL_CLOCK)}, try_cast(substring_index({text}, ' ', 1) AS DATE), NULL)"
+    return read_as(column, _WALL_CLOCK, "DATE")
 
 
 def week(date: str) -> str:

@@ -93,7 +93,7 @@ def keyword(encoded: str) -> str:
 def _spellings(character: str) -> str:
     """A pattern for every way in which a query can hold the character."""
     escape = "(?i:" + "".join(f"%{byte:02X}" for byte in character.encode()) + ")"
-    if character in "&=+":
+    if character in "&=+#":
         return escape
     plain = {" ": "[ +]", "%": _STRAY_PERCENT}.get(character, exact_pattern(character))
     return f"(?:{plain}|{escape})"

@@ -11,18 +11,13 @@ from clickledger.plans.sequences import Sequences, total
 from clickledger.schema import MONEY, REQUIRED_COLUMNS
 from clickledger.settings import Settings
 from clickledger.sources.feed import Feed, feed_hits, refuse_incomplete_files
+from clickledger.sources.tables import read_table, table_path
 from clickledger.storage import literal_path
 
 _DAILY_COLUMNS = f"search_domain STRING, search_keyword STRING, sale_count BIGINT, buyers BIGINT, revenue {MONEY}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make the rows the content of the table at ``path`` and return that table."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def number_hits(hits: DataFrame) -> DataFrame:
     """Turn the sortable ``hit_seq`` of ``feed_hits`` into a count from 1, and add ``row_no`` within each file."""
     by_file = Sequences.of(hits.select("file_id", "hit_seq.*", *REQUIRED_COLUMNS), ["file_id"], ["record_seq"])
@@ -36,10 +31,14 @@ def number_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def load_feed(feed: Feed, path: str, strict: bool = False) -> DataFrame:
-    """Publish the accepted files as one hit table with a fixed schema and an explicit arrival order."""
+def load_feed(feed: Feed, data_dir: str, strict: bool = False) -> DataFrame:
+    """Make the accepted files the ``hits`` table of a data folder, with a fixed schema and an explicit arrival order.
+
+    A rerun replaces that table and touches nothing else in the folder.
+    """
     refuse_incomplete_files(feed.files, strict)
-    return publish(number_hits(feed_hits(feed)), path)
+    number_hits(feed_hits(feed)).write.parquet(table_path(data_dir, "hits"), mode="overwrite")
+    return read_table(feed.files.sparkSession, data_dir, "hits")
 
 
 def publish_daily_revenue(hits: DataFrame, settings: Settings, path: str) -> DataFrame:

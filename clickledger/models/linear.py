@@ -14,7 +14,8 @@ from clickledger.functions.sql import derive, exprs
 from clickledger.plans.checkpoints import settle_measured
 
 _MIN_FEATURE_BITS, _MAX_FEATURE_BITS = 14, 20
-_TOLERANCE = 1e-5
+# Each iteration is a pass over the examples, and later ones move only the rarest tokens.
+_ITERATIONS = 30
 
 
 def predict_chance(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
@@ -29,7 +30,7 @@ def predict_chance(examples: DataFrame, rows: DataFrame, penalty: float) -> Data
         return derive(rows, prediction=f"{(stats['positive'] + 1) / (stats['total'] + 2)!r}D")
     hasher = _hasher(stats["rows"])
     learner = LogisticRegression(
-        weightCol="weight", regParam=penalty / stats["total"], standardization=False, tol=_TOLERANCE
+        weightCol="weight", regParam=penalty / stats["total"], standardization=False, maxIter=_ITERATIONS
     )
     scored = learner.fit(hasher.transform(merged)).transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("prediction"))
@@ -60,7 +61,7 @@ def predict_value(examples: DataFrame, rows: DataFrame, prior_examples: float) -
         regParam=prior_examples * spread / stats["total"],
         standardization=False,
         solver="l-bfgs",
-        tol=_TOLERANCE,
+        maxIter=_ITERATIONS,
     )
     scored = learner.fit(hasher.transform(merged)).transform(hasher.transform(rows)).drop("features")
     return derive(scored, prediction=f"least(greatest(prediction, {stats['low']!r}D), {stats['high']!r}D)")

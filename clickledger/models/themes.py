@@ -35,8 +35,8 @@ def keyword_themes(hits: DataFrame, settings: Settings) -> DataFrame:
             *exprs("count_if(is_search) AS searches", "coalesce(sum(revenue), 0) AS revenue")
         )
     )
-    themed_leads = leads.join(_product_themes(leads), "product")
-    members = settle(keywords.join(_vote(keywords, themed_leads), "search_keyword", "left").fillna({"theme": ""}))
+    assigned = _assign_themes(keywords, leads.join(_product_themes(leads), "product"))
+    members = settle(keywords.join(assigned, "search_keyword", "left").fillna({"theme": ""}))
     themes = members.groupBy("theme").agg(
         *exprs("count(*) AS theme_keywords", "sum(searches) AS theme_searches", "sum(revenue) AS theme_revenue")
     )
@@ -70,10 +70,10 @@ def _product_themes(leads: DataFrame) -> DataFrame:
     )
 
 
-def _vote(keywords: DataFrame, themed_leads: DataFrame) -> DataFrame:
-    """Let each cue vote for the theme it mostly leads to. Cubing its reliability mutes cues such as "buy"."""
+def _assign_themes(keywords: DataFrame, themed_leads: DataFrame) -> DataFrame:
+    """Let each keyword's most reliable cue decide, as in a decision list, so cues such as "buy" have no say."""
     keyword_leads = themed_leads.groupBy("search_keyword", "theme").agg(*exprs("sum(leads) AS leads"))
-    votes = (
+    rules = (
         _with_cues(keyword_leads)
         .groupBy("cue", "theme")
         .agg(*exprs("sum(leads) AS leads"))
@@ -81,17 +81,15 @@ def _vote(keywords: DataFrame, themed_leads: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "max_by(theme, struct(leads, theme)) AS theme",
-                f"CAST(pow(double(max(leads)) / (sum(leads) + {_PRIOR_LEADS}), 3) AS DECIMAL(8, 7)) AS vote",
+                f"double(max(leads)) / (sum(leads) + {_PRIOR_LEADS}) AS reliability",
             )
         )
     )
     return (
         _with_cues(keywords.select("search_keyword"))
-        .join(settle_sized(votes), "cue")
-        .groupBy("search_keyword", "theme")
-        .agg(*exprs("sum(vote) AS votes"))
+        .join(settle_sized(rules), "cue")
         .groupBy("search_keyword")
-        .agg(*exprs("max_by(theme, struct(votes, theme)) AS theme"))
+        .agg(*exprs("max_by(theme, struct(reliability, theme)) AS theme"))
     )
 
 

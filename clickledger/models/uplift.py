@@ -17,53 +17,58 @@ _PRIOR_VISITS = 30
 
 
 def incremental_search_credit(hits: DataFrame, settings: Settings) -> DataFrame:
-    """Estimate each keyword's effect on the revenue of the visits it opens, and share that revenue by effect.
+    """Estimate how much of the revenue of the visits that a keyword opens would not have come without it.
 
-    Visits are stratified by what was known of their visitor beforehand. Those that no search opened show what a
-    stratum spends anyway, which gives every search visit a baseline. What a keyword earns above its baseline is
-    smoothed by a ridge model of its words and itself, so rare keywords borrow from similar wording. This is the
-    X-learner of Künzel and others (2019). It is observational: intent that history does not reveal counts as effect.
+    Visits are stratified by what was known of their visitor beforehand. Those that no search opened show how often
+    a stratum buys anyway, which gives every keyword a ``baseline_rate``. How much more often its visits buy, the
+    ``lift``, is smoothed by a ridge model of its words and itself, so rare keywords borrow from similar wording.
+    This follows the X-learner (Künzel and others, 2019). Rates are compared, not revenue, since a keyword for cheap
+    products is not thereby ineffective. The estimate is observational: intent that history hides counts as lift.
 
-    Columns: ``visits``, their ``revenue`` and ``baseline_revenue``, the estimated ``incremental_revenue``, which
-    may be negative, and ``credited_revenue``: all search visits' revenue, shared by positive effect.
+    ``incremental_revenue`` is the part of the keyword's ``revenue`` that its lift accounts for, and
+    ``credited_revenue`` shares the revenue of all search visits in proportion to that.
     """
+    keywords = derive(
+        settle(_with_baselines(_stratified_visits(hits, settings))),
+        tokens=f"array_append({words('search_keyword')}, concat('keyword: ', search_keyword))",
+        label="buying / visits - baseline_rate",
+        weight="visits",
+    )
+    effects, overall = settle_measured(
+        predict_value(keywords, keywords, _PRIOR_VISITS).selectExpr(
+            "search_keyword",
+            "visits",
+            "revenue",
+            "baseline_rate",
+            "prediction AS lift",
+            "IF(lift > 0, revenue * lift / (baseline_rate + lift), 0) AS incremental_revenue",
+        ),
+        scale="coalesce(try_divide(sum(revenue), sum(incremental_revenue)), 0)",
+    )
+    return derive(effects, credited_revenue=f"incremental_revenue * {overall['scale']!r}D")
+
+
+def _with_baselines(visits: DataFrame) -> DataFrame:
+    """Per keyword: its visits, how many bought, their revenue, and how often like visits without a search buy."""
     cells, unsearched = settle_measured(
-        _stratified_visits(hits, settings)
-        .groupBy("stratum", "search_keyword")
-        .agg(*exprs("count(*) AS visits", "sum(revenue) AS revenue")),
-        visits="coalesce(sum(IF(search_keyword IS NULL, visits, NULL)), 1)",
-        revenue="coalesce(double(sum(IF(search_keyword IS NULL, revenue, NULL))), 0)",
+        visits.groupBy("stratum", "search_keyword").agg(
+            *exprs("count(*) AS visits", "count_if(revenue > 0) AS buying", "sum(revenue) AS revenue")
+        ),
+        visits="coalesce(sum(visits) FILTER (WHERE search_keyword IS NULL), 1)",
+        buying="coalesce(sum(buying) FILTER (WHERE search_keyword IS NULL), 0)",
     )
-    prior_revenue = _PRIOR_VISITS * unsearched["revenue"] / unsearched["visits"]
-    baselines = cells.where("search_keyword IS NULL").selectExpr(
-        "stratum", f"(revenue + {prior_revenue!r}D) / (visits + {_PRIOR_VISITS}) AS baseline"
+    usual_rate = f"{unsearched['buying'] / unsearched['visits']!r}D"
+    rates = cells.where("search_keyword IS NULL").selectExpr(
+        "stratum", f"(buying + {_PRIOR_VISITS} * {usual_rate}) / (visits + {_PRIOR_VISITS}) AS rate"
     )
+    sums = (f"sum({name}) AS {name}" for name in ("visits", "buying", "revenue"))
     # There are at most five times 33 strata, as money has at most 32 digits.
-    keywords = settle(
+    return (
         cells.where("search_keyword IS NOT NULL")
-        .join(broadcast(baselines), "stratum", "left")
+        .join(broadcast(rates), "stratum", "left")
         .groupBy("search_keyword")
-        .agg(
-            *exprs(
-                "sum(visits) AS visits",
-                "sum(revenue) AS revenue",
-                f"sum(visits * coalesce(baseline, {prior_revenue / _PRIOR_VISITS!r}D)) AS baseline_revenue",
-            )
-        )
-    )
-    described = derive(
-        keywords,
-        tokens=f"array_append({words('search_keyword')}, concat('keyword: ', search_keyword))",
-        label="(revenue - baseline_revenue) / visits",
-        weight="visits",
-    )
-    effects, overall = settle_measured(
-        derive(predict_value(described, described, _PRIOR_VISITS), incremental_revenue="visits * prediction").select(
-            "search_keyword", "visits", "revenue", "baseline_revenue", "incremental_revenue"
-        ),
-        revenue_per_effect="coalesce(try_divide(sum(revenue), sum(greatest(incremental_revenue, 0))), 0)",
+        .agg(*exprs(*sums, f"sum(visits * coalesce(rate, {usual_rate})) / sum(visits) AS baseline_rate"))
     )
-    return derive(effects, credited_revenue=f"greatest(incremental_revenue, 0) * {overall['revenue_per_effect']!r}D")
 
 
 def _stratified_visits(hits: DataFrame, settings: Settings) -> DataFrame:

@@ -117,11 +117,11 @@ def channel_revenue(hits: DataFrame, settings: Settings) -> DataFrame:
 
 def site_search_revenue(hits: DataFrame, settings: Settings) -> DataFrame:
     """Arrival credit for the keywords typed into the site's own search box; external searches play no part."""
-    is_internal = urls.is_internal(urls.authority("url"), settings.owned_domain)
+    is_internal = urls.is_internal(urls.authority("_url"), settings.owned_domain)
     parsed = derive(
         visitor_hits(hits, settings),
-        url=f"IF(contains(referrer, '?'), {urls.clean_url('referrer')}, NULL)",
-        typed=f"IF({is_internal}, {urls.encoded_keyword('url', settings.search_params)}, NULL)",
+        _url=f"IF(contains(referrer, '?'), {urls.clean_url('referrer')}, NULL)",
+        typed=f"IF({is_internal}, {urls.encoded_keyword('_url', settings.search_params)}, NULL)",
     )
     events = where_parsed(parsed, f"typed != '' OR {IS_SALE}").selectExpr(
         "hit_seq", *VISITOR, "revenue", "'' AS search_domain", f"{urls.keyword('typed')} AS search_keyword"

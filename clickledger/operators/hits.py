@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from clickledger.functions import products, times, urls
 from clickledger.functions.events import has_code
 from clickledger.functions.sql import derive, literal
-from clickledger.functions.text import strip_column, whole_number
+from clickledger.functions.text import strip_column
 from clickledger.schema import IS_IDENTIFIED, IS_SALE, IS_SEARCH, TOUCH, VISITOR, require_columns
 from clickledger.settings import Settings
 
@@ -107,8 +107,8 @@ def searches_and_sales(hits: DataFrame, settings: Settings, *extra: str) -> Data
 
     Columns: ``hit_seq``, the visitor, the touch, ``revenue`` and the ``extra`` expressions.
     """
-    for_the_source = f"contains(referrer, '?') OR contains(event_list, {literal(settings.purchase_event)})"
-    candidates = with_activity(hits, settings).where(f"({for_the_source}) AND (contains(referrer, '?') OR is_purchase)")
+    could_be_either = f"contains(referrer, '?') OR contains(event_list, {literal(settings.purchase_event)})"
+    candidates = with_activity(hits, settings).where(could_be_either)
     events = where_parsed(candidates, f"({IS_SEARCH} OR {IS_SALE}) AND {IS_IDENTIFIED}")
     return events.selectExpr("hit_seq", *VISITOR, *TOUCH, "revenue", *extra)
 
@@ -140,13 +140,12 @@ def product_items(hits: DataFrame, *keep: str) -> DataFrame:
     """One row per item of every product list, with the columns in ``keep``. Blank pieces keep their ``pos``."""
     listed = hits.where("product_list != ''")
     pieces = listed.selectExpr("hit_seq", *keep, f"posexplode({products.pieces('product_list')}) AS (place, item)")
-    items = derive(pieces.where(f"{strip_column('item')} != ''"), quantity=products.field("item", products.QUANTITY))
-    return items.selectExpr(
+    return pieces.where(f"{strip_column('item')} != ''").selectExpr(
         "hit_seq",
         *keep,
         "place + 1 AS pos",
         f"nullif({products.field('item', products.CATEGORY)}, '') AS category",
         f"nullif({products.field('item', products.PRODUCT)}, '') AS product",
-        f"{whole_number('quantity')} AS quantity",
+        f"{products.quantity('item')} AS quantity",
         f"{products.amount('item')} AS revenue",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from clickledger.functions import events, times, urls
 from clickledger.functions.sql import derive, exprs
-from clickledger.functions.text import strip, strip_column
+from clickledger.functions.text import strip
 from clickledger.operators.hits import visitor_hits, with_activity, with_authority, with_visitor
 from clickledger.plans.checkpoints import settle_measured
 from clickledger.schema import IS_IDENTIFIED, REQUIRED_COLUMNS, VISITOR
@@ -24,7 +24,7 @@ def field_profile(hits: DataFrame) -> DataFrame:
     def state(name: str) -> str:
         return f"""named_struct(
             'length', length({name}),
-            'stripped_length', length({strip_column(name)}),
+            'stripped_length', length({strip(name)}),
             'gives_nothing', {readings.get(name, name)} IS NULL
         ) AS {name}"""
 
@@ -33,7 +33,7 @@ def field_profile(hits: DataFrame) -> DataFrame:
             'column_name', '{name}',
             'total_rows', count(*),
             'null_rows', count_if({name}.length IS NULL),
-            'blank_rows', count_if({name}.length IS NOT NULL AND {name}.stripped_length = 0),
+            'blank_rows', count_if({name}.stripped_length = 0),
             'padded_rows', count_if({name}.stripped_length NOT IN (0, {name}.length)),
             'unreadable_rows', count_if({name}.stripped_length > 0 AND {name}.gives_nothing),
             'max_length', max({name}.length)

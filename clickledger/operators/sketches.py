@@ -4,6 +4,7 @@ Visitors are counted with theta sketches. These are exact up to their nominal si
 depend only on the set of visitors, not on the order or repeats of hits.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from clickledger.functions import times
 from clickledger.functions.sql import derive, exprs
 from clickledger.operators.attribution import credited_by_arrival
-from clickledger.operators.hits import search_hits
+from clickledger.operators.hits import search_hits, where_parsed
 from clickledger.plans.checkpoints import settle_measured
 from clickledger.settings import Settings
 
@@ -20,23 +21,19 @@ _REACH_SIZE = 14
 _OVERLAP_SIZE = 16
 
 _QUANTILE_ACCURACY = 2000
-_MERGE_TASKS = 64
+_MERGE_LANES = 256
 
 
 def approx_keyword_reach(hits: DataFrame, settings: Settings) -> DataFrame:
     """Each keyword's exact searches and estimated distinct visitors."""
-    visitors = f"theta_sketch_estimate({_visitor_sketch(_REACH_SIZE)}) AS visitors"
-    return search_hits(hits, settings).groupBy("search_keyword").agg(*exprs("count(*) AS searches", visitors))
+    sketches = _visitor_sketches(search_hits(hits, settings), ["search_keyword"], _REACH_SIZE)
+    return sketches.selectExpr("search_keyword", "searches", "theta_sketch_estimate(sketch) AS visitors")
 
 
 def daily_reach_summaries(hits: DataFrame, settings: Settings) -> DataFrame:
     """Per engine and day, the ``searches`` and a ``sketch`` of their visitors of at most 128 KB."""
-    return (
-        search_hits(hits, settings, "day")
-        .where("day IS NOT NULL")
-        .groupBy("search_domain", "day")
-        .agg(*exprs("count(*) AS searches", f"{_visitor_sketch(_REACH_SIZE)} AS sketch"))
-    )
+    dated = where_parsed(search_hits(hits, settings, "day"), "day IS NOT NULL")
+    return _visitor_sketches(dated, ["search_domain", "day"], _REACH_SIZE)
 
 
 def reach_between(summaries: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -65,9 +62,7 @@ def approx_engine_overlap(hits: DataFrame, settings: Settings) -> DataFrame:
     There can be only a hundred such engines, so their sketches are paired within one row.
     """
     engines, measured = settle_measured(
-        search_hits(hits, settings)
-        .groupBy("search_domain")
-        .agg(*exprs("count(*) AS searches", f"{_visitor_sketch(_OVERLAP_SIZE)} AS sketch")),
+        _visitor_sketches(search_hits(hits, settings), ["search_domain"], _OVERLAP_SIZE),
         searches="coalesce(sum(searches), 0)",
     )
     return (
@@ -98,22 +93,34 @@ def approx_sale_quantiles(hits: DataFrame, settings: Settings) -> DataFrame:
 def approx_frequent_keywords(hits: DataFrame, settings: Settings, share: float = 0.002) -> DataFrame:
     """Each week's keywords with at least that ``share`` of its searches, and none with less than half of it.
 
-    A frequent-items sketch errs by at most 3.5 searches per tracked item, which here is below a fifth of the
+    A frequent-items sketch errs by at most 3.5 / ``tracked`` of all searches, which here is below a fifth of the
     share, so the cut at three quarters of the share is safe on both sides.
     """
     tracked = round(20 / share)
-    searches = search_hits(hits, settings, f"{times.week('day')} AS week").where("week IS NOT NULL")
+    searches = where_parsed(search_hits(hits, settings, f"{times.week('day')} AS week"), "week IS NOT NULL")
+    build, merge = f"approx_top_k_accumulate(search_keyword, {tracked})", f"approx_top_k_combine(sketch, {tracked})"
     return (
-        derive(searches, lane=f"spark_partition_id() % {_MERGE_TASKS}")
-        .groupBy("week", "lane")
-        .agg(*exprs("count(*) AS searches", f"approx_top_k_accumulate(search_keyword, {tracked}) AS sketch"))
-        .groupBy("week")
-        .agg(*exprs("sum(searches) AS week_searches", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr("week", "week_searches", f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))")
+        _sketches(searches, ["week"], build, merge)
+        .selectExpr("week", "searches AS week_searches", f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))")
         .where(f"count >= week_searches * {0.75 * share}")
         .selectExpr("week", "item AS search_keyword", "week_searches", "count AS searches")
     )
 
 
-def _visitor_sketch(size: int) -> str:
-    return f"theta_sketch_agg(xxhash64(ip, user_agent), {size})"
+def _visitor_sketches(searches: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    build, merge = f"theta_sketch_agg(xxhash64(ip, user_agent), {size})", f"theta_union_agg(sketch, {size})"
+    return _sketches(searches, keys, build, merge)
+
+
+def _sketches(searches: DataFrame, keys: Sequence[str], build: str, merge: str) -> DataFrame:
+    """The ``searches`` and a ``sketch`` per key.
+
+    Every scan task sends a full sketch of a hot key, which is too much for one task, so lanes merge them first.
+    """
+    return (
+        derive(searches, lane=f"spark_partition_id() % {_MERGE_LANES}")
+        .groupBy(*keys, "lane")
+        .agg(*exprs("count(*) AS searches", f"{build} AS sketch"))
+        .groupBy(*keys)
+        .agg(*exprs("sum(searches) AS searches", f"{merge} AS sketch"))
+    )

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.storage import literal_path
+from clickledger.storage import publish
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -40,9 +40,7 @@ def settle_sized(rows: DataFrame) -> DataFrame:
     two plain shuffles, the one shape of join in which adaptive execution splits a hot key. Use it also in loops of
     self-joins, where estimates are squared in every pass until working them out takes longer than the job.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return publish(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 def settle_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

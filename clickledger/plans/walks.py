@@ -5,6 +5,7 @@
 ends, so every walk does.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from math import ceil
 
@@ -12,14 +13,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import derive, exprs
+from clickledger.functions.sql import exprs
 from clickledger.plans.checkpoints import settle, settle_counted, settle_sized
 
-# A walk counts as decided once less than this chance of it is still under way.
+# Results are final once their error is below the tolerance. Chances below the second bound are not followed up.
 _TOLERANCE = 1e-13
+_NEGLIGIBLE = 1e-16
+
 _MOVES_PER_TASK = 4_000_000
+_SWEEPS_PER_PASS = 500
 _DENSE_STATES = 1024
-_SOLVED_BLOCK = "state STRING, moves BIGINT, goal_chance DOUBLE, undecided DOUBLE"
+_HUB_COUNT = 4096
 
 
 def goal_chance(moves: DataFrame, moves_per_task: int = _MOVES_PER_TASK) -> DataFrame:
@@ -32,32 +36,39 @@ def goal_chance(moves: DataFrame, moves_per_task: int = _MOVES_PER_TASK) -> Data
     """
     moves, count = settle_counted(moves)
     blocks = max(1, ceil(count / moves_per_task))
-    placed = derive(
-        moves.where("source IS DISTINCT FROM target"),
-        block=f"pmod(xxhash64(source), {blocks})",
-        is_inner=f"target IS NOT NULL AND pmod(xxhash64(target), {blocks}) = block",
+    weights = moves.where("source IS DISTINCT FROM target").selectExpr("*", "double(moves) AS weight")
+    states = moves.groupBy("source").agg(*exprs("sum(moves) AS moves"))
+    states = states.selectExpr("source AS state", "moves", "0D AS goal_chance", "1D AS undecided")
+    while True:
+        states = settle_sized(_solve_blocks(states, weights, blocks))
+        if states.where(f"undecided >= {_TOLERANCE}").isEmpty():
+            return states.drop("undecided")
+        weights = settle_sized(_skip_corridors(weights))
+
+
+def _solve_blocks(states: DataFrame, weights: DataFrame, blocks: int) -> DataFrame:
+    """One pass: improve each block's states, taking those of other blocks as they are."""
+
+    def block(state: str) -> str:
+        return f"pmod(xxhash64({state}), {blocks})"
+
+    between_states = weights.where("target IS NOT NULL")
+    inner = between_states.where(f"{block('source')} = {block('target')}")
+    crossing = (
+        between_states.where(f"{block('source')} != {block('target')}")
+        .join(states.withColumnRenamed("state", "target"), "target")
+        .selectExpr("source AS state", "weight * goal_chance AS won", "weight * undecided AS pending")
     )
-    inner = placed.where("is_inner").select("block", "source", "target", "moves")
-    crossing = placed.where("NOT is_inner AND target IS NOT NULL")
-    own = moves.selectExpr(
-        "source AS state", "moves", "IF(source <=> target, 0, moves) AS leaving", "IF(to_goal, moves, 0D) AS won"
+    own = weights.selectExpr("source AS state", "weight AS leaving", "IF(to_goal, weight, 0) AS won")
+    columns = ("moves", "goal_chance", "undecided", "leaving", "won", "pending")
+    return (
+        _stacked(states, own, crossing)
+        .groupBy("state")
+        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in columns)))
+        .groupBy(*exprs(block("state")))
+        .cogroup(inner.select("source", "target", "weight").groupBy(*exprs(block("source"))))
+        .applyInPandas(_solve_block, "state STRING, moves BIGINT, goal_chance DOUBLE, undecided DOUBLE")
     )
-    handed_over = crossing.selectExpr("source AS state", "double(moves) AS undecided")
-    while True:
-        states = (
-            own.unionByName(handed_over, allowMissingColumns=True)
-            .groupBy("state")
-            .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("moves", "leaving", "won", "undecided"))))
-            .selectExpr("*", f"pmod(xxhash64(state), {blocks}) AS block")
-        )
-        by_block = states.groupBy("block").cogroup(inner.groupBy("block"))
-        solved = settle_sized(by_block.applyInPandas(_solve_block, _SOLVED_BLOCK))
-        if solved.where(f"undecided >= {_TOLERANCE}").isEmpty():
-            return solved.drop("undecided")
-        worth = crossing.join(solved.selectExpr("state AS target", "goal_chance", "undecided"), "target")
-        handed_over = worth.selectExpr(
-            "source AS state", "moves * goal_chance AS won", "moves * undecided AS undecided"
-        )
 
 
 def _solve_block(states: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
@@ -68,42 +79,67 @@ def _solve_block(states: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
     index = pd.Index(states["state"])
     leaving = states["leaving"].to_numpy()
     source, target = index.get_indexer(inner["source"]), index.get_indexer(inner["target"])
-    chance = inner["moves"].to_numpy(float) / leaving[source]
-    direct = states[["won", "undecided"]].to_numpy().T / leaving
-    values, under_way = direct.copy(), np.ones(len(index))
-    active = under_way > 0
+    chance = inner["weight"].to_numpy(float) / leaving[source]
+    direct = states[["won", "pending"]].to_numpy().T / leaving
+    values = states[["goal_chance", "undecided"]].to_numpy(copy=True).T
+    under_way, active = np.ones(len(index)), np.ones(len(index), bool)
 
     def after_one_move(worth: np.ndarray) -> np.ndarray:
         return np.bincount(source, chance * worth[target], len(index))
 
-    while active.sum() > _DENSE_STATES:
+    for _ in range(_SWEEPS_PER_PASS):
+        if active.sum() <= _DENSE_STATES:
+            place, among = np.cumsum(active) - 1, active[target]
+            matrix = np.zeros((active.sum(), active.sum()))
+            matrix[place[source[among]], place[target[among]]] = chance[among]
+            known = direct + [after_one_move(np.where(active, 0, row)) for row in values]
+            values[:, active] = known[:, active] @ _expected_visits(matrix).T
+            break
         values = np.where(active, direct + [after_one_move(row) for row in values], values)
         under_way = after_one_move(under_way)
-        active = under_way > _TOLERANCE / 1000
-        kept = active[source]
-        if not kept.all():
+        active = under_way > _NEGLIGIBLE
+        if not (kept := active[source]).all():
             source, target, chance = source[kept], target[kept], chance[kept]
-
-    place, among = np.cumsum(active) - 1, active[target]
-    matrix = np.zeros((active.sum(), active.sum()))
-    np.add.at(matrix, (place[source[among]], place[target[among]]), chance[among])
-    known = direct + [after_one_move(np.where(active, 0, row)) for row in values]
-    values[:, active] = known[:, active] @ _expected_visits(matrix).T
     return states[["state", "moves"]].assign(goal_chance=values[0].clip(max=1), undecided=values[1])
 
 
+def _skip_corridors(weights: DataFrame) -> DataFrame:
+    """Let every move into a state with only one way on take that state's moves at once.
+
+    This adds no moves between states and changes no goal chance, but it halves a crawler's trail through pages
+    that nobody else visits.
+    """
+    totals = weights.groupBy("source").agg(*exprs("count(target) AS ways_on", "sum(weight) AS leaving"))
+    corridors = settle_sized(totals.where("ways_on = 1"))
+    onward = weights.join(corridors, "source").selectExpr(
+        "source AS via", "target", "to_goal", "weight / leaving AS share"
+    )
+    entering = weights.where("target IS NOT NULL").selectExpr("source", "target AS via", "weight")
+    shortened = entering.join(settle_sized(onward), "via", "left").selectExpr(
+        "source",
+        "IF(share IS NULL, via, target) AS target",
+        "coalesce(to_goal, false) AS to_goal",
+        "weight * coalesce(share, 1) AS weight",
+    )
+    return (
+        _stacked(weights.where("target IS NULL"), shortened.where("source IS DISTINCT FROM target"))
+        .groupBy("source", "target", "to_goal")
+        .agg(*exprs("sum(weight) AS weight"))
+    )
+
+
 def _expected_visits(chances: np.ndarray) -> np.ndarray:
     """The sum of all powers of a dense matrix of move chances, by repeated squaring.
 
     Nothing is subtracted, so a state that cannot be reached gets exactly 0.
     """
     visits = np.eye(len(chances))
-    while chances.sum() > _TOLERANCE / 1000:
+    while chances.sum() > _NEGLIGIBLE:
         visits, chances = visits + chances @ visits, chances @ chances
     return visits
 
 
-def goal_chance_and_revisits(moves: DataFrame, hub_count: int = _DENSE_STATES) -> DataFrame:
+def goal_chance_and_revisits(moves: DataFrame, hub_count: int = _HUB_COUNT) -> DataFrame:
     """As ``goal_chance``, plus ``revisits``: how often a walk from a state is expected to be there, start included.
 
     This suits chains whose traffic runs through a few hubs. The ``hub_count`` busiest states form a dense matrix
@@ -137,13 +173,22 @@ def goal_chance_and_revisits(moves: DataFrame, hub_count: int = _DENSE_STATES) -
     chances[entries["hub"].to_numpy(), entries["target_hub"].to_numpy()] = entries["chance"].to_numpy()
     visits = moves.sparkSession.sparkContext.broadcast(_expected_visits(chances))
 
-    def through_hubs(link: pd.DataFrame) -> pd.DataFrame:
-        reached = link["outward"].to_numpy() @ visits.value[link["hub"]]
-        revisits = link["local_visits"].sum() + reached[link["hub"]] @ link["inward"].to_numpy()
-        return pd.DataFrame({"state": link["state"][:1], "goal_chance": reached[goal], "revisits": revisits})
-
-    solved = links.groupBy("state").applyInPandas(through_hubs, "state STRING, goal_chance DOUBLE, revisits DOUBLE")
-    return solved.join(states.selectExpr("source AS state", "all_moves AS moves"), "state")
+    def through_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            linked = list(zip(batch["hub"], batch["outward"], batch["inward"]))
+            returns = [outward @ visits.value[np.ix_(hubs, hubs)] @ inward for hubs, outward, inward in linked]
+            yield batch[["state"]].assign(
+                goal_chance=[outward @ visits.value[hubs, goal] for hubs, outward, _ in linked],
+                revisits=batch["local_visits"] + returns,
+            )
+
+    return (
+        links.groupBy("state")
+        .agg(*exprs("collect_list(struct(hub, outward, inward)) AS links", "sum(local_visits) AS local_visits"))
+        .select("state", "links.hub", "links.outward", "links.inward", "local_visits")
+        .mapInPandas(through_hubs, "state STRING, goal_chance DOUBLE, revisits DOUBLE")
+        .join(states.selectExpr("source AS state", "all_moves AS moves"), "state")
+    )
 
 
 def _eliminate_side_states(states: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +199,7 @@ def _eliminate_side_states(states: DataFrame, steps: DataFrame) -> tuple[DataFra
 
     visits = states.where("hub IS NULL").selectExpr("source", "source AS target", "1D AS chance")
     power = side_steps
-    while not power.where(f"chance > {_TOLERANCE / 1000}").isEmpty():
+    while not power.where(f"chance > {_NEGLIGIBLE}").isEmpty():
         visits = settle_sized(_summed(visits.unionByName(_product(power, visits))))
         power = settle_sized(_product(power, power))
 
@@ -165,7 +210,7 @@ def _eliminate_side_states(states: DataFrame, steps: DataFrame) -> tuple[DataFra
         _product(entries, visits).selectExpr("target AS state", "source AS hub", "chance AS inward"),
         visits.where("source = target").selectExpr("source AS state", "0 AS hub", "chance AS local_visits"),
     ]
-    return detours, reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), links).fillna(0)
+    return detours, _stacked(*links).fillna(0)
 
 
 def _product(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -178,3 +223,7 @@ def _product(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy("source", "target").agg(*exprs("sum(chance) AS chance"))
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.jobs.tables import publish
 from clickledger.operators import sketches
 from clickledger.plans.checkpoints import scratch_folder
 from clickledger.queries.shop import over_hits
+from clickledger.storage import publish
 
 
 def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:

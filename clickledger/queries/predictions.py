@@ -20,7 +20,7 @@ def search_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue to expect from each new sale, judged by its engine and wording."""
+    """The revenue that each new sale's engine and wording lead one to expect."""
     return money_as_doubles(searches.sale_value_model(read_hits(spark, data_dir), SHOP, CUTOFF_TIME))
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.jobs.tables import publish
 from clickledger.operators import profiling, quality, resends
 from clickledger.plans.checkpoints import scratch_folder
 from clickledger.queries.shop import FALLBACK_DATE, SHOP, over_hits, read_hits
 from clickledger.sources import feed
 from clickledger.sources.tables import read_table
+from clickledger.storage import publish
 
 
 def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.jobs.tables import publish
 from clickledger.operators import people, visitors, visits
 from clickledger.plans.checkpoints import scratch_folder
 from clickledger.queries.shop import SHOP, money_as_doubles, over_hits, read_hits
+from clickledger.storage import publish
 
 
 def visitor_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONFIG = {
     # Split a skewed join even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above 8,000 bytes, which is far slower than giving up whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark drop its own checkpoints once no DataFrame uses them; streams make some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Keep streaming state, which grows with visitors and hits, on disk instead of in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

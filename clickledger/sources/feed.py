@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 
 from clickledger.functions import tsv
 from clickledger.functions.sql import derive
@@ -13,6 +14,9 @@ from clickledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_BROADCAST_BYTES = 256 << 20
+_BYTES_PER_FILE = 128
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -57,6 +61,15 @@ def refuse_incomplete_files(files: DataFrame, strict: bool = False) -> None:
         log.warning("Refused: %s", error)
 
 
+def broadcast_if_few(files: DataFrame) -> DataFrame:
+    """Broadcast a table of files if it measures at most 256 MB, about a million files.
+
+    That is above Spark's own threshold because the alternative, which is left to Spark, is to shuffle every record.
+    """
+    [[size]] = files.selectExpr(f"coalesce(sum(octet_length(object_key) + {_BYTES_PER_FILE}), 0)").collect()
+    return broadcast(files) if size <= _BROADCAST_BYTES else files
+
+
 def feed_hits(feed: Feed, file_order: Sequence[str] = ("object_key",)) -> DataFrame:
     """The non-empty records of the accepted files as a hit log.
 
@@ -64,13 +77,15 @@ def feed_hits(feed: Feed, file_order: Sequence[str] = ("object_key",)) -> DataFr
     ``hit_seq`` is the struct of the ``file_order`` columns and ``record_seq``. ``file_id`` names the file, and
     ``surplus_fields`` is the number of fields beyond its header's, negative for a short record.
     """
-    places = (f"column_count - array_position(reverse(column_names), '{name}')" for name in REQUIRED_COLUMNS)
-    accepted = validate_columns(feed.files).where("accepted")
-    layouts = derive(accepted, places=f"CAST(array({', '.join(places)}) AS ARRAY<INT>)")
+    places = {
+        f"{name}_at": f"int(column_count - array_position(reverse(column_names), '{name}'))"
+        for name in REQUIRED_COLUMNS
+    }
+    layouts = derive(validate_columns(broadcast_if_few(feed.files)).where("accepted"), **places)
     records = feed.records.where("record_text != ''").join(layouts, "file_id")
     return derive(records, fields=tsv.fields("record_text")).selectExpr(
         f"struct({', '.join(file_order)}, record_seq) AS hit_seq",
         "file_id",
         "size(fields) - column_count AS surplus_fields",
-        *(f"nullif(get(fields, places[{index}]), '') AS {name}" for index, name in enumerate(REQUIRED_COLUMNS)),
+        *(f"nullif(get(fields, {name}_at), '') AS {name}" for name in REQUIRED_COLUMNS),
     )

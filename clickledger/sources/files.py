@@ -19,10 +19,11 @@ from clickledger.functions import tsv
 from clickledger.functions.sql import derive, exprs
 from clickledger.plans.checkpoints import settle
 from clickledger.plans.sequences import Sequences, latest, previous, total
-from clickledger.sources.feed import Feed, feed_hits, refuse_incomplete_files
+from clickledger.sources.feed import Feed, broadcast_if_few, feed_hits, refuse_incomplete_files
 from clickledger.storage import literal_path, task_file_system
 
 _FILES = "file_id BIGINT, object_key STRING, header_line STRING, delivered_at TIMESTAMP_NTZ"
+_LINES_PER_BYTE = 2**16
 
 
 def read_feed(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = False, glob: bool = False) -> Feed:
@@ -48,7 +49,7 @@ def read_feed(spark: SparkSession, paths: str | Sequence[str], *, multiline: boo
             "value AS record_text",
         )
         .mapInArrow(_number_lines, "uri STRING, record_seq BIGINT, record_text STRING")
-        .join(listing, "uri")
+        .join(broadcast_if_few(listing), "uri")
         .select("file_id", "record_seq", "record_text")
     )
     return Feed(
@@ -72,6 +73,8 @@ def _uri_without_empty_host(uri: str) -> str:
 def _list_files(text: DataFrame) -> DataFrame:
     """The listing that Spark made for the scan. Unlike the scan's rows, it includes zero-byte files."""
     uris = sorted(set(text.inputFiles()), key=unquote)
+    if not uris:
+        raise FileNotFoundError("the input holds no visible files")
     listing = pa.table(
         {
             "file_id": pa.array(range(1, len(uris) + 1), pa.int64()),
@@ -102,10 +105,10 @@ def _read_headers(listings: Iterator[pa.RecordBatch], multiline: bool) -> Iterat
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each split's lines upward from twice its byte offset.
+    """Number each split's lines upward from a multiple of its byte offset.
 
-    A split holds at most one line more than it has bytes, so the numbers rise through the file and only its
-    first line has 0, however Spark cuts the file and packs the splits into tasks.
+    The numbers rise through the file and only its first line has 0, however Spark cuts the file and packs the splits
+    into tasks. The multiple leaves room for the lines of a compressed split.
     """
     split, next_number = None, 0
     for batch in filter(len, batches):
@@ -115,7 +118,7 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         numbers = np.empty(len(batch), np.int64)
         for start, end in zip(starts, starts[1:]):
             if split != (split := (batch["uri"][start].as_py(), offsets[start])):
-                next_number = 2 * offsets[start]
+                next_number = _LINES_PER_BYTE * offsets[start]
             numbers[start:end] = next_number + np.arange(end - start)
             next_number += end - start
         yield pa.record_batch({"uri": batch["uri"], "record_seq": numbers, "record_text": batch["record_text"]})

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.storage import literal_path
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
-    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return spark.read.parquet(literal_path(table_path(data_dir, name)))

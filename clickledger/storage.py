@@ -1,9 +1,9 @@
-"""The little that DataFrame readers and writers cannot do with paths."""
+"""Paths: taken literally, qualified, listed, and opened from inside tasks."""
 
 import re
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -14,6 +14,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a new table and return it. Fails if something is at ``path`` already."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark assumes for it."""
     file_system, location = _hadoop(spark, path)

@@ -10,7 +10,7 @@ from clickledger.operators.attribution import attribute_event_time
 from clickledger.operators.hits import searches_and_sales, visitor_hits
 from clickledger.operators.resends import with_fingerprint
 from clickledger.operators.visitors import ACTIVITY_TOTALS
-from clickledger.plans.checkpoints import settle, settle_sized
+from clickledger.plans.checkpoints import settle
 from clickledger.schema import IS_SEARCH, MONEY, TOUCH, TOUCH_TYPES, VISITOR, VISITOR_TYPES
 from clickledger.sinks.tables import AppendTable, KeyedTable
 from clickledger.streaming.job import StreamJob
@@ -124,27 +124,27 @@ class EventTimeCredit(StreamJob):
 
 
 class DropResends(StreamJob):
-    """Append the first of each set of copies, with all its columns, to ``kept``, however far apart they arrive."""
+    """Append the first of each set of copies, with all its columns, to ``kept``, however far apart they arrive.
+
+    The state holds each fingerprint's smallest ``hit_seq``. Unlike ``dropDuplicates``, an aggregate picks the right
+    copy within a batch, and combines a flood of copies before the shuffle.
+    """
+
+    output_mode = "update"
 
     @cached_property
     def kept(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/kept")
 
-    @cached_property
-    def seen(self) -> AppendTable:
-        """The same files as ``kept``, of which only one column is read."""
-        return AppendTable(self.spark, self.kept.path, "fingerprint BINARY")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_fingerprint(stream)
+        firsts = with_fingerprint(stream).groupBy("fingerprint").agg(*exprs("min(hit_seq) AS hit_seq"))
+        arrivals = stream.selectExpr("hit_seq", "struct(*) AS hit")
+        return arrivals.unionByName(firsts.select("hit_seq"), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        prints = settle(rows.select("fingerprint", "hit_seq"))
-        firsts = prints.groupBy("fingerprint").agg(*exprs("min(hit_seq) AS hit_seq"))
-        originals = firsts.join(self.seen.read(before=batch), "fingerprint", "left_anti")
-        # Copies are usually few enough to broadcast, and then the wide rows need no shuffle.
-        copies = settle_sized(prints.select("hit_seq").join(originals, "hit_seq", "left_anti"))
-        self.kept.write(rows.join(copies, "hit_seq", "left_anti"), batch)
+        rows = settle(rows)
+        originals = rows.where("hit IS NOT NULL").join(rows.where("hit IS NULL"), "hit_seq", "left_semi")
+        self.kept.write(originals.select("hit.*"), batch)
 
     def result(self) -> DataFrame:
-        return self.kept.read().drop("fingerprint")
+        return self.kept.read()

@@ -40,7 +40,7 @@ class EventTimeJob(StreamJob):
     def unusable(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/unusable")
 
-    def _judged(self, stream: DataFrame) -> DataFrame:
+    def _classified(self, stream: DataFrame) -> DataFrame:
         """The working form with ``received``, ``usable`` and, where that is false, the whole ``unusable_hit``."""
         return derive(
             with_activity(derive(stream, unchanged="struct(*)"), self.settings),
@@ -77,16 +77,16 @@ class SearchWindows(EventTimeJob):
         return KeyedTable(self.spark, f"{self.folder}/windows", schema, ["window_start", "search_domain"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = self._judged(stream)
+        hits = self._classified(stream)
         counts = (
-            where_parsed(judged.where("contains(referrer, '?')"), f"usable AND {IS_SEARCH} AND {IS_IDENTIFIED}")
+            where_parsed(hits.where("contains(referrer, '?')"), f"usable AND {IS_SEARCH} AND {IS_IDENTIFIED}")
             .selectExpr(*TOUCH, "timestamp_seconds(hit_time) AS searched_at")
             .withWatermark("searched_at", f"{MAX_LATENESS + MAX_LEAD + 1} seconds")
             .groupBy(*exprs(f"window(searched_at, '{WINDOW_STEP} seconds')"), *TOUCH)
             .agg(*exprs("count(*) AS searches"))
             .selectExpr("unix_seconds(window.start) AS quarter", *TOUCH, "searches")
         )
-        set_aside = where_parsed(judged, "NOT usable").select("unusable_hit")
+        set_aside = where_parsed(hits, "NOT usable").select("unusable_hit")
         return counts.unionByName(set_aside, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -125,8 +125,8 @@ class Visits(EventTimeJob):
         return AppendTable(self.spark, f"{self.folder}/open", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = self._judged(stream)
-        return judged.select(*VISITOR, "hit_time", "search_keyword", "revenue", "received", "unusable_hit")
+        hits = self._classified(stream)
+        return hits.select(*VISITOR, "hit_time", "search_keyword", "revenue", "received", "unusable_hit")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         usable, horizon = self._set_aside(rows, batch, _HORIZON)
@@ -169,7 +169,7 @@ class AbandonedCarts(EventTimeJob):
         matters = f"{IS_IDENTIFIED} AND (is_purchase OR {events.has_code('event_list', events.CART_EVENT)})"
         value = products.revenue("product_list")
         step = f"struct(hit_seq, ip, user_agent, hit_time, {value} AS cart_value, is_purchase)"
-        return self._judged(stream).selectExpr(f"IF({matters}, {step}, NULL) AS step", "received", "unusable_hit")
+        return self._classified(stream).selectExpr(f"IF({matters}, {step}, NULL) AS step", "received", "unusable_hit")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         usable, horizon = self._set_aside(rows, batch, _HORIZON)

@@ -10,11 +10,13 @@ from clickledger import ARRIVAL, EVENT_TIME, MissingColumnsError, Settings
 from clickledger.operators import attribution, report
 from clickledger.operators.baskets import products_bought_together
 from clickledger.operators.click_chains import click_chain_credit
-from clickledger.operators.hits import identified_hits, searches_and_sales
+from clickledger.operators.hits import identified_hits, searches_and_sales, with_activity
 from clickledger.operators.people import stitch_visitors
+from clickledger.operators.profiling import field_profile
 from clickledger.operators.trends import engine_revenue_alerts
 from clickledger.queries.expected import expected_sql
 from clickledger.queries.shop import SHOP, read_hits
+from clickledger.sources.feed import feed_hits, read_archived_feed
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, configured, data_dir, duck, duck_rows, hit, hit_frame, physical_plan
 
@@ -90,6 +92,15 @@ def test_the_log_is_scanned_once_narrowly_and_without_python(spark):
     assert not re.search("Python|Exchange", plan)
 
 
+def test_the_widest_scans_stay_small_enough_for_the_jit_compiler(spark, capsys):
+    tables = data_dir("sf0.001")
+    whole_stages = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.hugeMethodLimit": 65535}
+    with configured(spark, whole_stages):
+        with_activity(feed_hits(read_archived_feed(spark, tables)), SHOP).explain("codegen")
+        field_profile(read_hits(spark, tables)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_prior_search_pairs_across_tiles(slicing_spark, odd_folder):
     pairs = attribution.prior_search_pairs(read_hits(slicing_spark, odd_folder), SHOP, tile=7)
     expected = duck_rows(odd_folder, "SELECT hit_seq, search_seq, search_keyword FROM priors")

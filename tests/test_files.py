@@ -60,7 +60,8 @@ def test_report_command_writes_the_exact_bytes_and_replaces_them(spark, tmp_path
 
 def test_commands_fail_with_a_message_and_write_nothing(spark, tmp_path, capsys):
     incomplete = write_hit_file(tmp_path / "in.tsv", [hit()], columns=REQUIRED_COLUMNS[1:-1])
-    for source, message in [(incomplete, "hit_time_gmt, referrer"), (str(tmp_path / "gone.tsv"), "does not exist")]:
+    hidden, gone = write_hit_file(tmp_path / "_in.tsv", [hit()]), str(tmp_path / "gone.tsv")
+    for source, message in [(incomplete, "hit_time_gmt, referrer"), (gone, "does not exist"), (hidden, "no visible")]:
         assert cli.main(["load", source, str(tmp_path / "out")]) == 1
         assert message in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
@@ -120,8 +121,9 @@ def test_files_cut_into_many_splits_load_in_order_each_by_its_own_header(slicing
 
     with configured(slicing_spark, TINY_SPLITS):
         feed = read_feed(slicing_spark, str(tmp_path / "in"), multiline=multiline)
-        load_feed(feed, str(tmp_path / "table"))
-        loaded = load_feed(feed, str(tmp_path / "table"))
+        load_feed(feed, str(tmp_path))
+        loaded = load_feed(feed, str(tmp_path))
+    assert contents(tmp_path / "in").keys() == layouts.keys()
     assert_same_rows(loaded.collect(), [(seq, *row) for seq, row in enumerate(expected, 1)])
 
 

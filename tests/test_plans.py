@@ -9,12 +9,12 @@ import pandas as pd
 import pytest
 
 from clickledger.plans import sequences
-from clickledger.plans.checkpoints import checkpoint_folder, scratch_folder
+from clickledger.plans.checkpoints import checkpoint_folder, scratch_folder, settle_sized
 from clickledger.plans.components import connected_components
 from clickledger.plans.sequences import Sequences, numbered
 from clickledger.plans.walks import goal_chance, goal_chance_and_revisits
 from tests.chains import counted_moves, solve_densely
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, configured, physical_plan
 
 MOVES = "source STRING, target STRING, to_goal BOOLEAN, moves BIGINT"
 
@@ -70,6 +70,19 @@ def test_numbering_a_whole_table_needs_no_single_partition(skewed):
     assert "SinglePartition" not in physical_plan(counted)
 
 
+def test_spark_splits_a_hot_key_when_a_sized_aggregate_is_joined_back(spark):
+    at_small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "IF(id % 4 = 0, id, 1) AS key")
+    with configured(spark, at_small_scale):
+        joined = rows.join(settle_sized(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in physical_plan(joined)
+
+
 @pytest.mark.parametrize("edges_per_task", [40, 10_000])
 def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
     chain = random.Random(0).sample(range(200), 200)
@@ -87,7 +100,7 @@ def assert_solves(solver, spark, paths, **limits) -> pd.DataFrame:
 
 
 def test_goal_chance_across_blocks(spark):
-    paths = [(list("abcab"), True), (list("dde"), False), *(([state], state == "b") for state in "abc" * 300)]
+    paths = [(list("abcab"), True), (list("dde"), False), *(([state], state == "b") for state in "abc" * 30_000)]
     found = assert_solves(goal_chance, spark, paths, moves_per_task=3)
     assert found.goal_chance["d"] == 0
 
@@ -99,6 +112,12 @@ def test_goal_chance_with_many_states_and_a_loop_that_is_rarely_left(spark):
     assert_solves(goal_chance, spark, paths)
 
 
+@pytest.mark.parametrize(("length", "moves_per_task"), [(3000, 10_000), (24, 10)])
+def test_goal_chance_along_a_crawler_s_trail(spark, length, moves_per_task):
+    trail = [f"deep{step}" for step in range(length)]
+    assert_solves(goal_chance, spark, [(trail, True), (trail[5:9], False)], moves_per_task=moves_per_task)
+
+
 @pytest.mark.parametrize("hub_count", [2, 100])
 def test_revisits_with_and_without_side_states(spark, hub_count):
     draw = random.Random(0)
