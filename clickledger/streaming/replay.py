@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.sql import exprs, literal
+from clickledger.session import shuffle_partitions
 from clickledger.storage import literal_path
 from clickledger.streaming.job import StreamJob
 
@@ -30,7 +31,23 @@ def ordered_parts(table: DataFrame, order: str, parts: int = 3) -> Iterator[Data
 
 def replay(job: StreamJob, table: DataFrame, order: str = "hit_seq", parts: int = 3) -> None:
     """Land each part in the folder of a new job and let the job work it off, stopping and resuming in between."""
-    landing = f"{job.folder}/landing"
+    landing, session = f"{job.folder}/landing", _session_sized_for(table)
     for number, part in enumerate(ordered_parts(table, order, parts)):
         part.write.parquet(landing, mode="append" if number else "errorifexists")
-        job.start(job.spark.readStream.schema(table.schema).parquet(literal_path(landing))).awaitTermination()
+        job.start(session.readStream.schema(table.schema).parquet(literal_path(landing))).awaitTermination()
+
+
+def _session_sized_for(table: DataFrame) -> SparkSession:
+    """The table's session, or a copy with fewer shuffle partitions if the table is too small to fill them.
+
+    Each partition is a state store with files of its own in every batch, and adaptive execution cannot merge them.
+    """
+    spark = table.sparkSession
+    enough = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    if shuffle_partitions(table) <= enough:
+        return spark
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(enough)}.items():
+        if copy.conf.isModifiable(key) or key.startswith(("fs.", "spark.clickledger.")):
+            copy.conf.set(key, value)
+    return copy

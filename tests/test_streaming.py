@@ -15,7 +15,7 @@ from clickledger.schema import REQUIRED_COLUMNS
 from clickledger.streaming import arrival, event_time
 from clickledger.streaming.job import StreamJob
 from clickledger.streaming.landing import watch_folder
-from clickledger.streaming.replay import ordered_parts
+from clickledger.streaming.replay import ordered_parts, replay
 from tests.support import EPOCH, assert_same_rows, configured, hit, hit_frame, write_hit_file
 
 
@@ -68,6 +68,15 @@ def test_parts_are_ascending_and_whole(spark):
     ]
 
 
+def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
+    job = arrival.VisitorState(spark, str(tmp_path), SHOP)
+    with configured(spark, {"spark.sql.shuffle.partitions": 5000}):
+        replay(job, hit_frame(spark, [hit(search="a"), hit(buy=2)]))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert_same_rows(job.result().select("search_keyword", "revenue").collect(), [("a", 2.0)])
+
+
 @pytest.mark.parametrize(
     ("job_type", "columns", "expected"),
     [
