@@ -1,44 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-from functools import partial
-from math import ceil
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import exprs
 from clickledger.plans.checkpoints import settle_sized
 
-_EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with a ``component``: one node of its component.
 
-    Each pass deals the edges evenly to tasks, so a node of huge degree is no burden. A task joins up the nodes
-    it sees, every node takes the label of lowest random priority that any task gave it, and the edges are
-    renamed to the labels. The graph shrinks by a constant factor per pass, however long its chains are.
+    In each pass every node points to whichever of itself and its neighbours hashes lowest, the pointers are followed
+    for two steps, and the edges are renamed to where they lead. That shrinks the graph by a constant factor however
+    long its chains are, and ends a star at once. There are only combined aggregates and joins that adaptive execution
+    can split, so a node of huge degree is no burden. Nodes of other types than BIGINT are numbered first.
     """
-    node_type = edges.schema["a"].dataType.simpleString()
-    local_labels = f"node {node_type}, label {node_type}, priority BIGINT"
-    labellings = []
     edges = settle_sized(edges.select("a", "b"))
-    while tasks := ceil(edges.count() / edges_per_task):
-        labels = settle_sized(
-            edges.repartition(tasks)
-            .mapInPandas(partial(_label_locally, seed=len(labellings)), local_labels)
+    if edges.schema["a"].dataType.simpleString() == "bigint":
+        return _contract(edges)
+    nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+    # Once they are in a table, these numbers survive the loss of an executor.
+    numbers = settle_sized(nodes.selectExpr("node", "monotonically_increasing_id() AS number"))
+    numbered = edges.join(numbers.toDF("a", "from"), "a").join(numbers.toDF("b", "to"), "b")
+    components = _contract(settle_sized(numbered.select("from", "to").toDF("a", "b"))).toDF("number", "label")
+    named = components.join(numbers, "number").join(numbers.toDF("component", "label"), "label")
+    return settle_sized(named.select("node", "component"))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    labellings = []
+    while not labellings or not edges.isEmpty():
+        lowest = f"min_by(other, xxhash64(other, {len(labellings)}))"
+        pointers = settle_sized(
+            edges.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
+            .selectExpr("node", "explode(ends) AS other")
             .groupBy("node")
-            .agg(*exprs("min_by(label, struct(priority, label)) AS component"))
+            .agg(*exprs(f"{lowest} AS component"))
         )
-        labellings.append(labels)
-        if tasks == 1:
-            break
-        renamed = _rename(_rename(edges, "a", labels), "b", labels).where("a != b")
+        labellings.append(settle_sized(_rename(pointers, "component", pointers)))
+        renamed = _rename(_rename(edges, "a", labellings[-1]), "b", labellings[-1]).where("a != b")
         edges = settle_sized(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    components = labellings.pop() if labellings else edges.selectExpr("a AS node", "b AS component")
+    components = labellings.pop()
     for labels in reversed(labellings):
         components = settle_sized(_rename(labels, "component", components))
     return components
@@ -48,23 +50,3 @@ def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     labelled = rows.join(labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
     return labelled.selectExpr(f"* EXCEPT ({column}, _label)", f"coalesce(_label, {column}) AS {column}")
-
-
-def _label_locally(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """Label the nodes of one task's edges with the node of lowest priority that these edges connect them to."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    priority = pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + np.uint64(seed)).view(np.int64)
-    by_priority = np.argsort(priority)
-    a, b = np.argsort(by_priority)[ends].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    label = by_priority[root]
-    yield pd.DataFrame({"node": nodes[by_priority], "label": nodes[label], "priority": priority[label]})

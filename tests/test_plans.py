@@ -83,13 +83,13 @@ def test_spark_splits_a_hot_key_when_a_sized_aggregate_is_joined_back(spark):
     assert "skew=true" in physical_plan(joined)
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
+@pytest.mark.parametrize("name", [int, lambda node: f"{'é' * 3000}{node}"], ids=["numbers", "long strings"])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, name):
     chain = random.Random(0).sample(range(200), 200)
     groups = [chain, list(range(200, 300)), *([node, node + 1] for node in range(300, 320, 2)), [400]]
     edges = [*zip(chain, chain[1:]), *((leaf, 250) for leaf in groups[1]), *map(tuple, groups[2:-1] * 2), (400, 400)]
-    found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), edges_per_task).toPandas()
-    assert sorted(found.groupby("component").node.apply(sorted)) == sorted(map(sorted, groups))
+    found = connected_components(spark.createDataFrame([(name(a), name(b)) for a, b in edges], ["a", "b"])).toPandas()
+    assert sorted(found.groupby("component").node.apply(sorted)) == sorted(sorted(map(name, nodes)) for nodes in groups)
 
 
 def assert_solves(solver, spark, paths, **limits) -> pd.DataFrame:
