@@ -10,7 +10,12 @@ from clickledger.operators.attribution import credited_by_arrival
 from clickledger.plans.checkpoints import settle
 from clickledger.settings import Settings
 
-_SEASON_WEEKS = 8
+# The age in days at which a day counts half as much as yesterday.
+_HALF_LIFE = 180
+# The trend may bend at these ages, which double until they span every possible date.
+_BENDS = 56 * 2 ** np.arange(17)
+# Days whose sales are further off the fit than this share count less and less.
+_USUAL_ERROR = 0.05
 
 
 def engine_revenue_forecast(hits: DataFrame, settings: Settings, first_day: date, days: int = 14) -> DataFrame:
@@ -28,9 +33,9 @@ def engine_revenue_forecast(hits: DataFrame, settings: Settings, first_day: date
     )
     start = f"DATE '{first_day.isoformat()}'"
     past = daily.where(f"day < {start}")
-    # All days before the season are lumped under one age, so the shop's history has a fixed number of rows.
+    # The shop's history has one row per calendar day, however large the log is.
     history = (
-        derive(past, age=f"least(datediff({start}, day), {7 * _SEASON_WEEKS + 1})")
+        derive(past, age=f"datediff({start}, day)")
         .groupBy("age")
         .agg(*exprs("sum(sales) AS sales", "double(sum(revenue)) AS revenue", "sum(squares) AS squares"))
         .collect()
@@ -54,23 +59,29 @@ def engine_revenue_forecast(hits: DataFrame, settings: Settings, first_day: date
 
 
 def _expected_sales(sales_by_age: dict[int, int], days: int) -> np.ndarray:
-    """The shop's sales on the coming days: a weekday effect plus a trend, in logarithms.
+    """The shop's sales on the coming days: a weekday effect plus a trend, in logarithms, fitted to all days.
 
-    The fit minimises absolute error, by reweighted least squares, so a promotion or an outage does not bend it.
+    Recent days weigh more. So do those of busy weeks, or one stray early date would turn all the time before the log
+    began into days without sales. Huber's loss keeps a promotion or an outage from bending the fit, and a ridge penalty
+    keeps it flat where the history is too short to say more.
     """
-    ages = np.arange(1, min(max(sales_by_age, default=1), 7 * _SEASON_WEEKS) + 1)
-    counts = np.array([sales_by_age.get(age, 0) for age in ages])
-    # A stray early date must not turn the weeks before the log began into days without sales.
-    known = np.searchsorted(counts.cumsum(), 0.995 * counts.sum()) + 1
-    ages, counts = ages[:known], counts[:known]
-    if known < 14:
-        return np.full(days, counts.mean())
+    weeks = np.unique([(age - 1) // 7 for age in [1, *sales_by_age]])
+    ages = 7 * weeks[:, None] + np.arange(1, 8)
+    counts = np.array([[sales_by_age.get(age, 0) for age in week] for week in ages.tolist()], float)
+    weekly = counts.sum(axis=1, keepdims=True)
+    usual_week = max(1, (weekly**2).sum() / max(1, weekly.sum()))
+    trust = np.minimum(1, weekly / usual_week) * 0.5 ** (ages / _HALF_LIFE) * (ages <= max(sales_by_age, default=0))
+    ages, levels, trust = ages.ravel(), np.log1p(counts.ravel()), trust.ravel()
 
-    def design(offsets: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.eye(7)[offsets % 7], offsets])
+    def design(ages: np.ndarray) -> np.ndarray:
+        bends = np.maximum(ages[:, None] - _BENDS, 0) / _BENDS
+        return np.column_stack([np.ones(len(ages)), np.eye(7)[ages % 7], ages / _BENDS[0], bends])
 
-    observed, levels, weights = design(-ages), np.log1p(counts), np.ones(known)
-    for _ in range(30):
-        effects = np.linalg.lstsq(observed * weights[:, None], levels * weights)[0]
-        weights = np.maximum(np.abs(levels - observed @ effects), 0.05) ** -0.5
-    return np.expm1(design(np.arange(days)) @ effects).clip(0, 2 * counts.max())
+    observed = design(ages)
+    penalty = np.diag([1e-9, *[0.02] * 7, *[0.1] * (1 + len(_BENDS))])
+    weights, effects, change = trust, np.zeros(len(penalty)), np.inf
+    while change > 1e-7:
+        fitted = np.linalg.solve(observed.T * weights @ observed + penalty, observed.T * weights @ levels)
+        effects, change = fitted, np.abs(fitted - effects).max()
+        weights = trust / np.maximum(1, np.abs(levels - observed @ effects) / _USUAL_ERROR)
+    return np.expm1(design(-np.arange(days)) @ effects).clip(0, 2 * counts.max())

@@ -1,7 +1,7 @@
 """Regularised linear models over ``tokens``, an array of strings.
 
-Tokens are hashed, so the model has a bounded size, needs no vocabulary and takes unseen tokens in its stride.
-Equal examples are merged into one weighted row before training.
+Tokens are hashed to a fixed number of ``features``, so the model needs no vocabulary and takes unseen tokens in its
+stride. Equal examples are merged into one weighted row before training.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,30 +13,29 @@ from pyspark.sql import DataFrame
 from clickledger.functions.sql import derive, exprs
 from clickledger.plans.checkpoints import settle_measured
 
-_MIN_FEATURE_BITS, _MAX_FEATURE_BITS = 14, 20
-# Each iteration is a pass over the examples, and later ones move only the rarest tokens.
-_ITERATIONS = 30
+FEATURES = 2**18
+# Training ends when the loss stops falling by this share, however many passes that takes.
+_CONVERGENCE = {"tol": 1e-5, "maxIter": 2**31 - 1}
 
 
-def predict_chance(examples: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
+def predict_chance(examples: DataFrame, rows: DataFrame, penalty: float, features: int = FEATURES) -> DataFrame:
     """Add to ``rows`` the ``prediction`` of a logistic model of the examples' boolean ``label``."""
     merged, stats = settle_measured(
         derive(examples, label="double(label)").groupBy("tokens", "label").agg(*exprs("count(*) AS weight")),
-        rows="count(*)",
         total="coalesce(sum(weight), 0)",
         positive="coalesce(sum(weight * label), 0)",
     )
     if not 0 < stats["positive"] < stats["total"]:
         return derive(rows, prediction=f"{(stats['positive'] + 1) / (stats['total'] + 2)!r}D")
-    hasher = _hasher(stats["rows"])
+    hasher = _hasher(features)
     learner = LogisticRegression(
-        weightCol="weight", regParam=penalty / stats["total"], standardization=False, maxIter=_ITERATIONS
+        weightCol="weight", regParam=penalty / stats["total"], standardization=False, **_CONVERGENCE
     )
     scored = learner.fit(hasher.transform(merged)).transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("prediction"))
 
 
-def predict_value(examples: DataFrame, rows: DataFrame, prior_examples: float) -> DataFrame:
+def predict_value(examples: DataFrame, rows: DataFrame, prior_examples: float, features: int = FEATURES) -> DataFrame:
     """Add to ``rows`` the ``prediction`` of a ridge model of the examples' ``label``, kept within its range.
 
     An example counts ``weight`` times. Each token's effect shrinks as if it had also been seen in
@@ -44,7 +43,6 @@ def predict_value(examples: DataFrame, rows: DataFrame, prior_examples: float) -
     """
     merged, stats = settle_measured(
         examples.groupBy("tokens").agg(*exprs("sum(weight * label) / sum(weight) AS label", "sum(weight) AS weight")),
-        rows="count(*)",
         total="sum(weight)",
         low="coalesce(min(label), 0)",
         high="coalesce(max(label), 0)",
@@ -55,18 +53,17 @@ def predict_value(examples: DataFrame, rows: DataFrame, prior_examples: float) -
         return derive(rows, prediction=f"{stats['low']!r}D")
     # Spark divides the penalty by the label's standard deviation.
     spread = max(stats["square"] - stats["mean"] ** 2, 0) ** 0.5
-    hasher = _hasher(stats["rows"])
+    hasher = _hasher(features)
     learner = LinearRegression(
         weightCol="weight",
         regParam=prior_examples * spread / stats["total"],
         standardization=False,
         solver="l-bfgs",
-        maxIter=_ITERATIONS,
+        **_CONVERGENCE,
     )
     scored = learner.fit(hasher.transform(merged)).transform(hasher.transform(rows)).drop("features")
     return derive(scored, prediction=f"least(greatest(prediction, {stats['low']!r}D), {stats['high']!r}D)")
 
 
-def _hasher(examples: int) -> HashingTF:
-    bits = min(max(examples.bit_length() + 1, _MIN_FEATURE_BITS), _MAX_FEATURE_BITS)
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
+def _hasher(features: int) -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)

@@ -13,11 +13,9 @@ from clickledger.operators.attribution import credited_by_event_time, event_time
 from clickledger.operators.hits import searches_and_sales
 from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.plans.sequences import following
-from clickledger.schema import IS_SALE, TOUCH, VISITOR
+from clickledger.schema import IS_SALE, TOUCH
 from clickledger.settings import Settings
 
-_SALES_PER_PERSON = 20
-
 _KEYWORD_TERMS = f"regexp_extract_all(search_keyword, {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
 _TOUCH_TOKENS = f"array_append({_KEYWORD_TERMS}, concat('engine:', search_domain))"
 _AGENT_TOKENS = "transform(regexp_extract_all(user_agent, '[A-Za-z]+', 0), word -> concat('agent:', word))"
@@ -42,17 +40,11 @@ def search_conversion_model(hits: DataFrame, settings: Settings, cutoff: int, wi
 
 
 def sale_value_model(hits: DataFrame, settings: Settings, cutoff: int) -> DataFrame:
-    """Predict the revenue of each credited sale from the cutoff on from its touch alone, beside the truth.
-
-    Behind a shared address a sale is often credited to someone else's search, so all of one visitor's sales together
-    weigh no more than ``_SALES_PER_PERSON`` sales.
-    """
-    sales = settle(credited_by_event_time(hits, settings).select("hit_seq", "hit_time", *VISITOR, *TOUCH, "revenue"))
-    described = derive(sales, tokens=_TOUCH_TOKENS, label="ln(revenue)")
+    """Predict the revenue of each credited sale from the cutoff on from its touch alone, beside the truth."""
+    sales = settle(credited_by_event_time(hits, settings).select("hit_seq", "hit_time", *TOUCH, "revenue"))
+    described = derive(sales, tokens=_TOUCH_TOKENS, label="ln(revenue)", weight="1D")
     earlier, later = described.where(f"hit_time < {cutoff}"), described.where(f"hit_time >= {cutoff}")
-    crowds = earlier.groupBy(*VISITOR).agg(*exprs(f"{_SALES_PER_PERSON} / count(*) AS weight")).where("weight < 1")
-    examples = earlier.join(settle_sized(crowds), list(VISITOR), "left").fillna({"weight": 1})
-    return predict_value(examples, later, prior_examples=3).selectExpr(
+    return predict_value(earlier, later, prior_examples=3).selectExpr(
         "hit_seq", *TOUCH, "revenue", "exp(prediction) AS predicted_revenue"
     )
 

@@ -7,16 +7,19 @@ from clickledger.functions.sql import exprs
 from clickledger.functions.text import words
 from clickledger.operators.attribution import under_last_search
 from clickledger.operators.hits import searches_and_sales
-from clickledger.plans.checkpoints import settle, settle_sized
+from clickledger.plans.checkpoints import settle, settle_measured, settle_sized
+from clickledger.plans.totals import with_totals
 from clickledger.settings import Settings
 
 # How many leads' worth of doubt is set against the evidence for a word or cue.
 _PRIOR_LEADS = 3
 _GRAM_LENGTH = 4
+# A cue must close this much of the gap between its theme's share of all leads and certainty.
+_MIN_RELIABILITY = 0.2
 
 
 def keyword_themes(hits: DataFrame, settings: Settings) -> DataFrame:
-    """Every searched keyword with its theme and the theme's arrival revenue. The theme is null without any clue.
+    """Every searched keyword with its theme and the theme's arrival revenue. The theme is null without a clear clue.
 
     A keyword leads to the products on the hits it lands on and in the sales it earns. Each product is named by the
     word that people most typically search it by, and products of one name form a theme. A keyword then takes the
@@ -71,19 +74,25 @@ def _product_themes(leads: DataFrame) -> DataFrame:
 
 
 def _assign_themes(keywords: DataFrame, themed_leads: DataFrame) -> DataFrame:
-    """Let each keyword's most reliable cue decide, as in a decision list, so cues such as "buy" have no say."""
-    keyword_leads = themed_leads.groupBy("search_keyword", "theme").agg(*exprs("sum(leads) AS leads"))
+    """Let each keyword's most reliable cue decide, as in a decision list.
+
+    Cues that lead to every theme about as often as all keywords do, such as "buy" or a payment page's "ok", have no
+    say. A keyword with only such cues gets no theme.
+    """
+    keyword_leads, overall = settle_measured(
+        themed_leads.groupBy("search_keyword", "theme").agg(*exprs("sum(leads) AS leads")),
+        leads="coalesce(sum(leads), 0)",
+    )
+    base_rate = f"double(sum(leads)) / {float(overall['leads']) + _PRIOR_LEADS}D"
+    reliability = f"(best.leads - best.base_rate * leads) / ((leads + {_PRIOR_LEADS}) * (1 - best.base_rate))"
     rules = (
-        _with_cues(keyword_leads)
-        .groupBy("cue", "theme")
+        _with_cues(with_totals(keyword_leads, ["theme"], base_rate=base_rate))
+        .groupBy("cue", "theme", "base_rate")
         .agg(*exprs("sum(leads) AS leads"))
         .groupBy("cue")
-        .agg(
-            *exprs(
-                "max_by(theme, struct(leads, theme)) AS theme",
-                f"double(max(leads)) / (sum(leads) + {_PRIOR_LEADS}) AS reliability",
-            )
-        )
+        .agg(*exprs("max(struct(leads, theme, base_rate)) AS best", "sum(leads) AS leads"))
+        .selectExpr("cue", "best.theme", f"{reliability} AS reliability")
+        .where(f"reliability >= {_MIN_RELIABILITY}")
     )
     return (
         _with_cues(keywords.select("search_keyword"))

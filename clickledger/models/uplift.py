@@ -20,55 +20,107 @@ def incremental_search_credit(hits: DataFrame, settings: Settings) -> DataFrame:
     """Estimate how much of the revenue of the visits that a keyword opens would not have come without it.
 
     Visits are stratified by what was known of their visitor beforehand. Those that no search opened show how often
-    a stratum buys anyway, which gives every keyword a ``baseline_rate``. How much more often its visits buy, the
-    ``lift``, is smoothed by a ridge model of its words and itself, so rare keywords borrow from similar wording.
-    This follows the X-learner (Künzel and others, 2019). Rates are compared, not revenue, since a keyword for cheap
-    products is not thereby ineffective. The estimate is observational: intent that history hides counts as lift.
+    a stratum buys anyway, which gives every keyword a ``baseline_rate``. How much more often its visits buy is its
+    ``lift``. Rates are compared, not revenue, since a keyword for cheap products is not thereby ineffective. The
+    estimate is observational: intent that history hides counts as lift.
 
-    ``incremental_revenue`` is the part of the keyword's ``revenue`` that its lift accounts for, and
-    ``credited_revenue`` shares the revenue of all search visits in proportion to that.
+    So that noise does not pass for effect, each keyword's own lift is shrunk by its variance towards what its wording
+    leads one to expect (Fay and Herriot, 1979), and that expectation is learnt from the other half of the visitors.
+
+    Returns:
+        Per keyword, besides these: the standard error ``lift_error``; the ``incremental_revenue`` that the lift
+        amounts to, negative if it is; ``total_error``, the standard error of that column's sum; and
+        ``credited_revenue``, which shares the revenue of all search visits among the keywords whose lift is at least
+        three standard errors, in proportion to their incremental revenue.
     """
+    halves, unsearched_variance = _with_baselines(_stratified_visits(hits, settings))
+    halves, overall = settle_measured(
+        _with_guesses(halves),
+        visits="coalesce(sum(visits), 1)",
+        rate="(coalesce(sum(buying), 0) + 1) / (coalesce(sum(visits), 0) + 2)",
+        value="coalesce(try_divide(double(sum(revenue)), sum(buying)), 0)",
+        **{f"mean_{name}": _mean(name) for name in ("label", "guess")},
+        product=_mean("label * guess"),
+        square=_mean("guess * guess"),
+    )
+    # Wording counts only as far as it predicts visitors that it was not learnt from.
+    covariance = overall["product"] - overall["mean_label"] * overall["mean_guess"]
+    trust = min(1.0, max(0.0, covariance / max(1e-12, overall["square"] - overall["mean_guess"] ** 2)))
+    halves = derive(halves, expected=f"{overall['mean_label']}D + {trust}D * (guess - {overall['mean_guess']}D)")
+    rate = f"((buying + {_PRIOR_VISITS * overall['rate']}D) / (visits + {_PRIOR_VISITS}))"
+    noise = f"({rate} * (1 - {rate}) / visits)"
+    [spread] = halves.selectExpr(f"greatest(0, {_mean(f'pow(label - expected, 2) - {noise}')})").first()
+    common_variance = unsearched_variance + overall["rate"] * (1 - overall["rate"]) / overall["visits"]
+
+    sums = (f"sum({name}) AS {name}" for name in ("visits", "buying", "revenue"))
+    means = (f"{_mean(name)} AS {name}" for name in ("baseline_rate", "label", "expected"))
     keywords = derive(
-        settle(_with_baselines(_stratified_visits(hits, settings))),
-        tokens=f"array_append({words('search_keyword')}, concat('keyword: ', search_keyword))",
-        label="buying / visits - baseline_rate",
-        weight="visits",
+        halves.groupBy("search_keyword").agg(*exprs(*sums, *means)),
+        own_share=f"{spread}D / ({spread}D + {noise})",
+        lift="expected + own_share * (label - expected)",
+        lift_error=f"sqrt(own_share * {noise} + {common_variance}D)",
+        stake=f"visits * coalesce(try_divide(double(revenue), buying), {overall['value']}D)",
+        incremental_revenue="lift * stake",
+        claim="IF(lift >= 3 * lift_error, incremental_revenue, 0)",
     )
-    effects, overall = settle_measured(
-        predict_value(keywords, keywords, _PRIOR_VISITS).selectExpr(
-            "search_keyword",
-            "visits",
-            "revenue",
-            "baseline_rate",
-            "prediction AS lift",
-            "IF(lift > 0, revenue * lift / (baseline_rate + lift), 0) AS incremental_revenue",
-        ),
-        scale="coalesce(try_divide(sum(revenue), sum(incremental_revenue)), 0)",
+    keywords, totals = settle_measured(
+        keywords,
+        scale="coalesce(try_divide(sum(revenue), sum(claim)), 0)",
+        error=f"coalesce(sqrt(sum(stake * stake * {noise}) + pow(sum(stake), 2) * {unsearched_variance}D), 0)",
+    )
+    return keywords.selectExpr(
+        *("search_keyword", "visits", "revenue", "baseline_rate", "lift", "lift_error", "incremental_revenue"),
+        f"{totals['error']}D AS total_error",
+        f"claim * {totals['scale']}D AS credited_revenue",
     )
-    return derive(effects, credited_revenue=f"incremental_revenue * {overall['scale']!r}D")
 
 
-def _with_baselines(visits: DataFrame) -> DataFrame:
-    """Per keyword: its visits, how many bought, their revenue, and how often like visits without a search buy."""
+def _mean(value: str) -> str:
+    return f"coalesce(sum(visits * ({value})) / sum(visits), 0)"
+
+
+def _with_guesses(halves: DataFrame) -> DataFrame:
+    """Add each row's own lift as ``label``, and a ``guess`` at it by a ridge model of words from the other half."""
+    rows = derive(halves, tokens=words("search_keyword"), label="buying / visits - baseline_rate", weight="visits")
+    first, second = (
+        predict_value(rows.where(f"half != {half}"), rows.where(f"half = {half}"), _PRIOR_VISITS) for half in (0, 1)
+    )
+    return first.unionByName(second).withColumnRenamed("prediction", "guess").drop("tokens", "weight")
+
+
+def _with_baselines(visits: DataFrame) -> tuple[DataFrame, float]:
+    """Per keyword and ``half`` of the visitors: visits, buying ones, revenue, and how often like visits buy anyway.
+
+    Also returns the variance of that baseline over all search visits.
+    """
+    halved = derive(visits, half="IF(search_keyword IS NULL, 0, xxhash64(ip, user_agent) & 1)")
     cells, unsearched = settle_measured(
-        visits.groupBy("stratum", "search_keyword").agg(
+        halved.groupBy("stratum", "search_keyword", "half").agg(
             *exprs("count(*) AS visits", "count_if(revenue > 0) AS buying", "sum(revenue) AS revenue")
         ),
         visits="coalesce(sum(visits) FILTER (WHERE search_keyword IS NULL), 1)",
         buying="coalesce(sum(buying) FILTER (WHERE search_keyword IS NULL), 0)",
     )
-    usual_rate = f"{unsearched['buying'] / unsearched['visits']!r}D"
-    rates = cells.where("search_keyword IS NULL").selectExpr(
-        "stratum", f"(buying + {_PRIOR_VISITS} * {usual_rate}) / (visits + {_PRIOR_VISITS}) AS rate"
+    usual_buying = _PRIOR_VISITS * unsearched["buying"] / unsearched["visits"]
+    strata, baseline = settle_measured(
+        cells.groupBy("stratum").agg(
+            *exprs(
+                "sum(IF(search_keyword IS NULL, 0, visits)) AS searched",
+                f"sum(IF(search_keyword IS NULL, visits, 0)) + {_PRIOR_VISITS} AS evidence",
+                f"(sum(IF(search_keyword IS NULL, buying, 0)) + {usual_buying}D) / evidence AS rate",
+            )
+        ),
+        variance="coalesce(try_divide(sum(pow(searched, 2) * rate * (1 - rate) / evidence), pow(sum(searched), 2)), 0)",
     )
     sums = (f"sum({name}) AS {name}" for name in ("visits", "buying", "revenue"))
     # There are at most five times 33 strata, as money has at most 32 digits.
-    return (
+    halves = (
         cells.where("search_keyword IS NOT NULL")
-        .join(broadcast(rates), "stratum", "left")
-        .groupBy("search_keyword")
-        .agg(*exprs(*sums, f"sum(visits * coalesce(rate, {usual_rate})) / sum(visits) AS baseline_rate"))
+        .join(broadcast(strata), "stratum")
+        .groupBy("search_keyword", "half")
+        .agg(*exprs(*sums, f"{_mean('rate')} AS baseline_rate"))
     )
+    return settle(halves), baseline["variance"]
 
 
 def _stratified_visits(hits: DataFrame, settings: Settings) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,9 +14,7 @@ from clickledger.models import forecast, searches, themes, uplift, visitors
 from clickledger.queries import predictions
 from clickledger.queries.predictions import CUTOFF_DAY, CUTOFF_TIME
 from clickledger.queries.shop import SHOP
-from tests.support import assert_same_rows, data_dir, duck_rows, hit, hit_frame
-
-VERDICTS = "review_id BIGINT, ip STRING, user_agent STRING, is_bot BOOLEAN, reviewed_at TIMESTAMP_NTZ"
+from tests.support import VERDICTS, assert_same_rows, data_dir, duck_rows, hit, hit_frame
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +83,10 @@ def test_robots_are_recognised_among_held_out_visitors(spark, tables):
 
 def test_segments_are_compact(spark, tables):
     buyers = predictions.buyer_segments(spark, tables).toPandas()
-    assert [(len(buyers),)] == duck_rows(tables, "SELECT count(DISTINCT visitor) FROM sales")
+    totals = """
+        SELECT ip, user_agent, count(*), count(*) FILTER (is_search), count(*) FILTER (is_sale), sum(sale_revenue)
+        FROM parsed GROUP BY ALL HAVING bool_or(is_sale)"""
+    assert_same_rows(buyers.drop(columns="segment").itertuples(index=False), duck_rows(tables, totals))
     logs = np.log1p(buyers[["hit_count", "searches", "sale_count", "revenue"]])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(buyers.segment).mean()
@@ -102,6 +103,11 @@ def test_forecast_beats_the_four_week_mean(spark, tables):
         FROM by_arrival WHERE day < DATE '{CUTOFF_DAY}' GROUP BY ALL"""
     baseline = dict(duck_rows(tables, means))
     assert Counter(days.search_domain) == dict.fromkeys(baseline, 14)
+    truth = f"""
+        SELECT search_domain, day, sum(revenue) FROM by_arrival
+        WHERE day - DATE '{CUTOFF_DAY}' BETWEEN 0 AND 13 GROUP BY ALL"""
+    earning = days[days.revenue > 0].drop(columns="forecast").itertuples(index=False)
+    assert_same_rows(earning, (row for row in duck_rows(tables, truth) if row[0] in baseline))
     error = (days.forecast - days.revenue).abs().sum()
     assert error <= 0.9 * (days.search_domain.map(baseline) - days.revenue).abs().sum()
 
@@ -113,6 +119,7 @@ def test_keywords_that_name_a_kind_of_product_share_its_theme(spark, tables):
     for kind in ("microphone", "toaster", "hose", "lamp", "hammock", "laptop", "chisel"):
         named = keywords[keywords.search_keyword.str.contains(rf"\b{kind}\b")]
         assert (named.theme == kind).mean() >= 0.95
+    assert keywords[keywords.search_keyword == "ok"].theme.tolist() == [None]
 
 
 def shopping_log(days: int, seed: int) -> list[dict]:
@@ -181,6 +188,27 @@ def test_forecast_follows_the_week_and_ignores_a_promotion(spark):
     assert [row.forecast for row in days.collect()] == pytest.approx([400, 400, 800, 400, 400, 400, 400], rel=0.05)
 
 
+def week_forecast(spark, sales_on: dict[int, int], first_day: int) -> list[float]:
+    log = [hit(0, search="a"), *(hit(day * DAY, buy=10) for day, sales in sales_on.items() for _ in range(sales))]
+    days = forecast.engine_revenue_forecast(hit_frame(spark, log), SHOP, date(1970, 1, 1) + timedelta(first_day), 7)
+    return [row.forecast for row in days.orderBy("day").collect()]
+
+
+def test_history_older_than_eight_weeks_shapes_the_weekly_rhythm(spark):
+    recent = {day: 60 if day % 14 == 2 else 20 for day in range(140, 196)}
+    busy, quiet = ({day: peak if day % 7 == 2 else 20 for day in range(140)} for peak in (60, 20))
+    assert week_forecast(spark, busy | recent, 196)[2] == pytest.approx(600, rel=0.1)
+    assert week_forecast(spark, quiet | recent, 196)[2] == pytest.approx(200, rel=0.1)
+
+
+def test_later_days_teach_the_forecast_nothing_and_a_stray_date_hardly_anything(spark):
+    known = {day: 30 + day % 7 for day in range(100, 110)}
+    plain = week_forecast(spark, known, 110)
+    assert week_forecast(spark, known | {110: 500, 113: 1}, 110) == plain
+    assert week_forecast(spark, known | {3: 1}, 110) == pytest.approx(plain, rel=0.02)
+    assert plain == pytest.approx([10 * (30 + day % 7) for day in range(110, 117)], rel=0.05)
+
+
 def test_themes_join_translations_and_typos(spark):
     landings = {"kettle": "K 1", "buy kettle": "K 2", "чайник": "K 1", "tent": "T 1", "buy tent": "T 2", "zelt": "T 2"}
     log = [
@@ -207,3 +235,13 @@ def test_keyword_of_habitual_buyers_gets_little_incremental_credit(spark):
     assert found["deal"].incremental_revenue / 300 == pytest.approx(50, abs=10)
     assert found["shop"].incremental_revenue / 300 == pytest.approx(0, abs=10)
     assert sum(row.credited_revenue for row in found.values()) == pytest.approx(300 * 150)
+
+
+def test_keywords_without_any_effect_get_no_incremental_credit(spark):
+    draw = random.Random(0)
+    keywords = [None] * 400 + [f"word{n % 40} term{n // 10}" for n in range(400)]
+    amounts = draw.choices([50, None], [0.05, 0.95], k=40_000)
+    log = [hit(who=f"v{n}", search=draw.choice(keywords), buy=amount) for n, amount in enumerate(amounts)]
+    found = uplift.incremental_search_credit(hit_frame(spark, log), SHOP).toPandas()
+    assert abs(found.incremental_revenue.sum()) <= 2 * found.total_error[0] <= 0.1 * float(found.revenue.sum())
+    assert (found.credited_revenue > 0).mean() <= 0.01
