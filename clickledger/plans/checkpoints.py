@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.storage import publish
+from clickledger.storage import hadoop_location, publish
+
+# The folders that ``settle_sized`` has made in this run, by their table. Nothing else is ever removed.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary tables")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -40,7 +48,30 @@ def settle_sized(rows: DataFrame) -> DataFrame:
     two plain shuffles, the one shape of join in which adaptive execution splits a hot key. Use it also in loops of
     self-joins, where estimates are squared in every pass until working them out takes longer than the job.
     """
-    return publish(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    table = publish(rows, folder)
+    _OWN_FOLDERS[table] = folder
+    _TEMPORARY.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Remove the files of tables from ``settle_sized`` that will not be read again. Anything else is left alone."""
+    for table in tables:
+        if table is not None and (folder := _OWN_FOLDERS.pop(table, None)):
+            file_system, location = hadoop_location(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release all tables that are settled within a block when it ends."""
+    token = _TEMPORARY.set(tables := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        release(*tables)
 
 
 def settle_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import exprs
-from clickledger.plans.checkpoints import settle_sized
+from clickledger.plans.checkpoints import release, settle_sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,11 +38,13 @@ def _contract(edges: DataFrame) -> DataFrame:
         )
         labellings.append(settle_sized(_rename(pointers, "component", pointers)))
         renamed = _rename(_rename(edges, "a", labellings[-1]), "b", labellings[-1]).where("a != b")
-        edges = settle_sized(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges, spent = settle_sized(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()), edges
+        release(spent, pointers)
 
     components = labellings.pop()
     for labels in reversed(labellings):
-        components = settle_sized(_rename(labels, "component", components))
+        components, spent = settle_sized(_rename(labels, "component", components)), components
+        release(spent, labels)
     return components
 
 

@@ -1,228 +1,206 @@
-"""Absorbing Markov chains counted from observed paths.
+"""Absorbing Markov chains counted from observed paths, solved by joins and combined aggregates alone.
 
 ``moves`` has one row per kind of move, with the columns ``source``, ``target``, ``to_goal`` and the count
 ``moves``. A null target ends the walk: at the goal if ``to_goal``, otherwise at the exit. Every observed path
 ends, so every walk does.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from math import ceil
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import exprs
-from clickledger.plans.checkpoints import settle, settle_counted, settle_sized
+from clickledger.plans.checkpoints import release, settle_sized
 
-# Results are final once their error is below the tolerance. Chances below the second bound are not followed up.
-_TOLERANCE = 1e-13
-_NEGLIGIBLE = 1e-16
+# Results are final once the residual is this small beside them. Chances below the second bound are not followed up.
+_TOLERANCE = 1e-14
+_NEGLIGIBLE = 1e-17
 
-_MOVES_PER_TASK = 4_000_000
-_SWEEPS_PER_PASS = 500
-_DENSE_STATES = 1024
-_HUB_COUNT = 4096
+_STEPS_PER_PASS = 4
+_PASSES_PER_CYCLE = 32
+# States whose numbers of moves differ by up to this factor are eliminated together.
+_TIER_FACTOR = 64
+_PROBE_TIER, _GOAL_TIER = -1, -2
 
 
-def goal_chance(moves: DataFrame, moves_per_task: int = _MOVES_PER_TASK) -> DataFrame:
+def goal_chance(moves: DataFrame) -> DataFrame:
     """Per ``state``: its ``moves`` and the ``goal_chance`` of a walk of any length that starts there.
 
-    This is block Jacobi iteration. States are hashed into as many blocks as keep each block's inner moves within
-    ``moves_per_task``. In each pass Spark sums what the moves between blocks are worth, and tasks solve the
-    blocks. The chance that is still ``undecided`` is carried along and bounds the error, so passes go on until
-    the answer is known, not for a fixed number.
+    Corridors, such as a crawler's trail or a loop that is rarely left, are first short-cut exactly, in a logarithmic
+    number of passes. The rest mixes well, so GMRES (Saad and Schultz, 1986) solves it in about a dozen passes. Only
+    its coefficients reach the driver. A state that cannot reach the goal stays at exactly 0 throughout.
     """
-    moves, count = settle_counted(moves)
-    blocks = max(1, ceil(count / moves_per_task))
-    weights = moves.where("source IS DISTINCT FROM target").selectExpr("*", "double(moves) AS weight")
-    states = moves.groupBy("source").agg(*exprs("sum(moves) AS moves"))
-    states = states.selectExpr("source AS state", "moves", "0D AS goal_chance", "1D AS undecided")
-    while True:
-        states = settle_sized(_solve_blocks(states, weights, blocks))
-        if states.where(f"undecided >= {_TOLERANCE}").isEmpty():
-            return states.drop("undecided")
-        weights = settle_sized(_skip_corridors(weights))
-
-
-def _solve_blocks(states: DataFrame, weights: DataFrame, blocks: int) -> DataFrame:
-    """One pass: improve each block's states, taking those of other blocks as they are."""
-
-    def block(state: str) -> str:
-        return f"pmod(xxhash64({state}), {blocks})"
-
-    between_states = weights.where("target IS NOT NULL")
-    inner = between_states.where(f"{block('source')} = {block('target')}")
-    crossing = (
-        between_states.where(f"{block('source')} != {block('target')}")
-        .join(states.withColumnRenamed("state", "target"), "target")
-        .selectExpr("source AS state", "weight * goal_chance AS won", "weight * undecided AS pending")
-    )
-    own = weights.selectExpr("source AS state", "weight AS leaving", "IF(to_goal, weight, 0) AS won")
-    columns = ("moves", "goal_chance", "undecided", "leaving", "won", "pending")
-    return (
-        _stacked(states, own, crossing)
-        .groupBy("state")
-        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in columns)))
-        .groupBy(*exprs(block("state")))
-        .cogroup(inner.select("source", "target", "weight").groupBy(*exprs(block("source"))))
-        .applyInPandas(_solve_block, "state STRING, moves BIGINT, goal_chance DOUBLE, undecided DOUBLE")
+    moves = settle_sized(moves)
+    totals = moves.groupBy("source").agg(*exprs("sum(moves) AS total"))
+    states = settle_sized(totals.selectExpr("source AS state", "total", "monotonically_increasing_id() AS id"))
+    weights = (
+        moves.join(states.selectExpr("state AS source", "id AS from_id"), "source")
+        .join(states.selectExpr("state AS target", "id AS to_id"), "target", "left")
+        .selectExpr("from_id AS source", "to_id AS target", "to_goal", "double(moves) AS chance")
     )
+    chances = _solve(_skip_corridors(_normalised(weights)))
+    return states.join(chances, "id").selectExpr("state", "total AS moves", "least(greatest(x, 0), 1) AS goal_chance")
 
 
-def _solve_block(states: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-    """Sweep the sparse moves, dropping states as they are decided, and solve the last few directly.
+def _normalised(weights: DataFrame) -> DataFrame:
+    """Each way of leaving a state with its ``chance``, and that state's number of ``ways`` to other states.
 
-    The direct step finishes loops that a walk leaves only rarely, which sweeps alone would take very long over.
-    """
-    index = pd.Index(states["state"])
-    leaving = states["leaving"].to_numpy()
-    source, target = index.get_indexer(inner["source"]), index.get_indexer(inner["target"])
-    chance = inner["weight"].to_numpy(float) / leaving[source]
-    direct = states[["won", "pending"]].to_numpy().T / leaving
-    values = states[["goal_chance", "undecided"]].to_numpy(copy=True).T
-    under_way, active = np.ones(len(index)), np.ones(len(index), bool)
-
-    def after_one_move(worth: np.ndarray) -> np.ndarray:
-        return np.bincount(source, chance * worth[target], len(index))
-
-    for _ in range(_SWEEPS_PER_PASS):
-        if active.sum() <= _DENSE_STATES:
-            place, among = np.cumsum(active) - 1, active[target]
-            matrix = np.zeros((active.sum(), active.sum()))
-            matrix[place[source[among]], place[target[among]]] = chance[among]
-            known = direct + [after_one_move(np.where(active, 0, row)) for row in values]
-            values[:, active] = known[:, active] @ _expected_visits(matrix).T
-            break
-        values = np.where(active, direct + [after_one_move(row) for row in values], values)
-        under_way = after_one_move(under_way)
-        active = under_way > _NEGLIGIBLE
-        if not (kept := active[source]).all():
-            source, target, chance = source[kept], target[kept], chance[kept]
-    return states[["state", "moves"]].assign(goal_chance=values[0].clip(max=1), undecided=values[1])
-
-
-def _skip_corridors(weights: DataFrame) -> DataFrame:
-    """Let every move into a state with only one way on take that state's moves at once.
-
-    This adds no moves between states and changes no goal chance, but it halves a crawler's trail through pages
-    that nobody else visits.
+    Moves from a state to itself change no outcome. Leaving them out needs no subtraction and so loses no precision.
     """
-    totals = weights.groupBy("source").agg(*exprs("count(target) AS ways_on", "sum(weight) AS leaving"))
-    corridors = settle_sized(totals.where("ways_on = 1"))
-    onward = weights.join(corridors, "source").selectExpr(
-        "source AS via", "target", "to_goal", "weight / leaving AS share"
-    )
-    entering = weights.where("target IS NOT NULL").selectExpr("source", "target AS via", "weight")
-    shortened = entering.join(settle_sized(onward), "via", "left").selectExpr(
-        "source",
-        "IF(share IS NULL, via, target) AS target",
-        "coalesce(to_goal, false) AS to_goal",
-        "weight * coalesce(share, 1) AS weight",
-    )
-    return (
-        _stacked(weights.where("target IS NULL"), shortened.where("source IS DISTINCT FROM target"))
-        .groupBy("source", "target", "to_goal")
-        .agg(*exprs("sum(weight) AS weight"))
-    )
+    leaving = weights.where("source IS DISTINCT FROM target").groupBy("source", "target", "to_goal")
+    leaving = leaving.agg(*exprs("sum(chance) AS weight"))
+    totals = leaving.groupBy("source").agg(*exprs("sum(weight) AS total", "count(target) AS ways"))
+    chances = leaving.join(totals, "source").selectExpr("* EXCEPT (weight, total)", "weight / total AS chance")
+    return settle_sized(chances)
 
 
-def _expected_visits(chances: np.ndarray) -> np.ndarray:
-    """The sum of all powers of a dense matrix of move chances, by repeated squaring.
+def _skip_corridors(steps: DataFrame) -> DataFrame:
+    """Let each step between two states of at most two ways take the next step at once, until none is left.
 
-    Nothing is subtracted, so a state that cannot be reached gets exactly 0.
+    Every pass halves all corridors, one-way or two-way, and no state ever gets more than four ways.
     """
-    visits = np.eye(len(chances))
-    while chances.sum() > _NEGLIGIBLE:
-        visits, chances = visits + chances @ visits, chances @ chances
-    return visits
+    while True:
+        onward = steps.where("ways <= 2").selectExpr("source AS via", "struct(target, to_goal, chance) AS onward")
+        narrow = f"ways <= 2 AND target IS NOT NULL AND chance > {_NEGLIGIBLE}"
+        doubled = steps.where(narrow).selectExpr("*", "target AS via").join(onward, "via", "left")
+        if doubled.where("onward IS NOT NULL").isEmpty():
+            return steps
+        shortened = doubled.selectExpr(
+            "source",
+            "IF(onward IS NULL, target, onward.target) AS target",
+            "coalesce(onward.to_goal, false) AS to_goal",
+            "chance * coalesce(onward.chance, 1) AS chance",
+        )
+        steps, spent = _normalised(_stacked(steps.where(f"NOT ({narrow})"), shortened)), steps
+        release(spent)
 
 
-def goal_chance_and_revisits(moves: DataFrame, hub_count: int = _HUB_COUNT) -> DataFrame:
+def _solve(steps: DataFrame) -> DataFrame:
+    """For each ``id``, the ``x`` that is its chance of going straight to the goal plus the ``x`` it moves on to."""
+    vectors = steps.groupBy("source").agg(*exprs("sum(IF(to_goal, chance, 0)) AS direct"))
+    vectors = vectors.selectExpr("source AS id", "direct", "0D AS x")
+    length, last_residual = _PASSES_PER_CYCLE, np.inf
+    while True:
+        vectors = _one_pass(vectors, steps, "x", reward="direct").selectExpr("* EXCEPT (next)", "next - x AS residual")
+        residual, size = np.sqrt(_dot_products(vectors, [("residual", "residual"), ("x", "x")]))
+        has_stalled = residual > last_residual / 2
+        # Close to the tolerance, a cycle without progress means that only rounding errors are left.
+        if residual <= _TOLERANCE * size * (1000 if has_stalled else 1):
+            return vectors
+        length, last_residual = length * (2 if has_stalled else 1), residual
+        start = vectors.selectExpr("* EXCEPT (residual)", f"residual / {residual}D AS v0")
+        vectors = _gmres_cycle(start, steps, residual, _TOLERANCE / 4 * max(size, residual), length)
+
+
+def _gmres_cycle(vectors: DataFrame, steps: DataFrame, residual: float, goal: float, length: int) -> DataFrame:
+    """Grow an orthonormal basis from ``v0`` until some combination of it brings the residual down to ``goal``."""
+    basis, system, table = ["v0"], np.eye(length + 1, length), None
+    gram = np.zeros((length, length))
+    while True:
+        table, spent = _one_pass(vectors, steps, basis[-1]), table
+        release(spent)
+        k = len(basis)
+        pairs = [(name, other) for other in (basis[-1], "next") for name in basis]
+        products = _dot_products(table, [*pairs, ("next", "next")])
+        # Projecting with the measured products of the basis keeps rounding errors from building up.
+        gram[:k, k - 1] = gram[k - 1, :k] = products[:k]
+        along = np.linalg.lstsq(gram[:k, :k], products[k:-1])[0]
+        across = np.sqrt(max(0, products[-1] - along @ products[k:-1]))
+        system[: k + 1, k - 1] -= [*along, across]
+
+        wanted = residual * np.eye(k + 1)[0]
+        best = np.linalg.lstsq(system[: k + 1, :k], wanted)[0]
+        is_exhausted = across**2 <= 1e-12 * products[-1]
+        if np.linalg.norm(system[: k + 1, :k] @ best - wanted) <= goal or is_exhausted or k == length:
+            return table.selectExpr("id", "direct", f"x + {_combination(best, basis)} AS x")
+        vectors = table.selectExpr("* EXCEPT (next)", f"(next - {_combination(along, basis)}) / {across}D AS v{k}")
+        basis.append(f"v{k}")
+
+
+def _one_pass(vectors: DataFrame, steps: DataFrame, column: str, reward: str | None = None) -> DataFrame:
+    """Add ``next``: the expected value of a column a few steps on, plus that of any ``reward`` met on the way."""
+    parts = vectors.selectExpr("id", f"{column} AS next")
+    for _ in range(_STEPS_PER_PASS):
+        # Grouping by a struct keeps the join from relying on this partitioning, so Spark may split a hot target.
+        values = parts.groupBy(*exprs("struct(id) AS state")).agg(*exprs("sum(next) AS value"))
+        reached = steps.join(values.selectExpr("state.id AS target", "value"), "target")
+        parts = reached.selectExpr("source AS id", "chance * value AS next")
+        if reward:
+            parts = parts.union(vectors.select("id", reward))
+    both = _stacked(vectors, parts)
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in both.columns if name != "id")
+    return settle_sized(both.groupBy("id").agg(*exprs(f"struct({', '.join(sums)}) AS sums")).select("id", "sums.*"))
+
+
+def _dot_products(vectors: DataFrame, pairs: list[tuple[str, str]]) -> np.ndarray:
+    return np.array(vectors.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a, b in pairs)).first())
+
+
+def _combination(factors: np.ndarray, columns: list[str]) -> str:
+    return "(" + " + ".join(f"{factor}D * {column}" for factor, column in zip(factors, columns)) + ")"
+
+
+def goal_chance_and_revisits(moves: DataFrame) -> DataFrame:
     """As ``goal_chance``, plus ``revisits``: how often a walk from a state is expected to be there, start included.
 
-    This suits chains whose traffic runs through a few hubs. The ``hub_count`` busiest states form a dense matrix
-    of fixed size. All other states are eliminated exactly: joins follow walks through them until they end or meet
-    a hub, the detours are folded into the hubs' matrix, and its solution is carried back to them.
+    Each state gets a probe that leads to it and that counts the visits to it. Then the states are eliminated exactly,
+    in tiers from the quietest to the busiest, until each probe leads only to the goal and to itself. This suits chains
+    whose traffic runs through a few hubs: the many quiet states seldom lead to each other, and they are gone before
+    the hubs would link them all up.
     """
-    states, count = settle_counted(moves.groupBy("source").agg(*exprs("sum(moves) AS all_moves")))
-    busiest = states.orderBy("all_moves", "source", ascending=False).limit(hub_count)
-    hubs = busiest.selectExpr("posexplode(sort_array(collect_list(source))) AS (hub, source)")
-    states = settle(states.join(hubs, "source", "left"))
-    goal = min(count, hub_count)
-    steps = settle(
+    totals = moves.groupBy("source").agg(*exprs("sum(moves) AS total"))
+    node = f"struct(int(log({_TIER_FACTOR}, total)) AS tier, source AS name) AS node"
+    states = settle_sized(totals.selectExpr("*", node))
+    probe, goal = f"struct({_PROBE_TIER} AS tier, source AS name)", f"struct({_GOAL_TIER} AS tier, '' AS name)"
+    steps = settle_sized(
         moves.where("target IS NOT NULL OR to_goal")
         .join(states, "source")
-        .join(states.where("hub IS NOT NULL").selectExpr("source AS target", "hub AS target_hub"), "target", "left")
-        .selectExpr(
-            "source", "hub", "target", f"IF(to_goal, {goal}, target_hub) AS target_hub", "moves / all_moves AS chance"
-        )
+        .join(states.selectExpr("source AS target", "node AS next"), "target", "left")
+        .selectExpr("node AS source", f"coalesce(next, {goal}) AS target", "moves / total AS chance")
+        .union(states.selectExpr(probe, "node", "1D"))
+        .union(states.selectExpr("node", probe, "1D"))
     )
-    between_hubs = steps.where("hub IS NOT NULL AND target_hub IS NOT NULL").select("hub", "target_hub", "chance")
-    # A link tells how a state leads to a hub, how that hub leads to the state, and what returns avoid all hubs.
-    links = states.where("hub IS NOT NULL").selectExpr(
-        "source AS state", "hub", "1D AS outward", "1D AS inward", "0D AS local_visits"
+    for (tier,) in sorted(states.select("node.tier").distinct().collect()):
+        steps, spent = _eliminate(steps, tier), steps
+        release(spent)
+    outcomes = steps.groupBy(*exprs("source.name AS state")).agg(
+        *exprs(
+            f"sum(IF(target.tier = {_GOAL_TIER}, chance, 0)) AS goal_chance",
+            f"sum(IF(target.tier = {_PROBE_TIER}, chance, 0)) AS revisits",
+        )
     )
-    if count > hub_count:
-        detours, side_links = _eliminate_side_states(states, steps)
-        between_hubs, links = between_hubs.unionByName(detours), links.unionByName(side_links)
-
-    entries = between_hubs.groupBy("hub", "target_hub").agg(*exprs("sum(chance) AS chance")).toArrow()
-    chances = np.zeros((goal + 1, goal + 1))
-    chances[entries["hub"].to_numpy(), entries["target_hub"].to_numpy()] = entries["chance"].to_numpy()
-    visits = moves.sparkSession.sparkContext.broadcast(_expected_visits(chances))
-
-    def through_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            linked = list(zip(batch["hub"], batch["outward"], batch["inward"]))
-            returns = [outward @ visits.value[np.ix_(hubs, hubs)] @ inward for hubs, outward, inward in linked]
-            yield batch[["state"]].assign(
-                goal_chance=[outward @ visits.value[hubs, goal] for hubs, outward, _ in linked],
-                revisits=batch["local_visits"] + returns,
-            )
-
-    return (
-        links.groupBy("state")
-        .agg(*exprs("collect_list(struct(hub, outward, inward)) AS links", "sum(local_visits) AS local_visits"))
-        .select("state", "links.hub", "links.outward", "links.inward", "local_visits")
-        .mapInPandas(through_hubs, "state STRING, goal_chance DOUBLE, revisits DOUBLE")
-        .join(states.selectExpr("source AS state", "all_moves AS moves"), "state")
+    return outcomes.join(states.selectExpr("source AS state", "total AS moves"), "state")
+
+
+def _eliminate(steps: DataFrame, tier: int) -> DataFrame:
+    """The steps with every walk through a tier replaced by one step. Each pass follows such walks twice as far."""
+    leaving = steps.where(f"source.tier = {tier}")
+    while not (inner := leaving.where(f"target.tier = {tier} AND chance > {_NEGLIGIBLE}")).isEmpty():
+        leaving, spent = _summed(leaving.where(f"target.tier != {tier}"), _two_steps(inner, leaving)), leaving
+        release(spent)
+    entries = steps.where(f"source.tier != {tier} AND target.tier = {tier}")
+    exits = leaving.where(f"target.tier != {tier}")
+    from_probes, to_probes = f"source.tier = {_PROBE_TIER}", f"target.tier = {_PROBE_TIER}"
+    # Walks from one probe to another are of no interest, and would be all pairs.
+    returns = entries.where(from_probes).join(exits.toDF("target", "source", "back"), ["source", "target"])
+    result = _summed(
+        steps.where(f"source.tier != {tier} AND target.tier != {tier}"),
+        _two_steps(entries.where(f"NOT {from_probes}"), exits),
+        _two_steps(entries.where(from_probes), exits.where(f"NOT {to_probes}")),
+        returns.selectExpr("source", "source AS target", "chance * back AS chance"),
     )
+    release(leaving)
+    return result
 
 
-def _eliminate_side_states(states: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The hub-to-hub chances of walks through the other states, and those states' links to the hubs."""
-    side_steps = steps.where("hub IS NULL AND target_hub IS NULL").select("source", "target", "chance")
-    entries = steps.where("hub IS NOT NULL AND target_hub IS NULL").selectExpr("hub AS source", "target", "chance")
-    exits = steps.where("hub IS NULL AND target_hub IS NOT NULL").selectExpr("source", "target_hub AS target", "chance")
-
-    visits = states.where("hub IS NULL").selectExpr("source", "source AS target", "1D AS chance")
-    power = side_steps
-    while not power.where(f"chance > {_NEGLIGIBLE}").isEmpty():
-        visits = settle_sized(_summed(visits.unionByName(_product(power, visits))))
-        power = settle_sized(_product(power, power))
-
-    outward = settle(_product(visits, exits))
-    detours = _product(entries, outward).selectExpr("source AS hub", "target AS target_hub", "chance")
-    links = [
-        outward.selectExpr("source AS state", "target AS hub", "chance AS outward"),
-        _product(entries, visits).selectExpr("target AS state", "source AS hub", "chance AS inward"),
-        visits.where("source = target").selectExpr("source AS state", "0 AS hub", "chance AS local_visits"),
-    ]
-    return detours, _stacked(*links).fillna(0)
-
-
-def _product(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The product of two sparse matrices given as ``source``, ``target`` and ``chance``."""
-    arriving = first.selectExpr("source", "target AS via", "chance AS first_chance")
-    leaving = second.selectExpr("source AS via", "target", "chance AS second_chance")
-    two_steps = arriving.join(leaving, "via")
-    return _summed(two_steps.selectExpr("source", "target", "first_chance * second_chance AS chance"))
+def _two_steps(first: DataFrame, second: DataFrame) -> DataFrame:
+    both = first.toDF("source", "via", "there").join(second.toDF("via", "target", "onward"), "via")
+    return both.selectExpr("source", "target", "there * onward AS chance")
 
 
-def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("source", "target").agg(*exprs("sum(chance) AS chance"))
+def _summed(*steps: DataFrame) -> DataFrame:
+    return settle_sized(_stacked(*steps).groupBy("source", "target").agg(*exprs("sum(chance) AS chance")))
 
 
 def _stacked(*frames: DataFrame) -> DataFrame:

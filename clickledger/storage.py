@@ -5,13 +5,15 @@ import re
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def literal_path(path: str) -> str:
     """The path with its glob characters escaped, so that Spark's readers take it as written."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -22,13 +24,13 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark assumes for it."""
-    file_system, location = _hadoop(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob."""
-    file_system, location = _hadoop(spark, pattern)
+    file_system, location = hadoop_location(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
@@ -41,6 +43,7 @@ def task_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/") + path
 
 
-def _hadoop(spark: SparkSession, path: str) -> tuple:
+def hadoop_location(spark: SparkSession, path: str) -> tuple:
+    """The JVM's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
