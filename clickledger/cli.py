@@ -8,16 +8,19 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.jobs.reports import run_per_file_reports, run_report
+from clickledger.jobs.reports import audit_feed, run_per_file_reports, run_report
+from clickledger.jobs.requests import serve_file_requests
 from clickledger.jobs.tables import load_feed
+from clickledger.operators.quality import COUNTERS
 from clickledger.schema import MissingColumnsError
 from clickledger.session import build_session
 from clickledger.settings import ARRIVAL, EVENT_TIME, PURCHASE_EVENT, SEARCH_PARAMS, Settings
 from clickledger.sinks.reports import write_report_file, write_report_folder
 from clickledger.sources.feed import Feed
 from clickledger.sources.files import read_feed
+from clickledger.storage import literal_path
 from clickledger.streaming.landing import watch_folder
 
 _LAYOUTS = {
@@ -25,6 +28,7 @@ _LAYOUTS = {
     "folder": write_report_folder,
     "parts": partial(write_report_folder, single_file=False),
 }
+_REQUEST = "request_id BIGINT, requested_at TIMESTAMP_NTZ, input_key STRING, default_key STRING, output_prefix STRING"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,13 +44,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    feed, write = _feed(spark, args), _LAYOUTS[args.layout]
-    run = run_report(feed, args.output, _settings(args), write=write, strict=not args.skip_refused)
+    feed, write, strict = _feed(spark, args), _LAYOUTS[args.layout], not args.skip_refused
+    run = run_report(feed, args.output, _settings(args), write=write, strict=strict, audit_path=args.audit)
     print(json.dumps({**run.summary(args.input).first().asDict(), **run.counters}))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_per_file_reports(_feed(spark, args), args.output, _settings(args))
+    _print_counters(run_per_file_reports(_feed(spark, args), args.output, _settings(args), args.audit).files)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    _print_counters(audit_feed(_feed(spark, args), args.output, _settings(args)).files)
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    reader = spark.read.schema(_REQUEST).option("mode", "FAILFAST")
+    requests = reader.load(literal_path(args.requests), "json" if args.requests.endswith(".jsonl") else "parquet")
+    folders = (args.input, args.output, args.log or f"{args.output}/run_log")
+    run_log = serve_file_requests(requests, *folders, _settings(args), multiline=args.multiline, audit_path=args.audit)
+    _print_rows(run_log.join(requests, "request_id", "left_semi").orderBy("request_id"))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,6 +75,15 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _print_counters(files: DataFrame) -> None:
+    _print_rows(files.orderBy("file_id").select("file_id", "object_key", "missing_columns", *COUNTERS))
+
+
+def _print_rows(rows: DataFrame) -> None:
+    for [line] in rows.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)
+
+
 def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
     return read_feed(spark, args.input, multiline=args.multiline, glob=args.glob)
 
@@ -71,7 +96,16 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "input": {"help": "a hit file or a folder of them, on any file system that Spark can read"},
         "output": {"help": "the folder to write to"},
-        "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
+        "--multiline": {
+            "nargs": "?",
+            "const": True,
+            "default": False,
+            "metavar": "REGEX",
+            "help": "let quoted fields hold line breaks, in all files or in those whose relative path matches",
+        },
+        "--audit": {"metavar": "FOLDER", "help": "also write the rejected rows there, by file and row number"},
+        "--requests": {"required": True, "help": "the requests, as a Parquet table or a .jsonl file"},
+        "--log": {"help": "the table of all runs; run_log in the output folder by default"},
         "--glob": {"action": "store_true", "help": "expand * ? [] {} in the input path"},
         "--skip-refused": {"action": "store_true", "help": "log and skip files that lack columns instead of failing"},
         "--owned-domain": {"required": True, "help": "referrers from this domain are internal"},
@@ -82,17 +116,20 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     }
     site = ["--owned-domain", "--search-params", "--purchase-event"]
+    run = [*site, "--mode", "--audit"]
     commands = {
-        "report": (_report, "report on all files as one", [*site, "--mode", "--glob", "--skip-refused", "--layout"]),
-        "backfill": (_backfill, "write each file's own report", [*site, "--mode", "--glob"]),
+        "report": (_report, "report on all files as one", [*run, "--glob", "--skip-refused", "--layout"]),
+        "backfill": (_backfill, "write each file's own report", [*run, "--glob"]),
+        "requests": (_requests, "serve requests for files below the input folder", [*run, "--requests", "--log"]),
+        "audit": (_audit, "list each file's rejected rows and print its counters", [*site, "--glob"]),
         "load": (_load, "load the files into the table hits.parquet", ["--glob", "--skip-refused"]),
         "watch": (_watch, "credit each new file in a landing folder", [*site, "--every"]),
     }
     parser = argparse.ArgumentParser("clickledger", description="Search keyword revenue from hit-level web logs.")
     subparsers = parser.add_subparsers(required=True)
-    for name, (run, summary, extra) in commands.items():
+    for name, (action, summary, extra) in commands.items():
         command = subparsers.add_parser(name, help=summary, description=summary)
-        command.set_defaults(run=run)
+        command.set_defaults(run=action)
         for option in ["input", "output", "--multiline", *extra]:
             command.add_argument(option, **options[option])
     return parser

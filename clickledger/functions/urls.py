@@ -66,6 +66,13 @@ def parameters(url: str) -> str:
     return f"transform({pieces}, piece -> named_struct('name', {name}, 'value', {value}))"
 
 
+def values_of(column: str, names: Sequence[str]) -> str:
+    """The stripped values, in URL order, of a stored URL's parameters of these names; null if it is malformed."""
+    url = clean_url(column)
+    named = f"filter({parameters(url)}, one -> array_contains(array({', '.join(map(literal, names))}), one.name))"
+    return f"IF({is_malformed(url)}, NULL, transform({named}, one -> {strip('one.value')}))"
+
+
 def encoded_keyword(url: str, names: Sequence[str]) -> str:
     """The first value, still encoded, of the first of ``names`` for which that is not blank; else ``''``.
 

@@ -4,23 +4,34 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import derive, exprs, literal
+from clickledger.functions.sql import derive, literal
 from clickledger.operators.attribution import attribute
-from clickledger.operators.quality import COUNTERS, digest, digest_events, run_counters
+from clickledger.operators.quality import (
+    COUNTERS,
+    digest_events,
+    file_digest,
+    rejected_rows,
+    run_counters,
+    with_counters,
+)
 from clickledger.operators.report import keyword_revenue, rank_keywords
 from clickledger.plans.checkpoints import settle
 from clickledger.schema import TOUCH, VISITOR
 from clickledger.settings import Settings
 from clickledger.sinks.reports import report_name, write_report_file, write_report_files
-from clickledger.sources.feed import Feed, feed_hits, refuse_incomplete_files, validate_columns
+from clickledger.sources.feed import Feed, refuse_incomplete_files
+from clickledger.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 ReportWriter = Callable[[DataFrame, str, date], str]
 
+_AUDIT_TABLE = "rejected_rows"
+
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -40,6 +51,13 @@ class ReportRun:
         )
 
 
+class FileResults(NamedTuple):
+    """The ``rows`` that a job gives for each file alone, and the ``files`` with their verdict and quality counters."""
+
+    rows: DataFrame
+    files: DataFrame
+
+
 def run_report(
     feed: Feed,
     output_folder: str,
@@ -48,6 +66,7 @@ def run_report(
     write: ReportWriter = write_report_file,
     fallback: date | None = None,
     strict: bool = False,
+    audit_path: str | None = None,
 ) -> ReportRun:
     """Take all accepted files as one log and write its report, named by the log's latest day.
 
@@ -55,9 +74,10 @@ def run_report(
         write: ``write_report_file`` or ``write_report_folder``.
         fallback: The date to use if no hit has a readable day; today by default.
         strict: Fail on a file that lacks required columns, instead of logging it and leaving it out.
+        audit_path: Where to write the table of rejected rows, if anywhere. See ``audit_feed``.
     """
     refuse_incomplete_files(feed.files, strict)
-    digested = digest(feed_hits(feed), settings)
+    digested = _digest_and_audit(feed, settings, audit_path)
     totals = settle(keyword_revenue(attribute(digest_events(digested), settings)))
     measured = run_counters(digested, totals).first()
     report_date = measured.last_day or fallback or date.today()
@@ -68,71 +88,52 @@ def run_report(
     return ReportRun(output_path, report_date, counters, report)
 
 
-def run_per_file_reports(feed: Feed, output_folder: str, settings: Settings) -> DataFrame:
-    """Write each accepted file's own report into ``output_folder/<file_id>`` and return all their rows.
+def run_per_file_reports(
+    feed: Feed, output_folder: str, settings: Settings, audit_path: str | None = None
+) -> FileResults:
+    """Write each accepted file's own report into ``output_folder/<file_id>``.
 
     A file without a readable day is dated by its delivery.
     """
-    refuse_incomplete_files(feed.files)
-    reports, last_days = _report_each_file(feed, settings)
-    dated = derive(
-        validate_columns(feed.files).where("accepted").join(last_days, "file_id", "left"),
-        report_date="coalesce(last_day, CAST(delivered_at AS DATE))",
-        path=f"concat(file_id, '/', {report_name('report_date')})",
+    reports, files = report_each_file(feed, settings, audit_path)
+    files = settle(
+        derive(
+            files,
+            report_date="IF(accepted, coalesce(last_day, CAST(delivered_at AS DATE)), NULL)",
+            path=f"concat(file_id, '/', {report_name('report_date')})",
+        )
     )
-    outputs = settle(dated.select("file_id", "report_date", "path"))
+    outputs = files.where("accepted").select("file_id", "report_date", "path")
     rows = reports.join(outputs, "file_id")
     write_report_files(rows, outputs, output_folder)
-    return rows.select("file_id", "report_date", "report_rank", *TOUCH, "revenue")
+    return FileResults(rows.select("file_id", "report_date", "report_rank", *TOUCH, "revenue"), files)
 
 
-def serve_requests(requests: DataFrame, feed: Feed, output_root: str, settings: Settings) -> DataFrame:
-    """Run the report for each request's file, store it below ``output_root`` and answer with an HTTP-like status.
+def report_each_file(feed: Feed, settings: Settings, audit_path: str | None = None) -> FileResults:
+    """The ranked report of every file taken alone, all files in one pass. No report is written."""
+    refuse_incomplete_files(feed.files)
+    totals, files = _credit_each_file(feed, _digest_and_audit(feed, settings, audit_path), settings)
+    return FileResults(rank_keywords(totals, by=["file_id"]), files)
+
 
-    A request names its file by ``input_key`` or else ``default_key``, taken literally. Each requested file is
-    processed once however often it is asked for. A failed request writes nothing and holds up no other, and of
-    requests for one output path the one with the largest ``request_id`` prevails.
+def audit_feed(feed: Feed, audit_path: str, settings: Settings) -> FileResults:
+    """Write every row that a report on its file skips, by file and row number, as ``rejected_rows.parquet``.
+
+    That table of the folder ``audit_path`` is replaced on a rerun.
     """
-    asked = derive(requests.distinct(), input_file="coalesce(nullif(input_key, ''), nullif(default_key, ''))")
-    known = validate_columns(feed.files).selectExpr("object_key AS input_file", "file_id", "accepted")
-    error = """CASE
-        WHEN input_file IS NULL THEN 'no_input'
-        WHEN file_id IS NULL THEN 'not_found'
-        WHEN NOT accepted THEN 'missing_columns'
-    END"""
-    resolved = settle(derive(asked.join(known, "input_file", "left"), error=error))
-    requested = Feed(feed.files.join(resolved, "file_id", "left_semi"), feed.records)
-    refuse_incomplete_files(requested.files)
-
-    reports, last_days = _report_each_file(requested, settings)
-    sizes = reports.groupBy("file_id").agg(*exprs("count(*) AS report_rows"))
-    answers = settle(
-        derive(
-            resolved.join(last_days, "file_id", "left").join(sizes, "file_id", "left"),
-            status="CASE WHEN error IS NULL THEN 200 WHEN error = 'no_input' THEN 400 ELSE 500 END",
-            report_date="IF(error IS NULL, coalesce(last_day, CAST(requested_at AS DATE)), NULL)",
-            output_file=f"concat(output_prefix, '/', {report_name('report_date')})",
-            keywords_found="IF(error IS NULL, coalesce(report_rows, 0), NULL)",
-        )
-    )
-    outputs = (
-        derive(answers.where("error IS NULL"), path=_confined("output_file"))
-        .groupBy("path")
-        .agg(*exprs("max_by(file_id, request_id) AS file_id"))
-    )
-    write_report_files(reports.join(outputs, "file_id"), outputs, output_root)
-    return answers.select("request_id", "status", "error", "input_file", "output_file", "report_date", "keywords_found")
+    refuse_incomplete_files(feed.files)
+    _, files = _credit_each_file(feed, _digest_and_audit(feed, settings, audit_path), settings)
+    return FileResults(read_table(files.sparkSession, audit_path, _AUDIT_TABLE), files)
 
 
-def _report_each_file(feed: Feed, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The ranked report rows and the ``last_day`` of every file taken alone, all files in one pass."""
-    digested = digest(feed_hits(feed), settings, "file_id")
-    sales = attribute(digest_events(digested, "file_id"), settings, ["file_id", *VISITOR])
-    reports = rank_keywords(keyword_revenue(sales, by=["file_id"]), by=["file_id"])
-    return reports, digested.groupBy("file_id").agg(*exprs("max(day) AS last_day"))
+def _digest_and_audit(feed: Feed, settings: Settings, audit_path: str | None) -> DataFrame:
+    digested = file_digest(feed, settings, for_audit=bool(audit_path))
+    if audit_path:
+        rejected_rows(feed.files, digested).write.parquet(table_path(audit_path, _AUDIT_TABLE), mode="overwrite")
+    return digested
 
 
-def _confined(path: str) -> str:
-    """A requested path in one spelling and with ``..`` disarmed, so that no request can write outside the root."""
-    segments = f"filter(split({path}, '/'), segment -> segment NOT IN ('', '.'))"
-    return f"array_join(transform({segments}, segment -> IF(segment = '..', '%2E%2E', segment)), '/')"
+def _credit_each_file(feed: Feed, digested: DataFrame, settings: Settings) -> FileResults:
+    sales = attribute(digest_events(digested, "file_id"), settings, ["file_id", *VISITOR])
+    totals = settle(keyword_revenue(sales, by=["file_id"]))
+    return FileResults(totals, with_counters(feed.files, run_counters(digested, totals, by=["file_id"])))

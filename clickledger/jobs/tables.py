@@ -1,16 +1,18 @@
-"""Jobs that publish a Parquet table: the loaded hit log and keyword revenue by day."""
+"""Jobs that publish a Parquet table: the loaded hit log, the orders and keyword revenue by day."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.sql import exprs
+from clickledger.operators.orders import order_ledger
 from clickledger.operators.trends import daily_keyword_revenue
-from clickledger.plans.checkpoints import settle_sized
-from clickledger.plans.sequences import Sequences, total
+from clickledger.plans.checkpoints import settle, settle_sized
+from clickledger.plans.numbering import bit_of, block_of, row_number, with_rows_before
+from clickledger.plans.totals import with_totals
 from clickledger.schema import MONEY, REQUIRED_COLUMNS
 from clickledger.settings import Settings
-from clickledger.sources.feed import Feed, feed_hits, refuse_incomplete_files
+from clickledger.sources.feed import Feed, feed_hits, refuse_incomplete_files, validate_columns
 from clickledger.sources.tables import read_table, table_path
 from clickledger.storage import literal_path
 
@@ -18,16 +20,24 @@ _DAILY_COLUMNS = f"search_domain STRING, search_keyword STRING, sale_count BIGIN
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def number_hits(hits: DataFrame) -> DataFrame:
-    """Turn the sortable ``hit_seq`` of ``feed_hits`` into a count from 1, and add ``row_no`` within each file."""
-    by_file = Sequences.of(hits.select("file_id", "hit_seq.*", *REQUIRED_COLUMNS), ["file_id"], ["record_seq"])
-    sizes = by_file.rows.groupBy("file_id", "object_key").agg(*exprs("count(*) AS file_rows"))
-    ends = Sequences.of(sizes, [], ["object_key"]).scan(rows_so_far=total("file_rows")).rows
-    starts = settle_sized(ends.selectExpr("file_id", "rows_so_far - file_rows AS rows_before"))
-    return (
-        by_file.scan(row_no=total("1"))
-        .rows.join(starts, "file_id")
-        .selectExpr("rows_before + row_no AS hit_seq", "file_id", "row_no", *REQUIRED_COLUMNS)
+def number_hits(feed: Feed) -> DataFrame:
+    """The feed's hits with ``hit_seq`` counted from 1 over all files, and ``row_no`` within each.
+
+    A first pass, which parses nothing, reduces each record to one bit. The hits themselves are neither stored nor
+    sorted: they only meet their block of bits.
+    """
+    accepted = validate_columns(feed.files).where("accepted").select("file_id", "object_key")
+    blocks = (
+        feed.records.where("record_text != ''")
+        .groupBy("file_id", *exprs(f"{block_of('record_seq')} AS block"))
+        .agg(*exprs(f"bit_or({bit_of('record_seq')}) AS present"))
+        .join(accepted, "file_id")
+    )
+    blocks = settle(with_rows_before(blocks, ["object_key", "block"]).drop("object_key"))
+    blocks = settle_sized(with_totals(blocks, ["file_id"], file_start="min(rows_before)"))
+    hits = feed_hits(feed).selectExpr("* EXCEPT (hit_seq)", "hit_seq.record_seq", f"{block_of('record_seq')} AS block")
+    return hits.join(blocks, ["file_id", "block"]).selectExpr(
+        f"{row_number('record_seq')} AS hit_seq", "file_id", "hit_seq - file_start AS row_no", *REQUIRED_COLUMNS
     )
 
 
@@ -37,10 +47,16 @@ def load_feed(feed: Feed, data_dir: str, strict: bool = False) -> DataFrame:
     A rerun replaces that table and touches nothing else in the folder.
     """
     refuse_incomplete_files(feed.files, strict)
-    number_hits(feed_hits(feed)).write.parquet(table_path(data_dir, "hits"), mode="overwrite")
+    number_hits(feed).write.parquet(table_path(data_dir, "hits"), mode="overwrite")
     return read_table(feed.files.sparkSession, data_dir, "hits")
 
 
+def publish_orders(hits: DataFrame, settings: Settings, order_param: str, data_dir: str) -> DataFrame:
+    """Make the ledger of orders the ``order_ledger`` table of a data folder. A rerun replaces that table."""
+    order_ledger(hits, settings, order_param).write.parquet(table_path(data_dir, "order_ledger"), mode="overwrite")
+    return read_table(hits.sparkSession, data_dir, "order_ledger")
+
+
 def publish_daily_revenue(hits: DataFrame, settings: Settings, path: str) -> DataFrame:
     """Publish keyword revenue partitioned by day. Stored days that the log earns nothing on are left alone."""
     by_day = daily_keyword_revenue(hits, settings).hint("rebalance", "day")

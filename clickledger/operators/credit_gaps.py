@@ -1,12 +1,11 @@
-"""Where last-touch credit is doubtful: it hangs on when hits arrived, or goes to a site that is no engine."""
+"""Where last-touch credit is doubtful: it hangs on when hits arrived."""
 
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import derive, exprs
 from clickledger.operators.attribution import arrival_timeline, attribute_event_time, with_last_search
-from clickledger.operators.hits import search_hits, searches_and_sales
+from clickledger.operators.hits import searches_and_sales
 from clickledger.plans.checkpoints import settle, settle_measured, settle_sized
-from clickledger.plans.sequences import previous
 from clickledger.schema import IS_SEARCH, TOUCH, VISITOR
 from clickledger.settings import Settings
 
@@ -91,25 +90,3 @@ def _credit_when_loaded(sales: DataFrame, searches: DataFrame, first_day: int, l
         .agg(*exprs("max(struct(search_time, search_seq, search_domain, search_keyword)) AS best"))
         .selectExpr("hit_seq", "best.search_domain AS old_domain", "best.search_keyword AS old_keyword")
     )
-
-
-def suspect_engines(hits: DataFrame, settings: Settings) -> DataFrame:
-    """Find sites that pass for engines, such as a payment page that sends buyers back with ``?p=ok``.
-
-    Real searches seldom land on a purchase, so an engine is ``suspect`` if most of its searches do. Of the revenue
-    that it earns on such hits, ``displaced_revenue`` would otherwise have gone to another engine.
-    """
-    return (
-        arrival_timeline(search_hits(hits, settings, "is_purchase", "revenue").drop("hit_time", "search_keyword"))
-        .scan(engine_before=previous("search_domain"))
-        .rows.groupBy("search_domain")
-        .agg(
-            *exprs(
-                "count(*) AS searches",
-                "count_if(is_purchase) AS searches_on_purchases",
-                "coalesce(sum(revenue), 0) AS same_hit_revenue",
-                "coalesce(sum(revenue) FILTER (WHERE engine_before != search_domain), 0) AS displaced_revenue",
-                "2 * count_if(is_purchase) > count(*) AS suspect",
-            )
-        )
-    )

@@ -158,34 +158,22 @@ def keyword_refinements(hits: DataFrame, settings: Settings, max_gap: int = 1800
 
 def keyword_return_on_spend(hits: DataFrame, spend: DataFrame, settings: Settings) -> DataFrame:
     """Each touch's arrival revenue against its cost, taking only the latest report of each ad and day."""
-    costs = (
-        spend.groupBy("ad_id", "spend_date")
-        .agg(*exprs("max(struct(reported_at, cost_cents, ad_clicks, engine, keyword)) AS latest"))
-        .selectExpr(
-            f"lower({strip_column('latest.engine')}) AS search_domain",
-            f"lower({strip_column('latest.keyword')}) AS search_keyword",
-            "latest.ad_clicks",
-            "latest.cost_cents * 0.01 AS cost",
-        )
-        .where("search_domain != '' AND search_keyword != ''")
-    )
-    sales = credited_by_arrival(hits, settings).select(*TOUCH, "revenue")
-    return (
-        costs.unionByName(sales, allowMissingColumns=True)
-        .groupBy(*TOUCH)
-        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("ad_clicks", "cost", "revenue"))))
-        .selectExpr("*", "IF(cost > 0, double(revenue) / double(cost), NULL) AS return_on_spend")
-    )
+    return _against_cost(spend, credited_by_arrival(hits, settings), "revenue")
 
 
-def paid_search_revenue(hits: DataFrame, settings: Settings, click_id_params: Sequence[str]) -> DataFrame:
-    """Split each touch's searches and arrival revenue into paid and organic.
+def paid_return_on_spend(
+    hits: DataFrame, spend: DataFrame, settings: Settings, click_id_params: Sequence[str]
+) -> DataFrame:
+    """Each touch's cost against only the sales that its ad clicks earn. An organic search can take their credit."""
+    paid = _paid_or_organic(hits, settings, click_id_params).where("is_paid")
+    earnings = derive(paid, paid_searches="int(is_search)", paid_sales=f"int({IS_SALE})", paid_revenue="revenue")
+    return _against_cost(spend, earnings, "paid_revenue", counts=["paid_searches", "paid_sales"])
+
 
-    A search is paid if the URL it lands on has a value for one of the parameters that ads append.
-    """
-    is_paid = f"{IS_SEARCH} AND coalesce({urls.encoded_keyword('page_url', click_id_params)} != '', false)"
+def paid_search_revenue(hits: DataFrame, settings: Settings, click_id_params: Sequence[str]) -> DataFrame:
+    """Split each touch's searches and arrival revenue into paid and organic."""
     return (
-        under_last_search(searches_and_sales(hits, settings, f"{is_paid} AS is_paid"), is_paid="is_paid")
+        _paid_or_organic(hits, settings, click_id_params)
         .groupBy(*TOUCH)
         .agg(
             *exprs(
@@ -196,3 +184,31 @@ def paid_search_revenue(hits: DataFrame, settings: Settings, click_id_params: Se
             )
         )
     )
+
+
+def _paid_or_organic(hits: DataFrame, settings: Settings, click_id_params: Sequence[str]) -> DataFrame:
+    """Searches and credited sales. One ``is_paid`` if its search lands on a URL with a click id, as ads append it."""
+    has_click_id = f"exists({urls.values_of('page_url', click_id_params)}, value -> value != '')"
+    events = searches_and_sales(hits, settings, f"{IS_SEARCH} AND coalesce({has_click_id}, false) AS is_paid")
+    return under_last_search(events, is_paid="is_paid")
+
+
+def _against_cost(spend: DataFrame, earnings: DataFrame, revenue: str, counts: Sequence[str] = ()) -> DataFrame:
+    """Per touch, the sums of its latest cost reports and of its earnings, and their ratio."""
+    costs = (
+        spend.groupBy("ad_id", "spend_date")
+        .agg(*exprs("max(struct(reported_at, cost_cents, ad_clicks, engine, keyword)) AS latest"))
+        .selectExpr(
+            f"lower({strip_column('latest.engine')}) AS search_domain",
+            f"lower({strip_column('latest.keyword')}) AS search_keyword",
+            "latest.ad_clicks",
+            "latest.cost_cents * 0.01 AS cost",
+        )
+        .where("search_domain != '' AND search_keyword != ''")
+    )
+    return (
+        costs.unionByName(earnings.select(*TOUCH, *counts, revenue), allowMissingColumns=True)
+        .groupBy(*TOUCH)
+        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("ad_clicks", "cost", *counts, revenue))))
+        .selectExpr("*", f"IF(cost > 0, double({revenue}) / double(cost), NULL) AS return_on_spend")
+    )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from clickledger.functions import events, products, times
 from clickledger.functions.sql import derive, exprs
 from clickledger.operators.attribution import IS_CREDITED, attribute_arrival
-from clickledger.operators.hits import searches_and_sales, where_parsed, with_activity, with_visitor
+from clickledger.operators.hits import where_parsed, with_activity
 from clickledger.operators.report import keyword_revenue
-from clickledger.plans.checkpoints import settle
-from clickledger.plans.sequences import Sequences, total
+from clickledger.plans.checkpoints import settle, settle_sized
+from clickledger.plans.numbering import bit_of, block_of, row_number, with_rows_before
+from clickledger.plans.totals import with_totals
 from clickledger.schema import IS_IDENTIFIED, IS_SALE, IS_SEARCH, TOUCH, VISITOR
 from clickledger.settings import Settings
 from clickledger.sources.feed import Feed, feed_hits, validate_columns
@@ -19,16 +20,29 @@ from clickledger.sources.feed import Feed, feed_hits, validate_columns
 COUNTERS = ("total_rows", "skipped_rows", "purchase_rows", "attributed_rows")
 
 
-def digest(hits: DataFrame, settings: Settings, *extra: str) -> DataFrame:
+def digest(hits: DataFrame, settings: Settings, *by: str, position: str | None = None) -> DataFrame:
     """Parse the log once for jobs that both count all hits and credit sales.
 
-    The settled result has a row for every hit, with ``identified``, ``is_purchase``, ``day`` and ``extra``. Only
-    the rows that ``digest_events`` picks also fill the wide columns, so it is a small part of the log's size.
+    The settled result has a row for each search or sale, which ``digest_events`` unpacks. All other hits are only
+    tallied, per value of ``by``, before anything is shuffled or stored.
+
+    Args:
+        position: An integer that orders the hits of a group. If given, the tallies are per ``block`` of positions
+            and mark those that are ``present`` and ``anonymous``, which is all that ``rejected_rows`` needs.
     """
     event_columns = ["hit_seq", "hit_time", *VISITOR, *TOUCH, "revenue"]
-    event = f"IF({IS_IDENTIFIED} AND ({IS_SEARCH} OR {IS_SALE}), struct({', '.join(event_columns)}), NULL) AS event"
-    activity = with_activity(hits, settings)
-    return settle(activity.selectExpr(f"{IS_IDENTIFIED} AS identified", "is_purchase", "day", event, *extra))
+    keys = [f"IF({IS_IDENTIFIED} AND ({IS_SEARCH} OR {IS_SALE}), struct({', '.join(event_columns)}), NULL) AS event"]
+    tallies = [
+        "count(*) AS total_rows",
+        f"count_if(NOT {IS_IDENTIFIED}) AS skipped_rows",
+        f"count_if({IS_IDENTIFIED} AND is_purchase) AS purchase_rows",
+        "max(day) AS last_day",
+    ]
+    if position:
+        keys.append(f"{block_of(position)} AS block")
+        tallies.append(f"bit_or({bit_of(position)}) AS present")
+        tallies.append(f"bit_or(IF({IS_IDENTIFIED}, 0, {bit_of(position)})) AS anonymous")
+    return settle(with_activity(hits, settings).groupBy(*exprs(*by, *keys)).agg(*exprs(*tallies)))
 
 
 def digest_events(digested: DataFrame, *extra: str) -> DataFrame:
@@ -37,23 +51,29 @@ def digest_events(digested: DataFrame, *extra: str) -> DataFrame:
 
 
 def run_counters(digested: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``COUNTERS``, ``attributed_revenue`` and ``last_day`` of a digest and its ``keyword_revenue`` totals."""
+    """The ``COUNTERS`` and other measures of a run, from its digest and its ``keyword_revenue`` totals."""
     return (
         digested.unionByName(totals.select(*by, "sale_count", "revenue"), allowMissingColumns=True)
         .groupBy(*by)
         .agg(
             *exprs(
-                "count(identified) AS total_rows",
-                "count_if(NOT identified) AS skipped_rows",
-                "count_if(identified AND is_purchase) AS purchase_rows",
+                *(f"coalesce(sum({name}), 0) AS {name}" for name in ("total_rows", "skipped_rows", "purchase_rows")),
                 "coalesce(sum(sale_count), 0) AS attributed_rows",
                 "coalesce(sum(revenue), 0) AS attributed_revenue",
-                "max(day) AS last_day",
+                "count(sale_count) AS keywords_found",
+                "max(last_day) AS last_day",
             )
         )
     )
 
 
+def with_counters(files: DataFrame, counters: DataFrame) -> DataFrame:
+    """Each file's verdict and its ``run_counters``: 0 for an accepted file without hits, and null for a refused one."""
+    zeroed = (name for name in counters.columns if name not in ("file_id", "last_day"))
+    counted = validate_columns(files).join(counters, "file_id", "left")
+    return derive(counted, **{name: f"IF(accepted, coalesce({name}, 0), NULL)" for name in zeroed})
+
+
 def report_date(hits: DataFrame, fallback: date | None = None) -> DataFrame:
     """One row with the latest readable day of all hits, else ``fallback``, which is today by default."""
     last_day = f"max({times.day('date_time')})"
@@ -69,41 +89,73 @@ def quality_summary(hits: DataFrame, settings: Settings, fallback: date | None =
 
 def feed_file_quality(feed: Feed, settings: Settings) -> DataFrame:
     """Counters for every delivered file, each taken alone. A refused file has only its record counts."""
-    digested = digest(feed_hits(feed), settings, "file_id", "surplus_fields")
+    digested = digest(feed_hits(feed), settings, "file_id", "sign(surplus_fields) AS shape")
     sales = attribute_arrival(digest_events(digested, "file_id"), ["file_id", *VISITOR])
-    counters = run_counters(digested, keyword_revenue(sales, by=["file_id"]), by=["file_id"]).drop("total_rows")
+    counters = run_counters(digested, keyword_revenue(sales, by=["file_id"]), by=["file_id"])
     shapes = digested.groupBy("file_id").agg(
-        *exprs("count_if(surplus_fields < 0) AS short_rows", "count_if(surplus_fields > 0) AS long_rows")
+        *exprs("sum(IF(shape < 0, total_rows, 0)) AS short_rows", "sum(IF(shape > 0, total_rows, 0)) AS long_rows")
     )
-    sizes = feed.records.groupBy("file_id").agg(
-        *exprs("count(*) AS records", "count_if(record_text != '') AS total_rows")
-    )
-    if_accepted = ["short_rows", "long_rows", "skipped_rows", "purchase_rows", "attributed_rows"]
+    sizes = feed.records.groupBy("file_id").agg(*exprs("count(*) AS records", "count_if(record_text != '') AS filled"))
     return (
-        validate_columns(feed.files)
+        with_counters(feed.files, counters.join(shapes, "file_id"))
         .join(sizes, "file_id", "left")
-        .join(shapes, "file_id", "left")
-        .join(counters, "file_id", "left")
         .selectExpr(
             "file_id",
             "accepted",
-            "coalesce(records - total_rows, 0) AS empty_records",
-            "coalesce(total_rows, 0) AS total_rows",
-            *(f"IF(accepted, coalesce({name}, 0), NULL) AS {name}" for name in if_accepted),
+            "coalesce(records - filled, 0) AS empty_records",
+            "coalesce(filled, 0) AS total_rows",
+            *("short_rows", "long_rows", "skipped_rows", "purchase_rows", "attributed_rows"),
         )
     )
 
 
 def rejected_hits(hits: DataFrame, settings: Settings) -> DataFrame:
     """Hits without a visitor and sales without an earlier search, with their place among all hits."""
-    sales = attribute_arrival(searches_and_sales(hits, settings))
-    uncredited = sales.where(f"NOT {IS_CREDITED}").selectExpr("hit_seq", "'no_search' AS reason", "0 AS counts")
-    everyone = with_visitor(hits).selectExpr(
-        "hit_seq", f"IF({IS_IDENTIFIED}, NULL, 'missing_identity') AS reason", "1 AS counts"
+    rejected = _rejected(digest(hits, settings, position="hit_seq"), "hit_seq")
+    return rejected.selectExpr("position AS hit_seq", "row_no", "reason")
+
+
+def file_digest(feed: Feed, settings: Settings, for_audit: bool = False) -> DataFrame:
+    """The digest of a feed by ``file_id``, if asked for with the positions that ``rejected_rows`` needs."""
+    return digest(feed_hits(feed), settings, "file_id", position="hit_seq.record_seq" if for_audit else None)
+
+
+def rejected_rows(files: DataFrame, digested: DataFrame) -> DataFrame:
+    """The rows that each file of a ``file_digest`` would lose if taken alone, by file and row number, with the reason.
+
+    ``credited_across_files`` marks the sales that a search in an earlier file earns when all files form one log.
+    """
+    rejected = _rejected(digested, "hit_seq.record_seq", "file_id").join(files, "file_id")
+    return rejected.select("file_id", "object_key", "row_no", "reason", "credited_across_files")
+
+
+def _rejected(digested: DataFrame, position: str, *by: str) -> DataFrame:
+    """Mark the uncredited sales in their blocks too, count the blocks up, and unpack the marked bits.
+
+    A sale has no credit exactly if it comes before its visitor's first search, so no events need sorting either.
+    """
+    first_search = f"min(IF({IS_SEARCH}, hit_seq, NULL))"
+    events = digest_events(digested, *by, "block")
+    firsts = settle_sized(events.groupBy(*by, *VISITOR).agg(*exprs(f"{first_search} AS first")))
+    firsts = with_totals(firsts, VISITOR, first_ever="min(first)") if by else derive(firsts, first_ever="first")
+    uncredited = events.where(IS_SALE).join(firsts, [*by, *VISITOR]).where("(first <= hit_seq) IS NOT TRUE")
+    bit = bit_of(position)
+    marks = derive(uncredited, unsearched=bit, across=f"IF(first_ever <= hit_seq, {bit}, 0)")
+    masks = (f"coalesce(bit_or({name}), 0) AS {name}" for name in ("present", "anonymous", "unsearched", "across"))
+    blocks = digested.unionByName(marks, allowMissingColumns=True).groupBy(*by, "block").agg(*exprs(*masks))
+    return (
+        with_rows_before(blocks, ["block"], within=by)
+        .where("anonymous | unsearched != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(anonymous | unsearched, place) = 1")
+        .selectExpr(
+            *by,
+            "block * 64 + place AS position",
+            f"{row_number('place')} AS row_no",
+            "IF(bit_get(anonymous, place) = 1, 'missing_identity', 'no_search') AS reason",
+            "bit_get(across, place) = 1 AS credited_across_files",
+        )
     )
-    in_log_order = Sequences.of(everyone.unionByName(uncredited), [], ["hit_seq", "-counts"])
-    placed = in_log_order.scan(row_no=total("counts")).rows
-    return placed.where("reason IS NOT NULL").select("hit_seq", "row_no", "reason")
 
 
 def revenue_reconciliation(hits: DataFrame, settings: Settings) -> DataFrame:

@@ -12,7 +12,7 @@ from clickledger.functions.sql import derive, exprs
 from clickledger.operators.attribution import IS_CREDITED, attribute, attribute_arrival, attribute_event_time
 from clickledger.operators.hits import searches_and_sales, with_visitor
 from clickledger.plans.checkpoints import settle
-from clickledger.plans.sequences import numbered
+from clickledger.plans.numbering import numbered
 from clickledger.schema import IS_IDENTIFIED, MONEY, TOUCH, VISITOR, require_columns
 from clickledger.settings import ARRIVAL, EVENT_TIME, PURCHASE_EVENT, SEARCH_PARAMS, Settings
 
@@ -36,7 +36,7 @@ def ranked_report(hits: DataFrame, settings: Settings) -> DataFrame:
     """Every engine and keyword that earns revenue under ``settings.mode``, best first."""
     events = searches_and_sales(hits, settings, *(["hit_time"] if settings.mode == EVENT_TIME else []))
     ranked = rank_keywords(keyword_revenue(attribute(events, settings)))
-    return ranked.selectExpr("report_rank", *TOUCH, "revenue").orderBy("report_rank")
+    return ranked.selectExpr("report_rank", *TOUCH, "revenue")
 
 
 def profile_reports(hits: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import derive, exprs
-from clickledger.operators.hits import where_parsed
 from clickledger.operators.keywords import keyword_totals
 from clickledger.plans.checkpoints import settle, settle_sized
 from clickledger.plans.components import connected_components
+from clickledger.plans.sequences import Running, Sequences, following, highest, previous
 from clickledger.session import shuffle_partitions
 from clickledger.settings import Settings
 
-_TAILS_PER_LANE = 512
+# Texts of similarity 0.6 share the band of at least one tree in all but one case in a million.
+_TREES = 32
+_BAND_ROWS = 2
+_TREE_DEPTH = 8
 
 
 def keyword_spelling_groups(hits: DataFrame, settings: Settings, min_length: int = 6) -> DataFrame:
@@ -59,84 +62,59 @@ def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
 
 
 def nearest_earning_keyword(hits: DataFrame, settings: Settings, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
-    """For each keyword that earns nothing, the earning one with the most similar character trigrams, if any."""
+    """For each keyword that earns nothing, an earning one with closely similar character trigrams, if any."""
     keywords = keyword_totals(hits, settings).selectExpr("search_keyword AS text", "sale_count > 0 AS is_target")
     return nearest_by_trigrams(keywords, threshold).toDF("search_keyword", "earning_keyword", "similarity")
 
 
 def nearest_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Match each distinct ``text`` that is not ``is_target`` to the target of highest Jaccard similarity.
+    """Match each distinct ``text`` that is not ``is_target`` to a most similar target, with their true similarity.
 
-    The result is exact. With a text's trigrams listed from the rarest, two texts that reach the threshold share
-    one near the start of both lists (prefix filtering), and only the tails from that trigram on can overlap.
-    So tails are compared, not texts: a family of texts that differ only in rare trigrams shares its tails, and
-    counts as one row on each side instead of being paired up.
-    """
-    tails = settle(_trigram_tails(texts, threshold))
-    asked = tails.where("NOT is_target")
-    offered = tails.where("is_target").groupBy("tail").agg(*exprs("min(struct(grams, text)) AS target"))
-    best = _best_targets(asked.select("tail", "grams").distinct(), offered, threshold)
-    return (
-        asked.join(settle(best), ["tail", "grams"])
-        .groupBy("text")
-        .agg(*exprs("max(best) AS best"))
-        .select("text", "best.match", "best.similarity")
-    )
-
-
-def _best_targets(asked: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each asked tail, the ``best`` target among the offered tails with the same first trigram.
-
-    A common first trigram is spread over lanes. Sizes and a 64-bit mask of each tail bound the overlap, which rules
-    out most candidates before their trigrams are looked at (Sandes, Teodoro and Melo, 2020).
-    """
-
-    def reaches_threshold(shared: str) -> str:
-        return f"{shared} * {threshold.denominator} >= (grams + target.grams - {shared}) * {threshold.numerator}"
-
-    mask = "aggregate(tail, 0L, (bits, trigram) -> bits | shiftleft(1L, hash(trigram)))"
-    asked = settle(derive(asked, head="tail[0]", mask=mask))
-    lanes = settle_sized(asked.groupBy("head").agg(*exprs(f"ceil(count(*) / {_TAILS_PER_LANE}) AS lanes")))
-    left = derive(asked.join(lanes, "head"), lane="pmod(xxhash64(tail), lanes)")
-    right = offered.selectExpr("tail[0] AS head", "tail AS target_tail", f"{mask} AS target_mask", "target")
-    right = right.join(lanes, "head").selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
-    at_most = """least(
-        size(tail), size(target_tail), (size(tail) + size(target_tail) - bit_count(mask ^ target_mask)) DIV 2
-    )"""
-    candidates = left.repartition(shuffle_partitions(left), "head", "lane").join(right, ["head", "lane"])
-    compared = derive(candidates.where(reaches_threshold(at_most)), shared="size(array_intersect(tail, target_tail))")
-    match = "struct(shared / (grams + target.grams - shared) AS similarity, target.text AS match)"
-    similar = where_parsed(compared, reaches_threshold("shared"))
-    return similar.groupBy("tail", "grams").agg(*exprs(f"max({match}) AS best"))
-
-
-def _trigram_tails(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every ``tail`` of each text's trigrams, rarest first, that is long enough to reach the threshold.
-
-    A trigram is its three code points packed into one BIGINT. Those that only one side has are left out.
+    This is an LSH forest (Bawa, Condie and Ganesan, 2005). The texts that share a MinHash band are ordered by further
+    hashes, so the closer two texts are, the likelier they are neighbours. Since rare trigrams are what tells a family
+    of like wordings apart, the texts that share a trigram are lined up too, by what follows it. In each line a text is
+    compared only with the nearest target on either side and with the shortest. That keeps the work linear, at the price
+    of now and then settling for a slightly less similar target.
     """
     trigram = "shiftleft(points[place], 42) + shiftleft(points[place + 1], 21) + point"
-    listed = derive(
-        texts.where("length(text) >= 3"),
+    minimum = "array_min(transform(grams, gram -> hash(gram, seed)))"
+    described = derive(
+        texts.where("length(text) >= 3").repartition(shuffle_partitions(texts)),
         points="transform(regexp_extract_all(text, '(?s).', 0), letter -> bigint(ascii(letter)))",
-        trigrams=f"array_distinct(transform(slice(points, 3, size(points) - 2), (point, place) -> {trigram}))",
+        grams=f"array_distinct(transform(slice(points, 3, size(points) - 2), (point, place) -> {trigram}))",
+        minima=f"transform(sequence(1, {_TREES * _BAND_ROWS + _TREE_DEPTH}), seed -> {minimum})",
+    )
+    described = settle_sized(described.selectExpr("* EXCEPT (points)", "monotonically_increasing_id() AS id"))
+    in_trees = described.selectExpr("*", f"explode(sequence(1, {_TREES * _BAND_ROWS}, {_BAND_ROWS})) AS at")
+    in_trees = derive(
+        in_trees,
+        band=f"xxhash64(at, slice(minima, at, {_BAND_ROWS}))",
+        path=f"aggregate(slice(minima, at + {_BAND_ROWS}, {_TREE_DEPTH}), 0L, (p, h) -> shiftleft(p, 8) | h & 255)",
     )
-    occurrences = settle(listed.select("text", "is_target", "trigrams")).selectExpr(
-        "text", "is_target", "size(trigrams) AS grams", "explode(trigrams) AS trigram"
+    in_trigrams = derive(described.selectExpr("*", "posexplode(grams) AS (at, band)"), path="get(grams, at + 2)")
+    leaves = in_trees.unionByName(in_trigrams).selectExpr(
+        "id", "is_target", "size(grams) AS size", "band", "path", "xxhash64(text, band) AS tie"
     )
-    meetings = (
-        occurrences.groupBy("trigram")
-        .agg(*exprs("double(count_if(is_target)) * count_if(NOT is_target) AS meetings"))
-        .where("meetings > 0")
+    target = "IF(is_target, struct(-size, tie, id), NULL)"
+    partners = {"before": previous(target), "after": following(target)}
+    partners |= {"shortest_before": highest(target), "shortest_after": Running("max", target, backward=True)}
+    candidates = (
+        Sequences.of(leaves, ["band"], ["path", "tie"])
+        .scan(**partners)
+        .rows.where("NOT is_target")
+        .selectExpr("id", "explode(array(before.id, after.id, greatest(shortest_before, shortest_after).id)) AS other")
+        .dropna()
+        .distinct()
+        .join(described.selectExpr("id AS other", "text AS match", "grams AS other_grams"), "other")
+        .join(described.select("id", "text", "grams"), "id")
     )
-    needed = f"(grams * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
+    similarity = "shared / (size(grams) + size(other_grams) - shared)"
     return (
-        occurrences.join(settle_sized(meetings), "trigram")
-        .groupBy("text", "is_target", "grams")
-        .agg(*exprs("sort_array(collect_list(struct(meetings, trigram))).trigram AS ordered"))
-        .where(f"size(ordered) >= {needed}")
-        .selectExpr("*", f"explode(sequence(int({needed}), size(ordered))) AS tail_size")
-        .selectExpr("text", "is_target", "grams", "slice(ordered, -tail_size, tail_size) AS tail")
+        derive(candidates, shared="size(array_intersect(grams, other_grams))", similarity=similarity)
+        .groupBy("id", "text")
+        .agg(*exprs("max(struct(similarity, match)) AS best"))
+        .where(f"best.similarity >= {threshold.numerator} / {threshold.denominator}")
+        .select("text", "best.match", "best.similarity")
     )
 
 

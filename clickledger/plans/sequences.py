@@ -3,10 +3,10 @@
 A window partitioned by visitor sends a gateway's entire traffic to one task, and adaptive execution does not
 split windows. So a sample finds the keys that hold more than one task's share, and places to cut them:
 
-1. Each row of a hot key gets the number of its slice. All other keys stay whole.
-2. The window runs per key and slice, in one shuffle.
-3. Each hot slice is also reduced to one row. A window over these few rows tells what every slice inherits from
-   the ones before it, and that is broadcast and merged in.
+1. The rows of hot keys are split off once, each with the number of its slice. All other keys get the plain window.
+2. For hot keys the window runs per key and slice.
+3. Each slice is also reduced to one row. A window over these few rows tells what every slice inherits from the ones
+   before it, and that is broadcast and merged in. The hot rows are settled between scans, so each scan costs the same.
 
 The cuts only steer the work: the result is that of the plain window wherever they fall. The sample, the cuts
 and the broadcast are bounded by ``spark.sql.shuffle.partitions``, not by the data.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast
 
 from clickledger.functions.sql import derive, exprs, literal
-from clickledger.plans.checkpoints import settle_counted
+from clickledger.plans.checkpoints import settle, settle_counted
 from clickledger.session import shuffle_partitions
 
 # Session setting: keys with fewer rows than this are not worth cutting, whatever their share.
@@ -116,13 +116,17 @@ def total_after(value: str) -> Running:
 class Sequences:
     """Rows in order within each key. Start with ``of``, add columns with ``scan``, then take ``rows``.
 
-    Successive scans share one shuffle. ``hot`` is the condition that picks the rows of sliced keys, if any.
+    Attributes:
+        whole: The rows of the keys that are not cut. Their successive scans share one shuffle.
+        sliced: The rows of the hot keys with their ``_slice``, if there are any.
+        is_settled: Whether ``sliced`` is cheap to read twice.
     """
 
-    frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot: str | None = None
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    is_settled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -133,39 +137,46 @@ class Sequences:
             keys: Names of non-null columns. With none, all rows form one sequence.
             order: Ascending SQL expressions, nulls first, that tell a key's rows apart.
         """
-        if not keys:
+        is_single = not keys
+        if is_single:
             rows, keys = rows.selectExpr("*", "0 AS _whole"), ["_whole"]
         rows, count = settle_counted(rows)
         key_hash = f"xxhash64({', '.join(keys)})"
         position = _struct([key_hash, *order])
         cuts = _find_cuts(rows, count, position)
         if not cuts:
-            return cls(rows, tuple(keys), tuple(order))
-        hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts)})"
+            return cls(tuple(keys), tuple(order), rows)
+        hot = "true" if is_single else f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts)})"
         slice_no = _cuts_passed(rows, position, [cut for key_cuts in cuts.values() for cut in key_cuts])
-        return cls(rows.selectExpr("*", f"IF({hot}, {slice_no}, 0) AS _slice"), tuple(keys), tuple(order), hot)
+        sliced = rows.where(hot).selectExpr("*", f"{slice_no} AS _slice")
+        return cls(tuple(keys), tuple(order), rows.where(f"NOT {hot}"), sliced, is_settled=is_single)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop("_slice", "_whole")
+        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
+        return rows.drop("_whole")
 
     def derive(self, **columns: str) -> Sequences:
         """Add columns computed from each row alone."""
-        return replace(self, frame=derive(self.frame, **columns))
+        sliced = None if self.sliced is None else derive(self.sliced, **columns)
+        return replace(self, whole=derive(self.whole, **columns), sliced=sliced)
 
     def scan(self, **columns: Running) -> Sequences:
         """Add running values under new names."""
-        if self.hot is None:
-            windows = (f"{running.over(self.keys, self.order)} AS {name}" for name, running in columns.items())
-            return replace(self, frame=self.frame.selectExpr("*", *windows))
-        sliced = [*self.keys, "_slice"]
-        windows = (f"{running.over(sliced, self.order)} AS {name}" for name, running in columns.items())
-        joined = self.frame.selectExpr("*", *windows).join(broadcast(self._inherited(columns)), sliced, "left")
+
+        def windowed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return rows.selectExpr("*", *(f"{one.over(keys, self.order)} AS {name}" for name, one in columns.items()))
+
+        whole = windowed(self.whole, self.keys)
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        sliced, slices = self.sliced if self.is_settled else settle(self.sliced), [*self.keys, "_slice"]
+        joined = windowed(sliced, slices).join(broadcast(self._inherited(sliced, columns)), slices, "left")
         merged = {name: running.merge(f"_inherited.{name}", name) for name, running in columns.items()}
-        return replace(self, frame=derive(joined, **merged).drop("_inherited"))
+        return replace(self, whole=whole, sliced=derive(joined, **merged).drop("_inherited"), is_settled=False)
 
-    def _inherited(self, columns: dict[str, Running]) -> DataFrame:
+    def _inherited(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """One row per hot slice with the running values at its start: about three per shuffle partition at most."""
         summaries = (f"{running.of_slice(self.order)} AS {name}" for name, running in columns.items())
         before = ", ".join(
@@ -173,18 +184,12 @@ class Sequences:
             for name, running in columns.items()
         )
         return (
-            self.frame.where(self.hot)
-            .groupBy(*self.keys, "_slice")
+            sliced.groupBy(*self.keys, "_slice")
             .agg(*exprs(*summaries))
             .selectExpr(*self.keys, "_slice", f"struct({before}) AS _inherited")
         )
 
 
-def numbered(rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add a BIGINT that counts the rows from 1 in that order, over the whole table or ``within`` each group."""
-    return Sequences.of(rows, within, order).scan(**{name: total("1")}).rows
-
-
 def _struct(terms: Sequence[str]) -> str:
     return "named_struct(" + ", ".join(f"'_{place}', {term}" for place, term in enumerate(terms)) + ")"
 

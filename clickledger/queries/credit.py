@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import attribution, click_chains, credit_gaps, credit_rules, journeys, people
+from clickledger.operators import attribution, click_chains, credit_gaps, credit_rules, journeys, people, suspects
 from clickledger.operators.hits import searches_and_sales
 from clickledger.queries.shop import SHOP, money_as_doubles, over_hits, read_hits
 from clickledger.schema import TOUCH, VISITOR
@@ -99,4 +99,4 @@ def click_chain_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_engines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites that the report takes for engines although they mostly refer purchases, and the credit they displace."""
-    return over_hits(spark, data_dir, credit_gaps.suspect_engines)
+    return over_hits(spark, data_dir, suspects.suspect_engines)

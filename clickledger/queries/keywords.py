@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import baskets, keywords, spelling, trends
-from clickledger.queries.shop import SHOP, money_as_doubles, over_hits, read_hits
+from clickledger.queries.shop import CLICK_ID_PARAMS, SHOP, money_as_doubles, over_hits, read_hits
 from clickledger.sources.tables import read_table
 
 
@@ -75,4 +75,10 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paid_search_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each touch's searches and revenue from ads, which land with a click id, and from organic results."""
-    return money_as_doubles(keywords.paid_search_revenue(read_hits(spark, data_dir), SHOP, click_id_params=["clid"]))
+    return money_as_doubles(keywords.paid_search_revenue(read_hits(spark, data_dir), SHOP, CLICK_ID_PARAMS))
+
+
+def paid_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each touch's advertising cost against only the revenue that its ad clicks earned."""
+    spend = read_table(spark, data_dir, "keyword_spend")
+    return money_as_doubles(keywords.paid_return_on_spend(read_hits(spark, data_dir), spend, SHOP, CLICK_ID_PARAMS))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.jobs.reports import audit_feed
 from clickledger.operators import profiling, quality, resends
-from clickledger.plans.checkpoints import scratch_folder
-from clickledger.queries.shop import FALLBACK_DATE, SHOP, over_hits, read_hits
+from clickledger.queries.shop import FALLBACK_DATE, SHOP, output_folder, over_hits, read_hits
 from clickledger.sources import feed
 from clickledger.sources.tables import read_table
 from clickledger.storage import publish
@@ -31,9 +31,14 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_summary(read_hits(spark, data_dir), SHOP, FALLBACK_DATE)
 
 
-def rejected_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the audit table of the hits that the report skips, and return it."""
-    return publish(quality.rejected_hits(read_hits(spark, data_dir), SHOP), scratch_folder(spark, "rejected"))
+    return publish(quality.rejected_hits(read_hits(spark, data_dir), SHOP), output_folder(spark, output))
+
+
+def rejected_feed_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every skipped row of the delivered files by file and row number, so that the sender can find it."""
+    return audit_feed(feed.read_archived_feed(spark, data_dir), output_folder(spark, output), SHOP).rows
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

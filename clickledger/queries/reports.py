@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.jobs import reports, tables
 from clickledger.jobs.ledgers import KeywordLedger
-from clickledger.operators import quality, report
+from clickledger.jobs.quarantine import RobotQuarantine
+from clickledger.jobs.requests import serve_requests
+from clickledger.operators import quality, report, suspects
 from clickledger.operators.attribution import credited_by_arrival
-from clickledger.plans.checkpoints import scratch_folder
-from clickledger.queries.shop import FALLBACK_DATE, SHOP, SHOP_BY_EVENT_TIME, money_as_doubles, over_hits, read_hits
+from clickledger.queries.shop import (
+    FALLBACK_DATE,
+    ORDER_PARAM,
+    SHOP,
+    SHOP_BY_EVENT_TIME,
+    money_as_doubles,
+    output_folder,
+    over_hits,
+    read_hits,
+)
 from clickledger.schema import TOUCH
 from clickledger.sinks import reports as report_sinks
 from clickledger.sources.feed import read_archived_feed
@@ -31,82 +41,105 @@ def ranked_report_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_doubles(report.ranked_report(read_hits(spark, data_dir), SHOP_BY_EVENT_TIME))
 
 
+def report_without_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked report without sites that only pass for engines, so that credit returns to the real search."""
+    return over_hits(spark, data_dir, suspects.report_without_suspects)
+
+
 def profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword revenue under each stored set of settings."""
     profiles = read_table(spark, data_dir, "report_profiles")
     return money_as_doubles(report.profile_reports(read_hits(spark, data_dir), profiles))
 
 
-def keyword_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_report_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the delivered files' arrival report as one dated file, and return its rows."""
-    return _as_written(_run_file_report(spark, data_dir))
+    return _as_written(_run_file_report(spark, data_dir, output))
 
 
-def keyword_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_report_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the delivered files' event-time report as a dated folder, and return its rows."""
-    feed, folder = read_archived_feed(spark, data_dir), scratch_folder(spark, "report")
+    feed, folder = read_archived_feed(spark, data_dir), output_folder(spark, output)
     write = report_sinks.write_report_folder
     return _as_written(reports.run_report(feed, folder, SHOP_BY_EVENT_TIME, write=write, fallback=FALLBACK_DATE))
 
 
-def write_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_report_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the loaded log's arrival report as one dated file, and read its lines back."""
-    path = _write_report(spark, data_dir, report_sinks.write_report_file)
+    path = _write_report(spark, data_dir, output, report_sinks.write_report_file)
     return spark.read.text(literal_path(path), lineSep="\n").toDF("line")
 
 
-def write_report_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_report_dir(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the loaded log's arrival report as a dated folder, and read its rows back."""
-    path = _write_report(spark, data_dir, report_sinks.write_report_folder)
+    path = _write_report(spark, data_dir, output, report_sinks.write_report_folder)
     return report_sinks.read_report_folder(spark, path)
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the delivered files' arrival report, and tell its input, its file name and its size."""
-    summary = _run_file_report(spark, data_dir).summary("feed_files")
+    summary = _run_file_report(spark, data_dir, output).summary("feed_files")
     return summary.selectExpr("input_file", "substring_index(output_file, '/', -1) AS output_file", "keywords_found")
 
 
-def per_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_file_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every delivered file's own report, and return all their rows."""
     feed = read_archived_feed(spark, data_dir)
-    return money_as_doubles(reports.run_per_file_reports(feed, scratch_folder(spark, "reports"), SHOP))
+    return money_as_doubles(reports.run_per_file_reports(feed, output_folder(spark, output), SHOP).rows)
 
 
-def report_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_run_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Serve the stored report requests, and return each one's answer."""
     requests, feed = read_table(spark, data_dir, "run_requests"), read_archived_feed(spark, data_dir)
-    return reports.serve_requests(requests, feed, scratch_folder(spark, "requests"), SHOP)
+    return serve_requests(requests, feed, output_folder(spark, output), SHOP).selectExpr(
+        *("request_id", "status", "nullif(outcome, 'done') AS error"),
+        *("input_file", "output_file", "report_date", "keywords_found"),
+    )
 
 
-def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered files into one numbered hit table, and return it."""
-    return tables.load_feed(read_archived_feed(spark, data_dir), scratch_folder(spark, "hits"))
+    return tables.load_feed(read_archived_feed(spark, data_dir), output_folder(spark, output))
 
 
-def daily_keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_keyword_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish keyword revenue as a table partitioned by day, and return it."""
-    table = tables.publish_daily_revenue(read_hits(spark, data_dir), SHOP, scratch_folder(spark, "daily"))
+    table = tables.publish_daily_revenue(read_hits(spark, data_dir), SHOP, output_folder(spark, output))
     return money_as_doubles(table)
 
 
-def incremental_keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_keyword_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the log load by load, and return the stored totals of the touches that earned."""
-    ledger = KeywordLedger(spark, scratch_folder(spark, "ledger"), SHOP)
+    ledger = KeywordLedger(spark, output_folder(spark, output), SHOP)
     for load in ordered_parts(read_hits(spark, data_dir), "hit_seq"):
         ledger.add_load(load)
     return money_as_doubles(ledger.totals.read().where("sale_count > 0").drop("searches"))
 
 
-def _write_report(spark: SparkSession, data_dir: str, write: reports.ReportWriter) -> str:
+def order_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the table of orders, each counted once and with the search that earns it, and return it."""
+    orders = tables.publish_orders(read_hits(spark, data_dir), SHOP, ORDER_PARAM, output_folder(spark, output))
+    return money_as_doubles(orders)
+
+
+def robot_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the log, take in the reviewers' verdicts load by load, and return the totals of people and of robots."""
+    quarantine = RobotQuarantine(spark, output_folder(spark, output), SHOP)
+    quarantine.store(read_hits(spark, data_dir))
+    for load in ordered_parts(read_table(spark, data_dir, "visitor_labels"), "reviewed_at", "review_id"):
+        quarantine.add_reviews(load)
+    return money_as_doubles(quarantine.totals.read())
+
+
+def _write_report(spark: SparkSession, data_dir: str, output: str | None, write: reports.ReportWriter) -> str:
     hits = read_hits(spark, data_dir)
     dated = quality.report_date(hits, FALLBACK_DATE).first().report_date
-    return write(report.ranked_report(hits, SHOP), scratch_folder(spark, "report"), dated)
+    return write(report.ranked_report(hits, SHOP), output_folder(spark, output), dated)
 
 
-def _run_file_report(spark: SparkSession, data_dir: str) -> reports.ReportRun:
+def _run_file_report(spark: SparkSession, data_dir: str, output: str | None) -> reports.ReportRun:
     feed = read_archived_feed(spark, data_dir)
-    return reports.run_report(feed, scratch_folder(spark, "report"), SHOP, fallback=FALLBACK_DATE)
+    return reports.run_report(feed, output_folder(spark, output), SHOP, fallback=FALLBACK_DATE)
 
 
 def _as_written(run: reports.ReportRun) -> DataFrame:

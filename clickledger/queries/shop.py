@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.plans.checkpoints import scratch_folder
 from clickledger.settings import EVENT_TIME, Settings
 from clickledger.sources.tables import read_table
 
@@ -15,12 +16,21 @@ SHOP_BY_EVENT_TIME = replace(SHOP, mode=EVENT_TIME)
 # Names a report whose log has no readable day.
 FALLBACK_DATE = date(2025, 4, 1)
 
+# The parameters that the shop's ads append to landing pages, and the one that names an order on its confirmation page.
+CLICK_ID_PARAMS = ("clid",)
+ORDER_PARAM = "order"
+
 
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded hit log."""
     return read_table(spark, data_dir, "hits")
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a query stores what it publishes: at ``output``, or else in a new folder that expires with the scratch."""
+    return output or scratch_folder(spark, "output")
+
+
 def money_as_doubles(rows: DataFrame) -> DataFrame:
     """Convert exact money for display, after all arithmetic is done."""
     return rows.selectExpr(

@@ -1,23 +1,24 @@
 -- From the log to its parameters, items, searches, sales and their credit.
-urls AS (
-    SELECT hit_seq, regexp_replace(trim(referrer, $SPACE), '[\t\r\n]', '', 'g') AS url,
+all_urls AS NOT MATERIALIZED (
+    SELECT hit_seq, is_page, regexp_replace(trim(stored, $SPACE), '[\t\r\n]', '', 'g') AS url,
         lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1)) AS host,
         contains(host, '[') <> contains(host, ']') AS malformed,
         CASE WHEN NOT malformed THEN nullif(host, '') END AS authority
-    FROM log
+    FROM (SELECT hit_seq, false AS is_page, referrer AS stored FROM log UNION ALL SELECT hit_seq, true, page_url FROM log)
 ),
-url_pieces AS (
-    SELECT hit_seq, authority, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS pos
+urls AS (FROM all_urls WHERE NOT is_page),
+url_pieces AS NOT MATERIALIZED (
+    SELECT hit_seq, is_page, authority, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS pos
     FROM (
         SELECT *,
             [piece FOR piece IN string_split(regexp_extract(split_part(url, '#', 1), '(?s)\?(.*)', 1), '&')
                 IF regexp_matches(piece, '(?s)=.')] AS pieces
-        FROM urls
+        FROM all_urls
         WHERE NOT malformed
     )
 ),
-params AS (
-    SELECT hit_seq, pos, authority, decoded[1] AS name, decoded[2] AS value
+all_params AS NOT MATERIALIZED (
+    SELECT hit_seq, is_page, pos, authority, decoded[1] AS name, decoded[2] AS value
     FROM (
         -- Each UTF-8 sequence is decoded alone, because url_decode rejects a text with any invalid byte.
         SELECT *,
@@ -32,6 +33,8 @@ params AS (
         FROM url_pieces
     )
 ),
+params AS (SELECT * EXCLUDE (is_page) FROM all_params WHERE NOT is_page),
+page_params AS (FROM all_params WHERE is_page),
 typed_keywords AS (
     SELECT hit_seq, arg_min(keyword, priority) AS keyword
     FROM (

@@ -37,4 +37,4 @@ feed_hits AS (
     FROM named_fields
     GROUP BY file_id, object_key, record_seq, surplus
 ),
-log AS (SELECT * FROM feed_hits)
+log AS (SELECT *, NULL::VARCHAR AS page_url FROM feed_hits)

@@ -2,68 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.plans.checkpoints import scratch_folder
-from clickledger.queries.shop import SHOP, money_as_doubles, read_hits
-from clickledger.sources.feed import Feed, read_archived_feed
+from clickledger.queries.shop import SHOP, money_as_doubles, output_folder, read_hits
+from clickledger.sources.feed import read_archived_feed
 from clickledger.streaming import arrival, event_time
 from clickledger.streaming.job import StreamJob
 from clickledger.streaming.landing import FileCredit
 from clickledger.streaming.replay import replay
 
 
-def attribute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every sale with the touch that earned it when it arrived."""
-    return _replayed(spark, data_dir, arrival.SaleCredit, "hit_seq")
+    return _replayed(spark, data_dir, output, arrival.SaleCredit, "hit_seq")
 
 
-def stream_keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyword_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live table of searches and revenue per touch."""
-    return _replayed(spark, data_dir, arrival.KeywordRevenue, "hit_seq")
+    return _replayed(spark, data_dir, output, arrival.KeywordRevenue, "hit_seq")
 
 
-def stream_visitor_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visitor_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live table of visitors with their current touch and totals."""
-    return _replayed(spark, data_dir, arrival.VisitorState, "hit_seq")
+    return _replayed(spark, data_dir, output, arrival.VisitorState, "hit_seq")
 
 
-def stream_event_time_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_credit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every sale with its event-time credit, corrected for late searches."""
-    return _replayed(spark, data_dir, arrival.EventTimeCredit, "hit_seq")
+    return _replayed(spark, data_dir, output, arrival.EventTimeCredit, "hit_seq")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each hit once, without the copies that were sent again."""
-    kept = _replayed(spark, data_dir, arrival.DropResends, "hit_seq")
+    kept = _replayed(spark, data_dir, output, arrival.DropResends, "hit_seq")
     return kept.select("hit_seq", "hit_time_gmt", "ip", "event_list", "referrer")
 
 
-def stream_search_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each engine's searches over the last hour, every 15 minutes."""
-    return _replayed(spark, data_dir, event_time.SearchWindows, "received_at")
+    return _replayed(spark, data_dir, output, event_time.SearchWindows, "received_at")
 
 
-def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Visits and their revenue, with hits up to a day late taken in."""
-    return _replayed(spark, data_dir, event_time.Visits, "received_at")
+    return _replayed(spark, data_dir, output, event_time.Visits, "received_at")
 
 
-def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cart additions that no purchase followed within an hour."""
-    job = event_time.AbandonedCarts(spark, scratch_folder(spark, "stream"), SHOP)
+    job = event_time.AbandonedCarts(spark, output_folder(spark, output), SHOP)
     replay(job, read_hits(spark, data_dir), "received_at")
     job.finish()
     return money_as_doubles(job.result())
 
 
-def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each delivered file's counters, with searches carried over from the files delivered before it."""
     feed = read_archived_feed(spark, data_dir)
-    job = FileCredit(spark, scratch_folder(spark, "stream"), SHOP, lambda files: Feed(files, feed.records))
-    replay(job, feed.files, "delivered_at")
+    job = FileCredit(spark, output_folder(spark, output), SHOP, feed.narrowed)
+    replay(job, feed.files, "delivered_at", "file_id")
     return money_as_doubles(job.result().drop("object_key", "missing_columns"))
 
 
-def _replayed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], order: str) -> DataFrame:
-    job = job_type(spark, scratch_folder(spark, "stream"), SHOP)
+def _replayed(
+    spark: SparkSession, data_dir: str, output: str | None, job_type: type[StreamJob], order: str
+) -> DataFrame:
+    job = job_type(spark, output_folder(spark, output), SHOP)
     replay(job, read_hits(spark, data_dir), order)
     return money_as_doubles(job.result())

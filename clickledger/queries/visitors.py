@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import people, visitors, visits
-from clickledger.plans.checkpoints import scratch_folder
-from clickledger.queries.shop import SHOP, money_as_doubles, over_hits, read_hits
+from clickledger.queries.shop import SHOP, money_as_doubles, output_folder, over_hits, read_hits
 from clickledger.storage import publish
 
 
@@ -43,7 +42,7 @@ def stitch_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.stitch_visitors(read_hits(spark, data_dir))
 
 
-def visitor_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all hits of a tenth of the visitors, and return these visitors' totals."""
-    sample = publish(visitors.sample_visitors(read_hits(spark, data_dir), rate=0.1), scratch_folder(spark, "sample"))
+    sample = publish(visitors.sample_visitors(read_hits(spark, data_dir), rate=0.1), output_folder(spark, output))
     return money_as_doubles(visitors.visitor_credit(sample, SHOP))

@@ -6,40 +6,63 @@ storage themselves. Different files are written in parallel, and no file is held
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import literal
+from clickledger.plans.checkpoints import settle
 from clickledger.storage import qualified, task_file_system
 
 
-def write_named_files(pieces: DataFrame, root: str) -> None:
-    """Write or replace one UTF-8 file below ``root`` per ``path``: its rows' ``text``, joined in ``place`` order."""
-    (
-        pieces.repartition("path")
-        .sortWithinPartitions("path", "place")
-        .selectExpr(f"concat({literal(qualified(pieces.sparkSession, root))}, '/', path) AS path", "text")
-        .mapInArrow(_write_files, "path STRING")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+def write_named_files(pieces: DataFrame, root: str, strict: bool = True) -> DataFrame:
+    """Write or replace one UTF-8 file below ``root`` per ``path``: its rows' ``text``, joined in ``place`` order.
 
+    Args:
+        strict: Fail if storage refuses a path, instead of going on with the others.
 
-def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Returns:
+        The ``path`` and ``write_error`` of each file that was not written.
+    """
+    root = qualified(pieces.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+            try:
+                _write_file(f"{root}/{path}", map(itemgetter(1), chunks))
+            except (OSError, pa.ArrowInvalid) as error:
+                if strict:
+                    raise
+                yield pa.record_batch({"path": [path], "write_error": [str(error)]})
+
+    ordered = pieces.repartition("path").sortWithinPartitions("path", "place").select("path", "text")
+    return settle(ordered.mapInArrow(write, "path STRING, write_error STRING"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The joined text of each run of rows that have one path."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.binary()))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(texts, b"")))
+
+
+def _write_file(target: str, chunks: Iterable[pa.Buffer]) -> None:
     """Write under a hidden name and then rename, so that a lost or repeated task leaves no half file in view."""
-    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-    for target, texts in groupby(pieces, key=itemgetter(0)):
-        file_system, path = task_file_system(target)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            for _, text in texts:
-                stream.write(text.encode())
+    file_system, path = task_file_system(target)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
         file_system.move(draft, path)
-        yield pa.record_batch({"path": [target]})
+    except OSError:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise

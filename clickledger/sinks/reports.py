@@ -29,17 +29,17 @@ def write_report_file(report: DataFrame, folder: str, report_date: date) -> str:
     return posixpath.join(folder, name)
 
 
-def write_report_files(reports: DataFrame, paths: DataFrame, root: str) -> None:
+def write_report_files(reports: DataFrame, paths: DataFrame, root: str, strict: bool = True) -> DataFrame:
     """Write any number of ranked reports in parallel, each replacing the file at its ``path`` below ``root``.
 
     Every row of ``paths`` gets a file, with the header alone if ``reports`` has no rows for it. A file has no
-    final newline, and only fields that hold a tab or line break are quoted.
+    final newline, and only fields that hold a tab or line break are quoted. Failures are as in ``write_named_files``.
     """
     header = literal("\t".join(REPORT_HEADER))
     fields = ", ".join([*map(quote_if_needed, TOUCH), "CAST(revenue AS STRING)"])
     headers = paths.selectExpr("path", "0L AS place", f"{header} AS text")
     rows = reports.selectExpr("path", "report_rank AS place", rf"concat('\n', concat_ws('\t', {fields})) AS text")
-    write_named_files(headers.unionByName(rows), root)
+    return write_named_files(headers.unionByName(rows), root, strict)
 
 
 def write_report_folder(report: DataFrame, folder: str, report_date: date, single_file: bool = True) -> str:

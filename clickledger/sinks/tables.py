@@ -9,23 +9,32 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 from pyspark.sql.types import StructType
 
+from clickledger.functions.sql import derive, exprs
 from clickledger.storage import literal_path, matching_paths
 
 _CHANGES_PER_SNAPSHOT = 16
+_BUCKETS = 4096
+# Up to this many wanted keys are broadcast, as 8 bytes each, so that the stored rows stay where they are.
+_BROADCAST_KEYS = 4_000_000
 
 
 class AppendTable:
     """Rows added batch by batch, under ``path/batch=<number>``.
 
-    Without a ``schema`` the table takes whatever columns it is given, and has none until then.
+    Without a ``schema`` the table takes whatever columns it is given, and has none until then. A filter on the
+    ``partition_by`` columns opens only the files of the values that it lets through.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = list(partition_by)
         fields = StructType.fromDDL(schema) if schema else []
         self.types = {field.name: field.dataType.simpleString() for field in fields}
 
@@ -40,7 +49,8 @@ class AppendTable:
         folder = f"{self.path}/batch={batch}"
         if replace or not matching_paths(self.spark, f"{literal_path(folder)}/_SUCCESS"):
             typed = rows.selectExpr([f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()] or "*")
-            typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "overwrite")
+            writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(folder, "overwrite", self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches."""
@@ -60,6 +70,34 @@ class AppendTable:
         return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
 
 
+class BucketedTable(AppendTable):
+    """An ``AppendTable`` whose files are ordered by a hash ``bucket`` of some keys, for looking these up."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, bucket BIGINT")
+        self.keys = list(keys)
+        self._hash = f"xxhash64({', '.join(f'CAST({key} AS {self.types[key]})' for key in keys)})"
+
+    def write(self, rows: DataFrame, batch: int, replace: bool = False) -> None:
+        bucketed = derive(rows, bucket=f"pmod({self._hash}, {_BUCKETS})")
+        super().write(bucketed.sortWithinPartitions("bucket"), batch, replace)
+
+    def lookup(self, wanted: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those ``among`` them, that have the keys in ``wanted``.
+
+        Parquet's indexes skip the pages of the other buckets. Unless millions of keys are wanted, the rest is sifted by
+        their broadcast hashes, so only the rows that are found get shuffled.
+        """
+        hashes = wanted.selectExpr(f"{self._hash} AS _hash")
+        sizes = dict(hashes.groupBy(*exprs(f"pmod(_hash, {_BUCKETS})")).count().collect())
+        rows = self.read() if among is None else among
+        if len(sizes) < _BUCKETS / 8:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, sizes)) or 'NULL'})")
+        if sum(sizes.values()) <= _BROADCAST_KEYS:
+            rows = rows.join(broadcast(hashes), exprs(f"{self._hash} = _hash"), "left_semi")
+        return rows.join(wanted, self.keys, "left_semi")
+
+
 class KeyedTable:
     """One current row per key.
 
@@ -77,8 +115,8 @@ class KeyedTable:
         changes_per_snapshot: int = _CHANGES_PER_SNAPSHOT,
     ) -> None:
         self.keys = list(keys)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._changes = BucketedTable(spark, f"{path}/changes", schema, keys)
+        self._snapshots = BucketedTable(spark, f"{path}/snapshots", schema, keys)
         self._changes_per_snapshot = changes_per_snapshot
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -87,7 +125,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the keys in ``wanted``, which should hold each key once."""
-        return self._newest(self._versions(before).join(wanted, self.keys, "left_semi"))
+        return self._newest(self._changes.lookup(wanted, among=self._versions(before)))
 
     def upsert(self, rows: DataFrame, batch: int, replace: bool = False) -> None:
         """Make the rows, one per key, current as of that batch. ``replace`` is as in ``AppendTable.write``."""
@@ -95,7 +133,7 @@ class KeyedTable:
         if len(changes) < self._changes_per_snapshot:
             self._changes.write(rows, batch, replace)
         else:
-            fresh = rows.selectExpr(*self._changes.types, f"{batch}L AS batch")
+            fresh = derive(rows, bucket="NULL").selectExpr(*self._changes.types, f"{batch}L AS batch")
             self._snapshots.write(self._newest(self._versions(batch).unionByName(fresh)), batch, replace)
 
     def next_batch(self) -> int:
@@ -115,4 +153,4 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch DESC)"
-        return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "batch")
+        return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "batch", "bucket")

@@ -1,5 +1,7 @@
 """Delivered hit files, each read by its own header."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +11,7 @@ from pyspark.sql.functions import broadcast
 
 from clickledger.functions import tsv
 from clickledger.functions.sql import derive
+from clickledger.plans.checkpoints import settle
 from clickledger.schema import REQUIRED_COLUMNS, MissingColumnsError
 from clickledger.sources.tables import read_table
 
@@ -16,6 +19,8 @@ log = logging.getLogger(__name__)
 
 _BROADCAST_BYTES = 256 << 20
 _BYTES_PER_FILE = 128
+_LOGGED_REFUSALS = 1000
+_PUSHED_FILE_IDS = 1000
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,15 @@ class Feed:
     files: DataFrame
     records: DataFrame
 
+    def narrowed(self, files: DataFrame) -> Feed:
+        """The feed of some of the files. Their ids, or with many their range, are pushed into the records' scan."""
+        files = settle(files)
+        ids = [row.file_id for row in files.select("file_id").take(_PUSHED_FILE_IDS + 1)]
+        if len(ids) <= _PUSHED_FILE_IDS:
+            return Feed(files, self.records.where(f"file_id IN ({', '.join(map(str, ids)) or 'NULL'})"))
+        lowest, highest = files.selectExpr("min(file_id)", "max(file_id)").first()
+        return Feed(files, self.records.where(f"file_id BETWEEN {lowest} AND {highest}"))
+
 
 def read_archived_feed(spark: SparkSession, data_dir: str) -> Feed:
     """The feed that a data folder keeps as the tables ``feed_files`` and ``feed_records``."""
@@ -52,21 +66,24 @@ def validate_columns(files: DataFrame) -> DataFrame:
 
 
 def refuse_incomplete_files(files: DataFrame, strict: bool = False) -> None:
-    """Log every file that lacks required columns, naming them. If ``strict``, raise for the first instead."""
+    """Log the files that lack required columns, naming these. If ``strict``, raise for the first instead.
+
+    The log stops after a thousand files; ``validate_columns`` has them all.
+    """
     refused = validate_columns(files).where("NOT accepted").select("object_key", "missing_columns")
-    for object_key, missing_columns in refused.toLocalIterator(prefetchPartitions=True):
+    for object_key, missing_columns in refused.orderBy("object_key").take(_LOGGED_REFUSALS):
         error = MissingColumnsError(object_key, missing_columns.split(","))
         if strict:
             raise error
         log.warning("Refused: %s", error)
 
 
-def broadcast_if_few(files: DataFrame) -> DataFrame:
+def broadcast_if_few(files: DataFrame, path: str = "object_key") -> DataFrame:
     """Broadcast a table of files if it measures at most 256 MB, about a million files.
 
     That is above Spark's own threshold because the alternative, which is left to Spark, is to shuffle every record.
     """
-    [[size]] = files.selectExpr(f"coalesce(sum(octet_length(object_key) + {_BYTES_PER_FILE}), 0)").collect()
+    [[size]] = files.selectExpr(f"coalesce(sum(octet_length({path}) + {_BYTES_PER_FILE}), 0)").collect()
     return broadcast(files) if size <= _BROADCAST_BYTES else files
 
 

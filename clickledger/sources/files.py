@@ -4,124 +4,111 @@ Spark's CSV reader applies one header to all files, forgets the order of lines a
 task once quoted line breaks are allowed. So files are read as text, in splits, and parsed by ``feed``.
 """
 
-import io
 import re
-from collections.abc import Iterator, Sequence
-from datetime import UTC
-from functools import partial
-from urllib.parse import unquote
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions import tsv
-from clickledger.functions.sql import derive, exprs
+from clickledger.functions.sql import derive, exprs, literal
 from clickledger.plans.checkpoints import settle
+from clickledger.plans.numbering import ROW_IN_TASK, numbered
 from clickledger.plans.sequences import Sequences, latest, previous, total
-from clickledger.sources.feed import Feed, broadcast_if_few, feed_hits, refuse_incomplete_files
-from clickledger.storage import literal_path, task_file_system
+from clickledger.sources.feed import Feed, broadcast_if_few, feed_hits, refuse_incomplete_files, validate_columns
+from clickledger.sources.listing import inspect_files, list_files
+from clickledger.storage import GLOB_CHARACTER, hadoop_location, matching_paths, qualified
 
-_FILES = "file_id BIGINT, object_key STRING, header_line STRING, delivered_at TIMESTAMP_NTZ"
+# The files whose quoted fields may hold line breaks: all or none, those whose key matches a regular expression, or
+# those in a table of ``object_key``. Such files are still split, but only they cost a shuffle.
+Multiline = bool | str | DataFrame
+
+# Lines are numbered from this multiple of their split's offset, which leaves room for those of a compressed split.
 _LINES_PER_BYTE = 2**16
 
 
-def read_feed(spark: SparkSession, paths: str | Sequence[str], *, multiline: bool = False, glob: bool = False) -> Feed:
-    """The files at or below ``paths``, whatever their extension, numbered from 1 in path order.
+def read_feed(spark: SparkSession, path: str, *, multiline: Multiline = False, glob: bool = False) -> Feed:
+    """One file, or all files below a folder, whatever their names. Keys are relative to that folder.
+
+    Compression (gzip, bzip2 or zstd) is told by a file's content. Only Hadoop's own markers, checksums and
+    ``_temporary`` folders are passed over.
 
     Args:
-        paths: Files or folders. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
-        multiline: Let quoted fields hold line breaks. Files are still split, but this costs a shuffle.
-        glob: Expand ``*``, ``?``, ``[]`` and ``{}`` in the paths instead of taking them literally.
+        glob: Expand ``*``, ``?``, ``[]`` and ``{}`` in the path instead of taking it literally.
     """
-    paths = [paths] if isinstance(paths, str) else paths
-    text = spark.read.text(
-        [path if glob else literal_path(path) for path in paths],
-        lineSep="\n" if multiline else None,
-        recursiveFileLookup=True,
-    )
-    listing = _list_files(text)
-    headers = listing.repartition(spark.sparkContext.defaultParallelism)
-    lines = (
-        text.selectExpr(
-            f"{_uri_without_empty_host('_metadata.file_path')} AS uri",
-            "_metadata.file_block_start AS split_start",
-            "value AS record_text",
-        )
-        .mapInArrow(_number_lines, "uri STRING, record_seq BIGINT, record_text STRING")
-        .join(broadcast_if_few(listing), "uri")
-        .select("file_id", "record_seq", "record_text")
-    )
-    return Feed(
-        files=settle(headers.mapInArrow(partial(_read_headers, multiline=multiline), _FILES)),
-        records=(_join_quoted_lines(lines) if multiline else lines).where("record_seq > 0"),
-    )
-
-
-def scan_hits(spark: SparkSession, paths: str | Sequence[str], **options: bool) -> DataFrame:
+    path = qualified(spark, path)
+    file_system, location = hadoop_location(spark, path)
+    matches = matching_paths(spark, path) if glob else [path] * file_system.exists(location)
+    if not matches:
+        raise FileNotFoundError(f"{path} does not exist")
+    fixed_part = re.split(GLOB_CHARACTER, path)[0] if glob else path
+    root = path if matches == [path] and file_system.isDirectory(location) else fixed_part.rpartition("/")[0] + "/"
+    entries = spark.createDataFrame(pa.table({"object_key": [match.removeprefix(root) for match in matches]}))
+    feed = open_feed(list_files(entries, root), root, multiline=multiline)
+    if feed.files.isEmpty():
+        raise FileNotFoundError(f"{path} holds no files")
+    return feed
+
+
+def open_feed(keys: DataFrame, root: str, *, multiline: Multiline = False, verify: bool = False) -> Feed:
+    """The existing files among distinct ``object_key`` values below a root, numbered from 1 in key order.
+
+    No other file is touched, and no line beyond the header of a refused one. See ``inspect_files`` for ``verify``.
+    """
+    spark = keys.sparkSession
+    if isinstance(multiline, DataFrame):
+        marked = multiline.selectExpr("object_key", "true AS multiline").distinct()
+        keys = keys.join(marked, "object_key", "left").fillna({"multiline": False})
+    else:
+        is_marked = f"object_key RLIKE {literal(multiline)}" if isinstance(multiline, str) else str(multiline)
+        keys = derive(keys, multiline=is_marked)
+    files = numbered(settle(inspect_files(keys, qualified(spark, root), verify)), "file_id", ["object_key"])
+    accepted = validate_columns(files).where("accepted")
+    kinds = sorted(row.multiline for row in accepted.select("multiline").distinct().collect())
+    records = (_records(accepted.where(f"multiline = {kind}"), kind) for kind in kinds)
+    nothing = spark.sql("SELECT 0L AS file_id, 0L AS record_seq, '' AS record_text LIMIT 0")
+    return Feed(files.drop("location"), reduce(lambda some, more: some.unionByName(more), records, nothing))
+
+
+def scan_hits(spark: SparkSession, path: str, *, multiline: Multiline = False, glob: bool = False) -> DataFrame:
     """Hit files as one log in path and line order. Raises before reading any row if a file lacks a column."""
-    feed = read_feed(spark, paths, **options)
+    feed = read_feed(spark, path, multiline=multiline, glob=glob)
     refuse_incomplete_files(feed.files, strict=True)
     return feed_hits(feed)
 
 
-def _uri_without_empty_host(uri: str) -> str:
-    """Spark writes a local file as ``file:///a`` in its listing and as ``file:/a`` in its rows."""
-    return f"replace({uri}, ':///', ':/')"
-
-
-def _list_files(text: DataFrame) -> DataFrame:
-    """The listing that Spark made for the scan. Unlike the scan's rows, it includes zero-byte files."""
-    uris = sorted(set(text.inputFiles()), key=unquote)
-    if not uris:
-        raise FileNotFoundError("the input holds no visible files")
-    listing = pa.table(
-        {
-            "file_id": pa.array(range(1, len(uris) + 1), pa.int64()),
-            "object_key": pa.array(map(unquote, uris), pa.string()),
-            "uri": pa.array(uris, pa.string()),
-        }
-    )
-    return derive(text.sparkSession.createDataFrame(listing), uri=_uri_without_empty_host("uri"))
-
-
-def _read_headers(listings: Iterator[pa.RecordBatch], multiline: bool) -> Iterator[pa.RecordBatch]:
-    """Read only the first record of each file, so that checking headers costs no scan."""
-    for listing in listings:
-        headers, times = [], []
-        for object_key in listing["object_key"].to_pylist():
-            file_system, path = task_file_system(object_key)
-            times.append(file_system.get_file_info(path).mtime.astimezone(UTC).replace(tzinfo=None))
-            with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
-                header = lines.readline()
-                while multiline and re.match(tsv.UNFINISHED_RECORD, header) and (line := lines.readline()):
-                    header += line
-            headers.append(header.rstrip("\r\n") if header else None)
-        yield (
-            listing.select(["file_id", "object_key"])
-            .append_column("header_line", pa.array(headers, pa.string()))
-            .append_column("delivered_at", pa.array(times, pa.timestamp("us")))
+def _records(files: DataFrame, multiline: bool) -> DataFrame:
+    """The records after the headers. ``record_seq`` rises through a file, and only its first line has 0."""
+    uri = "_metadata.file_path"
+    location = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+    lines = (
+        _scan_split_by_split(files, "\n" if multiline else None)
+        .selectExpr(
+            f"replace({location}, ':///', ':/') AS location",
+            f"_metadata.file_block_start * {_LINES_PER_BYTE} + {ROW_IN_TASK} AS record_seq",
+            "value AS record_text",
         )
+        .join(broadcast_if_few(files, "location"), "location")
+        .select("file_id", "record_seq", "record_text")
+    )
+    return (_join_quoted_lines(lines) if multiline else lines).where("record_seq > 0")
 
 
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each split's lines upward from a multiple of its byte offset.
+def _scan_split_by_split(files: DataFrame, line_end: str | None) -> DataFrame:
+    """The lines at each ``location``, with a task for each split, so that a task's row count is a line number.
 
-    The numbers rise through the file and only its first line has 0, however Spark cuts the file and packs the splits
-    into tasks. The multiple leaves room for the lines of a compressed split.
+    A scan packs splits by the settings of the session that declared it, so it is declared in a clone of the session.
+    Its paths go straight to Spark's planner, which needs them, without passing through Python.
     """
-    split, next_number = None, 0
-    for batch in filter(len, batches):
-        files = batch["uri"].dictionary_encode().indices.to_numpy()
-        offsets = batch["split_start"].to_numpy()
-        starts = [0, *(np.flatnonzero(np.diff(files) | np.diff(offsets)) + 1), len(batch)]
-        numbers = np.empty(len(batch), np.int64)
-        for start, end in zip(starts, starts[1:]):
-            if split != (split := (batch["uri"][start].as_py(), offsets[start])):
-                next_number = _LINES_PER_BYTE * offsets[start]
-            numbers[start:end] = next_number + np.arange(end - start)
-            next_number += end - start
-        yield pa.record_batch({"uri": batch["uri"], "record_seq": numbers, "record_text": batch["record_text"]})
+    spark = files.sparkSession
+    clone = spark._jsparkSession.cloneSession()
+    clone.conf().set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    clone.conf().unset("spark.sql.files.maxPartitionNum")
+    paths = files.selectExpr(rf"regexp_replace(location, {literal(GLOB_CHARACTER)}, r'\\$0')")
+    paths = getattr(paths._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
+    reader = clone.read().option("lineSep", line_end) if line_end else clone.read()
+    plan = reader.text(paths).logicalPlan()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:

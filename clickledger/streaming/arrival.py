@@ -4,17 +4,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import exprs
+from clickledger.functions.sql import derive, exprs
+from clickledger.functions.times import DAY
 from clickledger.jobs.ledgers import KeywordLedger, TouchLedger
-from clickledger.operators.attribution import attribute_event_time
+from clickledger.operators.attribution import split_roles
 from clickledger.operators.hits import searches_and_sales, visitor_hits
 from clickledger.operators.resends import with_fingerprint
 from clickledger.operators.visitors import ACTIVITY_TOTALS
 from clickledger.plans.checkpoints import settle
+from clickledger.plans.sequences import Sequences, previous
 from clickledger.schema import IS_SEARCH, MONEY, TOUCH, TOUCH_TYPES, VISITOR, VISITOR_TYPES
 from clickledger.sinks.tables import AppendTable, KeyedTable
 from clickledger.streaming.job import StreamJob
 
+_EVENT = "struct(hit_time, hit_seq, search_domain, search_keyword, revenue)"
+_EVENT_TYPE = f"STRUCT<hit_time BIGINT, hit_seq BIGINT, {TOUCH_TYPES}, revenue {MONEY}>"
+_SEARCH = f"IF(is_search, {_EVENT}, NULL)"
+
 
 class SaleCredit(StreamJob):
     """Append every sale, with the touch that earns it by arrival, to ``sales``."""
@@ -78,8 +84,9 @@ class VisitorState(StreamJob):
 class EventTimeCredit(StreamJob):
     """Publish every sale at once with its event-time credit, and correct it whenever a late search beats that.
 
-    No hit is ever too late, so all timed searches and sales are kept. A batch draws only on what can matter for
-    its own visitors: their stored events from the batch's earliest time on, and their last search before that.
+    No hit is ever too late, so all timed searches and sales are kept in ``history``, by day. Each search is filed there
+    once more at the time of its visitor's next search, and the latest one is in ``visitors``. So the last search before
+    any moment is found without looking further back, and a batch reads history only from its earliest late hit on.
     """
 
     @cached_property
@@ -89,37 +96,58 @@ class EventTimeCredit(StreamJob):
 
     @cached_property
     def history(self) -> AppendTable:
-        schema = f"{VISITOR_TYPES}, hit_time BIGINT, hit_seq BIGINT, {TOUCH_TYPES}, revenue {MONEY}"
-        return AppendTable(self.spark, f"{self.folder}/history", schema)
+        schema = f"{VISITOR_TYPES}, filed_at BIGINT, event {_EVENT_TYPE}, day BIGINT"
+        return AppendTable(self.spark, f"{self.folder}/history", schema, partition_by=["day"])
+
+    @cached_property
+    def visitors(self) -> KeyedTable:
+        schema = f"{VISITOR_TYPES}, last_time BIGINT, last_search {_EVENT_TYPE}"
+        return KeyedTable(self.spark, f"{self.folder}/visitors", schema, VISITOR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return searches_and_sales(stream, self.settings, "hit_time", "true AS is_new")
+        return split_roles(searches_and_sales(stream, self.settings, "hit_time", "true AS is_new"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         events = settle(rows)
-        timed = events.where("hit_time IS NOT NULL")
-        known = events.unionByName(self._context(timed, batch), allowMissingColumns=True)
-        sales = attribute_event_time(known, search_is_new="is_new")
-        self.sales.upsert(sales.where("is_new OR search_is_new"), batch)
-        self.history.write(timed, batch)
+        spans = settle(
+            events.where("hit_time IS NOT NULL")
+            .groupBy(*VISITOR)
+            .agg(*exprs("min(hit_time) AS since", "max(hit_time) AS until", f"max({_SEARCH}) AS newest_search"))
+        )
+        spans = settle(spans.join(self.visitors.lookup(spans, before=batch), list(VISITOR), "left"))
+        known = events.unionByName(self.context(spans, batch), allowMissingColumns=True)
+        timeline = Sequences.of(known, VISITOR, ["hit_time", "is_search", "hit_seq"]).scan(
+            search=previous(_SEARCH), search_is_new=previous("IF(is_search, is_new IS TRUE, NULL)")
+        )
+        changed = settle(timeline.rows.where("is_new OR search_is_new"))
+
+        credit = ("search.hit_seq AS search_seq", *(f"search.{name}" for name in TOUCH))
+        self.sales.upsert(changed.where("NOT is_search").selectExpr("hit_seq", "revenue", *credit), batch)
+        entries = f"explode(array_compact(array(IF(is_new, {_EVENT}, NULL), IF(is_search, search, NULL)))) AS event"
+        filed = changed.selectExpr(*VISITOR, "hit_time AS filed_at", entries, f"{_day_of('hit_time')} AS day")
+        self.history.write(filed.where("filed_at IS NOT NULL").hint("rebalance", "day"), batch)
+        latest = {"last_time": "greatest(last_time, until)", "last_search": "greatest(last_search, newest_search)"}
+        self.visitors.upsert(derive(spans, **latest), batch)
 
     def result(self) -> DataFrame:
         return self.sales.read()
 
-    def _context(self, timed: DataFrame, batch: int) -> DataFrame:
-        """Each later event is a group of its own, and a visitor's earlier searches are one group.
+    def context(self, spans: DataFrame, batch: int) -> DataFrame:
+        """The stored events of each visitor from its ``since`` on, and its last search before that.
 
-        Grouping by a struct keeps the aggregate from relying on the join's partitioning, so Spark may split the join.
+        Each later event is a group of its own, and a visitor's earlier searches are one group. Grouping by a struct
+        keeps the aggregate from relying on the join's partitioning, so Spark may split the join.
         """
-        starts = settle(timed.groupBy(*VISITOR).agg(*exprs("min(hit_time) AS since")))
+        events = spans.where("last_search IS NOT NULL").selectExpr(*VISITOR, "since", "last_search AS event")
+        late = spans.where("since <= last_time").select(*VISITOR, "since")
+        [earliest] = late.selectExpr("min(since)").first()
+        if earliest is not None:
+            recent = self.history.read(before=batch).where(f"day >= {_day_of(f'{earliest}L')}")
+            events = events.union(recent.join(late, list(VISITOR)).where("filed_at >= since").select(events.columns))
         return (
-            self.history.read(before=batch)
-            .join(starts, list(VISITOR))
-            .where(f"hit_time >= since OR {IS_SEARCH}")
-            .selectExpr("*", "IF(hit_time >= since, hit_seq, NULL) AS own_group")
-            .groupBy(*exprs("struct(ip, user_agent) AS visitor", "own_group"))
-            .agg(*exprs("max(struct(hit_time, hit_seq, search_domain, search_keyword, revenue)) AS event"))
-            .select("visitor.*", "event.*")
+            events.groupBy(*exprs("struct(ip, user_agent) AS visitor", "IF(event.hit_time >= since, event, NULL)"))
+            .agg(*exprs("max(event) AS event"))
+            .selectExpr("visitor.*", "event.*", "event.revenue IS NULL AS is_search")
         )
 
 
@@ -148,3 +176,8 @@ class DropResends(StreamJob):
 
     def result(self) -> DataFrame:
         return self.kept.read()
+
+
+def _day_of(time: str) -> str:
+    """The day on which a time is filed. Absurd times share the first or the last day, so they make few folders."""
+    return f"least(greatest({time} DIV {DAY}, 0), {2**15})"

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickledger.plans.checkpoints import temporary_tables
 from clickledger.schema import require_columns
 from clickledger.settings import Settings
 
@@ -32,7 +33,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(temporary_tables()(self.process))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )

@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.jobs.ledgers import TouchLedger
 from clickledger.operators.attribution import IS_CREDITED
-from clickledger.operators.quality import COUNTERS, digest, digest_events, run_counters
+from clickledger.operators.quality import COUNTERS, digest, digest_events, run_counters, with_counters
 from clickledger.plans.checkpoints import settle
 from clickledger.schema import MONEY, TOUCH_TYPES, VISITOR_TYPES
 from clickledger.settings import Settings
 from clickledger.sinks.tables import AppendTable
-from clickledger.sources.feed import Feed, feed_hits, validate_columns
-from clickledger.sources.files import read_feed
-from clickledger.storage import literal_path
+from clickledger.sources.feed import Feed, feed_hits
+from clickledger.sources.files import open_feed
+from clickledger.storage import literal_path, qualified
 from clickledger.streaming.job import StreamJob
 
 _LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -49,9 +49,7 @@ class FileCredit(StreamJob):
         credited = self._touches.credit(digest_events(digested), batch).where(IS_CREDITED)
         sales = settle(credited.selectExpr("*", "hit_seq.*", "1L AS sale_count"))
         self.sales.write(sales, batch)
-        counted = validate_columns(feed.files).join(run_counters(digested, sales, by=["file_id"]), "file_id", "left")
-        counters = (f"IF(accepted, coalesce({c}, 0), NULL) AS {c}" for c in (*COUNTERS, "attributed_revenue"))
-        self.files.write(counted.selectExpr("file_id", "object_key", "accepted", "missing_columns", *counters), batch)
+        self.files.write(with_counters(feed.files, run_counters(digested, sales, by=["file_id"])), batch)
 
     def result(self) -> DataFrame:
         return self.files.read()
@@ -69,12 +67,14 @@ def watch_folder(
 ) -> tuple[FileCredit, StreamingQuery]:
     """Start a ``FileCredit`` job on the files that appear below ``landing``, in order of modification time.
 
-    Files must appear whole, as they do when they are uploaded or renamed into place. Spark's file source does not
-    announce zero-byte files, so these get no row.
+    Files must appear whole, as they do when they are uploaded or renamed into place. Spark's file source takes names
+    that start with ``.`` or ``_`` for uploads under way, and does not announce zero-byte files, so these get no row.
     """
+    root = qualified(spark, landing)
 
     def open_files(notices: DataFrame) -> Feed:
-        return read_feed(spark, [notice.path for notice in notices.collect()], multiline=multiline)
+        keys = notices.selectExpr(f"substring(replace(path, ':///', ':/'), {len(root) + 2}) AS object_key")
+        return open_feed(keys, root, multiline=multiline)
 
     # By default Spark would silently skip a file that is copied in with a date a week older than the newest.
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}

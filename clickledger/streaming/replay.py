@@ -2,52 +2,44 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clickledger.functions.sql import exprs, literal
-from clickledger.session import shuffle_partitions
 from clickledger.storage import literal_path
 from clickledger.streaming.job import StreamJob
 
 _SAMPLE_SIZE = 1024
 
 
-def ordered_parts(table: DataFrame, order: str, parts: int = 3) -> Iterator[DataFrame]:
-    """Cut a table into ascending ranges of a non-null column, each with about as many of its distinct values."""
+def ordered_parts(table: DataFrame, *order: str, parts: int = 3) -> Iterator[DataFrame]:
+    """Cut a table into ascending ranges of some non-null columns, each with about as many of their distinct values."""
+    columns, types = ", ".join(order), dict(table.dtypes)
+    as_text = ", ".join(f"{name}: STRING" for name in order)
     [[sample]] = (
-        table.groupBy(*exprs(f"pmod(hash({order}), {_SAMPLE_SIZE})"))
-        .agg(*exprs(f"min_by({order}, xxhash64({order})) AS drawn"))
-        .selectExpr("CAST(sort_array(collect_list(drawn)) AS ARRAY<STRING>)")
+        table.groupBy(*exprs(f"pmod(hash({columns}), {_SAMPLE_SIZE})"))
+        .agg(*exprs(f"min_by(struct({columns}), xxhash64({columns})) AS drawn"))
+        .selectExpr(f"CAST(sort_array(collect_list(drawn)) AS ARRAY<STRUCT<{as_text}>>)")
         .collect()
     )
-    order_type = table.schema[order].dataType.simpleString()
     from_start = "true"
     for place in sorted({len(sample) * number // parts for number in range(parts)} - {0}):
-        bound = f"CAST({literal(sample[place])} AS {order_type})"
-        yield table.where(f"{from_start} AND {order} < {bound}")
-        from_start = f"{order} >= {bound}"
+        # Spelt out column by column, the comparison reaches the scan.
+        before_cut = "false"
+        for name in reversed(order):
+            bound = f"CAST({literal(sample[place][name])} AS {types[name]})"
+            before_cut = f"({name} < {bound} OR {name} = {bound} AND {before_cut})"
+        yield table.where(f"{from_start} AND {before_cut}")
+        from_start = f"NOT {before_cut}"
     yield table.where(from_start)
 
 
-def replay(job: StreamJob, table: DataFrame, order: str = "hit_seq", parts: int = 3) -> None:
-    """Land each part in the folder of a new job and let the job work it off, stopping and resuming in between."""
-    landing, session = f"{job.folder}/landing", _session_sized_for(table)
-    for number, part in enumerate(ordered_parts(table, order, parts)):
-        part.write.parquet(landing, mode="append" if number else "errorifexists")
-        job.start(session.readStream.schema(table.schema).parquet(literal_path(landing))).awaitTermination()
-
+def replay(job: StreamJob, table: DataFrame, *order: str, parts: int = 3) -> None:
+    """Land each part in the folder of a new job and let the job work it off, stopping and resuming in between.
 
-def _session_sized_for(table: DataFrame) -> SparkSession:
-    """The table's session, or a copy with fewer shuffle partitions if the table is too small to fill them.
-
-    Each partition is a state store with files of its own in every batch, and adaptive execution cannot merge them.
+    A job with streaming state keeps the session's ``spark.sql.shuffle.partitions`` for life, so set that for the
+    traffic to come, not for the size of the backfill.
     """
-    spark = table.sparkSession
-    enough = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    if shuffle_partitions(table) <= enough:
-        return spark
-    copy = spark.newSession()
-    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(enough)}.items():
-        if copy.conf.isModifiable(key) or key.startswith(("fs.", "spark.clickledger.")):
-            copy.conf.set(key, value)
-    return copy
+    landing = f"{job.folder}/landing"
+    for number, part in enumerate(ordered_parts(table, *order, parts=parts)):
+        part.write.parquet(landing, mode="append" if number else "errorifexists")
+        job.start(table.sparkSession.readStream.schema(table.schema).parquet(literal_path(landing))).awaitTermination()

@@ -22,6 +22,8 @@ _KEYWORDS = [
     *["caf%C3%A9+noir", "caf%E9+noir", "50%+off", "a%09b%0Ac", "%22tent%22", "%F0%9F%8E%81%E3%80%80gift", "+", ""],
 ]
 _PAGES = [f"https://www.shop.example/{page}" for page in ("", "p/1", "p/2", "p/2?a=1&clid=7#top", "cart", "s?q=Lamp")]
+_TAGGED_PAGES = ["/ok?order=A1", "/ok?order=&%6Frder=+A1", "/ok?order=a1&order=A1&clid=+&clid=1", "/?order=+&clid=%20"]
+_TAGGED_PAGES += ["//[bad/?order=A1&clid=1", "/ok?Order=A1#?clid=1"]
 _EVENTS = ["1", "1", "2, 1 ", "1,1,12", "2", "2", "12", "11", "2,12,11", "01", "1.0", " ", "", None]
 _AMOUNTS = ["10", "10", "10", "2.50", "0.005", "1e2", "-10", "0", " 7 ", "0.0000005", "$5", "NaN", ""]
 _ODD_TIMES = [None, "", "soon", "1.5", "0", "-7", f"+{_START}", str(2**63 - 1), str(-(2**63)), str(2**63)]
@@ -61,7 +63,7 @@ def _odd_fields(draw: random.Random, time: int) -> dict:
         "event_list": draw.choice(_EVENTS),
         "product_list": mostly(",".join(items), None),
         "referrer": mostly(draw.choice([search, draw.choice(_PAGES)]), f" {search}#x?q=y", "a.test/?q=z", " ", None),
-        "page_url": mostly(draw.choice(_PAGES), f" {_PAGES[1]}", "?x", "", None),
+        "page_url": mostly(draw.choice([*_PAGES, draw.choice(_TAGGED_PAGES)]), f" {_PAGES[1]}", "?x", "", None),
         "geo_region": draw.choice(["North", " North", "south", " ", None]),
         "login_id": draw.choice(logins),
     }
@@ -132,6 +134,16 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
         }
         for _ in range(80)
     ]
+    reviews = [
+        {
+            "review_id": number,
+            "ip": draw.choice([f"v{number % 12}", f" v{number % 12}", f"v{number}", None]),
+            "user_agent": "agent",
+            "is_bot": draw.choice([True, True, False, None]),
+            "reviewed_at": EPOCH + timedelta(days=draw.randrange(3), microseconds=1),
+        }
+        for number in range(90)
+    ]
     profile_columns = ["profile_id", "owned_domain", "search_params", "purchase_event", "credit_mode"]
     return {
         "hits": hit_table(odd_hits(900, seed)),
@@ -141,12 +153,7 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
         "report_profiles": pa.Table.from_pylist([dict(zip(profile_columns, row)) for row in profiles]),
         "event_codes": pa.table({"event_code": ["1", "2", "77"], "event_name": ["purchase", None, "unused"]}),
         "keyword_spend": pa.Table.from_pylist(spend),
-        "visitor_labels": pa.Table.from_pylist(
-            [
-                {"review_id": who, "ip": f"v{who}", "user_agent": "agent", "is_bot": who % 2 == 0, "reviewed_at": EPOCH}
-                for who in range(10)
-            ]
-        ),
+        "visitor_labels": pa.Table.from_pylist(reviews),
     }
 
 

@@ -4,20 +4,25 @@ import csv
 import gzip
 import json
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from clickledger import MissingColumnsError, cli
-from clickledger.jobs.reports import run_per_file_reports, run_report, serve_requests
+from clickledger.jobs.reports import run_per_file_reports, run_report
+from clickledger.jobs.requests import serve_requests
 from clickledger.jobs.tables import load_feed
+from clickledger.operators.quality import COUNTERS
 from clickledger.queries import reports
 from clickledger.queries.shop import SHOP, SHOP_BY_EVENT_TIME
 from clickledger.schema import REQUIRED_COLUMNS
 from clickledger.sinks.reports import read_report_folder, write_report_folder
-from clickledger.sources.files import read_feed, scan_hits
-from tests.support import assert_same_rows, configured, data_dir, hit, write_hit_file
+from clickledger.sources.feed import read_archived_feed
+from clickledger.sources.files import open_feed, read_feed, scan_hits
+from tests.support import assert_same_rows, configured, data_dir, hit, physical_plan, write_hit_file
 
 HEADER = "Search Engine Domain\tSearch Keyword\tRevenue"
 REPORT = "1970-01-01_SearchKeywordPerformance.tab"
@@ -60,8 +65,8 @@ def test_report_command_writes_the_exact_bytes_and_replaces_them(spark, tmp_path
 
 def test_commands_fail_with_a_message_and_write_nothing(spark, tmp_path, capsys):
     incomplete = write_hit_file(tmp_path / "in.tsv", [hit()], columns=REQUIRED_COLUMNS[1:-1])
-    hidden, gone = write_hit_file(tmp_path / "_in.tsv", [hit()]), str(tmp_path / "gone.tsv")
-    for source, message in [(incomplete, "hit_time_gmt, referrer"), (gone, "does not exist"), (hidden, "no visible")]:
+    empty, gone = str(Path(write_hit_file(tmp_path / "empty" / "_SUCCESS", [])).parent), str(tmp_path / "gone.tsv")
+    for source, message in [(incomplete, "hit_time_gmt, referrer"), (gone, "does not exist"), (empty, "no files")]:
         assert cli.main(["load", source, str(tmp_path / "out")]) == 1
         assert message in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
@@ -134,22 +139,61 @@ def test_compressed_files_byte_order_marks_blank_lines_and_short_rows(spark, tmp
     assert_same_rows(hits.collect(), [("1", '12" wide', None), (None, None, None)])
 
 
-def test_each_file_gets_its_own_report(spark, tmp_path):
+def test_every_file_is_read_whatever_its_name_and_unpacked_by_its_content(spark, tmp_path):
+    plain = ["a.tsv", "_b.tsv", ".c", "_d/e.tsv", "a.gz", "a.GZ", "b.snappy", "hits T10:00.tsv", "x=1/5% +é#?"]
+    packed = {"packed.tsv": "gzip", "packed.gz": "gzip", "packed.bz2": "bz2", "packed.zst": "zstd", "_packed.gz": "bz2"}
+    for name in [*plain, *packed, "_SUCCESS", "_temporary/0/unfinished.tsv"]:
+        path = Path(write_hit_file(tmp_path / name, [hit(who=name)]))
+        if name in packed:
+            text = path.read_bytes()
+            with pa.output_stream(path, packed[name]) as stream:
+                stream.write(text)
+    hits = scan_hits(spark, str(tmp_path)).select("hit_seq.object_key", "ip")
+    assert_same_rows(hits.collect(), [(name, name) for name in [*plain, *packed]])
+
+
+def test_records_stay_in_the_jvm_and_only_marked_files_may_break_lines(spark, tmp_path):
+    write_hit_file(tmp_path / "marked.tsv", [hit(who="two\nlines")])
+    (tmp_path / "plain.tsv").write_text("\t".join(REQUIRED_COLUMNS) + '\n\t\t\t"open\n\t\t\tnext\n')
+    hits = scan_hits(spark, str(tmp_path), multiline="^marked")
+    assert_same_rows(hits.select("ip").collect(), [["two\nlines"], ['"open'], ["next"]])
+    assert not re.search("Python|Arrow|Pandas|Exchange hash", physical_plan(scan_hits(spark, str(tmp_path))))
+
+
+def test_each_file_gets_its_own_report_and_counters(spark, tmp_path):
     write_hit_file(tmp_path / "in" / "1.tsv", [hit(search="a"), hit(buy=1)])
     write_hit_file(tmp_path / "in" / "2.tsv", [hit(buy=2)])
     write_hit_file(tmp_path / "in" / "3.tsv", [hit(search="a", buy=4)], columns=REQUIRED_COLUMNS[1:])
-    run_per_file_reports(read_feed(spark, str(tmp_path / "in")), str(tmp_path / "out"), SHOP)
+    run = run_per_file_reports(read_feed(spark, str(tmp_path / "in")), str(tmp_path / "out"), SHOP)
     assert contents(tmp_path / "out") == {f"1/{REPORT}": f"{HEADER}\ne.test\ta\t1.00", f"2/{REPORT}": HEADER}
+    assert_same_rows(run.files.select(*COUNTERS).collect(), [(2, 0, 1, 1), (1, 0, 1, 0), [None] * 4])
+
+
+@pytest.mark.parametrize("command", ["audit", "report", "backfill"])
+def test_rejected_rows_are_named_by_file_and_row_number(spark, tmp_path, capsys, command):
+    write_hit_file(tmp_path / "in" / "a.tsv", [hit(buy=1), hit(search="a", user_agent="agent\n"), hit(who=" ")])
+    write_hit_file(tmp_path / "in" / "b.tsv", [hit(buy=0), *[hit()] * 70, hit(buy=2), hit(who="new", buy=3)])
+    audit = str(tmp_path / "audit")
+    folders = [audit] if command == "audit" else [str(tmp_path / "out"), "--audit", audit]
+    with configured(spark, TINY_SPLITS):
+        assert cli.main([command, str(tmp_path / "in"), *folders, "--owned-domain", "shop.example", "--multiline"]) == 0
+    assert_same_rows(
+        spark.read.parquet(f"{audit}/rejected_rows.parquet").collect(),
+        [
+            *((1, "a.tsv", 1, "no_search", False), (1, "a.tsv", 3, "missing_identity", False)),
+            *((2, "b.tsv", 72, "no_search", True), (2, "b.tsv", 73, "no_search", False)),
+        ],
+    )
+    assert sum(json.loads(line)["total_rows"] for line in capsys.readouterr().out.splitlines()) == 76
 
 
 def test_requests_write_below_the_root_and_the_last_one_prevails(spark, tmp_path):
-    write_hit_file(tmp_path / "in" / "a.tsv", [hit(search="a", buy=1)])
-    write_hit_file(tmp_path / "in" / "b.tsv", [hit(search="b", buy=2)])
-    feed = read_feed(spark, str(tmp_path / "in"))
-    a, b = sorted(row.object_key for row in feed.files.collect())
+    a, b = "a.tsv", "sub/b.tsv"
+    write_hit_file(tmp_path / "in" / a, [hit(search="a", buy=1)])
+    write_hit_file(tmp_path / "in" / b, [hit(search="b", buy=2)])
     asked = [(2, "", b, "same"), (1, a, b, "same/"), (3, "gone", a, "same"), (4, None, None, "x"), (5, a, a, "/../up")]
     requests = spark.createDataFrame([(number, datetime(2030, 1, 1), *rest) for number, *rest in asked], REQUESTS)
-    answers = serve_requests(requests, feed, str(tmp_path / "out"), SHOP)
+    answers = serve_requests(requests, read_feed(spark, str(tmp_path / "in")), str(tmp_path / "out"), SHOP)
     assert dict(answers.select("request_id", "status").collect()) == {1: 200, 2: 200, 3: 500, 4: 400, 5: 200}
     assert contents(tmp_path / "out") == {
         f"same/{REPORT}": f"{HEADER}\ne.test\tb\t2.00",
@@ -157,6 +201,42 @@ def test_requests_write_below_the_root_and_the_last_one_prevails(spark, tmp_path
     }
 
 
+def test_the_requests_command_logs_each_outcome_once_and_no_failure_stops_another(spark, tmp_path, capsys):
+    good = write_hit_file(tmp_path / "in" / "_[a].gz", [hit(who=""), hit(buy=1), hit(search="a", buy=2)])
+    write_hit_file(tmp_path / "in" / "short.tsv", [hit()], columns=REQUIRED_COLUMNS[2:])
+    write_hit_file(tmp_path / "outside.tsv", [hit()])
+    (tmp_path / "in" / "cut off.gz").write_bytes(gzip.compress(Path(good).read_bytes() * 50_000)[:-999])
+    cases = [
+        ("_[a].gz", "ok", "done"),
+        ("_[a].gz", "x" * 300, "write_failed"),
+        ("", "a", "no_input"),
+        *((key, "b", "not_found") for key in ("*", "../outside.tsv", "./short.tsv", "x" * 300, "\0")),
+        *((key, "c", "missing_columns") for key in ("cut off.gz", "short.tsv")),
+    ]
+    rows = [
+        {"request_id": number, "requested_at": "2030-01-01T00:00:00", "input_key": key, "output_prefix": prefix}
+        for number, (key, prefix, _) in enumerate(cases)
+    ]
+    (tmp_path / "requests.jsonl").write_text("\n".join(map(json.dumps, rows + rows[:1])))
+    arguments = ["requests", str(tmp_path / "in"), str(tmp_path / "out"), "--owned-domain", "shop.example"]
+    for _ in range(2):
+        assert cli.main([*arguments, "--requests", f"{tmp_path}/requests.jsonl", "--log", f"{tmp_path}/log"]) == 0
+        answers = list(map(json.loads, capsys.readouterr().out.splitlines()))
+        assert [answer["outcome"] for answer in answers] == [outcome for _, _, outcome in cases]
+    assert [[answer[name] for name in COUNTERS] for answer in answers[:2]] == [[3, 1, 2, 1]] * 2
+    assert answers[-1]["missing_columns"] == "date_time,hit_time_gmt" and "total_rows" not in answers[-1]
+    assert contents(tmp_path / "out") == {f"ok/{REPORT}": f"{HEADER}\ne.test\ta\t2.00"}
+    assert spark.read.parquet(f"{tmp_path}/log").count() == len(cases)
+
+
+def test_only_the_files_that_are_asked_for_are_scanned(spark, tmp_path):
+    asked, _ = (write_hit_file(tmp_path / name, [hit()]) for name in ("asked.tsv", "other.tsv"))
+    feed = open_feed(spark.sql("SELECT 'asked.tsv' AS object_key"), str(tmp_path))
+    assert feed.records.inputFiles() == [Path(asked).as_uri()]
+    archive = read_archived_feed(spark, data_dir("sf0.001"))
+    assert re.search(r"In\(file_id, \[\d+,\d+]", physical_plan(archive.narrowed(archive.files.limit(2)).records))
+
+
 def test_the_shared_log_s_report_survives_both_layouts(spark):
     tables = data_dir("sf0.01")
     ranked = reports.ranked_report(spark, tables).collect()

@@ -2,18 +2,25 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from clickledger.operators.visits import engine_funnel
 from clickledger.plans import sequences
-from clickledger.plans.checkpoints import checkpoint_folder, scratch_folder, settle_sized
+from clickledger.plans.checkpoints import checkpoint_folder, release, scratch_folder, settle_sized, temporary_tables
 from clickledger.plans.components import connected_components
-from clickledger.plans.sequences import Sequences, numbered
+from clickledger.plans.numbering import numbered
+from clickledger.plans.sequences import Sequences
 from clickledger.plans.walks import goal_chance, goal_chance_and_revisits
+from clickledger.queries.shop import SHOP
+from clickledger.storage import publish
 from tests.chains import counted_moves, solve_densely
+from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, configured, physical_plan
 
 MOVES = "source STRING, target STRING, to_goal BOOLEAN, moves BIGINT"
@@ -47,14 +54,23 @@ def test_sliced_scans_equal_plain_windows(skewed):
         "total_after": f"sum(value) {backward}",
     }
     sliced = Sequences.of(skewed, ["key"], ["time", "id"])
-    assert sliced.hot is not None
+    assert sliced.sliced is not None
     scanned = sliced.scan(**{name: getattr(sequences, name)("value") for name in plain}).rows
     assert_same_rows(scanned.select("id", *plain).collect(), skewed.selectExpr("id", *plain.values()).collect())
 
 
 def test_no_window_gets_much_more_than_a_partition_s_share(skewed):
     sliced = Sequences.of(skewed, ["key"], ["time", "id"])
-    assert max(row["count"] for row in sliced.frame.groupBy("key", "_slice").count().collect()) < 24_000 / 8 * 1.6
+    windows = sliced.whole.unionByName(sliced.sliced, allowMissingColumns=True).groupBy("key", "_slice").count()
+    assert max(row["count"] for row in windows.collect()) < 24_000 / 8 * 1.6
+
+
+def test_chained_scans_of_a_hot_key_do_not_multiply_the_plan(slicing_spark):
+    funnel = engine_funnel(slicing_spark.createDataFrame(odd_tables()["hits"]), SHOP)
+    plan = physical_plan(funnel)
+    reads = re.findall(r"Scan ExistingRDD\[.*", plan)
+    assert sorted("_slice" in read for read in reads) == [False, True, True]
+    assert plan.count("BroadcastExchange") == 1
 
 
 def test_successive_scans_of_even_keys_share_one_shuffle(spark):
@@ -66,10 +82,15 @@ def test_successive_scans_of_even_keys_share_one_shuffle(spark):
 
 def test_numbering_a_whole_table_needs_no_single_partition(skewed):
     counted = numbered(skewed, "place", ["-id"])
-    assert all(row.place == 24_000 - row.id for row in counted.collect())
+    assert [(row.place, row.id) for row in counted.collect()] == list(enumerate(reversed(range(24_000)), 1))
     assert "SinglePartition" not in physical_plan(counted)
 
 
+def test_numbering_within_groups_equals_the_plain_window(skewed):
+    plain = skewed.selectExpr("id", "row_number() OVER (PARTITION BY key ORDER BY time, id)")
+    assert dict(numbered(skewed, "n", ["time", "id"], ["key"]).select("id", "n").collect()) == dict(plain.collect())
+
+
 def test_spark_splits_a_hot_key_when_a_sized_aggregate_is_joined_back(spark):
     at_small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -92,16 +113,16 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, name):
     assert sorted(found.groupby("component").node.apply(sorted)) == sorted(sorted(map(name, nodes)) for nodes in groups)
 
 
-def assert_solves(solver, spark, paths, **limits) -> pd.DataFrame:
+def assert_solves(solver, spark, paths) -> pd.DataFrame:
     moves = counted_moves(paths)
-    found = solver(spark.createDataFrame(moves, MOVES), **limits).toPandas().set_index("state").sort_index()
+    found = solver(spark.createDataFrame(moves, MOVES)).toPandas().set_index("state").sort_index()
     np.testing.assert_allclose(found, solve_densely(moves)[found.columns], rtol=1e-9, atol=1e-11)
     return found
 
 
-def test_goal_chance_across_blocks(spark):
+def test_a_state_that_cannot_reach_the_goal_has_no_chance_at_all(spark):
     paths = [(list("abcab"), True), (list("dde"), False), *(([state], state == "b") for state in "abc" * 30_000)]
-    found = assert_solves(goal_chance, spark, paths, moves_per_task=3)
+    found = assert_solves(goal_chance, spark, paths)
     assert found.goal_chance["d"] == 0
 
 
@@ -112,20 +133,35 @@ def test_goal_chance_with_many_states_and_a_loop_that_is_rarely_left(spark):
     assert_solves(goal_chance, spark, paths)
 
 
-@pytest.mark.parametrize(("length", "moves_per_task"), [(3000, 10_000), (24, 10)])
-def test_goal_chance_along_a_crawler_s_trail(spark, length, moves_per_task):
-    trail = [f"deep{step}" for step in range(length)]
-    assert_solves(goal_chance, spark, [(trail, True), (trail[5:9], False)], moves_per_task=moves_per_task)
+def test_goal_chance_along_a_crawler_s_trail_and_back(spark):
+    trail = [f"{'deep/' * 200}{step}" for step in range(3000)]
+    assert_solves(goal_chance, spark, [(trail, True), (trail[5:9], False), (trail[2000:1000:-1], False)])
+
+
+def test_goal_chance_in_a_branching_loop_that_is_rarely_left(spark):
+    draw = random.Random(0)
+    assert_solves(goal_chance, spark, [(draw.choices("abcde", k=10_000), wins) for wins in (True, False, False)])
 
 
-@pytest.mark.parametrize("hub_count", [2, 100])
-def test_revisits_with_and_without_side_states(spark, hub_count):
+def test_revisits_across_tiers_with_a_long_chain_and_a_loop_that_is_rarely_left(spark):
     draw = random.Random(0)
-    paths = [(draw.choices("aaaabbbcdefg", k=draw.randint(1, 6)), draw.random() < 0.4) for _ in range(60)]
-    found = assert_solves(goal_chance_and_revisits, spark, [*paths, (list("axyxy"), False)], hub_count=hub_count)
+    paths = [(draw.choices("aaaabbbcdefg", k=draw.randint(1, 6)), draw.random() < 0.4) for _ in range(90)]
+    paths += [(["ping", "pong"] * 10_000 + ["c"], True), (["a", *(f"{'é' * 500}{n}" for n in range(200)), "b"], True)]
+    found = assert_solves(goal_chance_and_revisits, spark, [*paths, (list("axyxy"), False)])
     assert found.goal_chance["x"] == 0
 
 
+def test_only_tables_that_were_settled_here_are_ever_removed(spark, tmp_path):
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    published, lasting = publish(spark.range(3), str(tmp_path / "table")), settle_sized(spark.range(3))
+    with temporary_tables():
+        passing = settle_sized(published)
+        release(published, None)
+    assert [exists(table) for table in (published, lasting, passing)] == [True, True, False]
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())

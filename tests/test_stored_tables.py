@@ -1,15 +1,17 @@
 """Tables that are kept up to date: repeats, interruptions and partial rebuilds."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from clickledger.jobs.ledgers import KeywordLedger
-from clickledger.jobs.tables import publish_daily_revenue, read_daily_revenue, rebuild_day
+from clickledger.jobs.quarantine import RobotQuarantine
+from clickledger.jobs.tables import publish_daily_revenue, publish_orders, read_daily_revenue, rebuild_day
 from clickledger.queries.shop import SHOP
 from clickledger.sinks.tables import AppendTable, KeyedTable
-from tests.support import assert_same_rows, hit, hit_frame
+from tests.support import VERDICTS, assert_same_rows, configured, hit, hit_frame, physical_plan
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
@@ -36,6 +38,46 @@ def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_a_lookup_after_many_batches_skips_other_buckets_and_shuffles_no_stored_state(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", ["id"], changes_per_snapshot=8)
+    for batch in range(20):
+        table.upsert(spark.range(100 * batch, 100 * batch + 150).selectExpr("id", f"{batch} AS version"), batch)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = table.lookup(spark.sql("SELECT explode(array(7, 120, 2049, 9999)) AS id"))
+        plan = physical_plan(found)
+        assert dict(found.collect()) == {7: 0, 120: 1, 2049: 19}
+    steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
+    assert {steps[place - 1] for place, step in enumerate(steps) if step == "FileScan"} == {"BroadcastHashJoin"}
+    assert plan.count("In(bucket") == steps.count("FileScan") == 2
+
+
+def test_robots_leave_the_totals_and_return_when_they_are_cleared(spark, tmp_path):
+    log = hit_frame(spark, [hit(search="a", buy=1), hit(who=" r", search="a"), hit(who="r", buy=10), hit(who=None)])
+    RobotQuarantine(spark, str(tmp_path), SHOP).store(log)
+
+    def review(*verdicts: tuple) -> tuple:
+        quarantine = RobotQuarantine(spark, str(tmp_path), SHOP)
+        rows = [(number, who, "agent", is_bot, datetime(2025, 4, day)) for number, who, is_bot, day in verdicts]
+        quarantine.add_reviews(spark.createDataFrame(rows, VERDICTS))
+        held = quarantine.quarantined_hits().collect()
+        assert_same_rows(quarantine.kept_hits().collect() + held, log.collect())
+        return sorted(row.hit_seq for row in held), quarantine.totals.read().first()[2:], quarantine.totals.next_batch()
+
+    accused = [(1, "r ", True, 1), (2, "r", None, 2), (3, "unknown", True, 1), (4, None, True, 1)]
+    assert review(*accused) == review(*accused) == ([2, 3], (1, 1, 1, 1, 1, 10), 2)
+    assert review((5, "r", True, 3), (6, "r", False, 3)) == review(*accused) == ([], (2, 2, 11, 0, 0, 0), 3)
+
+
+def test_an_order_counts_once_and_a_rerun_adds_no_rows(spark, tmp_path):
+    log = [hit(search="a"), hit(buy=10, page_url="?order=A1"), hit(who="w", search="b", buy=11, page_url="?order=+A1")]
+    log += [hit(buy=5, page_url="/ok?order=a1"), hit(who="x", buy=7), hit(who="x", buy=7, page_url="/ok?order=+")]
+    for _ in range(2):
+        orders = publish_orders(hit_frame(spark, log), SHOP, "order", str(tmp_path))
+    assert sorted(orders.drop("day", "ip", "user_agent", "search_domain").collect()) == [
+        *((2, "A1", 10, "a", 1, 11), (4, "a1", 5, "a", 0, 0), (5, None, 7, None, 0, 0), (6, None, 7, None, 0, 0))
+    ]
+
+
 def test_loads_may_be_repeated_interrupted_and_cut_differently(spark, tmp_path, monkeypatch):
     log = hit_frame(spark, [hit(search="a"), hit(buy=1), hit(buy=2), hit(search="b"), hit(buy=4)])
 

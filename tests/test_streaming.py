@@ -5,17 +5,20 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickledger import MissingColumnsError
 from clickledger.functions.times import DAY, HOUR
+from clickledger.queries import streams
 from clickledger.queries.shop import SHOP
 from clickledger.schema import REQUIRED_COLUMNS
 from clickledger.streaming import arrival, event_time
 from clickledger.streaming.job import StreamJob
 from clickledger.streaming.landing import watch_folder
-from clickledger.streaming.replay import ordered_parts, replay
+from clickledger.streaming.replay import ordered_parts
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import EPOCH, assert_same_rows, configured, hit, hit_frame, write_hit_file
 
 
@@ -68,13 +71,13 @@ def test_parts_are_ascending_and_whole(spark):
     ]
 
 
-def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
-    job = arrival.VisitorState(spark, str(tmp_path), SHOP)
-    with configured(spark, {"spark.sql.shuffle.partitions": 5000}):
-        replay(job, hit_frame(spark, [hit(search="a"), hit(buy=2)]))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert_same_rows(job.result().select("search_keyword", "revenue").collect(), [("a", 2.0)])
+def test_files_with_one_timestamp_still_come_in_three_batches(spark, tmp_path):
+    tables = odd_tables()
+    files = [{**file, "delivered_at": EPOCH} for file in tables["feed_files"].to_pylist()]
+    write_tables({**tables, "feed_files": pa.Table.from_pylist(files)}, tmp_path)
+    streams.stream_feed_files(spark, str(tmp_path), output=str(tmp_path / "job"))
+    batches = spark.read.parquet(str(tmp_path / "job" / "files")).select("file_id", "batch")
+    assert sorted(batches.collect()) == list(enumerate([0, 0, 1, 1, 2, 2, 2]))
 
 
 @pytest.mark.parametrize(
@@ -103,6 +106,20 @@ def test_a_sale_is_published_at_once_and_corrected_by_a_late_search(deliveries):
     assert credit(stream.send(hit(25, buy=3))) == {1: "b", 2: "a", 6: "a"}
 
 
+def test_a_batch_leaves_history_before_its_earliest_late_hit_unread(deliveries, tmp_path):
+    stream = deliveries(arrival.EventTimeCredit)
+    stream.send(hit(5, search="old"), hit(5, who="idle", search="idle"))
+    for day in range(1, 5):
+        stream.send(hit(day * DAY, buy=day), hit(day * DAY, who=f"new {day}", search="other"))
+    stream.send(hit(5 * DAY, search="new"))
+    for file in (tmp_path / "history").glob("batch=*/day=[0-3]/*.parquet"):
+        file.write_text("made up: this would fail any job that opened it")
+
+    job = stream.send(hit(4 * DAY + 9, buy=10), hit(6 * DAY, buy=20), hit(9, who="idle", buy=30))
+    credited = dict(job.result().select("revenue", "search_keyword").collect())
+    assert credited == {**dict.fromkeys([1, 2, 3, 4, 10], "old"), 20: "new", 30: "idle"}
+
+
 def test_a_late_hit_joins_two_open_visits(deliveries):
     def spans(rows) -> list:
         return sorted(map(tuple, rows.select("start_time", "end_time", "hit_count").collect()))
