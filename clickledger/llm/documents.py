@@ -24,6 +24,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs, "xxhash64(text) AS text_hash")
 
 
+def growing(side: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that a trial on a sample runs the plan of the full job."""
+    return side.hint("merge")
+
+
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that ``(doc_id, text_hash, kept)`` keeps, with all their columns.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from clickledger.functions.sql import exprs
 from clickledger.llm.arrays import Lists, as_sets, run_bounds
 from clickledger.llm.batches import Columns, map_groups, map_slices
-from clickledger.llm.documents import ROW_KEY, keyed_texts
+from clickledger.llm.documents import ROW_KEY, growing, keyed_texts
 from clickledger.plans.checkpoints import settle_sized
 from clickledger.plans.components import connected_components
 from clickledger.plans.totals import with_totals
@@ -71,7 +71,7 @@ def similarity_classes(docs: DataFrame, method: Method, block_nodes: int = BLOCK
         .selectExpr("*", "first.row AS node")
     )
     nodes = signed.withColumnRenamed("row", "node")
-    members = _neighbourhoods(nodes.join(firsts, "node", "left_semi").select("node", "keys"))
+    members = _neighbourhoods(nodes.join(growing(firsts), "node", "left_semi").select("node", "keys"))
     compared = _compare_blocks(members, nodes, texts, method, block_nodes)
     remainder = _compare_remainder(compared, method.threshold, block_nodes)
     links = compared.select("node", "root").union(remainder).where("node != root").toDF("a", "b")
@@ -89,7 +89,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     keyed = nodes.selectExpr("node", "explode(keys) AS key")
     shared = settle_sized(keyed.groupBy("key").count().where("count > 1"))
     standing = ["sum(count) OVER (PARTITION BY node) AS company", "bit_xor(key) OVER (PARTITION BY node) AS tie"]
-    members = settle_sized(keyed.join(shared, "key").selectExpr("key", "node", *standing))
+    members = settle_sized(keyed.join(growing(shared), "key").selectExpr("key", "node", *standing))
     led = with_totals(members, ["key"], pivot="max(struct(company, tie, node)).node")
     return led.where("node != pivot").select("pivot", "node").distinct()
 
@@ -119,7 +119,7 @@ def _compare_blocks(
         return {"root": _roots_by_block(batch, bounds, method.threshold), "elements": elements}
 
     described = map_slices(
-        wanted.join(texts.selectExpr(f"{ROW_KEY} AS document", "text"), "document").drop("document"),
+        growing(wanted).join(texts.selectExpr(f"{ROW_KEY} AS document", "text"), "document").drop("document"),
         lambda batch: {"elements": as_sets(method.bags(batch["text"])).as_arrays()},
         "pivot BIGINT, block BIGINT, split BOOLEAN, node BIGINT, elements ARRAY<BIGINT>",
     )
