@@ -2,7 +2,8 @@
 
 1. Documents with equal bags become one node, so copies cost nothing further.
 2. Nodes that share a key form a bucket. Its pivot is the member in the fullest buckets, which tends to be the original
-   of a family. All buckets of one pivot form a neighbourhood, so a text travels once or twice, not once per bucket.
+   of a family. All buckets of one pivot, and of the lesser pivots in them, form a neighbourhood, so a text travels
+   once or twice and not once per bucket.
 3. Neighbourhoods are cut into blocks of bounded size. Each block is compared exactly, together with its pivot, and
    gives one link per node instead of pairs. That settles every family of true near copies in linear time.
 4. In a neighbourhood of several blocks, nodes that are not yet linked to the pivot must still meet the other blocks,
@@ -13,7 +14,8 @@
 So nodes that share a key and reach the threshold always end in one class, and nothing else ever links two nodes.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import compress, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -22,8 +24,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import exprs
-from clickledger.llm.arrays import Lists, as_sets, run_bounds
+from clickledger.functions.sql import derive, exprs
+from clickledger.llm.arrays import Lists, as_sets, combine, run_bounds
 from clickledger.llm.batches import Columns, map_groups, map_slices
 from clickledger.llm.documents import ROW_KEY, growing, keyed_texts
 from clickledger.plans.checkpoints import settle_sized
@@ -34,6 +36,8 @@ from clickledger.plans.totals import with_totals
 BLOCK_NODES = 100
 _NODE_ELEMENTS = 2000
 _MATRIX_COLUMNS = 4096
+_SHARD_ELEMENTS = 250_000
+_SEVERAL = -1
 
 
 class Method(Protocol):
@@ -85,13 +89,16 @@ def similarity_classes(docs: DataFrame, method: Method, block_nodes: int = BLOCK
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``pivot`` with every other ``node`` of the buckets that it leads."""
+    """Each ``pivot`` with every other ``node`` of the buckets that it leads, or whose leaders it leads."""
     keyed = nodes.selectExpr("node", "explode(keys) AS key")
     shared = settle_sized(keyed.groupBy("key").count().where("count > 1"))
     standing = ["sum(count) OVER (PARTITION BY node) AS company", "bit_xor(key) OVER (PARTITION BY node) AS tie"]
     members = settle_sized(keyed.join(growing(shared), "key").selectExpr("key", "node", *standing))
-    led = with_totals(members, ["key"], pivot="max(struct(company, tie, node)).node")
-    return led.where("node != pivot").select("pivot", "node").distinct()
+    led = with_totals(members, ["key"], leader="max(struct(company, tie, node))").select("leader", "node")
+    led = settle_sized(led.distinct())
+    superiors = led.groupBy("node").agg(*exprs("max(leader).node AS pivot")).toDF("leader", "pivot")
+    merged = led.selectExpr("leader.node AS leader", "node").join(settle_sized(superiors), "leader")
+    return merged.where("node != pivot").select("pivot", "node").distinct()
 
 
 def _blocks(block_nodes: int, condition: str = "true") -> str:
@@ -104,7 +111,8 @@ def _compare_blocks(
 ) -> DataFrame:
     """The ``root`` that each member is linked to within its block: the pivot if possible, or at worst itself.
 
-    Members of neighbourhoods with several blocks also get their ``elements``, so that no text is fetched again.
+    Members of neighbourhoods with several blocks also get their ``elements``, so that no text is fetched again, and
+    among these the ``novel`` ones, which the pivot lacks.
     """
     members = settle_sized(members.join(nodes.select("node", "size"), "node"))
     placed = with_totals(members, ["pivot"], blocks=_blocks(block_nodes))
@@ -115,8 +123,16 @@ def _compare_blocks(
     wanted = settle_sized(placed.union(pivots).join(nodes.selectExpr("node", f"{ROW_KEY} AS document"), "node"))
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        elements = pc.if_else(batch["split"], batch["elements"], None)
-        return {"root": _roots_by_block(batch, bounds, method.threshold), "elements": elements}
+        sets, is_split = Lists.of_arrays(batch["elements"]), batch["split"].to_numpy(zero_copy_only=False)
+        is_novel = np.zeros(len(sets.values), bool)
+        for first, end in compress(pairwise(bounds), is_split[bounds[:-1]]):
+            block = slice(sets.bounds[first], sets.bounds[end])
+            is_novel[block] = ~np.isin(sets.values[block], sets.between(first, first + 1).values)
+        return {
+            "root": _roots_by_block(batch, bounds, method.threshold),
+            "elements": pc.if_else(is_split, batch["elements"], None),
+            "novel": Lists.grouped(sets.values[is_novel], sets.owners[is_novel], len(sets)).as_arrays(),
+        }
 
     described = map_slices(
         growing(wanted).join(texts.selectExpr(f"{ROW_KEY} AS document", "text"), "document").drop("document"),
@@ -127,25 +143,18 @@ def _compare_blocks(
     once = "row_number() OVER (PARTITION BY pivot, block, node ORDER BY split) AS copy"
     blocks = described.repartition("pivot", "block").selectExpr("*", once).where("copy = 1")
     blocks = blocks.sortWithinPartitions("pivot", "block", *exprs("node != pivot"))
-    schema = "pivot BIGINT, split BOOLEAN, node BIGINT, root BIGINT, elements ARRAY<BIGINT>"
-    return settle_sized(map_groups(blocks, ["pivot", "block"], compare, schema).where("node != pivot"))
+    schema = "pivot BIGINT, split BOOLEAN, node BIGINT, root BIGINT, elements ARRAY<BIGINT>, novel ARRAY<BIGINT>"
+    compared = map_groups(blocks, ["pivot", "block"], compare, schema).where("node != pivot")
+    return settle_sized(compared.selectExpr("*", "monotonically_increasing_id() AS member"))
 
 
 def _compare_remainder(compared: DataFrame, threshold: float, block_nodes: int) -> DataFrame:
     """``node`` and ``root`` for the links between blocks that involve a stray: a member not linked to its pivot."""
-    members = compared.where("split").selectExpr("pivot", "node", "root != pivot AS stray", "size(elements) AS size")
-    sets = compared.where("split").select("pivot", "node", "elements")
-    unique = (
-        sets.selectExpr("node", "pivot", "explode(elements) AS element")
-        .groupBy("pivot", "element")
-        .agg(*exprs("count(*) AS holders", "min(node) AS node"))
-        .where("holders = 1")
-        .groupBy("pivot", "node")
-        .count()
-    )
+    split = compared.where("split")
+    members = split.selectExpr("member", "pivot", "node", "root != pivot AS stray", "size(elements) AS size")
     # A pair needs an overlap of t / (1 + t) of both sizes together, and only elements that are not unique overlap.
     lenient = threshold - 1e-9
-    members = members.join(unique, ["pivot", "node"], "left").selectExpr("*", "size - coalesce(count, 0) AS common")
+    members = derive(members.join(_unique_counts(split), "member", "left"), common="size - coalesce(unique, 0)")
     members = with_totals(settle_sized(members.where(f"common >= {lenient}D * size")), ["pivot"], least="min(size)")
     members = settle_sized(members.where(f"common >= {lenient / (1 + lenient)}D * (size + least)"))
 
@@ -155,7 +164,7 @@ def _compare_remainder(compared: DataFrame, threshold: float, block_nodes: int)
     meetings = (
         with_totals(members, ["pivot"], strays=strays, rest=rest)
         .where("strays > 0")
-        .join(sets, ["pivot", "node"])
+        .join(split.select("member", "elements"), "member")
         .selectExpr("*", f"{block} AS block", "explode(sequence(0, strays - 1 + IF(stray, rest, 0))) AS other")
         .where("other != block OR strays + rest = 1")
         .selectExpr("pivot", "least(block, other) AS low", "greatest(block, other) AS high", "node", "elements")
@@ -169,6 +178,46 @@ def _compare_remainder(compared: DataFrame, threshold: float, block_nodes: int)
     )
 
 
+def _unique_counts(members: DataFrame) -> DataFrame:
+    """How many of each ``member``'s novel elements are ``unique`` in its neighbourhood.
+
+    Elements travel in arrays, to shards of bounded size, and those that several members hold are merged on the way.
+    """
+    [total] = members.selectExpr("coalesce(sum(size(novel)), 0)").first()
+    shards = 1 + total // _SHARD_ELEMENTS
+
+    def deal(batch: pa.RecordBatch) -> Columns:
+        novel = Lists.of_arrays(batch["novel"])
+        elements = combine(novel.values.view(np.uint64), batch["pivot"].to_numpy()[novel.owners])
+        elements, holders = _sole_holders(elements, batch["member"].to_numpy()[novel.owners])
+        shard = (elements >> 32) * np.uint64(shards) >> 32
+        runs = run_bounds(shard)
+        arrays = {"elements": Lists(elements, runs).as_arrays(), "holders": Lists(holders, runs).as_arrays()}
+        return {"shard": shard[runs[:-1]], **arrays}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            seen = _sole_holders(*np.hstack([seen, [batch[name].flatten() for name in ("elements", "holders")]]))
+        holders, counts = np.unique(seen[1][seen[1] != _SEVERAL], return_counts=True)
+        yield pa.record_batch({"member": holders, "unique": counts})
+
+    dealt = "shard BIGINT, elements ARRAY<BIGINT>, holders ARRAY<BIGINT>"
+    return (
+        map_slices(members.select("pivot", "member", "novel"), deal, dealt, slice_bytes=4 * _SHARD_ELEMENTS)
+        .groupBy("shard")
+        .applyInArrow(count, "member BIGINT, unique BIGINT")
+        .groupBy("member")
+        .agg(*exprs("sum(unique) AS unique"))
+    )
+
+
+def _sole_holders(elements: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct elements in order, each with its only holder or with ``_SEVERAL``."""
+    distinct, first, counts = np.unique(elements, return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, holders[first], _SEVERAL)
+
+
 def _roots_by_block(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> pa.Array:
     """For each row, the first node of its block that a chain of similar pairs in that block leads to."""
     sets = Lists.of_arrays(batch["elements"])
