@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.functions.sql import exprs
 from clickledger.llm.arrays import bounds_of, mix
 from clickledger.llm.batches import Columns, map_groups, map_slices
-from clickledger.llm.documents import kept_rows, keyed_texts
-from clickledger.plans.checkpoints import scratch_folder, settle_sized
+from clickledger.llm.documents import ROW_KEY, kept_rows, keyed_texts
+from clickledger.plans.checkpoints import scratch_folder, settle_sized, temporary_tables
 from clickledger.session import shuffle_partitions
 from clickledger.storage import literal_path, publish
 
@@ -78,7 +78,13 @@ class Directory:
         return self.first_pages[slots] + salts % self.page_counts[slots], self.page_counts[slots] > 1
 
 
-def write_index(docs: DataFrame, folder: str, page_bytes: int | None = None, key_bits: int = KEY_BITS) -> DataFrame:
+def write_index(
+    docs: DataFrame,
+    folder: str,
+    base: DataFrame | None = None,
+    page_bytes: int | None = None,
+    key_bits: int = KEY_BITS,
+) -> DataFrame:
     """Index all texts, with A to Z in lower case, in a new folder, and return the index.
 
     It has an entry for each distinct text of a page: ``page``, ``overflows``, ``key``, the ``link`` in that key's
@@ -86,28 +92,29 @@ def write_index(docs: DataFrame, folder: str, page_bytes: int | None = None, key
     The documents are read twice, first to size the directory, and their distinct texts are shuffled once.
 
     Args:
+        base: An earlier index to extend, whose documents are not needed again. It is left as it is.
         page_bytes: The capacity of a bucket. By default every shuffle partition gets about four, of up to 64 MB.
         key_bits: The bits of a key that are used. Fewer make longer chains but never change the result.
     """
-    texts, owners = keyed_texts(docs), shuffle_partitions(docs)
-    directory = _directory_for(texts, page_bytes, key_bits)
+    texts = keyed_texts(docs).selectExpr("text", f"array({ROW_KEY}) AS members")
+    if base is not None:
+        texts = texts.union(base.select(texts.columns))
+    directory, owners = _directory_for(texts, page_bytes, key_bits), shuffle_partitions(docs)
 
     def entries(batch: pa.RecordBatch) -> Columns:
         copies = pc.ascii_lower(batch["text"]).dictionary_encode()
         digests, keys = _digests(copies.dictionary, key_bits)
-        text_of_row = copies.indices.to_numpy()
+        members = _merged(batch["members"], copies.indices.to_numpy())
         # The salt depends on the members, so the slices that hold one text choose different pages.
-        salts = np.zeros(len(keys), np.uint64)
-        np.add.at(salts, text_of_row, mix(batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)))
-        pages, overflows = directory.locate(keys, (mix(salts) >> 1).view(np.int64))
-        members = batch.select(["doc_id", "text_hash"]).to_struct_array()
+        first_ids = pc.struct_field(pc.list_element(members, 0), "doc_id").fill_null(0).to_numpy()
+        pages, overflows = directory.locate(keys, (mix(first_ids.view(np.uint64)) >> 1).view(np.int64))
         return {
             "page": pages,
             "overflows": overflows,
             "key": keys,
             "text": copies.dictionary,
             "sha256": digests,
-            "members": _lists_by(text_of_row, members),
+            "members": members,
         }
 
     columns = f"page BIGINT, overflows BOOLEAN, key BIGINT, text STRING, sha256 BINARY, {_MEMBERS}"
@@ -178,16 +185,18 @@ def _digests(texts: pa.Array, key_bits: int) -> tuple[list[bytes], np.ndarray]:
     return digests, (leading >> (64 - key_bits) << (KEY_BITS - key_bits)).astype(np.int64)
 
 
+@temporary_tables()
 def _directory_for(texts: DataFrame, page_bytes: int | None, key_bits: int) -> Directory:
     """Grow a directory from a histogram of the bytes by key prefix, with 4 to 8 prefixes for each full page."""
 
     def measure(batch: pa.RecordBatch) -> Columns:
         _, keys = _digests(pc.ascii_lower(batch["text"]), key_bits)
-        loads = pc.binary_length(batch["text"]).to_numpy() + _MEMBER_BYTES
+        loads = pc.binary_length(batch["text"]).to_numpy() + batch["copies"].to_numpy() * _MEMBER_BYTES
         return {"prefix": keys >> (KEY_BITS - MAX_DEPTH), "load": loads}
 
     total_load = exprs("sum(load) AS load")
-    measured = map_slices(texts.select("text"), measure, "prefix INT, load BIGINT", _SLICE_BYTES)
+    sized = texts.selectExpr("text", "bigint(size(members)) AS copies")
+    measured = map_slices(sized, measure, "prefix INT, load BIGINT", _SLICE_BYTES)
     finest = settle_sized(measured.groupBy("prefix").agg(*total_load))
     total = finest.agg(*total_load).first().load or 0
     page_bytes = page_bytes or min(MAX_PAGE_BYTES, max(_MIN_PAGE_BYTES, total // (4 * shuffle_partitions(texts))))
@@ -210,13 +219,13 @@ def _chain(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
                 links[row] = len(chain)
                 chain.append(row)
     distinct, entry_of_row = np.unique(heads, return_inverse=True)
-    members = batch["members"]
-    merged = _lists_by(entry_of_row.repeat(members.value_lengths().to_numpy()), members.flatten())
+    merged = _merged(batch["members"], entry_of_row)
     entries = batch.drop_columns("members").take(distinct)
     return {**dict(zip(entries.column_names, entries.columns)), "members": merged, "link": links[distinct]}
 
 
-def _lists_by(numbers: np.ndarray, values: pa.Array) -> pa.Array:
-    """The values gathered into the lists of their numbers."""
-    offsets = pa.array(bounds_of(np.bincount(numbers)), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values.take(np.argsort(numbers, kind="stable")))
+def _merged(lists: pa.Array, targets: np.ndarray) -> pa.Array:
+    """For each target number in turn, all the lists that have it, joined into one."""
+    targets = targets.repeat(lists.value_lengths().to_numpy())
+    offsets = pa.array(bounds_of(np.bincount(targets)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, lists.flatten().take(np.argsort(targets, kind="stable")))

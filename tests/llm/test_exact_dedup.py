@@ -54,6 +54,14 @@ def test_groups_are_exact_despite_colliding_keys_and_a_hot_text(spark, tmp_path,
     assert (max(entry.link for entry in entries) > 0) == (key_bits == 3)
 
 
+def test_an_extended_index_splits_its_buckets_and_knows_all_documents(spark, tmp_path):
+    rows = [(n, prose(n % 150, 20).title() if n % 2 else prose(n % 70, 20)) for n in range(400)]
+    small = write_index(corpus(spark, rows[:100]), f"{tmp_path}/small", page_bytes=8000)
+    large = write_index(corpus(spark, rows[100:]), f"{tmp_path}/large", base=small, page_bytes=8000)
+    assert large.select("page").distinct().count() > small.select("page").distinct().count()
+    assert sorted(indexed_duplicates(large).drop("text_hash").collect()) == by_brute_force(rows)
+
+
 def test_null_ids_rank_last_and_one_of_repeated_rows_stays(spark):
     docs = corpus(spark, [(None, "a"), (1, "A"), (1, "A"), (1, "b"), (None, "c"), (2, None), (3, "")])
     assert Counter(row[:4] for row in exact_duplicates(docs).collect()) == Counter(
