@@ -10,7 +10,8 @@ depends on the window's content alone, so all copies of a passage retain the sam
 4. The windows of each document are merged into maximal passages.
 
 The suffixes of a very frequent anchor are dealt to several sorts. Each reports only its first holder of a window to
-the others, so no task sees all copies of a passage. Anchors are compared as 64-bit hashes and single words as 32-bit.
+the others, so no group holds much more than the square root of a passage's copies. Anchors are compared as 64-bit
+hashes and single words as 32-bit ones.
 """
 
 from dataclasses import dataclass
@@ -43,7 +44,7 @@ def repeated_passages(
     and text, which all get the same result. A null text gives an empty one.
 
     Args:
-        suffixes_per_sort: About how many suffixes of one anchor are sorted together. It never changes the result.
+        suffixes_per_sort: Anchors with more suffixes than this are dealt out. It never changes the result.
 
     Returns:
         For every row: ``doc_id``; ``repeated_words`` and the ``repeated`` spans ``(start, end)`` that hold them;
@@ -57,7 +58,7 @@ def repeated_passages(
     anchored = settle_sized(map_slices(texts, array.anchors, f"{_DOCUMENT}, anchors ARRAY<BIGINT>"))
     anchors = anchored.selectExpr("document.*", "posexplode(anchors) AS (number, anchor)")
     frequent = settle_sized(anchors.groupBy("anchor").count().where("count > 1"))
-    sort = f"pmod(xxhash64(doc_id, text_hash, number), ceil(count / {suffixes_per_sort}))"
+    sort = f"pmod(xxhash64(doc_id, text_hash, number), ceil(count / greatest({suffixes_per_sort}, sqrt(count))))"
     wanted = (
         anchors.join(frequent, "anchor")
         .groupBy(*exprs(f"{ROW_KEY} AS document"))
