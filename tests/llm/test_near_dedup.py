@@ -10,15 +10,11 @@ from clickledger.llm.bands import bands_needed
 from clickledger.llm.darts import dart_signatures
 from clickledger.llm.near_dedup import DartMinHash, drop_near_duplicates, near_duplicates
 from clickledger.llm.similarity import similarity_classes
-from tests.llm.corpora import classes_by_brute_force, corpus, edited, prose, shared_documents
+from tests.llm.brute_force import classes_by_brute_force, shingles
+from tests.llm.corpora import corpus, edited, prose, shared_documents
 from tests.support import data_dir
 
 
-def shingles(text):
-    words = (text or "").lower().split()
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1))))
-
-
 def assert_classes(rows, texts):
     expected = classes_by_brute_force({doc_id: shingles(text) for doc_id, text in texts.items()}, 0.8)
     sizes = Counter(expected.values())

@@ -4,9 +4,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from clickledger.llm.secret_scan import find_secrets
-from tests.llm.corpora import classes_by_brute_force, odd_corpus, shared_documents
-from tests.llm.test_near_dedup import shingles
-from tests.llm.test_secret_scan import scan_whole
+from tests.llm.brute_force import classes_by_brute_force, scan_whole, shingles
+from tests.llm.corpora import odd_corpus, shared_documents
 from tests.support import data_dir
 
 

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from clickledger.llm.spot_signatures import SpotSigs, likeness, similar_documents, with_fingerprints
-from tests.llm.corpora import classes_by_brute_force, corpus, edited, prose
+from tests.llm.brute_force import classes_by_brute_force
+from tests.llm.corpora import corpus, edited, prose
 
 ANCHORS = ("the", "a", "is")
 
