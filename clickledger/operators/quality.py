@@ -10,7 +10,7 @@ from clickledger.functions.sql import derive, exprs
 from clickledger.operators.attribution import IS_CREDITED, attribute_arrival
 from clickledger.operators.hits import where_parsed, with_activity
 from clickledger.operators.report import keyword_revenue
-from clickledger.plans.checkpoints import settle, settle_sized
+from clickledger.plans.checkpoints import as_settled, settle, settle_sized
 from clickledger.plans.numbering import bit_of, block_of, row_number, with_rows_before
 from clickledger.plans.totals import with_totals
 from clickledger.schema import IS_IDENTIFIED, IS_SALE, IS_SEARCH, TOUCH, VISITOR
@@ -47,7 +47,7 @@ def digest(hits: DataFrame, settings: Settings, *by: str, position: str | None =
 
 def digest_events(digested: DataFrame, *extra: str) -> DataFrame:
     """The searches and sales of a digest, with ``hit_time``."""
-    return digested.where("event IS NOT NULL").selectExpr("event.*", *extra)
+    return as_settled(digested.where("event IS NOT NULL").selectExpr("event.*", *extra))
 
 
 def run_counters(digested: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

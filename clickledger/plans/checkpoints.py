@@ -6,12 +6,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.storage import hadoop_location, publish
 
+_SETTLED: WeakSet[DataFrame] = WeakSet()
 # The folders that ``settle_sized`` has made in this run, by their table. Nothing else is ever removed.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary tables")
@@ -36,9 +37,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and checkpoint them, for use in several branches."""
+    """Compute the rows once and checkpoint them, for use in several branches. Settled rows are not stored again."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows if rows in _SETTLED else as_settled(rows.checkpoint())
+
+
+def as_settled(rows: DataFrame) -> DataFrame:
+    """Declare that the rows are only a cheap view of settled ones."""
+    _SETTLED.add(rows)
+    return rows
 
 
 def settle_sized(rows: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from clickledger.functions.sql import derive, exprs
+from clickledger.functions.sql import exprs
 from clickledger.plans.checkpoints import settle
 from clickledger.plans.sequences import Sequences, total
-from clickledger.plans.totals import with_totals
 
 # The number of a row within its task, from 0: the low bits of Spark's increasing id.
 ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
@@ -17,18 +16,17 @@ ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 def numbered(rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add a BIGINT that counts the rows from 1 in that order, over the whole table or ``within`` each group.
 
-    The rows are sorted once into ranges, and each range counts on from the sizes of those before it. Without groups
-    the result stays in that order.
+    A whole table is sorted once into ranges, each of which counts on from the sizes of those before it, and it stays
+    in that order.
     """
-    in_order = rows.orderBy(*exprs(*within, *order))
+    if within:
+        return Sequences.of(rows, within, order).scan(**{name: total("1")}).rows
+    in_order = rows.orderBy(*exprs(*order))
     placed = settle(in_order.selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_TASK} AS _row"))
     sizes = dict(placed.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
     number = f"from_json('{starts}', 'array<bigint>')[_range] + _row AS {name}"
-    counted = placed.selectExpr("* EXCEPT (_range, _row)", number)
-    if not within:
-        return counted
-    return derive(with_totals(counted, within, _first=f"min({name})"), **{name: f"{name} - _first + 1"}).drop("_first")
+    return placed.selectExpr("* EXCEPT (_range, _row)", number)
 
 
 def block_of(position: str) -> str:
