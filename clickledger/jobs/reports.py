@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 ReportWriter = Callable[[DataFrame, str, date], str]
 
 _AUDIT_TABLE = "rejected_rows"
+_COUNTER_TABLE = "file_counters"
 
 
 @dataclass(frozen=True)
@@ -117,13 +118,15 @@ def report_each_file(feed: Feed, settings: Settings, audit_path: str | None = No
 
 
 def audit_feed(feed: Feed, audit_path: str, settings: Settings) -> FileResults:
-    """Write every row that a report on its file skips, by file and row number, as ``rejected_rows.parquet``.
+    """Write every row that a report on its file skips, by file and row number, and every file's counters.
 
-    That table of the folder ``audit_path`` is replaced on a rerun.
+    They become the tables ``rejected_rows`` and ``file_counters`` of the folder ``audit_path``. A rerun replaces them.
     """
     refuse_incomplete_files(feed.files)
     _, files = _credit_each_file(feed, _digest_and_audit(feed, settings, audit_path), settings)
-    return FileResults(read_table(files.sparkSession, audit_path, _AUDIT_TABLE), files)
+    counters = files.select("file_id", "object_key", "accepted", "missing_columns", *COUNTERS)
+    counters.write.parquet(table_path(audit_path, _COUNTER_TABLE), mode="overwrite")
+    return FileResults(*(read_table(files.sparkSession, audit_path, name) for name in (_AUDIT_TABLE, _COUNTER_TABLE)))
 
 
 def _digest_and_audit(feed: Feed, settings: Settings, audit_path: str | None) -> DataFrame:

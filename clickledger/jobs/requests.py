@@ -84,7 +84,7 @@ def serve_file_requests(
     waiting, count = settle_counted(requests.join(run_log.read(), "request_id", "left_anti"))
     if count:
         keys = waiting.selectExpr(f"{_INPUT_FILE} AS object_key").dropna().distinct()
-        feed = open_feed(keys, input_root, multiline=multiline, verify=True)
+        feed = open_feed(keys, input_root, multiline=multiline, isolate=True)
         answers = serve_requests(waiting, feed, output_root, settings, audit_path)
         run_log.write(answers, max(run_log.batches(), default=-1) + 1)
     return run_log.read()

@@ -29,7 +29,7 @@ def goal_chance(moves: DataFrame) -> DataFrame:
 
     Corridors, such as a crawler's trail or a loop that is rarely left, are first short-cut exactly, in a logarithmic
     number of passes. The rest mixes well, so GMRES (Saad and Schultz, 1986) solves it in about a dozen passes. Only
-    its coefficients reach the driver. A state that cannot reach the goal stays at exactly 0 throughout.
+    its coefficients are collected. A state that cannot reach the goal stays at exactly 0 throughout.
     """
     moves = settle_sized(moves)
     totals = moves.groupBy("source").agg(*exprs("sum(moves) AS total"))

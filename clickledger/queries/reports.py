@@ -123,7 +123,7 @@ def order_ledger(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def robot_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the log, take in the reviewers' verdicts load by load, and return the totals of people and of robots."""
+    """Store the log, take in the verdicts on its visitors load by load, and return people's and robots' totals."""
     quarantine = RobotQuarantine(spark, output_folder(spark, output), SHOP)
     quarantine.store(read_hits(spark, data_dir))
     for load in ordered_parts(read_table(spark, data_dir, "visitor_labels"), "reviewed_at", "review_id"):

@@ -50,10 +50,10 @@ def read_feed(spark: SparkSession, path: str, *, multiline: Multiline = False, g
     return feed
 
 
-def open_feed(keys: DataFrame, root: str, *, multiline: Multiline = False, verify: bool = False) -> Feed:
+def open_feed(keys: DataFrame, root: str, *, multiline: Multiline = False, isolate: bool = False) -> Feed:
     """The existing files among distinct ``object_key`` values below a root, numbered from 1 in key order.
 
-    No other file is touched, and no line beyond the header of a refused one. See ``inspect_files`` for ``verify``.
+    No other file is touched, and no line beyond the header of a refused one. See ``inspect_files`` for ``isolate``.
     """
     spark = keys.sparkSession
     if isinstance(multiline, DataFrame):
@@ -62,7 +62,7 @@ def open_feed(keys: DataFrame, root: str, *, multiline: Multiline = False, verif
     else:
         is_marked = f"object_key RLIKE {literal(multiline)}" if isinstance(multiline, str) else str(multiline)
         keys = derive(keys, multiline=is_marked)
-    files = numbered(settle(inspect_files(keys, qualified(spark, root), verify)), "file_id", ["object_key"])
+    files = numbered(settle(inspect_files(keys, qualified(spark, root), isolate)), "file_id", ["object_key"])
     accepted = validate_columns(files).where("accepted")
     kinds = sorted(row.multiline for row in accepted.select("multiline").distinct().collect())
     records = (_records(accepted.where(f"multiline = {kind}"), kind) for kind in kinds)

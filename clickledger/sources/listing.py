@@ -42,21 +42,22 @@ def list_files(entries: DataFrame, root: str) -> DataFrame:
     return spread.mapInArrow(partial(_list, root=root, recursive=True), "object_key STRING")
 
 
-def inspect_files(files: DataFrame, root: str, verify: bool = False) -> DataFrame:
+def inspect_files(files: DataFrame, root: str, isolate: bool = False) -> DataFrame:
     """Add ``header_line``, ``delivered_at`` and the ``location`` to scan to files ``(object_key, multiline)``.
 
     Only the first record of a file is read. Keys are literal; one that names no file below the root loses its row. A
     file that cannot be read has no header.
 
     Args:
-        verify: Unpack compressed files to their end, so that a damaged one cannot fail the scan of the others.
+        isolate: Let no file fail the others. A key that storage rejects then names no file, and compressed files are
+            unpacked to their end to see whether they are damaged.
     """
     copies = scratch_folder(files.sparkSession, "copies")
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, flags = batch["object_key"].to_pylist(), batch["multiline"].to_pylist()
-            findings = [_inspect(root, key, multiline, verify, copies) for key, multiline in zip(keys, flags)]
+            findings = [_inspect(root, key, multiline, isolate, copies) for key, multiline in zip(keys, flags)]
             columns = batch.columns + pa.RecordBatch.from_pylist(findings, _FINDINGS).columns
             yield pa.record_batch(columns, names=batch.column_names + _FINDINGS.names)
 
@@ -75,7 +76,7 @@ def _list(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iter
             yield pa.record_batch({"object_key": pa.array(some)})
 
 
-def _inspect(root: str, key: str, multiline: bool, verify: bool, copies: str) -> dict:
+def _inspect(root: str, key: str, multiline: bool, isolate: bool, copies: str) -> dict:
     findings = {}
     if {"", ".", ".."} & set(key.split("/")):
         return findings
@@ -86,16 +87,18 @@ def _inspect(root: str, key: str, multiline: bool, verify: bool, copies: str) ->
         if not entry.is_file:
             return findings
         findings["delivered_at"] = entry.mtime.astimezone(UTC).replace(tzinfo=None)
-        extension, header = _read_header(file_system, path, multiline, verify)
+        extension, header = _read_header(file_system, path, multiline, isolate)
     except (OSError, pa.ArrowInvalid):
-        return findings
+        if findings or isolate:
+            return findings
+        raise
     if _AWKWARD_NAME.search(path) or _CODEC_EXTENSION.search(path)[0] != extension:
         location = f"{copies}/{uuid.uuid4().hex}{extension}"
         _copy(file_system, path, location)
     return {**findings, "header_line": header, "location": location}
 
 
-def _read_header(file_system: fs.FileSystem, path: str, multiline: bool, verify: bool) -> tuple[str, str | None]:
+def _read_header(file_system: fs.FileSystem, path: str, multiline: bool, isolate: bool) -> tuple[str, str | None]:
     """The extension that suits the file's content, and its first record."""
     with file_system.open_input_stream(path, compression=None) as stream:
         start = stream.read(10)
@@ -105,7 +108,7 @@ def _read_header(file_system: fs.FileSystem, path: str, multiline: bool, verify:
         header = lines.readline()
         while multiline and re.match(tsv.UNFINISHED_RECORD, header) and (line := lines.readline()):
             header += line
-        while verify and codec and lines.buffer.read(1 << 20):
+        while isolate and codec and lines.buffer.read(1 << 20):
             pass
     return extension, header.rstrip("\r\n") if header else None
 
