@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clickledger.schema import REQUIRED_COLUMNS
-from tests.support import EPOCH, hit_table
+from tests.support import EPOCH, hit, hit_table
 
 _START = 1740000000
 _DAY = 86400
@@ -157,6 +157,21 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     }
 
 
+def chained_hits() -> pa.Table:
+    """A log whose graphs have long chains, a loop that is rarely left, and long names."""
+    padding = "é" * 300
+    hits = [hit(n, who="crawler", page_url=f"/{padding}/{n}", buy=1 if n == 99 else None) for n in range(100)]
+    hits += [hit(n, who="looper", page_url=f"/{n % 2}", engine=f"{n % 2}.test", search="x") for n in range(300)]
+    hits += [hit(300, who="looper", page_url=f"/{padding}/7", buy=2), hit(page_url="/0", engine="0.test", search="x")]
+    for step in range(60):
+        keyword = "a" * step + "b" * (60 - step)
+        hits.append(hit(step, who="hopper", engine=f"{padding}{step}.test", search=keyword, buy=step // 59 or None))
+        for login in (step, step + 1):
+            search, buy = "linked" if step == 0 else None, step % 7 or None
+            hits.append(hit(step, user_agent=f"{padding}{step}", login_id=f"m{login}", search=search, buy=buy))
+    return hit_table(hits)
+
+
 def write_tables(tables: dict[str, pa.Table], folder: Path) -> Path:
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

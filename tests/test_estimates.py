@@ -13,16 +13,18 @@ from clickledger.operators.visitors import sample_visitors
 from clickledger.queries import credit, estimates, keywords, visitors
 from clickledger.queries.shop import SHOP, read_hits
 from tests.chains import counted_moves, solve_densely
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import chained_hits, odd_tables, write_tables
 from tests.support import assert_same_rows, data_dir, duck_rows
 
+LOGS = ["shared", "odd", "empty"]
 
-@pytest.fixture(scope="module", params=["shared", "odd", "empty"])
+
+@pytest.fixture(scope="module", params=LOGS)
 def tables(request, tmp_path_factory):
     if request.param == "shared":
         return data_dir("sf0.01")
-    hits = odd_tables()["hits"]
-    return str(write_tables({"hits": hits if request.param == "odd" else hits[:0]}, tmp_path_factory.mktemp("hits")))
+    hits = chained_hits() if request.param == "chained" else odd_tables()["hits"]
+    return str(write_tables({"hits": hits[:0] if request.param == "empty" else hits}, tmp_path_factory.mktemp("hits")))
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +155,7 @@ def test_nearest_within_a_large_family_and_between_long_texts(spark):
     assert_nearest(found.collect(), texts, Fraction(3, 5))
 
 
+@pytest.mark.parametrize("tables", [*LOGS, "chained"], indirect=True)
 def test_removal_effects_equal_solving_the_chain_without_each_engine(spark, tables):
     paths = """
         SELECT list(s.search_domain ORDER BY s.hit_time, s.hit_seq), j.hit_seq IS NOT NULL,
@@ -172,6 +175,7 @@ def test_removal_effects_equal_solving_the_chain_without_each_engine(spark, tabl
     assert_same_rows(credit.markov_engine_credit(spark, tables).collect(), expected)
 
 
+@pytest.mark.parametrize("tables", [*LOGS, "chained"], indirect=True)
 def test_page_sale_chance_equals_the_dense_solution(spark, tables):
     views = """
         SELECT visitor, visit_no, regexp_extract(trim(page_url, $SPACE), '^[^?#]*') AS page, is_sale

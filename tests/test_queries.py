@@ -6,7 +6,7 @@ import pytest
 
 from clickledger.plans.sequences import MIN_SLICE_ROWS_SETTING
 from clickledger.queries.expected import stated_queries
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import chained_hits, odd_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, data_dir
 
 # Hot keys are sliced, nothing is broadcast unasked, and the session's defaults differ from the usual ones.
@@ -27,6 +27,7 @@ def comparisons(request, spark, tmp_path_factory):
     inputs = {
         "shared": (spark, data_dir("sf0.01")),
         "odd": (cluster_like, write_tables(odd, tmp_path_factory.mktemp("odd"))),
+        "chained": (spark, write_tables({"hits": chained_hits()}, tmp_path_factory.mktemp("chained"))),
         "empty": (spark, write_tables({name: odd[name][:0] for name in odd}, tmp_path_factory.mktemp("empty"))),
     }
 
@@ -46,6 +47,12 @@ def test_query_matches_its_statement(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
+@pytest.mark.parametrize("name", ["stitch_visitors", "cross_device_revenue", "keyword_spelling_groups"])
+@pytest.mark.parametrize("tables", ["chained"])
+def test_links_are_followed_along_chains_of_any_length(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
 @pytest.mark.parametrize("other", [[("a", 1.001)], [("b", 1.0)], [("a", None)], [("a", 1.0)] * 2, []])
 def test_the_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
