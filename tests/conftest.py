@@ -1,9 +1,14 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from clickledger.plans.sequences import MIN_SLICE_ROWS_SETTING
 from clickledger.session import build_session
 from tests.support import configured
 
+# Property tests share the machine with a busy JVM, so their speed says nothing.
+settings.register_profile("beside spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
