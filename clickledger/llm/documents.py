@@ -35,11 +35,13 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     Of rows that are equal in id and text one stays, chosen by the content of its other columns. The documents
     are shuffled once, by a key that is not skewed however many copies a text has.
     """
-    key = "named_struct('doc_id', CAST(doc_id AS BIGINT), 'text_hash', xxhash64(text))"
+    key = ["unnamed", "id", "text_hash"]
+    identity = ["doc_id IS NULL AS unnamed", "coalesce(CAST(doc_id AS BIGINT), 0) AS id"]
+    copy = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY xxhash64(string(document))) AS copy"
     return (
-        docs.selectExpr(f"{key} AS key", "struct(*) AS document")
-        .join(decisions.where("kept").selectExpr(f"{ROW_KEY} AS key"), "key", "left_semi")
-        .selectExpr("document", "row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(document))) AS copy")
+        docs.selectExpr(*identity, "xxhash64(text) AS text_hash", "struct(*) AS document")
+        .join(decisions.where("kept").selectExpr(*identity, "text_hash"), key, "left_semi")
+        .selectExpr("document", copy)
         .where("copy = 1")
         .select("document.*")
     )

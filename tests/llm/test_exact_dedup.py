@@ -15,7 +15,7 @@ from clickledger.llm.exact_dedup import (
     write_index,
 )
 from tests.llm.corpora import corpus, prose
-from tests.support import configured, data_dir, duck
+from tests.support import configured, data_dir, duck, physical_plan
 
 
 def by_brute_force(rows):
@@ -73,6 +73,12 @@ def test_null_ids_rank_last_and_one_of_repeated_rows_stays(spark):
     assert Counter(drop_exact_duplicates(docs).collect()) == Counter([(1, "A"), (1, "b"), (None, "c"), (3, "")])
 
 
+def test_applying_the_decisions_shuffles_each_side_once(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "string(id % 7) AS text")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert physical_plan(drop_exact_duplicates(docs)).count("Exchange") == 2
+
+
 def test_query_matches_its_statement(spark):
     with duck(data_dir("sf0.01")) as connection:
         expected = connection.sql(queries.EXACT_DUPLICATES_SQL)
