@@ -23,7 +23,7 @@ from clickledger.functions.sql import exprs
 from clickledger.llm.arrays import bounds_of, mix
 from clickledger.llm.batches import Columns, map_groups, map_slices
 from clickledger.llm.documents import ROW_KEY, kept_rows, keyed_texts
-from clickledger.plans.checkpoints import scratch_folder, settle_sized, temporary_tables
+from clickledger.plans.checkpoints import release, scratch_folder, settle_sized, temporary_tables
 from clickledger.session import shuffle_partitions
 from clickledger.storage import literal_path, publish
 
@@ -96,34 +96,7 @@ def write_index(
         page_bytes: The capacity of a bucket. By default every shuffle partition gets about four, of up to 64 MB.
         key_bits: The bits of a key that are used. Fewer make longer chains but never change the result.
     """
-    texts = keyed_texts(docs).selectExpr("text", f"array({ROW_KEY}) AS members")
-    if base is not None:
-        texts = texts.union(base.select(texts.columns))
-    directory, owners = _directory_for(texts, page_bytes, key_bits), shuffle_partitions(docs)
-
-    def entries(batch: pa.RecordBatch) -> Columns:
-        copies = pc.ascii_lower(batch["text"]).dictionary_encode()
-        digests, keys = _digests(copies.dictionary, key_bits)
-        members = _merged(batch["members"], copies.indices.to_numpy())
-        # The salt depends on the members, so the slices that hold one text choose different pages.
-        first_ids = pc.struct_field(pc.list_element(members, 0), "doc_id").fill_null(0).to_numpy()
-        pages, overflows = directory.locate(keys, (mix(first_ids.view(np.uint64)) >> 1).view(np.int64))
-        return {
-            "page": pages,
-            "overflows": overflows,
-            "key": keys,
-            "text": copies.dictionary,
-            "sha256": digests,
-            "members": members,
-        }
-
-    columns = f"page BIGINT, overflows BOOLEAN, key BIGINT, text STRING, sha256 BINARY, {_MEMBERS}"
-    owned = (
-        map_slices(texts, entries, columns, _SLICE_BYTES)
-        .repartitionById(owners, *exprs(f"int(page * {owners} DIV {directory.pages})"))
-        .sortWithinPartitions("page", "key")
-    )
-    return publish(map_groups(owned, ["page", "key"], _chain, f"{columns}, link INT"), folder)
+    return publish(_index(docs, base, page_bytes, key_bits), folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +148,44 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, unchanged."""
-    return kept_rows(docs, exact_duplicates(docs))
+    """The documents that ``exact_duplicates`` keeps, unchanged. The index is removed once it has been read."""
+    index = settle_sized(_index(docs))
+    decisions = settle_sized(indexed_duplicates(index).select("doc_id", "text_hash", "kept"))
+    release(index)
+    return kept_rows(docs, decisions)
+
+
+def _index(
+    docs: DataFrame, base: DataFrame | None = None, page_bytes: int | None = None, key_bits: int = KEY_BITS
+) -> DataFrame:
+    texts = keyed_texts(docs).selectExpr("text", f"array({ROW_KEY}) AS members")
+    if base is not None:
+        texts = texts.union(base.select(texts.columns))
+    directory, owners = _directory_for(texts, page_bytes, key_bits), shuffle_partitions(docs)
+
+    def entries(batch: pa.RecordBatch) -> Columns:
+        copies = pc.ascii_lower(batch["text"]).dictionary_encode()
+        digests, keys = _digests(copies.dictionary, key_bits)
+        members = _merged(batch["members"], copies.indices.to_numpy())
+        # The salt depends on the members, so the slices that hold one text choose different pages.
+        first_ids = pc.struct_field(pc.list_element(members, 0), "doc_id").fill_null(0).to_numpy()
+        pages, overflows = directory.locate(keys, (mix(first_ids.view(np.uint64)) >> 1).view(np.int64))
+        return {
+            "page": pages,
+            "overflows": overflows,
+            "key": keys,
+            "text": copies.dictionary,
+            "sha256": digests,
+            "members": members,
+        }
+
+    columns = f"page BIGINT, overflows BOOLEAN, key BIGINT, text STRING, sha256 BINARY, {_MEMBERS}"
+    owned = (
+        map_slices(texts, entries, columns, _SLICE_BYTES)
+        .repartitionById(owners, *exprs(f"int(page * {owners} DIV {directory.pages})"))
+        .sortWithinPartitions("page", "key")
+    )
+    return map_groups(owned, ["page", "key"], _chain, f"{columns}, link INT")
 
 
 def _digests(texts: pa.Array, key_bits: int) -> tuple[list[bytes], np.ndarray]:

@@ -28,9 +28,10 @@ from clickledger.functions.sql import derive, exprs
 from clickledger.llm.arrays import Lists, as_sets, combine, run_bounds
 from clickledger.llm.batches import Columns, map_groups, map_slices
 from clickledger.llm.documents import ROW_KEY, growing, keyed_texts
-from clickledger.plans.checkpoints import settle_sized
+from clickledger.plans.checkpoints import scratch_folder, settle_sized, temporary_tables
 from clickledger.plans.components import connected_components
 from clickledger.plans.totals import with_totals
+from clickledger.storage import publish
 
 # A block holds about this many nodes, or fewer if their bags have more than _NODE_ELEMENTS elements.
 BLOCK_NODES = 100
@@ -68,24 +69,30 @@ def similarity_classes(docs: DataFrame, method: Method, block_nodes: int = BLOCK
 
     signed = map_slices(texts, sign, "doc_id BIGINT, text_hash BIGINT, digest BINARY, size BIGINT, keys ARRAY<BIGINT>")
     # Once they are in a table, these row numbers survive the loss of an executor.
-    signed = settle_sized(signed.selectExpr("*", "monotonically_increasing_id() AS row"))
+    signed = settle_sized(signed.selectExpr("*", "monotonically_increasing_id() AS node"))
+    with temporary_tables():
+        classes = publish(_classes(signed, texts, method, block_nodes), scratch_folder(docs.sparkSession, "classes"))
+    return signed.join(classes, "digest").selectExpr(
+        "doc_id", "keeper.doc_id AS class_id", "class_size", "node = keeper.node AS kept", "text_hash"
+    )
+
+
+def _classes(signed: DataFrame, texts: DataFrame, method: Method, block_nodes: int) -> DataFrame:
+    """The ``keeper`` and the ``class_size`` for each ``digest`` of a bag. The first row with a bag stands for all."""
     firsts = settle_sized(
         signed.groupBy("digest")
-        .agg(*exprs("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row)) AS first", "count(*) AS copies"))
-        .selectExpr("*", "first.row AS node")
+        .agg(*exprs("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, node)) AS first", "count(*) AS copies"))
+        .selectExpr("*", "first.node")
     )
-    nodes = signed.withColumnRenamed("row", "node")
-    members = _neighbourhoods(nodes.join(growing(firsts), "node", "left_semi").select("node", "keys"))
-    compared = _compare_blocks(members, nodes, texts, method, block_nodes)
+    members = _neighbourhoods(signed.join(growing(firsts), "node", "left_semi").select("node", "keys"))
+    compared = _compare_blocks(members, signed, texts, method, block_nodes)
     remainder = _compare_remainder(compared, method.threshold, block_nodes)
     links = compared.select("node", "root").union(remainder).where("node != root").toDF("a", "b")
 
     labelled = firsts.join(connected_components(links), "node", "left")
     labelled = settle_sized(labelled.selectExpr("digest", "first", "copies", "coalesce(component, node) AS component"))
     classes = with_totals(labelled, ["component"], keeper="min(first)", class_size="sum(copies)")
-    return signed.join(settle_sized(classes.select("digest", "keeper", "class_size")), "digest").selectExpr(
-        "doc_id", "keeper.doc_id AS class_id", "class_size", "row = keeper.row AS kept", "text_hash"
-    )
+    return classes.select("digest", "keeper", "class_size")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
@@ -103,7 +110,8 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def _blocks(block_nodes: int, condition: str = "true") -> str:
     """An aggregate for the number of blocks that the nodes which meet the condition fill."""
-    return f"ceil(sum(IF({condition}, greatest(size, {_NODE_ELEMENTS}), 0)) / {block_nodes * _NODE_ELEMENTS})"
+    capacity = block_nodes * _NODE_ELEMENTS
+    return f"ceil(sum(IF({condition}, least(greatest(size, {_NODE_ELEMENTS}), {capacity}), 0)) / {capacity})"
 
 
 def _compare_blocks(

@@ -25,11 +25,11 @@ from pyspark.sql.functions import broadcast
 from pyspark.sql.types import DoubleType
 
 from clickledger.functions.sql import exprs
-from clickledger.llm.arrays import Lists, bounds_of, combine, run_bounds
+from clickledger.llm.arrays import Lists, bounds_of, combine
 from clickledger.llm.batches import Columns, map_slices, text_column
 from clickledger.llm.documents import class_sample, texts_of
 from clickledger.llm.words import Words, alphanumeric
-from clickledger.plans.checkpoints import settle_sized
+from clickledger.plans.checkpoints import settle_sized, temporary_tables
 
 # A word is known by its whole spelling and by its beginnings of these lengths. All of these are called terms.
 STEM_LENGTHS = (4, 5, 6)
@@ -111,6 +111,7 @@ class ToxicityModel:
         return {"score": _logistic(self.intercept + self.slope * np.array(evidence)), "passages": passages}
 
 
+@temporary_tables()
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
