@@ -80,6 +80,7 @@ class _Shelf:
         self._needed = min(template.needed for template in templates)
         similarity = min(one.needed / (2 * stride + len(one.shingles) - one.needed) for one in templates)
         self._hashes = ROWS_PER_BAND * bands_needed(similarity, ROWS_PER_BAND, miss_chance)
+        self._shingles = np.array([shingle for one in templates for shingle in one.shingles], np.uint64)
         self._index = defaultdict(list)
         for template in templates:
             for key in self._keys(np.array([list(template.shingles)], np.uint64))[0].tolist():
@@ -87,6 +88,7 @@ class _Shelf:
 
     def matches(self, words: Words, shingles: np.ndarray, familiar: np.ndarray) -> Iterator[_Match]:
         """The verified matches. Windows with too few ``familiar`` shingles to pass verification are not hashed."""
+        familiar = familiar[np.isin(shingles[familiar], self._shingles)]
         origins = words.bounds[words.owners[familiar]]
         halves = origins + (familiar - origins) // self._stride * self._stride
         starts = np.unique(np.concatenate([halves, np.maximum(halves - self._stride, origins)]))
