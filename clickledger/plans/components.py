@@ -9,10 +9,10 @@ from clickledger.plans.checkpoints import release, settle_sized
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with a ``component``: one node of its component.
 
-    In each pass every node points to whichever of itself and its neighbours hashes lowest, the pointers are followed
-    for two steps, and the edges are renamed to where they lead. That shrinks the graph by a constant factor however
-    long its chains are, and ends a star at once. There are only combined aggregates and joins that adaptive execution
-    can split, so a node of huge degree is no burden. Nodes of other types than BIGINT are numbered first.
+    In each pass every node takes the label of whichever node within two steps of it hashes lowest, and the edges are
+    renamed to the labels. That shrinks the graph by a constant factor however long its chains are, and ends a star at
+    once. There are only combined aggregates and joins that adaptive execution can split, so a node of huge degree is
+    no burden. Nodes of other types than BIGINT are numbered first.
     """
     edges = settle_sized(edges.select("a", "b"))
     if edges.schema["a"].dataType.simpleString() == "bigint":
@@ -29,14 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     labellings = []
     while not labellings or not edges.isEmpty():
-        lowest = f"min_by(other, xxhash64(other, {len(labellings)}))"
-        pointers = settle_sized(
-            edges.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
-            .selectExpr("node", "explode(ends) AS other")
-            .groupBy("node")
-            .agg(*exprs(f"{lowest} AS component"))
-        )
-        labellings.append(settle_sized(_rename(pointers, "component", pointers)))
+        lowest = exprs(f"min_by(component, xxhash64(component, {len(labellings)})) AS component")
+        ends = edges.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
+        nearby = ends.selectExpr("node", "explode(ends) AS component")
+        pointers = settle_sized(nearby.groupBy("node").agg(*lowest))
+        labellings.append(settle_sized(_rename(nearby, "component", pointers).groupBy("node").agg(*lowest)))
         renamed = _rename(_rename(edges, "a", labellings[-1]), "b", labellings[-1]).where("a != b")
         edges, spent = settle_sized(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()), edges
         release(spent, pointers)
