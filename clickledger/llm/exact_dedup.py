@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.sql import exprs
-from clickledger.llm.arrays import bounds_of, mix
+from clickledger.llm.arrays import bounds_of
 from clickledger.llm.batches import Columns, map_groups, map_slices
 from clickledger.llm.documents import ROW_KEY, kept_rows, keyed_texts
 from clickledger.plans.checkpoints import release, scratch_folder, settle_sized, temporary_tables
@@ -35,6 +35,8 @@ MAX_PAGE_BYTES = 64 << 20
 _MIN_PAGE_BYTES = 16 << 10
 # What a document adds to its page besides its text, so that copies of a tiny text fill pages too.
 _MEMBER_BYTES = 64
+# The most overflow pages to which one task sends the copies of a text.
+_PAGES_PER_TASK = 8
 _SLICE_BYTES = 16 << 20
 _MEMBERS = "members ARRAY<STRUCT<doc_id: BIGINT, text_hash: BIGINT>>"
 
@@ -166,22 +168,25 @@ def _index(
     def entries(batch: pa.RecordBatch) -> Columns:
         copies = pc.ascii_lower(batch["text"]).dictionary_encode()
         digests, keys = _digests(copies.dictionary, key_bits)
-        members = _merged(batch["members"], copies.indices.to_numpy())
-        # The salt depends on the members, so the slices that hold one text choose different pages.
-        first_ids = pc.struct_field(pc.list_element(members, 0), "doc_id").fill_null(0).to_numpy()
-        pages, overflows = directory.locate(keys, (mix(first_ids.view(np.uint64)) >> 1).view(np.int64))
+        text_of_row = copies.indices.to_numpy().astype(np.int64)
+        pages, overflows = directory.locate(keys[text_of_row], batch["salt"].to_numpy())
+        _, firsts, entry_of_row = np.unique(text_of_row << 32 | pages, return_index=True, return_inverse=True)
+        text_of_entry = text_of_row[firsts]
         return {
-            "page": pages,
-            "overflows": overflows,
-            "key": keys,
-            "text": copies.dictionary,
-            "sha256": digests,
-            "members": members,
+            "page": pages[firsts],
+            "overflows": overflows[firsts],
+            "key": keys[text_of_entry],
+            "text": copies.dictionary.take(text_of_entry),
+            "sha256": pa.array(digests, pa.binary()).take(text_of_entry),
+            "members": _merged(batch["members"], entry_of_row),
         }
 
+    # The task's number parts copies that have no ids of their own. The order of the rows plays no part, so a task
+    # that is run again sends every row to the page that it went to before.
+    salt = f"xxhash64(spark_partition_id(), pmod(xxhash64(members[0]), {_PAGES_PER_TASK})) AS salt"
     columns = f"page BIGINT, overflows BOOLEAN, key BIGINT, text STRING, sha256 BINARY, {_MEMBERS}"
     owned = (
-        map_slices(texts, entries, columns, _SLICE_BYTES)
+        map_slices(texts.selectExpr("*", salt), entries, columns, _SLICE_BYTES)
         .repartitionById(owners, *exprs(f"int(page * {owners} DIV {directory.pages})"))
         .sortWithinPartitions("page", "key")
     )

@@ -54,6 +54,24 @@ def test_groups_are_exact_despite_colliding_keys_and_a_hot_text(spark, tmp_path,
     assert (max(entry.link for entry in entries) > 0) == (key_bits == 3)
 
 
+def test_copies_without_ids_are_spread_over_pages(spark, tmp_path):
+    docs = spark.range(0, 1600, 1, 16).selectExpr("bigint(NULL) AS doc_id", "'hot' AS text")
+    index = write_index(docs, f"{tmp_path}/index", page_bytes=4000)
+    assert max(len(entry.members) for entry in index.collect()) <= 400
+    assert Counter(row[2:4] for row in indexed_duplicates(index).collect()) == {(1600, True): 1, (1600, False): 1599}
+
+
+def test_a_task_sends_each_row_to_the_same_page_in_whatever_order_it_gets_them(spark, tmp_path):
+    docs = spark.range(0, 600, 1, 2).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'hot', string(id)) AS text")
+
+    def pages(ascending):
+        ordered = docs.sortWithinPartitions("doc_id", ascending=ascending)
+        index = write_index(ordered, f"{tmp_path}/{ascending}", page_bytes=2000)
+        return {member.doc_id: entry.page for entry in index.collect() for member in entry.members}
+
+    assert pages(ascending=True) == pages(ascending=False)
+
+
 def test_an_extended_index_splits_its_buckets_and_knows_all_documents(spark, tmp_path):
     rows = [(n, prose(n % 150, 20).title() if n % 2 else prose(n % 70, 20)) for n in range(400)]
     small = write_index(corpus(spark, rows[:100]), f"{tmp_path}/small", page_bytes=8000)
