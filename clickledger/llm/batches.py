@@ -24,16 +24,24 @@ Columns = Mapping[str, Any]
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+    skip_repeats: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a function to slices of the rows that hold about ``slice_bytes`` of text each, or one longer row.
 
     The function returns columns by name. Those of ``schema`` that it leaves out are taken from its input.
+
+    Args:
+        skip_repeats: Non-null integer columns that identify a row. Of successive rows that are equal in them only the
+            first is taken. After a merge join, each task thus passes on one copy of a repeated row, without a shuffle.
     """
     fields = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_of_runs(batches, skip_repeats) if skip_repeats else batches:
             for start, end in _slices(batch.columns, slice_bytes):
                 part = batch[start:end]
                 yield _record_batch(function(part), part, fields)
@@ -80,6 +88,18 @@ def map_groups(
     return rows.mapInArrow(apply, schema)
 
 
+def _first_of_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    previous = None
+    for batch in filter(len, batches):
+        columns = [batch[key].to_numpy() for key in keys]
+        firsts = run_bounds(*columns)[:-1]
+        if [column[0] for column in columns] == previous:
+            firsts = firsts[1:]
+        previous = [column[-1] for column in columns]
+        if len(firsts):
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:

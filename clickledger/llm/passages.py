@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from clickledger.functions.sql import exprs
 from clickledger.llm.arrays import Lists, combine, mix, run_bounds
 from clickledger.llm.batches import Columns, map_groups, map_slices
-from clickledger.llm.documents import ROW_KEY, keyed_texts
+from clickledger.llm.documents import ROW_KEY, growing, keyed_texts
 from clickledger.llm.words import Words, as_written
 from clickledger.plans.checkpoints import settle_sized
 
@@ -64,9 +64,10 @@ def repeated_passages(
         .groupBy(*exprs(f"{ROW_KEY} AS document"))
         .agg(*exprs(f"collect_set(struct(number, int(IF(count > {suffixes_per_sort}, {sort}, -1)) AS sort)) AS wanted"))
     )
+    requests = settle_sized(wanted.selectExpr("*", "monotonically_increasing_id() AS request"))
 
     suffix = f"{_DOCUMENT}, anchor BIGINT, sort INT, place INT, least INT, most INT, flanks BINARY"
-    suffixes = map_slices(texts.join(settle_sized(wanted), "document"), array.suffixes, suffix)
+    suffixes = map_slices(texts.join(growing(requests), "document"), array.suffixes, suffix, skip_repeats=["request"])
     ordered = suffixes.repartition("anchor", "sort").sortWithinPartitions("anchor", "sort", "flanks")
     match = f"{_DOCUMENT}, start INT, end INT, later BOOLEAN, repeated BOOLEAN, window BIGINT"
     matches = map_groups(ordered, ["anchor", "sort"], array.matches, match)

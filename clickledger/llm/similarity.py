@@ -146,8 +146,9 @@ def _compare_blocks(
         growing(wanted).join(texts.selectExpr(f"{ROW_KEY} AS document", "text"), "document").drop("document"),
         lambda batch: {"elements": as_sets(method.bags(batch["text"])).as_arrays()},
         "pivot BIGINT, block BIGINT, split BOOLEAN, node BIGINT, elements ARRAY<BIGINT>",
+        skip_repeats=["pivot", "block", "node"],
     )
-    # Repeated rows bring a node more than once.
+    # A repeated row can still arrive once from every task of a join that was split.
     once = "row_number() OVER (PARTITION BY pivot, block, node ORDER BY split) AS copy"
     blocks = described.repartition("pivot", "block").selectExpr("*", once).where("copy = 1")
     blocks = blocks.sortWithinPartitions("pivot", "block", *exprs("node != pivot"))

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
@@ -65,6 +65,14 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_first(spark):
     ]
 
 
+def test_a_row_that_fills_most_of_the_table_is_still_one_document(spark):
+    own, common = prose(1, 60), prose(2, 60)
+    docs = corpus(spark, [(1, common), *[(2, f"{own} {common}")] * 500])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
+        rows = repeated_passages(docs).select("doc_id", "repeated_words", "text").collect()
+    assert Counter(rows) == {(1, 60, common): 1, (2, 60, f"{own} "): 500}
+
+
 def test_query_matches_brute_force_on_the_shared_documents(spark):
     texts = {document["doc_id"]: document["text"] for document in shared_documents()}
     assert sorted(queries.repeated_passages(spark, data_dir("sf0.01")).collect()) == list(by_brute_force(texts, 50))
