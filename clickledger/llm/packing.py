@@ -2,7 +2,8 @@
 
 This is best-fit decreasing (Ding et al., 2024) with bins of variable size and cost (Crainic et al., 2011). Only
 documents beyond the longest length are cut. Pieces are dealt by hash to shards of bounded size, each a fair sample of
-the corpus, and the shards are packed independently. Only lengths are shuffled, never text.
+the corpus, and the shards are packed independently. Rows that no hash tells apart are counted and dealt round the
+shards. Only lengths are shuffled, never text.
 """
 
 from bisect import bisect_left, insort
@@ -43,11 +44,14 @@ def pack_sequences(
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
     longest = max(costs)
-    lengths = settle_sized(lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0) AS total"))
-    pieces = lengths.selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {longest}L)) AS token_start")
-    shards = max(1, ceil(pieces.count() / pieces_per_shard))
-    dealt = pieces.selectExpr(
-        f"pmod(xxhash64(doc_id, total, token_start), {shards}) AS shard",
+    lengths = lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0) AS total")
+    counted = settle_sized(lengths.groupBy("doc_id", "total").agg(*exprs("count(*) AS copies")))
+    pieces = counted.selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {longest}L)) AS token_start")
+    [n_pieces] = pieces.selectExpr("coalesce(sum(copies), 0)").first()
+    shards = max(1, ceil(n_pieces / pieces_per_shard))
+    dealt = pieces.selectExpr("*", f"explode(sequence(0, int(least(copies, {shards})) - 1)) AS turn").selectExpr(
+        f"(pmod(xxhash64(doc_id, total, token_start), {shards}) + turn) % {shards} AS shard",
+        f"int((copies - turn - 1) DIV {shards} + 1) AS share",
         "doc_id",
         "token_start",
         f"least(total - token_start, {longest}) AS n_tokens",
@@ -60,7 +64,8 @@ def pack_sequences(
         columns = {"sequence_id": bins * shards + batch["shard"].to_numpy(), "capacity": capacities, "offset": offsets}
         return {name: pa.array(values, mask=sizes == 0) for name, values in columns.items()}
 
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", *exprs("-n_tokens"), "doc_id", "token_start")
+    sharded = dealt.repartition("shard").selectExpr("* EXCEPT (share)", "explode(sequence(1, share)) AS copy")
+    ordered = sharded.drop("copy").sortWithinPartitions("shard", *exprs("-n_tokens"), "doc_id", "token_start")
     schema = "doc_id BIGINT, token_start BIGINT, n_tokens BIGINT, sequence_id BIGINT, capacity BIGINT, offset BIGINT"
     return map_groups(ordered, ["shard"], pack, schema)
 

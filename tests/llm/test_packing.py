@@ -52,6 +52,11 @@ def test_empty_documents_are_in_no_sequence_and_repeated_rows_are_all_packed(spa
     )
 
 
+def test_rows_that_are_all_alike_are_dealt_evenly_to_the_shards(spark):
+    packed = pack_sequences(lengths_of(spark, [(None, 1)] * 95), {20: 1.0}, pieces_per_shard=10)
+    assert sorted(len(sequence.pieces) for sequence in training_sequences(packed).collect()) == [9] * 5 + [10] * 5
+
+
 def test_the_shared_documents_are_packed_with_little_padding(spark):
     packed = queries.packed_sequences(spark, data_dir("sf0.01"))
     sequences = training_sequences(packed).collect()
