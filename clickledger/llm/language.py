@@ -24,7 +24,6 @@ FILTERS_PER_WIDTH = 16
 
 # Windows overlap just enough for the widest filter to see every place in the text.
 _STRIDE = WINDOW_BYTES - max(FILTER_WIDTHS) + 1
-_EXCERPT_CHARS = 512
 _TRAINING_BATCH = 128
 _PREDICTION_BATCH = 2048
 _SPACE = ord(" ")
@@ -59,21 +58,25 @@ class LanguageModel:
         }
 
 
-def train_language_model(labelled: DataFrame, max_rows: int = 20_000, steps: int = 600) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, max_rows: int = 20_000, steps: int = 600, excerpt_chars: int = 512
+) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``. Rows with a null language or without a letter teach nothing.
 
     The model depends on these two columns only, not on ids, order or partitioning.
 
     Args:
-        max_rows: The bound on the labelled rows that are used, shared equally among the languages. Each gives one
-            excerpt of 512 characters from a pseudo-random place, and copies of a text count once.
+        max_rows: The bound on the labelled rows that are used, shared equally among the languages. Copies of a text
+            count once.
         steps: The number of gradient steps.
+        excerpt_chars: The bound on the characters that each of these rows gives, from a pseudo-random place in its
+            text. The training sample thus has at most ``max_rows * excerpt_chars`` characters.
     """
-    places = f"greatest(1, length(text) - {_EXCERPT_CHARS - 1})"
+    places = f"greatest(1, length(text) - {excerpt_chars - 1})"
     excerpts = (
         labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
         .selectExpr("string(lang) AS lang", f"{readable('text')} AS text", "xxhash64(text) AS draw")
-        .selectExpr("lang", "draw", f"substring(text, 1 + int(pmod(draw, {places})), {_EXCERPT_CHARS}) AS excerpt")
+        .selectExpr("lang", "draw", f"substring(text, 1 + int(pmod(draw, {places})), {excerpt_chars}) AS excerpt")
     )
     sample = class_sample(excerpts, "lang", "draw", max_rows).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
