@@ -1,4 +1,4 @@
-"""Wording by which common public licences are known: their names and passages of their standard notices.
+"""Wording by which common public licences are known: their names, tags and passages of their standard notices.
 
 Keys are SPDX identifiers. Case, punctuation and line breaks do not matter.
 """
@@ -26,7 +26,7 @@ _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or
     above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
     materials provided with the distribution."""
 
-LICENSE_TEMPLATES = {
+_WORDINGS = {
     "Apache-2.0": (
         "Apache License, Version 2.0",
         "Apache License 2.0",
@@ -73,3 +73,7 @@ LICENSE_TEMPLATES = {
         for identifier, (name, version) in _GNU.items()
     },
 }
+
+LICENSE_TEMPLATES = {
+    identifier: (*wordings, f"SPDX-License-Identifier: {identifier}") for identifier, wordings in _WORDINGS.items()
+}

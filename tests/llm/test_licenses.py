@@ -71,3 +71,10 @@ def test_query_finds_the_notices_of_the_shared_documents(spark):
     rows = queries.license_notices(spark, data_dir("sf0.01")).collect()
     assert {row.doc_id: row.licenses for row in rows} == expected
     assert any(expected.values())
+
+
+def test_a_source_file_tag_names_its_licence_and_no_other(spark):
+    names = sorted(LICENSE_TEMPLATES)
+    texts = [f"// SPDX-License-Identifier: {name}\n{prose(name, 30)}" for name in names]
+    rows = scan(spark, texts)
+    assert [row.licenses for row in rows] == [[name] for name in names]
