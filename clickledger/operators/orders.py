@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from clickledger.functions import urls
 from clickledger.functions.sql import exprs
-from clickledger.operators.attribution import attribute_arrival
+from clickledger.operators.attribution import IS_CREDITED, attribute_arrival
 from clickledger.operators.hits import searches_and_sales
+from clickledger.operators.report import rank_keywords
 from clickledger.schema import IS_SALE, TOUCH, VISITOR, require_columns
 from clickledger.settings import Settings
 
@@ -32,3 +33,16 @@ def order_ledger(hits: DataFrame, settings: Settings, order_param: str) -> DataF
             "all_revenue - first.revenue AS repeat_revenue",
         )
     )
+
+
+def order_revenue_report(orders: DataFrame) -> DataFrame:
+    """The ranked keyword report of an ``order_ledger``, in which a reloaded confirmation page earns nothing more.
+
+    ``repeat_count`` and ``repeat_revenue`` tell what was left out of each keyword's orders. Orders that no search
+    earns appear nowhere.
+    """
+    sums = (f"sum({name}) AS {name}" for name in ("revenue", "repeat_count", "repeat_revenue"))
+    totals = orders.where(IS_CREDITED).groupBy(*TOUCH).agg(*exprs("count(*) AS order_count", *sums))
+    return rank_keywords(totals).selectExpr(
+        "report_rank", *TOUCH, "order_count", "revenue", "repeat_count", "round(repeat_revenue, 2) AS repeat_revenue"
+    )

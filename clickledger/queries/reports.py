@@ -6,7 +6,7 @@ from clickledger.jobs import reports, tables
 from clickledger.jobs.ledgers import KeywordLedger
 from clickledger.jobs.quarantine import RobotQuarantine
 from clickledger.jobs.requests import serve_requests
-from clickledger.operators import quality, report, suspects
+from clickledger.operators import orders, quality, report, suspects
 from clickledger.operators.attribution import credited_by_arrival
 from clickledger.queries.shop import (
     FALLBACK_DATE,
@@ -118,8 +118,14 @@ def incremental_keyword_revenue(spark: SparkSession, data_dir: str, output: str
 
 def order_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the table of orders, each counted once and with the search that earns it, and return it."""
-    orders = tables.publish_orders(read_hits(spark, data_dir), SHOP, ORDER_PARAM, output_folder(spark, output))
-    return money_as_doubles(orders)
+    ledger = tables.publish_orders(read_hits(spark, data_dir), SHOP, ORDER_PARAM, output_folder(spark, output))
+    return money_as_doubles(ledger)
+
+
+def order_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engines and keywords that earn the most when each order counts once, by last search in arrival order."""
+    ledger = orders.order_ledger(read_hits(spark, data_dir), SHOP, ORDER_PARAM)
+    return money_as_doubles(orders.order_revenue_report(ledger))
 
 
 def robot_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

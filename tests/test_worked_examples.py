@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from clickledger.functions.times import DAY, HOUR
-from clickledger.operators import credit_gaps, credit_rules, keywords, profiling, resends, suspects, visits
+from clickledger.operators import credit_gaps, credit_rules, keywords, orders, profiling, resends, suspects, visits
 from clickledger.queries.shop import SHOP
 from clickledger.sources.files import read_feed
 from tests.support import EPOCH, hit, hit_frame, write_hit_file
@@ -32,6 +32,14 @@ def test_one_visitor_s_purchases_do_not_strike_an_engine_off(spark):
     assert report.collect() == [(1, "pay.test", "ok", 3, 35, 0)]
 
 
+def test_a_reloaded_confirmation_page_does_not_lift_its_keyword(spark):
+    reloaded = hit(buy=10, page_url="/ok?order=A1")
+    log = [hit(search="a"), reloaded, reloaded, hit(search="later"), reloaded]
+    log += [hit(who="w", search="b", buy=15), hit(who="direct", buy=99)]
+    report = orders.order_revenue_report(orders.order_ledger(hit_frame(spark, log), SHOP, "order"))
+    assert sorted(report.collect()) == [(1, "e.test", "b", 1, 15, 0, 0), (2, "e.test", "a", 1, 10, 2, 20)]
+
+
 def test_an_organic_search_takes_credit_from_an_ad(spark):
     log = [hit(search="a", page_url="/?clid=+&clid=7"), hit(buy=30), hit(search="a", page_url="/?clid=+"), hit(buy=8)]
     hits = hit_frame(spark, log)
