@@ -29,11 +29,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    A span is a rule's whole match, so that of an assignment starts at its name. Spans go by start, then by rule.
+    """
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    rank = f"array_position(array({', '.join(literal(rule.kind) for rule in secret_scan.RULES)}), s.kind)"
 
     def listed(secrets: str) -> str:
-        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        matches = f"sort_array(transform({secrets}, s -> struct(s.match_start, {rank} AS rank, s.kind, s.end)))"
+        return f"array_join(transform({matches}, m -> concat_ws(':', m.kind, m.match_start, m.end)), ',')"
 
     base = f"filter(secrets, s -> s.kind IN ({', '.join(map(literal, kinds))}))"
     return secret_scan.find_secrets(read_documents(spark, data_dir)).selectExpr(

@@ -12,9 +12,9 @@ PLAIN_RULES = [
 ]
 
 
-def scan_whole(text):
+def scan_whole(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
