@@ -102,11 +102,8 @@ class Lists:
 
     def spelled_out(self, table: Lists) -> Lists:
         """Each value replaced by the list of that number in ``table``."""
-        sizes = table.sizes[self.values]
-        bounds = bounds_of(sizes)
-        places = np.repeat(table.bounds[self.values] - bounds[:-1], sizes)
-        places += np.arange(len(places))
-        return Lists(table.values[places], bounds[self.bounds])
+        spelled = Lists.of_bytes(table.as_binary().take(self.values))
+        return Lists(spelled.values.view(table.values.dtype), spelled.bounds[self.bounds] // table.values.itemsize)
 
     def as_arrays(self) -> pa.Array:
         """An array column. Spark has no unsigned integers, so hashes become BIGINT."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
+from tempfile import SpooledTemporaryFile
 from typing import Any
 
 import numpy as np
@@ -19,6 +20,8 @@ from clickledger.llm.documents import readable
 SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, so that a slice of tiny texts is bounded as well.
 _ROW_BYTES = 256
+# Beyond this size, a task's results wait in a temporary file of its own and not in memory.
+_HELD_BYTES = 16 << 20
 
 Columns = Mapping[str, Any]
 
@@ -46,7 +49,7 @@ def map_slices(
                 part = batch[start:end]
                 yield _record_batch(function(part), part, fields)
 
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(lambda batches: _held_back(apply(batches), fields), schema)
 
 
 def text_column(function: Callable[[pa.Array], Any], result: DataType) -> Column:
@@ -85,7 +88,21 @@ def map_groups(
         for batch in unfinished:
             yield _record_batch(function(batch, group_bounds(batch)), batch, fields)
 
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(lambda batches: _held_back(apply(batches), fields), schema)
+
+
+def _held_back(results: Iterator[pa.RecordBatch], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A task's results, given only once it has read all its input.
+
+    A worker does not read while it writes. If large results meet further input on its socket to the JVM, both
+    directions fill up, and a TCP connection that drops a packet in that state can stall for good.
+    """
+    with SpooledTemporaryFile(_HELD_BYTES) as held:
+        with pa.ipc.new_stream(held, fields) as writer:
+            for batch in results:
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held)
 
 
 def _first_of_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +120,7 @@ def _first_of_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> It
 def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
         elif pa.types.is_list(column.type):
             sizes += column.value_lengths().fill_null(0).to_numpy()

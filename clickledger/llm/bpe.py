@@ -2,8 +2,8 @@
 
 A ranked byte vocabulary is serialised as a SentencePiece BPE model. Every byte is mapped to a character of its own,
 every piece scores minus its rank, and normalisation is the identity, so the runtime always merges the pair of lowest
-rank, leftmost first. Texts are split into pre-tokens first, and the distinct ones of a slice are encoded only once.
-Decoding maps the model's pieces back to bytes. Nothing is shuffled.
+rank, leftmost first. Texts are split into pre-tokens first, and each worker remembers the ids of the words that it has
+met, so the runtime sees only new ones. Decoding maps the model's pieces back to bytes. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterable, Sequence
-from functools import cached_property
-from itertools import batched, chain
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import batched, compress, repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from clickledger.llm.arrays import Lists, bounds_of
-from clickledger.llm.batches import map_slices
+from clickledger.llm.batches import Columns, map_slices
 from clickledger.llm.documents import texts_of
+from clickledger.llm.memo import Memo
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -35,16 +37,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Byte b is written as the character _FIRST_CHARACTER + b. The next character separates pre-tokens and never merges.
 _FIRST_CHARACTER = 0x100
 _SEPARATOR = chr(_FIRST_CHARACTER + 256)
-# The bytes with which a white space character can start in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# Larger slices repeat more of their words, and need about twenty times their size in memory.
-_SLICE_BYTES = 6 << 20
+# Every slice has a fixed cost for its new words, and needs about twenty times its size in memory.
+_SLICE_BYTES = 1 << 20
 _PRE_TOKENS_PER_CALL = 16
 
 
 class Tokenizer:
     """A byte-level BPE vocabulary in which a token's id is its rank. It has no special tokens.
 
+    It remembers the words that it has encoded, in up to about 130 MB, so threads must not share one.
+
     Attributes:
         size: The number of tokens.
         model: The serialised SentencePiece model, which is all that travels to the tasks.
@@ -65,8 +67,8 @@ class Tokenizer:
             raise ValueError("the ranks must count from 0 without gaps or repeats")
         return cls([token for _, token in ranked])
 
-    def __getstate__(self) -> dict:
-        return {"size": self.size, "model": self.model}
+    def __reduce__(self) -> tuple:
+        return _restored, (self.size, self.model)
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each text."""
@@ -76,7 +78,8 @@ class Tokenizer:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         stretches, ids = self._encode_stretches(texts)
-        return np.diff(bounds_of(ids.sizes[stretches.values])[stretches.bounds])
+        sizes = ids.bounds[1:].take(stretches.values) - ids.bounds.take(stretches.values)
+        return np.diff(bounds_of(sizes)[stretches.bounds])
 
     def decode(self, ids: Lists) -> pa.Array:
         """The bytes of each list of ids."""
@@ -84,36 +87,63 @@ class Tokenizer:
             raise ValueError(f"token ids must lie between 0 and {self.size - 1}")
         return ids.spelled_out(self._token_bytes).as_binary()
 
+    def pack(self, ids: Lists) -> pa.Array:
+        """Each list of ids as little-endian unsigned integers of 16 bits, or of 32 if the vocabulary needs them."""
+        return Lists(ids.values.astype(self._packed_type), ids.bounds).as_binary()
+
+    def unpack(self, packed: pa.Array) -> Lists:
+        """The ids that ``pack`` was given; null counts as empty."""
+        data, width = Lists.of_bytes(packed.fill_null(b"")), self._packed_type.itemsize
+        if (data.bounds % width).any():
+            raise ValueError(f"packed token ids must have {width} bytes each")
+        return Lists(data.values.view(self._packed_type), data.bounds // width)
+
+    @property
+    def _packed_type(self) -> np.dtype:
+        return np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.model)
 
+    @cached_property
+    def _pieces(self) -> list[str]:
+        return self._processor.id_to_piece(list(range(self.size)))
+
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        return {piece: rank for rank, piece in enumerate(self._pieces)}
+
     @cached_property
     def _token_bytes(self) -> Lists:
-        pieces = self._processor.id_to_piece(list(range(self.size)))
-        characters = np.frombuffer("".join(pieces).encode("utf-16-le"), np.uint16)
-        return Lists((characters - _FIRST_CHARACTER).astype(np.uint8), bounds_of([len(piece) for piece in pieces]))
+        characters = np.frombuffer("".join(self._pieces).encode("utf-16-le"), np.uint16)
+        return Lists((characters - _FIRST_CHARACTER).astype(np.uint8), bounds_of(list(map(len, self._pieces))))
+
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(self._encode_new_stretches)
 
     def _encode_stretches(self, texts: pa.Array) -> tuple[Lists, Lists]:
-        """Each text as numbers of distinct stretches of whole pre-tokens, and the ids of each of these stretches."""
+        """Each text as numbers of stretches of whole pre-tokens, and the ids of the stretch of each number."""
         data = Lists.of_bytes(texts)
         cuts = _sure_cuts(data)
-        stretches = Lists(data.values, cuts).as_binary().dictionary_encode()
-        distinct = Lists.of_bytes(stretches.dictionary)
-        splits = _all_cuts(distinct)
-        pre_tokens = Lists(distinct.values, splits).as_binary().dictionary_encode()
-        by_stretch = Lists(pre_tokens.indices.to_numpy(), np.searchsorted(splits, distinct.bounds))
-        return (
-            Lists(stretches.indices.to_numpy(), np.searchsorted(cuts, data.bounds)),
-            by_stretch.spelled_out(self._encode_pre_tokens(pre_tokens.dictionary)),
-        )
+        numbers, ids = self._memo.look_up(Lists(data.values, cuts))
+        return Lists(numbers, np.searchsorted(cuts, data.bounds)), ids
+
+    def _encode_new_stretches(self, stretches: Lists) -> Lists:
+        splits = _all_cuts(stretches)
+        pre_tokens = Lists(stretches.values, splits).as_binary().dictionary_encode()
+        by_stretch = Lists(pre_tokens.indices.to_numpy(), np.searchsorted(splits, stretches.bounds))
+        return by_stretch.spelled_out(self._encode_pre_tokens(pre_tokens.dictionary))
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> Lists:
         """The ids of each pre-token. One that is a token itself stays whole, even if no merges lead to it."""
-        whole = pc.index_in(pre_tokens, self._token_bytes.as_binary()).fill_null(-1).to_numpy()
-        others = _as_characters(Lists.of_bytes(pre_tokens.filter(whole < 0)))
-        lines = (_SEPARATOR.join(line) + _SEPARATOR for line in batched(others, _PRE_TOKENS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._processor.encode, lines)), np.int32)
+        pieces = _as_characters(Lists.of_bytes(pre_tokens))
+        whole = np.fromiter(map(self._ranks.get, pieces, repeat(-1)), np.int64, len(pieces))
+        others = compress(pieces, (whole < 0).tolist())
+        lines = [_SEPARATOR.join(line) + _SEPARATOR for line in batched(others, _PRE_TOKENS_PER_CALL)]
+        encoded = (self._processor.encode(line, return_type="numpy") for line in lines)
+        ids = np.concatenate([np.zeros(0, np.int32), *encoded])
         separators = np.flatnonzero(ids == self.size)
         tokens_then_others = Lists(
             np.concatenate([np.arange(self.size, dtype=np.int32), np.delete(ids, separators)]),
@@ -123,12 +153,25 @@ class Tokenizer:
         return Lists(choices, np.arange(len(choices) + 1)).spelled_out(tokens_then_others)
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row. A null or empty text has none."""
+@dataclass(frozen=True)
+class Summary:
+    """Columns of a ``schema`` that a ``function`` derives from the ids and the decoded bytes of a slice of rows."""
+
+    function: Callable[[Lists, pa.Array], Columns]
+    schema: str
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of every row. A null or empty text has none.
+
+    Args:
+        packed: Give the ids as ``Tokenizer.pack`` does. Spark copies these at once, but an array id by id.
+    """
+    as_column = tokenizer.pack if packed else Lists.as_arrays
     return map_slices(
         texts_of(docs),
-        lambda batch: {"ids": tokenizer.encode(batch["text"]).as_arrays()},
-        "doc_id BIGINT, ids ARRAY<INT>",
+        lambda batch: {"ids": as_column(tokenizer.encode(batch["text"]))},
+        f"doc_id BIGINT, ids {'BINARY' if packed else 'ARRAY<INT>'}",
         _SLICE_BYTES,
     )
 
@@ -143,16 +186,32 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer: Tokenizer, summary: Summary | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of every row, which are UTF-8 if the ids are a whole text's.
 
-    A null array decodes to no bytes. An id that is null or not in the vocabulary is an error.
+    The ids may be an array or packed. Null decodes to no bytes. An id that is null or not in the vocabulary is an
+    error.
+
+    Args:
+        summary: Columns to return in place of ``ids`` and ``decoded``, which saves passing these back to the JVM.
     """
-    return map_slices(
-        encoded.select("doc_id", "ids"),
-        lambda batch: {"decoded": tokenizer.decode(Lists.of_arrays(batch["ids"]))},
-        "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY",
-    )
+    is_packed = encoded.select("ids").dtypes[0][1] == "binary"
+
+    def decoded(batch: pa.RecordBatch) -> Columns:
+        ids = tokenizer.unpack(batch["ids"]) if is_packed else Lists.of_arrays(batch["ids"])
+        data = tokenizer.decode(ids)
+        return summary.function(ids, data) if summary else {"decoded": data}
+
+    columns = summary.schema if summary else f"ids {'BINARY' if is_packed else 'ARRAY<INT>'}, decoded BINARY"
+    return map_slices(encoded.select("doc_id", "ids"), decoded, f"doc_id BIGINT, {columns}")
+
+
+@lru_cache(maxsize=1)
+def _restored(size: int, model: bytes) -> Tokenizer:
+    """The tokenizer that was sent to a task. A worker keeps the last one, with its memory of words, for the next."""
+    tokenizer = Tokenizer.__new__(Tokenizer)
+    tokenizer.size, tokenizer.model = size, model
+    return tokenizer
 
 
 def _sure_cuts(texts: Lists) -> np.ndarray:
@@ -164,7 +223,9 @@ def _sure_cuts(texts: Lists) -> np.ndarray:
     data = texts.values
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[texts.bounds] = True
-    is_letter, before_ink = (data | 0x20) - ord("a") < 26, ~(_MAY_START_SPACE[data[1:]] | is_cut[1:-1])
+    # In UTF-8, white space starts with a byte up to 0x20, with 0xC2, or with one of 0xE1 to 0xE3.
+    may_start_space = (data <= 0x20) | (data == 0xC2) | (data - 0xE1 < 3)
+    is_letter, before_ink = (data | 0x20) - ord("a") < 26, ~(may_start_space[1:] | is_cut[1:-1])
     is_cut[:-2] |= ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & before_ink
     is_cut[1:-1] |= (data[:-1] == ord("\n")) & before_ink | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     return np.flatnonzero(is_cut)

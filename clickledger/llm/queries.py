@@ -1,9 +1,14 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.sql import literal
 from clickledger.llm import bpe, exact_dedup, language, licenses, near_dedup, packing, passages, secret_scan, toxicity
+from clickledger.llm.arrays import Lists
+from clickledger.llm.batches import Columns
 from clickledger.sources.tables import read_table
 
 # The documents that the models do not learn from, so that their accuracy can be measured.
@@ -65,12 +70,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = bpe.Tokenizer.from_ranks()
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    decimals = Lists.of_bytes(pa.array([f"{token} " for token in range(tokenizer.size)]))
+
+    def digests(ids: Lists, decoded: pa.Array) -> Columns:
+        return {
+            "n_tokens": ids.sizes,
+            "ids_sha256": [hashlib.sha256(listed[:-1]).hexdigest() for listed in ids.spelled_out(decimals)],
+            "decoded_sha256": [hashlib.sha256(data).hexdigest() for data in Lists.of_bytes(decoded)],
+        }
+
+    summary = bpe.Summary(digests, "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
+    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer, packed=True), tokenizer, summary)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from clickledger.llm.batches import map_groups, map_slices
 from tests.support import configured
@@ -21,3 +25,22 @@ def test_groups_stay_whole_across_batches(spark):
     with configured(spark, SMALL_BATCHES):
         sized = map_groups(rows, ["key"], sizes, "key BIGINT, size BIGINT").collect()
     assert sized == [(0, 20)] * 20 + [(1, 20)] * 20 + [(2, 5)] * 5
+
+
+@pytest.mark.parametrize("length", [10, 6 << 20], ids=["in memory", "in a file"])
+@pytest.mark.parametrize(
+    "mapped",
+    [
+        lambda rows, schema: map_slices(rows, lambda batch: {}, schema),
+        lambda rows, schema: map_groups(rows, ["id"], lambda batch, bounds: {}, schema),
+    ],
+    ids=["slices", "groups"],
+)
+def test_a_task_reads_all_its_input_before_it_gives_a_result(spark, mapped, length):
+    rows = [{"id": number, "text": str(number) * length} for number in range(4)]
+    batches = (pa.RecordBatch.from_pylist([row]) for row in rows)
+    task = SimpleNamespace(mapInArrow=lambda function, schema: function(batches))
+    results = mapped(task, "id BIGINT, text STRING")
+    first = next(results)
+    assert next(batches, None) is None
+    assert pa.Table.from_batches([first, *results]).to_pylist() == rows

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import pickle
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +67,30 @@ def test_odd_texts_survive_the_round_trip(spark):
     assert decode(spark.sql("SELECT 1L AS doc_id, CAST(NULL AS ARRAY<INT>) AS ids"), tokenizer).first().decoded == b""
 
 
+def test_a_worker_does_not_merge_the_words_of_an_earlier_task_again(monkeypatch):
+    sent = pickle.dumps(Tokenizer([*BYTES, b"ab", b" ab"]))
+    pickle.loads(sent).encode(pa.array([" abc abab"]))
+    monkeypatch.delattr(Tokenizer, "_encode_pre_tokens")
+    assert pickle.loads(sent).encode(pa.array([" abab abc"])).values.tolist() == [257, 256, 257, ord("c")]
+
+
+def test_packed_ids_hold_the_same_tokens_and_decode_alike(spark):
+    tokenizer, standard = tokenizers(DEFAULT_RANKS)
+    texts = [text or "" for _, text in ODD_ROWS]
+    docs = corpus(spark, enumerate(text for _, text in ODD_ROWS))
+    rows = sorted(decode(encode(docs, tokenizer, packed=True), tokenizer).collect())
+    assert [np.frombuffer(row.ids, "<u2").tolist() for row in rows] == list(map(standard.encode_ordinary, texts))
+    assert [row.decoded.decode() for row in rows] == texts
+
+
+def test_a_large_vocabulary_is_packed_wider_and_broken_ids_are_refused():
+    tokenizer = Tokenizer([*BYTES, *(first + second for first in BYTES for second in BYTES)])
+    packed = tokenizer.pack(Lists(np.array([65_791, 97]), np.array([0, 2]))).to_pylist()
+    assert tokenizer.decode(tokenizer.unpack(pa.array([*packed, None]))).to_pylist() == [b"\xff\xffa", b""]
+    with pytest.raises(ValueError):
+        tokenizer.unpack(pa.array([b"ab", b"\0\0"]))
+
+
 def test_query_digests_the_ids_of_the_shared_documents(spark):
     _, standard = tokenizers(DEFAULT_RANKS)
 
