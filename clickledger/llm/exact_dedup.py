@@ -6,24 +6,28 @@ share a key, and tells them apart by their bytes. The owners' output is the inde
 
 No split can part the copies of one text. They are merged before the shuffle, and a bucket that is still overfull
 spreads over overflow pages, whose entries are matched by their bytes when the index is read.
+
+A text whose key no other has is never compared. Unless the index is to be extended later, its entry therefore holds
+its digest alone, and the bulk of a corpus is neither shuffled nor written again.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 
 from clickledger.functions.sql import exprs
 from clickledger.llm.arrays import bounds_of
 from clickledger.llm.batches import Columns, map_groups, map_slices
 from clickledger.llm.documents import ROW_KEY, kept_rows, keyed_texts
-from clickledger.plans.checkpoints import release, scratch_folder, settle_sized, temporary_tables
+from clickledger.plans.checkpoints import release, scratch_folder, settle_sized
 from clickledger.session import shuffle_partitions
 from clickledger.storage import literal_path, publish
 
@@ -38,7 +42,11 @@ _MEMBER_BYTES = 64
 # The most overflow pages to which one task sends the copies of a text.
 _PAGES_PER_TASK = 8
 _SLICE_BYTES = 16 << 20
+_DIGEST_SLICE_BYTES = 2 << 20
+# Bounds the Bloom filter of the texts to compare, which every task gets, at a million words of 64 bits.
+_FILTER_DEPTH = 20
 _MEMBERS = "members ARRAY<STRUCT<doc_id: BIGINT, text_hash: BIGINT>>"
+_ENTRY = f"page BIGINT, overflows BOOLEAN, key BIGINT, text STRING, sha256 BINARY, {_MEMBERS}"
 
 
 @dataclass(frozen=True)
@@ -86,19 +94,21 @@ def write_index(
     base: DataFrame | None = None,
     page_bytes: int | None = None,
     key_bits: int = KEY_BITS,
+    all_texts: bool = True,
 ) -> DataFrame:
     """Index all texts, with A to Z in lower case, in a new folder, and return the index.
 
     It has an entry for each distinct text of a page: ``page``, ``overflows``, ``key``, the ``link`` in that key's
     chain, ``text``, ``sha256`` and the ``members`` that have the text. Each file holds one range of pages, in order.
-    The documents are read twice, first to size the directory, and their distinct texts are shuffled once.
+    The documents are read twice, first to size the directory, and the texts of the index are shuffled once.
 
     Args:
         base: An earlier index to extend, whose documents are not needed again. It is left as it is.
         page_bytes: The capacity of a bucket. By default every shuffle partition gets about four, of up to 64 MB.
         key_bits: The bits of a key that are used. Fewer make longer chains but never change the result.
+        all_texts: Store every text, as a later ``base`` must. Otherwise ``text`` may be null where a key has only one.
     """
-    return publish(_index(docs, base, page_bytes, key_bits), folder)
+    return _index(docs, lambda entries: publish(entries, folder), base, page_bytes, key_bits, all_texts)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +120,9 @@ def indexed_duplicates(index: DataFrame) -> DataFrame:
     """The result of ``exact_duplicates``, read from an index. Only the entries of overflow pages are shuffled."""
     entry = ["page", "key", "link"]
     same_text = "OVER (PARTITION BY key, text)"
-    entries = index.selectExpr("*", "array_max(members) AS best", "bigint(size(members)) AS copies")
+    # Spark may work out ``best`` anew for each exploded member, so that must not take a search through all of them.
+    index = index.selectExpr("* EXCEPT (members)", "sort_array(members, false) AS members")
+    entries = index.selectExpr("*", "members[0] AS best", "bigint(size(members)) AS copies")
     whole = entries.where("NOT overflows").selectExpr("sha256", "members", "best", "copies", "true AS holds_best")
     merged = entries.where("overflows").selectExpr(
         *entry,
@@ -121,7 +133,7 @@ def indexed_duplicates(index: DataFrame) -> DataFrame:
     spread = index.where("overflows").select(*entry, "sha256", "members").join(merged, entry).drop(*entry)
     return (
         whole.unionByName(spread)
-        .selectExpr("* EXCEPT (members)", "posexplode(sort_array(members, false)) AS (rank, member)")
+        .selectExpr("* EXCEPT (members)", "posexplode_outer(members) AS (rank, member)")
         .selectExpr(
             "member.doc_id",
             "best.doc_id AS keep_id",
@@ -140,31 +152,98 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
     one row of each group is ``kept``.
 
     Args:
-        folder: Where to write the index; by default in the shared checkpoint folder.
+        folder: Where to write the index with all texts, so that it can be extended. By default it goes to the shared
+            checkpoint folder and holds only the texts that had to be compared.
 
     Returns:
         For every row: ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``, ``kept``, the normalised
         text's ``text_sha256``, and the ``text_hash`` that tells rows of one id apart.
     """
-    return indexed_duplicates(write_index(docs, folder or scratch_folder(docs.sparkSession, "text-index")))
+    index = write_index(docs, folder or scratch_folder(docs.sparkSession, "text-index"), all_texts=bool(folder))
+    return indexed_duplicates(index)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, unchanged. The index is removed once it has been read."""
-    index = settle_sized(_index(docs))
+    index = _index(docs, settle_sized)
     decisions = settle_sized(indexed_duplicates(index).select("doc_id", "text_hash", "kept"))
     release(index)
     return kept_rows(docs, decisions)
 
 
 def _index(
-    docs: DataFrame, base: DataFrame | None = None, page_bytes: int | None = None, key_bits: int = KEY_BITS
+    docs: DataFrame,
+    store: Callable[[DataFrame], DataFrame],
+    base: DataFrame | None = None,
+    page_bytes: int | None = None,
+    key_bits: int = KEY_BITS,
+    all_texts: bool = False,
 ) -> DataFrame:
     texts = keyed_texts(docs).selectExpr("text", f"array({ROW_KEY}) AS members")
     if base is not None:
-        texts = texts.union(base.select(texts.columns))
-    directory, owners = _directory_for(texts, page_bytes, key_bits), shuffle_partitions(docs)
+        stored = "coalesce(text, raise_error('only an index with all its texts can be extended'))"
+        texts = texts.union(base.selectExpr(stored, "members"))
+    digested = settle_sized(_digested(texts, key_bits))
+    try:
+        directory, owners = _directory_for(digested, page_bytes), shuffle_partitions(docs)
+        if all_texts:
+            entries = _text_entries(texts, directory, key_bits)
+        else:
+            compared, single = _split_by_shared_key(texts, digested)
+            entries = _text_entries(compared, directory, key_bits).union(_digest_entries(single, directory))
+        owned = entries.repartitionById(owners, *exprs(f"int(page * {owners} DIV {directory.pages})"))
+        order = ["page", "key"]
+        return store(map_groups(owned.sortWithinPartitions(order), order, _chain, f"{_ENTRY}, link INT"))
+    finally:
+        release(digested)
+
+
+def _digested(texts: DataFrame, key_bits: int) -> DataFrame:
+    """Each row's ``key``, ``sha256``, ``members`` and the ``load`` that it puts on its page."""
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        digests, keys = _digests(pc.ascii_lower(batch["text"]), key_bits)
+        copies = batch["members"].value_lengths().to_numpy().astype(np.int64)
+        loads = pc.binary_length(batch["text"]).to_numpy() + copies * _MEMBER_BYTES
+        return {"key": keys, "sha256": digests, "load": loads}
+
+    return map_slices(texts, measure, f"key BIGINT, sha256 BINARY, {_MEMBERS}, load BIGINT", _DIGEST_SLICE_BYTES)
+
+
+def _split_by_shared_key(texts: DataFrame, digested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts of the rows that may share their key with another, and the digests of all the other rows.
+
+    A Bloom filter picks the texts where they are read. One that it picks needlessly is merely stored as well.
+    """
+    text_hash = "members[0].text_hash"
+    word = f"shiftrightunsigned({text_hash}, {64 - _FILTER_DEPTH}) AS word"
+    bits = f"shiftleft(1L, int({text_hash} & 63)) | shiftleft(1L, int(shiftright({text_hash}, 6) & 63)) AS bits"
+    placed = digested.selectExpr("*", word, bits)
+    shared = broadcast(
+        placed.groupBy("key", "word", "bits")
+        .count()
+        .selectExpr("word", "bits", "sum(count) OVER (PARTITION BY key) AS rows")
+        .where("rows > 1")
+        .groupBy("word")
+        .agg(*exprs("bit_or(bits) AS marks"))
+    )
+    is_marked = "(marks & bits) <=> bits"
+    return (
+        texts.selectExpr("*", word, bits).join(shared, "word").where(is_marked).select(texts.columns),
+        placed.join(shared, "word", "left").where(f"NOT ({is_marked})").select("key", "sha256", "members"),
+    )
+
+
+def _digest_entries(digested: DataFrame, directory: Directory) -> DataFrame:
+    def entries(batch: pa.RecordBatch) -> Columns:
+        keys = batch["key"].to_numpy()
+        pages, overflows = directory.locate(keys, salts=keys)
+        return {"page": pages, "overflows": overflows, "text": pa.nulls(len(batch))}
 
+    return map_slices(digested, entries, _ENTRY, _SLICE_BYTES)
+
+
+def _text_entries(texts: DataFrame, directory: Directory, key_bits: int) -> DataFrame:
     def entries(batch: pa.RecordBatch) -> Columns:
         copies = pc.ascii_lower(batch["text"]).dictionary_encode()
         digests, keys = _digests(copies.dictionary, key_bits)
@@ -184,13 +263,7 @@ def _index(
     # The task's number parts copies that have no ids of their own. The order of the rows plays no part, so a task
     # that is run again sends every row to the page that it went to before.
     salt = f"xxhash64(spark_partition_id(), pmod(xxhash64(members[0]), {_PAGES_PER_TASK})) AS salt"
-    columns = f"page BIGINT, overflows BOOLEAN, key BIGINT, text STRING, sha256 BINARY, {_MEMBERS}"
-    owned = (
-        map_slices(texts.selectExpr("*", salt), entries, columns, _SLICE_BYTES)
-        .repartitionById(owners, *exprs(f"int(page * {owners} DIV {directory.pages})"))
-        .sortWithinPartitions("page", "key")
-    )
-    return map_groups(owned, ["page", "key"], _chain, f"{columns}, link INT")
+    return map_slices(texts.selectExpr("*", salt), entries, _ENTRY, _SLICE_BYTES)
 
 
 def _digests(texts: pa.Array, key_bits: int) -> tuple[list[bytes], np.ndarray]:
@@ -199,23 +272,13 @@ def _digests(texts: pa.Array, key_bits: int) -> tuple[list[bytes], np.ndarray]:
     return digests, (leading >> (64 - key_bits) << (KEY_BITS - key_bits)).astype(np.int64)
 
 
-@temporary_tables()
-def _directory_for(texts: DataFrame, page_bytes: int | None, key_bits: int) -> Directory:
+def _directory_for(digested: DataFrame, page_bytes: int | None) -> Directory:
     """Grow a directory from a histogram of the bytes by key prefix, with 4 to 8 prefixes for each full page."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        _, keys = _digests(pc.ascii_lower(batch["text"]), key_bits)
-        loads = pc.binary_length(batch["text"]).to_numpy() + batch["copies"].to_numpy() * _MEMBER_BYTES
-        return {"prefix": keys >> (KEY_BITS - MAX_DEPTH), "load": loads}
-
     total_load = exprs("sum(load) AS load")
-    sized = texts.selectExpr("text", "bigint(size(members)) AS copies")
-    measured = map_slices(sized, measure, "prefix INT, load BIGINT", _SLICE_BYTES)
-    finest = settle_sized(measured.groupBy("prefix").agg(*total_load))
-    total = finest.agg(*total_load).first().load or 0
-    page_bytes = page_bytes or min(MAX_PAGE_BYTES, max(_MIN_PAGE_BYTES, total // (4 * shuffle_partitions(texts))))
+    total = digested.agg(*total_load).first().load or 0
+    page_bytes = page_bytes or min(MAX_PAGE_BYTES, max(_MIN_PAGE_BYTES, total // (4 * shuffle_partitions(digested))))
     depth = min(MAX_DEPTH, (total // page_bytes).bit_length() + 2)
-    histogram = finest.groupBy(*exprs(f"shiftright(prefix, {MAX_DEPTH - depth}) AS slot")).agg(*total_load).toArrow()
+    histogram = digested.groupBy(*exprs(f"shiftright(key, {KEY_BITS - depth}) AS slot")).agg(*total_load).toArrow()
     loads = np.zeros(1 << depth, np.int64)
     loads[histogram["slot"].to_numpy()] = histogram["load"].to_numpy()
     return Directory.grown(loads, page_bytes)
@@ -225,7 +288,8 @@ def _chain(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
     """Merge the entries of each key whose bytes are equal, and number the others along the key's chain."""
     heads, links = np.arange(len(batch)), np.zeros(len(batch), np.int32)
     texts = batch["text"].cast(pa.large_binary())
-    for start, end in pairwise(bounds.tolist()):
+    shared = np.flatnonzero(np.diff(bounds) > 1)
+    for start, end in zip(bounds[shared].tolist(), bounds[shared + 1].tolist()):
         chain = [start]
         for row in range(start + 1, end):
             heads[row] = next((head for head in chain if texts[head].equals(texts[row])), row)

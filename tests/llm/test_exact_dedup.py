@@ -80,6 +80,31 @@ def test_an_extended_index_splits_its_buckets_and_knows_all_documents(spark, tmp
     assert sorted(indexed_duplicates(large).drop("text_hash").collect()) == by_brute_force(rows)
 
 
+def test_by_default_only_texts_with_a_copy_are_stored(spark):
+    rows = [*((n, prose(n, 30)) for n in range(200)), (200, "Twice"), (201, "twice")]
+    groups = exact_duplicates(corpus(spark, rows))
+    assert sorted(groups.drop("text_hash").collect()) == by_brute_force(rows)
+    assert spark.read.parquet(*groups.inputFiles()).select("text").dropna().collect() == [("twice",)]
+
+
+@pytest.mark.parametrize("key_bits", [63, 8])
+def test_an_index_without_all_texts_is_exact_but_cannot_be_extended(spark, tmp_path, key_bits):
+    rows = list(enumerate([*(prose(n, 8) for n in range(300)), *["Hot", "HOT"] * 200, "Éa", "éa", "ÉA", "", None]))
+    docs = corpus(spark, rows)
+    index = write_index(docs, f"{tmp_path}/index", page_bytes=4000, key_bits=key_bits, all_texts=False)
+    assert sorted(indexed_duplicates(index).drop("text_hash").collect()) == by_brute_force(rows)
+    assert index.where("link > 0").isEmpty() == (key_bits == 63)
+    with pytest.raises(Exception, match="can be extended"):
+        write_index(docs, f"{tmp_path}/extended", base=index)
+
+
+def test_a_large_group_is_not_searched_again_for_each_of_its_members(spark, tmp_path):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "'' AS text")
+    groups = indexed_duplicates(write_index(docs, f"{tmp_path}/index", page_bytes=8 << 20))
+    assert "array_max" not in physical_plan(groups)
+    assert groups.groupBy("keep_id", "group_size").count().collect() == [(99_999, 100_000, 100_000)]
+
+
 def test_null_ids_rank_last_and_one_of_repeated_rows_stays(spark):
     docs = corpus(spark, [(None, "a"), (1, "A"), (1, "A"), (1, "b"), (None, "c"), (2, None), (3, "")])
     assert Counter(row[:4] for row in exact_duplicates(docs).collect()) == Counter(
