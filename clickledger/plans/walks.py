@@ -30,16 +30,19 @@ def goal_chance(moves: DataFrame) -> DataFrame:
     Corridors, such as a crawler's trail or a loop that is rarely left, are first short-cut exactly, in a logarithmic
     number of passes. The rest mixes well, so GMRES (Saad and Schultz, 1986) solves it in about a dozen passes. Only
     its coefficients are collected. A state that cannot reach the goal stays at exactly 0 throughout.
+
+    Every join is a shuffle. Left to itself, Spark would broadcast any side that looks small, and so pass the steps or
+    a value for each state through the driver at every step of every pass.
     """
     moves = settle_sized(moves)
     totals = moves.groupBy("source").agg(*exprs("sum(moves) AS total"))
     states = settle_sized(totals.selectExpr("source AS state", "total", "monotonically_increasing_id() AS id"))
     weights = (
-        moves.join(states.selectExpr("state AS source", "id AS from_id"), "source")
-        .join(states.selectExpr("state AS target", "id AS to_id"), "target", "left")
+        moves.join(states.selectExpr("state AS source", "id AS from_id").hint("merge"), "source")
+        .join(states.selectExpr("state AS target", "id AS to_id").hint("merge"), "target", "left")
         .selectExpr("from_id AS source", "to_id AS target", "to_goal", "double(moves) AS chance")
     )
-    chances = _solve(_skip_corridors(_normalised(weights)))
+    chances = _solve(_skip_corridors(_normalised(weights))).hint("shuffle_hash")
     return states.join(chances, "id").selectExpr("state", "total AS moves", "least(greatest(x, 0), 1) AS goal_chance")
 
 
@@ -51,8 +54,8 @@ def _normalised(weights: DataFrame) -> DataFrame:
     leaving = weights.where("source IS DISTINCT FROM target").groupBy("source", "target", "to_goal")
     leaving = leaving.agg(*exprs("sum(chance) AS weight"))
     totals = leaving.groupBy("source").agg(*exprs("sum(weight) AS total", "count(target) AS ways"))
-    chances = leaving.join(totals, "source").selectExpr("* EXCEPT (weight, total)", "weight / total AS chance")
-    return settle_sized(chances)
+    shares = leaving.join(totals.hint("shuffle_hash"), "source")
+    return settle_sized(shares.selectExpr("* EXCEPT (weight, total)", "weight / total AS chance"))
 
 
 def _skip_corridors(steps: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def _skip_corridors(steps: DataFrame) -> DataFrame:
     while True:
         onward = steps.where("ways <= 2").selectExpr("source AS via", "struct(target, to_goal, chance) AS onward")
         narrow = f"ways <= 2 AND target IS NOT NULL AND chance > {_NEGLIGIBLE}"
-        doubled = steps.where(narrow).selectExpr("*", "target AS via").join(onward, "via", "left")
+        doubled = steps.where(narrow).selectExpr("*", "target AS via").join(onward.hint("merge"), "via", "left")
         if doubled.where("onward IS NOT NULL").isEmpty():
             return steps
         shortened = doubled.selectExpr(
@@ -124,7 +127,7 @@ def _one_pass(vectors: DataFrame, steps: DataFrame, column: str, reward: str | N
     for _ in range(_STEPS_PER_PASS):
         # Grouping by a struct keeps the join from relying on this partitioning, so Spark may split a hot target.
         values = parts.groupBy(*exprs("struct(id) AS state")).agg(*exprs("sum(next) AS value"))
-        reached = steps.join(values.selectExpr("state.id AS target", "value"), "target")
+        reached = steps.join(values.selectExpr("state.id AS target", "value").hint("shuffle_hash"), "target")
         parts = reached.selectExpr("source AS id", "chance * value AS next")
         if reward:
             parts = parts.union(vectors.select("id", reward))

@@ -143,6 +143,20 @@ def test_goal_chance_in_a_branching_loop_that_is_rarely_left(spark):
     assert_solves(goal_chance, spark, [(draw.choices("abcde", k=10_000), wins) for wins in (True, False, False)])
 
 
+def test_goal_chance_broadcasts_nothing(spark, monkeypatch):
+    plans = []
+
+    def settle_noting_plan(rows):
+        plans.append(physical_plan(rows))
+        return settle_sized(rows)
+
+    monkeypatch.setattr("clickledger.plans.walks.settle_sized", settle_noting_plan)
+    found = goal_chance(spark.createDataFrame(counted_moves([(list("ab"), True), (list("b"), False)]), MOVES))
+    assert {row.state: row.goal_chance for row in found.collect()} == pytest.approx({"a": 0.5, "b": 0.5})
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(found)])
+
+
 def test_revisits_across_tiers_with_a_long_chain_and_a_loop_that_is_rarely_left(spark):
     draw = random.Random(0)
     paths = [(draw.choices("aaaabbbcdefg", k=draw.randint(1, 6)), draw.random() < 0.4) for _ in range(90)]
